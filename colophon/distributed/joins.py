@@ -10,6 +10,9 @@ from colophon.sources.workspace import checkpointed
 BROADCAST_SETTING = "spark.colophon.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# Salts fall on tasks by hash, so a hot key is cut fine enough for the collisions to even out.
+SALTS_PER_TASK = 8
+
 # A stream cannot be counted ahead, so each of its keys is split this many ways.
 STREAM_SALTS = 32
 
@@ -74,8 +77,9 @@ def salted_join(
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hashes of the keys that fill more than one task, so fewer of them than there are tasks."""
+    """The hashes of the keys that need several salts. They are fewer than the salts there are."""
+    all_salts = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     counts = rows.groupBy(F.xxhash64(*keys).alias("_key")).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    salts = F.ceil(share * shuffle_partitions(rows.sparkSession)).cast("int")
+    salts = F.ceil(share * all_salts).cast("int")
     return checkpointed(counts.select("_key", salts.alias("_salts")).where(F.col("_salts") > 1))

@@ -17,7 +17,8 @@ def top_with_ties(rows: DataFrame, measure: str, k: int) -> DataFrame:
     """All rows that hold one of the ``k`` highest distinct values of ``measure``.
 
     This is a dense rank up to ``k``, found as a cut-off value so that ties, which can be most of
-    the rows, stay where they are. Over an aggregate, both sides share the one shuffle.
+    the rows, stay where they are. ``rows`` are read twice, but if they are an aggregate of
+    ``measure`` alone, both readings share its shuffle.
     """
     highest = rows.select(measure).distinct().orderBy(F.desc(measure)).limit(k)
     return rows.where(F.col(measure) >= highest.agg(F.min(measure)).scalar())

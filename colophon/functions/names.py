@@ -6,15 +6,14 @@ from pyspark.sql import functions as F
 from colophon.functions.text import words
 
 # Endings that tell generations apart and that records give or leave out at will.
-_SUFFIX = r"(?i)[ ,]+(?:jr|sr)\.? *\z"
+_SUFFIX = r"[ ,]+(?:JR|SR)\.? *\z"
 
 
 def name_words(name: Column) -> Column:
     """The words of a name in lower case, given names first."""
-    plain = F.regexp_replace(name, _SUFFIX, "")
-    in_order = F.regexp_replace(plain, r"(?s)\A([^,]*),(.*)\z", "$2 $1")
     # Going through capitals spells a name the same whether or not it was typed in them (ß, SS).
-    return words(F.upper(in_order))
+    plain = F.regexp_replace(F.upper(name), _SUFFIX, "")
+    return words(F.regexp_replace(plain, r"(?s)\A([^,]*),(.*)\z", "$2 $1"))
 
 
 def surname(parts: Column) -> Column:

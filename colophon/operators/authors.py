@@ -8,6 +8,7 @@ from colophon.functions.keys import AUTHOR_PREFIX, credited_author_ids, main_aut
 from colophon.functions.rules import Rules
 from colophon.operators.cleansing import accepted_records
 from colophon.operators.questions import TOP, books_per_author
+from colophon.sources.workspace import checkpointed
 
 
 def author_records(records: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def top_authors_all_credits(
         F.count("*").alias("book_count"),
         F.count_if(F.col("author_id") == F.col("lead")).alias("lead_count"),
     )
-    return top_with_ties(counts, "book_count", k)
+    return top_with_ties(checkpointed(counts), "book_count", k)
 
 
 def _books_per_author_and_year(books: DataFrame) -> DataFrame:

@@ -28,6 +28,9 @@ SHARPNESS = 3
 # How many records' worth of trust the usual spread of a kind of clue gets against a clue's own.
 PRIOR_RECORDS = 3
 
+# Kinds of clue are numbered. The first has one clue, which all records share.
+_SHARED_KIND = 0
+
 Clues = Mapping[str, Column]
 
 
@@ -109,12 +112,15 @@ def predict_label(records: DataFrame, label: Column, clues: Clues) -> DataFrame:
     winner = F.max(F.struct("records", "label"))
     reliability = winner.getField("records") / (F.sum("records") + 1)
     # Whole-number weights add up the same in any order, so equal clues give equal predictions.
-    weight = F.ceil(F.pow(reliability, SHARPNESS) * 1e9)
+    weight = F.when(F.col("kind") == _SHARED_KIND, 0).otherwise(
+        F.ceil(F.pow(reliability, SHARPNESS) * 1e9)
+    )
     model = (
-        training.groupBy("clue", "label")
+        training.groupBy("kind", "clue", "label")
         .agg(F.count("*").alias("records"))
-        .groupBy("clue")
+        .groupBy("kind", "clue")
         .agg(winner.getField("label").alias("label"), weight.alias("weight"))
+        .drop("kind")
     )
     return (
         join_lookup(asked, model, ["clue"], "left")
@@ -140,10 +146,10 @@ def predict_number(records: DataFrame, label: Column, clues: Clues) -> DataFrame
             (F.var_pop("label") * F.count("*")).alias("squares"),
         )
     )
-    kinds = statistics.groupBy("kind").agg(F.sum("squares"), F.sum(count - 1)).collect()
-    # Kind 0 is the clue that all records share, so its spread is that of the labels themselves.
-    overall = next((squares / (spare + 1) for kind, squares, spare in kinds if kind == 0), 0) or 1.0
-    usual = {kind: (squares + overall) / (spare + 1) for kind, squares, spare in kinds}
+    kinds = statistics.groupBy("kind").agg(F.sum("squares"), F.sum(count - 1) + 1).collect()
+    # The shared clue varies as the labels themselves do. Every kind starts from that.
+    overall = sum(squares / freedom for kind, squares, freedom in kinds if kind == _SHARED_KIND) or 1.0
+    usual = {kind: (squares + overall) / freedom for kind, squares, freedom in kinds}
     prior = F.get(F.lit([usual.get(kind, overall) for kind in range(len(clues) + 1)]), "kind")
 
     variance = (F.col("squares") + PRIOR_RECORDS * prior) / (count - 1 + PRIOR_RECORDS)

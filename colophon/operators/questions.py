@@ -127,6 +127,12 @@ def answer_questions(
     return reduce(DataFrame.unionByName, sections)
 
 
+def in_reading_order(answers: DataFrame) -> DataFrame:
+    """The report by question, with the newest year first in the sixth and else the largest amount."""
+    year = F.when(F.col("question") == 6, F.col("label").try_cast("int"))
+    return answers.orderBy("question", year.desc(), F.desc("amount"), F.asc_nulls_last("label"))
+
+
 def _as_section(number: int, answer: DataFrame) -> DataFrame:
     return answer.toDF("label", "amount").select(
         F.lit(number).alias("question"), F.col("label").cast("string"), F.col("amount").cast("long")

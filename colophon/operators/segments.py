@@ -31,10 +31,10 @@ def author_segments(books: DataFrame, segments: int = SEGMENTS, seed: int = 0) -
         )
     )
     measures = [F.log("book_count"), F.log("mean_pages"), F.col("mean_year")]
-    author_count, means, deviations = authors.agg(
-        F.count("*"), F.array(*map(F.avg, measures)), F.array(*map(F.stddev_pop, measures))
+    means, deviations = authors.agg(
+        F.array(*map(F.avg, measures)), F.array(*map(F.stddev_pop, measures))
     ).first()
-    if author_count < 2:
+    if not any(deviations):
         return authors.withColumn("segment", F.lit(0))
 
     coordinates = [
@@ -49,5 +49,7 @@ def author_segments(books: DataFrame, segments: int = SEGMENTS, seed: int = 0) -
         seed=seed,
         tol=CENTRE_TOLERANCE,
         maxIter=MAX_ITERATIONS,
+        # The block solver fails when there are fewer different points than segments.
+        solver="row",
     ).fit(points)
     return model.transform(points).drop("point")

@@ -93,7 +93,8 @@ def approx_frequent_authors(
             F.expr(f"approx_top_k_accumulate(author_id, {counters})").alias("sketch"),
         )
     )
-    merged = lanes.agg(
+    # Spark cannot combine no sketches. Grouping by a constant gives no row instead of an error.
+    merged = lanes.groupBy(F.lit(True)).agg(
         F.sum("books").alias("books"),
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
     )

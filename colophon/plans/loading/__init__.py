@@ -25,7 +25,7 @@ def read_dump(spark: SparkSession, folder: str) -> DataFrame:
 def create_books_table(spark: SparkSession, folder: str) -> DataFrame:
     """The stored books, read through a table that is declared over their files."""
     with trial_database(spark) as trial:
-        books_table.create_books_table(spark, trial.table, Catalogue(spark, folder).books_path)
+        books_table.attach_books_table(spark, trial.table, Catalogue(spark, folder).books_path)
         return spark.table(trial.table)
 
 
@@ -75,7 +75,7 @@ def compact_stored_table(spark: SparkSession, folder: str) -> DataFrame:
     """The books table, rewritten without its copies."""
     with trial_database(spark) as trial:
         compacted = f"{trial.table}_compacted"
-        books_table.create_books_table(spark, trial.table, Catalogue(spark, folder).books_path)
+        books_table.attach_books_table(spark, trial.table, Catalogue(spark, folder).books_path)
         compaction.compact_books_table(spark, trial.table, compacted, trial.location)
         # A split table is read through the catalog, which will have forgotten this one by then.
         return spark.read.schema(BOOKS).parquet(books_table.table_location(spark, compacted))

@@ -103,5 +103,5 @@ def load_and_answer(spark: SparkSession, folder: str) -> DataFrame:
 def stored_table_answers(spark: SparkSession, folder: str) -> DataFrame:
     """All six answers, from the books table."""
     with trial_database(spark) as trial:
-        books_table.create_books_table(spark, trial.table, Catalogue(spark, folder).books_path)
+        books_table.attach_books_table(spark, trial.table, Catalogue(spark, folder).books_path)
         return answer_from_table(spark, trial.table)

@@ -23,6 +23,13 @@ def create_books_table(spark: SparkSession, table: str, location: str) -> None:
     discover_partitions(spark, table)
 
 
+def attach_books_table(spark: SparkSession, table: str, location: str) -> None:
+    """Declare the table over books that are already there, in order to read them."""
+    if not Storage(spark, location).exists(location):
+        raise FileNotFoundError(f"there are no books at {location}")
+    create_books_table(spark, table, location)
+
+
 def create_database_of(spark: SparkSession, table: str) -> None:
     """Create the database that a qualified table name refers to, unless it exists."""
     database, _, _ = table.rpartition(".")

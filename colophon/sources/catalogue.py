@@ -8,6 +8,11 @@ from pyspark.sql.types import StructType
 from colophon import schema
 
 
+def read_table(spark: SparkSession, path: str, shape: StructType) -> DataFrame:
+    """Read Parquet files with a declared schema, in its column order however they are split."""
+    return spark.read.schema(shape).parquet(path).select(*shape.names)
+
+
 @dataclass(frozen=True)
 class Catalogue:
     """Each table is a file or a folder named ``<table>.parquet`` within ``folder``."""
@@ -25,26 +30,23 @@ class Catalogue:
 
     def records(self) -> DataFrame:
         """The raw records of all drops, typed but not cleansed."""
-        return self._read(self.records_path, schema.RECORDS)
+        return read_table(self.spark, self.records_path, schema.RECORDS)
 
     def lines(self) -> DataFrame:
         """The lines of the drops that are kept as JSON text."""
-        return self._read(self._path("dump_lines"), schema.LINES)
+        return read_table(self.spark, self._path("dump_lines"), schema.LINES)
 
     def books(self) -> DataFrame:
         """The books table as earlier loads left it."""
-        return self._read(self.books_path, schema.BOOKS)
+        return read_table(self.spark, self.books_path, schema.BOOKS)
 
     def drops(self) -> DataFrame:
         """The listing of the landing folder."""
-        return self._read(self._path("dump_drops"), schema.DROPS)
+        return read_table(self.spark, self._path("dump_drops"), schema.DROPS)
 
     def phrases(self) -> DataFrame:
         """The phrases that users search titles for."""
-        return self._read(self._path("title_phrases"), schema.PHRASES)
+        return read_table(self.spark, self._path("title_phrases"), schema.PHRASES)
 
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
-
-    def _read(self, path: str, shape: StructType) -> DataFrame:
-        return self.spark.read.schema(shape).parquet(path).select(*shape.names)

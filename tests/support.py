@@ -1,14 +1,16 @@
 """Building small inputs, and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -48,6 +50,20 @@ def frame(spark: SparkSession, rows: Iterable[dict], shape: StructType) -> DataF
     return spark.createDataFrame(arrow_table(rows, shape), shape)
 
 
+def table_of(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    shape = StructType.fromDDL(columns)
+    return frame(spark, (dict(zip(shape.names, row)) for row in rows), shape)
+
+
+def evaluated(
+    spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind: str = "string"
+) -> list:
+    """What a column function gives for each of the values, in their order."""
+    inputs = table_of(spark, enumerate(values), f"place int, value {kind}")
+    outputs = inputs.select("place", function(inputs["value"])).collect()
+    return [output for _, output in sorted(outputs)]
+
+
 def numbered(rows: Iterable[dict], start: int = 1) -> list[dict]:
     """The records with a ``record_id`` and a ``drop_id`` where they have none."""
     return [{"record_id": number, "drop_id": 1} | row for number, row in enumerate(rows, start)]
@@ -101,13 +117,31 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     try:
         yield
     finally:
-        for key, value in before.items():
+        for key, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for the loss of the whole application."""
+
+
+@contextmanager
+def stopping(owner: type, method: str, call: int = 1) -> Iterator[None]:
+    """Raise ``Stopped`` in place of the given call to a method."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stand_in(*args: Any, **kwargs: Any) -> Any:
+        if next(calls) == call:
+            raise Stopped
+        return original(*args, **kwargs)
+
+    with patch.object(owner, method, stand_in):
+        yield
+
+
 def run_sql(statement: str, folder: Path) -> pa.Table:
     """What DuckDB answers over the tables of a catalogue folder."""
     with duckdb.connect() as connection:
