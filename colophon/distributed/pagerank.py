@@ -1,10 +1,8 @@
 """PageRank on an undirected graph, to a guaranteed relative error.
 
-A node's score is ``1 - damping`` plus ``damping`` times the shares its neighbours pass on. If no
-score misses that equation by more than ``tolerance * (1 - damping)``, then every score is within
-``tolerance`` of the true one, and that is when the iteration stops. On an undirected graph the
-steps can be weighted by Chebyshev's method (Golub and Varga, 1961), which needs under a third as
-many of them as plain power iteration.
+A node's score is ``1 - damping`` plus ``damping`` times the shares that its neighbours pass on.
+On an undirected graph the steps toward that can be weighted by Chebyshev's method (Golub and
+Varga, 1961), which needs under a third as many of them as plain power iteration.
 """
 
 import math
@@ -18,7 +16,9 @@ from colophon.distributed.joins import join_lookup
 from colophon.sources.workspace import checkpointed
 
 NEIGHBOURS_PER_ROW = 10_000
-STEPS_PER_CHECKPOINT = 6
+STEPS_PER_CHECKPOINT = 5
+
+_CARRIED = ("degree", "score", "previous")
 
 # The share of a score that adding up many doubles may get wrong.
 _SUMMING_NOISE = 1e-10
@@ -27,44 +27,47 @@ _SUMMING_NOISE = 1e-10
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 0.005,
+    tolerance: float = 0.009,
     neighbours_per_row: int = NEIGHBOURS_PER_ROW,
 ) -> DataFrame:
-    """Each ``node`` with its ``degree`` and ``score``. Scores average 1.
+    """Each ``node`` with its ``degree`` and its ``score``, to within ``tolerance`` of the true one.
 
-    ``edges`` has two columns and lists each edge once, between two different nodes.
+    ``edges`` has two columns and lists each edge once, between two different nodes. Scores
+    average 1.
     """
-    if not 0 < damping < 1 or tolerance <= 0:
-        raise ValueError("damping must lie between 0 and 1, and tolerance above 0")
+    if not (0 < damping < 1 and 0 < tolerance < 1):
+        raise ValueError("damping and tolerance must lie between 0 and 1")
     edges = checkpointed(edges.toDF("node", "neighbour"))
     arcs = edges.union(edges.select("neighbour", "node"))
     degrees = checkpointed(arcs.groupBy("node").agg(F.count("*").alias("degree")))
     slices = F.ceil(F.col("degree") / neighbours_per_row)
-    adjacency = _sliced_adjacency(arcs, degrees.select("node", slices.alias("slices")))
+    receivers = _sliced_receivers(arcs, degrees.select("node", slices.alias("slices")))
 
-    allowed = tolerance * (1 - damping)
     shrink_per_step = damping / (1 + math.sqrt(1 - damping**2))
     weights = _chebyshev_weights(damping)
     state = degrees.withColumns({"score": F.lit(1.0), "previous": F.lit(1.0)})
     steps = STEPS_PER_CHECKPOINT
     while True:
         for weight in islice(weights, steps):
-            state = _step(state, adjacency, slices, damping, weight)
+            state = _step(state, receivers, slices, damping, weight)
         state = checkpointed(state)
-        miss = state.agg(F.max("previous_miss")).first()[0]
-        if miss is None or miss <= allowed:
+        excess = _error_bound(state, damping) * (1 + tolerance) / tolerance
+        if excess <= 1:
             return state.select("node", "degree", F.col("previous").alias("score"))
-        steps = min(STEPS_PER_CHECKPOINT, math.ceil(math.log(allowed / miss, shrink_per_step)))
+        steps = min(STEPS_PER_CHECKPOINT, math.ceil(-math.log(excess, shrink_per_step)))
 
 
-def _sliced_adjacency(arcs: DataFrame, slice_counts: DataFrame) -> DataFrame:
-    """Each node's ``neighbours``, with those of a hub spread over several rows."""
+def _sliced_receivers(arcs: DataFrame, slice_counts: DataFrame) -> DataFrame:
+    """Each node's ``receivers``: itself and its neighbours, with a hub's spread over several rows."""
     hubs = slice_counts.where(F.col("slices") > 1)
     piece = F.pmod(F.xxhash64("neighbour"), F.coalesce("slices", F.lit(1)))
+    to_neighbours = join_lookup(arcs, hubs, ["node"], "left").select("node", piece, "neighbour")
+    to_itself = slice_counts.select("node", F.lit(0), "node")
     return checkpointed(
-        join_lookup(arcs, hubs, ["node"], "left")
-        .groupBy("node", piece.alias("slice"))
-        .agg(F.collect_list("neighbour").alias("neighbours"))
+        to_neighbours.union(to_itself)
+        .toDF("node", "slice", "receiver")
+        .groupBy("node", "slice")
+        .agg(F.collect_list("receiver").alias("receivers"))
     )
 
 
@@ -77,25 +80,21 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
 
 
 def _step(
-    state: DataFrame, adjacency: DataFrame, slices: Column, damping: float, weight: float
+    state: DataFrame, receivers: DataFrame, slices: Column, damping: float, weight: float
 ) -> DataFrame:
-    """Pass every score on to the neighbours once.
+    """Pass every score on once, and note by how much it missed its equation.
 
     Each node also sends its own state to itself. The state is then read only once, and the plan
     of several steps grows in a line instead of doubling with each.
     """
-    sliced = state.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    itself = F.when(F.col("slice") == 0, F.array("node"))
-    receivers = F.flatten(F.array_compact(F.array("neighbours", itself)))
     is_own = F.col("receiver") == F.col("node")
+    own_state = (F.max(F.when(is_own, F.col(name))).alias(name) for name in _CARRIED)
     received = (
-        sliced.join(adjacency, ["node", "slice"], "left")
-        .withColumn("receiver", F.explode(receivers))
+        state.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+        .join(receivers, ["node", "slice"])
+        .withColumn("receiver", F.explode("receivers"))
         .groupBy("receiver")
-        .agg(
-            F.sum(F.when(~is_own, F.col("score") / F.col("degree"))).alias("shares"),
-            *(F.max(F.when(is_own, F.col(name))).alias(name) for name in ("degree", "score", "previous")),
-        )
+        .agg(F.sum(F.when(~is_own, F.col("score") / F.col("degree"))).alias("shares"), *own_state)
     )
     due = 1 - damping + damping * F.col("shares")
     return received.select(
@@ -105,3 +104,16 @@ def _step(
         F.col("score").alias("previous"),
         (F.abs(due - F.col("score")) - _SUMMING_NOISE * F.abs(due)).alias("previous_miss"),
     )
+
+
+def _error_bound(state: DataFrame, damping: float) -> float:
+    """The most by which a ``previous`` score is off, as a share of it or of the true score.
+
+    Errors spread as scores do. Misses of at most ``a`` at each node add up to at most
+    ``a / (1 - damping)`` of each true score, and misses of at most ``b`` per edge to at most
+    ``b / (1 - damping)`` per edge. The second part lets a hub miss by more than a leaf.
+    """
+    least_per_edge = state.agg(F.min(F.col("previous") / F.col("degree"))).scalar()
+    allowance = 1 + F.greatest(least_per_edge, F.lit(0.0)) * F.col("degree")
+    miss = state.select((F.col("previous_miss") / allowance).alias("miss")).agg(F.max("miss"))
+    return 2 * (miss.first()[0] or 0.0) / (1 - damping)

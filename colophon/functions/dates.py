@@ -54,7 +54,7 @@ def _leading_year_pattern() -> str:
         for month, days in MONTH_DAYS.items()
     ]
     lead_ins.append(f"feb(?:ruary)? +29, +(?={_LEAP_YEAR})")
-    return rf"(?i)\A *(?:{'|'.join(lead_ins)})??([0-9]{{4}})(?![0-9])"
+    return rf"(?i)^ *(?:{'|'.join(lead_ins)})??([0-9]{{4}})(?![0-9])"
 
 
 _LEADING_YEAR = _leading_year_pattern()

@@ -17,7 +17,7 @@ _BOOK_PREFIX = "978"
 
 def compact_isbn(typed: Column) -> Column:
     """The typed text without hyphens and spaces."""
-    return F.translate(typed, "- ", "")
+    return F.replace(F.replace(typed, F.lit("-")), F.lit(" "))
 
 
 def _weighted_sum(compact: Column, weights: Sequence[int]) -> Column:
@@ -60,4 +60,5 @@ def to_isbn_13(compact: Column) -> Column:
 def sound_isbns(*lists: Column) -> Column:
     """The distinct sound ISBNs in the lists, as thirteen digits, whichever list each stood in."""
     typed = F.flatten(F.array_compact(F.array(*lists)))
-    return F.array_distinct(F.array_compact(F.transform(F.transform(typed, compact_isbn), to_isbn_13)))
+    widened = F.transform(F.transform(typed, compact_isbn), to_isbn_13)
+    return F.array_distinct(F.array_compact(widened))

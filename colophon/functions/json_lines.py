@@ -41,29 +41,29 @@ def is_json_object(line: Column) -> Column:
     return F.coalesce(F.exists(F.array(values), is_one_marked_object), F.lit(False))
 
 
-def member_types(line: Column) -> Column:
-    """The distinct (``field``, ``json_type``) pairs of a line that is one object, else empty.
+def tagged_values(line: Column) -> Column:
+    """The marked list of a line, with each object as a map from tagged names to tagged values.
 
-    Read as text, ``"42"`` and ``42`` look the same. So every string is first tagged with a
-    letter that starts no other JSON value, and a value's first character then tells its type.
+    Read as text, ``"42"`` and ``42`` look the same. So every string is first tagged with a letter
+    that starts no other JSON value. ``field_name`` and ``json_type`` read the map's entries.
     """
     tagged = F.regexp_replace(line, _JSON_STRING, f'"{_STRING_TAG}$1"')
-    values = F.from_json(with_end_mark(tagged), "array<map<string, string>>", STRICT_JSON)
-    sound = F.filter(F.array(values), is_one_marked_object)
-    members = F.flatten(F.transform(sound, lambda parsed: F.map_entries(F.get(parsed, 0))))
-    return F.array_distinct(F.transform(members, _typed_member))
-
-
-def _typed_member(member: Column) -> Column:
-    value = member.getField("value")
-    json_type = (
-        F.when(value.isNull(), "null")
-        .when(value.startswith(_STRING_TAG), "string")
-        .when(value.startswith("["), "array")
-        .when(value.startswith("{"), "object")
-        .when(value.isin("true", "false"), "boolean")
-        .when(value.rlike(r"\A-?[0-9]+\z"), "integer")
+    return F.from_json(with_end_mark(tagged), "array<map<string, string>>", STRICT_JSON)
+
+
+def field_name(tagged_name: Column) -> Column:
+    """A member's name as the line gives it."""
+    return F.substr(tagged_name, F.lit(len(_STRING_TAG) + 1))
+
+
+def json_type(tagged_value: Column) -> Column:
+    """The JSON type of a member. A number is an ``integer`` unless it has a fraction or exponent."""
+    return (
+        F.when(tagged_value.isNull(), "null")
+        .when(tagged_value.startswith(_STRING_TAG), "string")
+        .when(tagged_value.startswith("["), "array")
+        .when(tagged_value.startswith("{"), "object")
+        .when(tagged_value.isin("true", "false"), "boolean")
+        .when(tagged_value.rlike(r"\A-?[0-9]+\z"), "integer")
         .otherwise("float")
     )
-    field = F.substr(member.getField("key"), F.lit(len(_STRING_TAG) + 1))
-    return F.struct(field.alias("field"), json_type.alias("json_type"))

@@ -17,6 +17,15 @@ def is_filled(field: StructField) -> Column:
     return value.isNotNull()
 
 
+def computed_once(value: Column) -> Column:
+    """The value, for use as a whole column of a ``select``, safe from being computed again.
+
+    The optimizer copies a column's expression into every later filter that names the column, but
+    it moves nothing across a generator. Filters on other columns still reach the scan.
+    """
+    return F.explode(F.array(value))
+
+
 def distinct_elements(values: Column) -> Column:
     """A list without its nulls and repeats."""
     return F.array_distinct(F.array_compact(values))

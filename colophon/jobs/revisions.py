@@ -1,4 +1,9 @@
-"""A table with the current version of every catalogue record."""
+"""A table with the current version of every catalogue record.
+
+A drop changes a small share of a large table, so a merge does not rewrite it each time. Its changes
+are kept beside the table's base and take precedence when it is read. Once they have grown to a
+set share of the base, they are folded into it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,12 +12,16 @@ from colophon.schema import RECORDS
 from colophon.sources.snapshots import SnapshotTable
 from colophon.sources.workspace import as_work_table
 
+MAX_PENDING_SHARE = 0.1
+
 
-def upsert_revisions(records: DataFrame, folder: str) -> None:
+def upsert_revisions(
+    records: DataFrame, folder: str, max_pending_share: float = MAX_PENDING_SHARE
+) -> None:
     """Merge records into the table: insert new keys and replace outdated versions.
 
     The outcome does not depend on the order or grouping of the merges. Merging the same records
-    again writes nothing, and a merge that stopped has changed nothing and can be run again.
+    again changes nothing, and neither does a merge that stopped, which can be run again.
     """
     table = SnapshotTable(records.sparkSession, folder, RECORDS)
     records = records.select(*RECORDS.names)
@@ -20,14 +29,29 @@ def upsert_revisions(records: DataFrame, folder: str) -> None:
         table.replace(latest_revisions(records))
         return
 
-    current = table.read()
-    # Written out, the changes have a known size, and Spark broadcasts their keys if that is small.
+    base, pending = _base_and_pending(table)
+    current = _overlaid(base, latest_revisions(pending))
     changes = as_work_table(newer_revisions(records, current), "revisions")
-    if not changes.isEmpty():
-        unchanged = current.join(changes.select("record_key"), "record_key", "left_anti")
-        table.replace(changes.unionByName(unchanged))
+    change_count = changes.count()
+    if change_count == 0:
+        return
+    if change_count + pending.count() <= max_pending_share * base.count():
+        table.append(changes)
+    else:
+        table.replace(_overlaid(current, changes))
 
 
 def current_records(spark: SparkSession, folder: str) -> DataFrame:
     """The table that ``upsert_revisions`` keeps: one whole record per key."""
-    return SnapshotTable(spark, folder, RECORDS).read()
+    base, pending = _base_and_pending(SnapshotTable(spark, folder, RECORDS))
+    return _overlaid(base, latest_revisions(pending))
+
+
+def _base_and_pending(table: SnapshotTable) -> tuple[DataFrame, DataFrame]:
+    parts = table.snapshot.parts
+    return table.read(parts[:1]), table.read(parts[1:])
+
+
+def _overlaid(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """``newer``, and the rows of ``older`` whose key it lacks. Keys are unique in both."""
+    return newer.unionByName(older.join(newer.select("record_key"), "record_key", "left_anti"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from colophon.functions.dates import parse_year
 from colophon.functions.keys import keys_of, main_author_id
 from colophon.functions.rules import PAGE_THRESHOLD, Rules, book_rules, fails, row_rules
+from colophon.functions.values import computed_once
 from colophon.schema import BOOKS, RAW
 
 # The raw fields that describe a book; the other two name a person.
@@ -33,7 +34,7 @@ def with_plain_keys(records: DataFrame) -> DataFrame:
 
 def with_publish_year(records: DataFrame) -> DataFrame:
     """Add ``publish_year``, which is null where the date gives none."""
-    return records.withColumn("publish_year", parse_year(F.col("publish_date")))
+    return records.withColumn("publish_year", computed_once(parse_year(F.col("publish_date"))))
 
 
 def select_book_fields(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

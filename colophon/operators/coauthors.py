@@ -27,6 +27,6 @@ def coauthor_groups(records: DataFrame) -> DataFrame:
 
 
 def coauthor_rank(records: DataFrame) -> DataFrame:
-    """The PageRank of each author who has a co-author, to within half a percent. The mean is 1."""
+    """The PageRank of each author who has a co-author, to within one percent. The mean is 1."""
     partners = coauthor_pairs(records).select("author_a", "author_b")
     return pagerank(partners).toDF("author_id", "partner_count", "score")

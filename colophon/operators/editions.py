@@ -1,14 +1,16 @@
 """Telling an author's works from the editions, reprints and typos that repeat them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from colophon.distributed.joins import join_lookup
 from colophon.functions.text import folded
 from colophon.sources.workspace import checkpointed
 
 # Shorter titles often differ by one letter without being the same title.
 MIN_TITLE_LENGTH = 10
 
+# Windows are half a title wide, but no wider than this, which keeps very long titles cheap.
 MAX_WINDOW = 64
 
 
@@ -39,73 +41,70 @@ def near_duplicate_titles(books: DataFrame, min_length: int = MIN_TITLE_LENGTH)
 
     So the titles that meet in the join are the pairs asked for, however many an author has.
     """
-    titles = (
+    titles = checkpointed(
         books.select("author_id", F.lower("title").alias("title"))
         .where(F.col("author_id").isNotNull() & (F.length("title") >= min_length))
         .distinct()
     )
-    windows = checkpointed(_shared_windows(titles))
-    whole = F.struct(F.lit(0).alias("position"), F.col("inside").alias("rest"))
-
-    def variants(forms: Column, name: str) -> DataFrame:
-        return windows.select("author_id", "outside", F.col("title").alias(name), F.inline(forms))
-
-    one = variants(F.when(~F.col("longer"), F.array_append(_deletions(), whole)), "one")
-    other = variants(_deletions(), "other")
+    windows = checkpointed(_with_partner(_windows(titles), "outside"))
+    variants = checkpointed(_with_partner(_variants(windows), "variant"))
+    shorter = variants.where(~F.col("longer")).select("author_id", "variant", F.col("title").alias("one"))
     return (
-        one.join(other, ["author_id", "outside", "position", "rest"])
-        .where(F.col("one") != F.col("other"))
-        # The outsides were compared by hash, so the pair is confirmed on the text.
-        .where(F.levenshtein("one", "other", 1) == 1)
+        shorter.join(variants, ["author_id", "variant"])
+        .where(F.col("one") != F.col("title"))
+        # So far only hashes were compared, so the pair is confirmed on the text.
+        .where(F.levenshtein("one", "title", 1) == 1)
         .select(
             "author_id",
-            F.least("one", "other").alias("title_a"),
-            F.greatest("one", "other").alias("title_b"),
+            F.least("one", "title").alias("title_a"),
+            F.greatest("one", "title").alias("title_b"),
         )
         .distinct()
     )
 
 
-def _shared_windows(titles: DataFrame) -> DataFrame:
-    """The windows whose ``outside`` occurs in two titles of an author, with their ``inside``.
+def _windows(titles: DataFrame) -> DataFrame:
+    """Each title's windows: the characters ``before`` and ``after``, and a hash of that ``outside``.
 
     Windows are laid out for the shorter title of a pair. Each title is therefore cut twice: at
     its own length, and as the ``longer`` title, whose window holds one character more.
     """
-    length = F.length("title") - F.col("longer").cast("int")
+    length, before, after = F.col("length"), F.col("before"), F.col("after")
     width = F.least(F.ceil(length / 2).cast("int"), F.lit(MAX_WINDOW))
-    before = F.col("before")
-    after = F.greatest(length - before - width, F.lit(0))
     outside = F.xxhash64("author_id", length, before, F.left("title", before), F.right("title", after))
-    windows = (
+    return (
         titles.withColumn("longer", F.explode(F.array(F.lit(False), F.lit(True))))
+        .withColumn("length", F.length("title") - F.col("longer").cast("int"))
         .where(length > 0)
         .withColumn("before", F.explode(F.sequence(F.lit(0), length - 1, width)))
-        .select(
-            "author_id",
-            "title",
-            "longer",
-            F.xxhash64("title").alias("title_hash"),
-            outside.alias("outside"),
-            F.substring("title", before + 1, F.length("title") - before - after).alias("inside"),
-        )
-    )
-    # Joining on the title too keeps an outside that many titles share from meeting in one task.
-    alone = (
-        windows.groupBy("outside")
-        .agg(F.count("*").alias("titles"), F.min("title_hash").alias("title_hash"))
-        .where(F.col("titles") == 1)
+        .withColumn("after", F.greatest(length - before - width, F.lit(0)))
+        .select("author_id", "title", "longer", "before", "after", outside.alias("outside"))
     )
-    return windows.join(alone, ["outside", "title_hash"], "left_anti").drop("title_hash")
 
 
-def _deletions() -> Column:
-    """Each ``rest`` of a window after deleting a character. A longer title's count as position 0."""
+def _variants(windows: DataFrame) -> DataFrame:
+    """Each window's hashes after deleting one character; position 0 deletes none.
+
+    A longer title's deletions are all filed under position 0, where they meet the whole windows.
+    """
+    longer, position = F.col("longer"), F.col("position")
+    width = F.length("title") - F.col("before") - F.col("after")
+    rest = F.when(position == 0, F.col("inside")).otherwise(
+        F.overlay("inside", F.lit(""), position, F.lit(1))
+    )
+    variant = F.xxhash64("outside", F.when(longer, 0).otherwise(position), rest)
+    return (
+        windows.withColumn("inside", F.substring("title", F.col("before") + 1, width))
+        .withColumn("position", F.explode(F.sequence(longer.cast("int"), F.length("inside"))))
+        .select("author_id", "title", "longer", variant.alias("variant"))
+    )
 
-    def without(position: Column) -> Column:
-        return F.struct(
-            F.when(F.col("longer"), 0).otherwise(position).alias("position"),
-            F.overlay("inside", F.lit(""), position, F.lit(1)).alias("rest"),
-        )
 
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length("inside")), without))
+def _with_partner(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key could make a pair: two rows have it, and not all of them are ``longer``."""
+    keys = (
+        rows.groupBy(key)
+        .agg(F.count("*").alias("rows"), F.bool_and("longer").alias("all_longer"))
+        .where((F.col("rows") > 1) & ~F.col("all_longer"))
+    )
+    return join_lookup(rows, keys.select(key), [key], "left_semi")

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from colophon.distributed.components import connected_components
 from colophon.distributed.joins import join_lookup
 from colophon.distributed.pairs import count_pairs
-from colophon.functions.keys import credited_author_ids, main_author_id
+from colophon.functions.keys import credited_author_ids, keys_of, main_author_id, strip_key_prefix
 from colophon.functions.names import name_words, short_name, surname
 from colophon.functions.rules import book_rules
 from colophon.functions.text import folded, words
+from colophon.functions.values import computed_once
 from colophon.operators.authors import author_names, author_records
 from colophon.operators.cleansing import passes_all, with_publish_year
 from colophon.sources.workspace import checkpointed
@@ -27,8 +28,9 @@ LINK_SCORE = 1.0
 TITLE_STRENGTH_BY_WORDS = (0.25, 0.5, 1.0)
 SHORT_NAME_STRENGTH = 0.75
 FULL_NAME_STRENGTH = 0.25
-COAUTHOR_STRENGTH = 0.5
-PUBLISHER_STRENGTH = 0.25
+COMPANY_STRENGTHS = {"coauthor": 0.5, "publisher": 0.25}
+
+_ALONE = "alone"
 
 
 def merge_split_authors(records: DataFrame, books: DataFrame) -> DataFrame:
@@ -69,9 +71,8 @@ def same_person_links(records: DataFrame, books: DataFrame) -> DataFrame:
 
     The holders of a trace are each compared with the first of them, never all with all.
     """
-    editions = _editions(records, books)
-    traces = _title_traces(editions).unionByName(_name_traces(records, editions))
-    traces = checkpointed(traces.distinct())
+    appearances = checkpointed(_appearances(records, books))
+    traces = _title_traces(appearances).unionByName(checkpointed(_name_traces(records, appearances)))
     shared = (
         traces.groupBy("trace")
         .agg(F.min("author").alias("author_a"), F.count("*").alias("holders"))
@@ -113,63 +114,83 @@ def _book_counts(records: DataFrame, books: DataFrame) -> DataFrame:
     )
 
 
-def _editions(records: DataFrame, books: DataFrame) -> DataFrame:
-    """Each edition's main ``author``, title words, and ``company``: its co-authors and publishers."""
-
-    def company(kind: str, names: Column, strength: float) -> Column:
-        def entry(name: Column) -> Column:
-            return F.struct(F.lit(kind).alias("kind"), name.alias("name"), F.lit(strength).alias("strength"))
-
-        known = F.coalesce(names, F.array())
-        return F.transform(F.filter(known, lambda name: name != ""), entry)
-
-    author = _bare_id(main_author_id(F.col("authors")))
-    coauthors = company("coauthor", F.array_remove(_team(), author), COAUTHOR_STRENGTH)
-    publishers = company("publisher", F.transform("publishers", folded), PUBLISHER_STRENGTH)
-    title = words(F.col("title")).alias("words")
-    delivered = records.select(author.alias("author"), title, F.concat(coauthors, publishers).alias("company"))
-    stored = books.select(_bare_id(F.col("author_id")).alias("author"), title, publishers.alias("company"))
-    return delivered.unionByName(stored).where(F.col("author") != "")
+def _appearances(records: DataFrame, books: DataFrame) -> DataFrame:
+    """The distinct ways in which a main ``author`` appears with a ``title``, as hashes.
 
-
-def _trace(kind: Column, strength: Column, *texts: Column) -> Column:
-    return F.struct(
-        F.xxhash64(kind, *texts).alias("trace"), kind.alias("kind"), strength.alias("strength")
+    An edition appears once alone, and once with each co-author and each publisher as its
+    ``companion``. ``company`` says which of these a row is.
+    """
+    delivered = records.select(
+        main_author_id(F.col("authors")).alias("author"),
+        "title",
+        keys_of(F.col("authors")).alias("coauthors"),
+        "publishers",
+    )
+    stored = books.select(F.col("author_id").alias("author"), "title", "publishers")
+    companies = F.create_map(
+        *(F.lit(_ALONE), F.array(F.lit(_ALONE))),
+        *(F.lit("coauthor"), F.col("coauthors")),
+        *(F.lit("publisher"), F.col("publishers")),
+    )
+    name, is_coauthor = F.col("name"), F.col("company") == "coauthor"
+    companion = F.when(is_coauthor, _bare_id(strip_key_prefix(name))).otherwise(folded(name))
+    return (
+        delivered.unionByName(stored, allowMissingColumns=True)
+        .where(F.col("author") != "")
+        .withColumn("words", computed_once(words(F.col("title"))))
+        .select(
+            _bare_id(F.col("author")).alias("author"),
+            F.xxhash64("words").alias("title"),
+            F.size("words").alias("word_count"),
+            companies.alias("companies"),
+        )
+        .select("author", "title", "word_count", F.explode("companies").alias("company", "names"))
+        .withColumn("name", F.explode("names"))
+        .withColumn("companion", computed_once(companion))
+        .where((F.col("companion") != "") & ~(is_coauthor & (F.col("companion") == F.col("author"))))
+        .select("author", "title", "word_count", "company", F.xxhash64("companion").alias("companion"))
+        .distinct()
     )
 
 
-def _trace_in_company(kind: str, text: Column, company: Column) -> Column:
-    joint_kind = F.concat(F.lit(f"{kind} and "), company["kind"])
-    return _trace(joint_kind, company["strength"], text, company["name"])
+def _traces(appearances: DataFrame, kind: str, text: str, strength_alone: Column) -> DataFrame:
+    """The trace that the column ``text`` leaves in each appearance, alone or in company."""
+    company = F.col("company")
+    strengths = F.create_map(*(F.lit(part) for entry in COMPANY_STRENGTHS.items() for part in entry))
+    return appearances.select(
+        "author",
+        F.xxhash64(F.lit(kind), text, company, "companion").alias("trace"),
+        F.concat_ws(" and ", F.lit(kind), F.nullif(company, F.lit(_ALONE))).alias("kind"),
+        F.when(company == _ALONE, strength_alone).otherwise(strengths[company]).alias("strength"),
+    )
 
 
-def _title_traces(editions: DataFrame) -> DataFrame:
-    title = F.col("words")
-    word_count = F.least(F.size(title), F.lit(len(TITLE_STRENGTH_BY_WORDS)))
+def _title_traces(appearances: DataFrame) -> DataFrame:
+    word_count = F.least("word_count", F.lit(len(TITLE_STRENGTH_BY_WORDS)))
     strength = F.get(F.lit(list(TITLE_STRENGTH_BY_WORDS)), word_count - 1)
-    traces = F.array_append(
-        F.transform("company", lambda company: _trace_in_company("title", title, company)),
-        _trace(F.lit("title"), strength, title),
-    )
-    return editions.select("author", F.inline(F.when(F.size(title) > 0, traces)))
+    return _traces(appearances.where(F.col("word_count") > 0), "title", "title", strength)
 
 
-def _name_traces(records: DataFrame, editions: DataFrame) -> DataFrame:
+def _name_traces(records: DataFrame, appearances: DataFrame) -> DataFrame:
     spellings = F.array(name_words(F.col("name")), name_words(F.col("personal_name")))
-    names = (
+    names = checkpointed(
         author_records(records)
-        .select(_bare_id(F.col("author_id")).alias("author"), F.explode(spellings).alias("parts"))
-        .where(F.size("parts") > 1)
-        .withColumn("short", short_name(F.col("parts")))
+        .select(_bare_id(F.col("author_id")).alias("author"), F.explode(spellings).alias("full"))
+        .where(F.size("full") > 1)
+        .withColumn("short", short_name(F.col("full")))
+    )
+    alone = names.withColumns({"company": F.lit(_ALONE), "companion": F.lit(0).cast("long")})
+    in_company = join_lookup(
+        appearances.where(F.col("company") != _ALONE).select("author", "company", "companion"),
+        names.select("author", "short").distinct(),
+        ["author"],
+    )
+    short = alone.drop("full").unionByName(in_company)
+    return (
+        _traces(short, "name", "short", F.lit(SHORT_NAME_STRENGTH))
+        .unionByName(_traces(alone, "full name", "full", F.lit(FULL_NAME_STRENGTH)))
+        .distinct()
     )
-    short = _trace(F.lit("name"), F.lit(SHORT_NAME_STRENGTH), F.col("short"))
-    full = _trace(F.lit("full name"), F.lit(FULL_NAME_STRENGTH), F.col("parts"))
-    alone = names.select("author", F.inline(F.array(short, full)))
-
-    companies = editions.select("author", F.explode("company").alias("company"))
-    named = join_lookup(companies, names.select("author", "short").distinct(), ["author"])
-    joint = _trace_in_company("name", F.col("short"), F.col("company"))
-    return alone.unionByName(named.select("author", F.inline(F.array(joint))))
 
 
 def _without_contradictions(links: DataFrame, records: DataFrame) -> DataFrame:
@@ -177,7 +198,8 @@ def _without_contradictions(links: DataFrame, records: DataFrame) -> DataFrame:
     together = count_pairs(records.where(F.size("authors") > 1), _team())
     links = links.join(together.toDF("author_a", "author_b", "rows"), ["author_a", "author_b"], "left_anti")
 
-    surnames = author_names(records).select("author_id", surname(name_words(F.col("author_name"))))
+    last_word = surname(name_words(F.col("author_name"))).alias("surname")
+    surnames = checkpointed(author_names(records).select("author_id", last_word))
     for side in ("a", "b"):
         known = surnames.toDF(f"author_{side}", f"surname_{side}")
         links = join_lookup(links, known, [f"author_{side}"], "left")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from colophon.distributed.components import connected_components
 from colophon.distributed.joins import join_lookup
 from colophon.functions.isbn import compact_isbn, isbn_10_problem, isbn_13_problem, sound_isbns
+from colophon.functions.values import computed_once
 from colophon.sources.workspace import checkpointed
 
 
@@ -15,27 +16,18 @@ def _sound_isbns() -> Column:
 
 def isbn_check(records: DataFrame) -> DataFrame:
     """Each listed ISBN that is empty, malformed or has a wrong check digit, and where it stands."""
-
-    def entries(field: str) -> Column:
-        return F.transform(
-            field,
-            lambda typed, index: F.struct(
-                F.lit(field).alias("field"),
-                (index + 1).alias("place"),
-                typed.alias("isbn"),
-                compact_isbn(typed).alias("compact"),
-            ),
-        )
-
-    both_lists = F.flatten(F.array_compact(F.array(entries("isbn_10"), entries("isbn_13"))))
+    lists = F.create_map(F.lit("isbn_10"), "isbn_10", F.lit("isbn_13"), "isbn_13")
     compact = F.col("compact")
     problem = F.when(F.col("field") == "isbn_10", isbn_10_problem(compact)).otherwise(
         isbn_13_problem(compact)
     )
     return (
-        records.select("record_id", F.inline(both_lists))
-        .select("record_id", "field", "place", "isbn", problem.alias("problem"))
+        records.select("record_id", F.explode(lists).alias("field", "isbns"))
+        .select("record_id", "field", F.posexplode("isbns").alias("index", "isbn"))
+        .withColumn("compact", computed_once(compact_isbn(F.col("isbn"))))
+        .withColumns({"place": F.col("index") + 1, "problem": problem})
         .dropna(subset="problem")
+        .select("record_id", "field", "place", "isbn", "problem")
     )
 
 
@@ -59,8 +51,7 @@ def isbn_clusters(records: DataFrame) -> DataFrame:
     The graph is one of ISBNs, not of records. Only the few records with two different ISBNs add
     edges to it, and a stand-in ISBN that a third of all records carry is a single node.
     """
-    # Exploding a one-element list computes the ISBNs once, instead of again in the filter.
-    numbers = F.explode(F.array(_sound_isbns().cast("array<long>")))
+    numbers = computed_once(_sound_isbns().cast("array<long>"))
     listed = checkpointed(
         records.select("record_id", numbers.alias("isbns")).where(F.size("isbns") > 0)
     )

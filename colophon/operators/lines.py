@@ -6,8 +6,14 @@ from pyspark.sql.types import StructType
 
 from colophon.distributed.joins import join_lookup
 from colophon.distributed.pairs import count_pairs
-from colophon.functions.json_lines import is_blank, member_types
-from colophon.functions.values import digest
+from colophon.functions.json_lines import (
+    field_name,
+    is_blank,
+    is_one_marked_object,
+    json_type,
+    tagged_values,
+)
+from colophon.functions.values import computed_once, digest
 from colophon.schema import RAW
 from colophon.sources.dump import parse_lines
 from colophon.sources.workspace import checkpointed
@@ -43,11 +49,16 @@ def line_counts_by_drop(lines: DataFrame, bad: DataFrame, drops: DataFrame) -> D
 def dump_field_types(lines: DataFrame) -> DataFrame:
     """Each top-level field with each JSON type it has, how often, and since which drop.
 
-    ``mixed`` marks the fields that drift between types other than null.
+    ``mixed`` marks the fields that drift between types other than null. Where an object repeats a
+    name, its first value counts.
     """
+    members, name = F.get("values", 0), F.col("name")
     usage = (
-        lines.select("drop_id", F.inline(member_types(F.col("line"))))
-        .groupBy("field", "json_type")
+        lines.withColumn("values", computed_once(tagged_values(F.col("line"))))
+        .where(is_one_marked_object(F.col("values")))
+        .withColumn("name", F.explode(F.array_distinct(F.map_keys(members))))
+        .withColumn("value", computed_once(members[name]))
+        .groupBy(field_name(name).alias("field"), json_type(F.col("value")).alias("json_type"))
         .agg(F.count("*").alias("line_count"), F.min("drop_id").alias("first_drop_id"))
     )
     type_count = F.count_if(F.col("json_type") != "null").over(Window.partitionBy("field"))

@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.distributed.joins import join_lookup
-from colophon.functions.dates import parse_year
 from colophon.functions.keys import credited_author_ids, keys_of, main_author_id
 from colophon.functions.rules import LAST_YEAR, has_title, storable_pages_above
 from colophon.functions.text import character_runs, folded, words
+from colophon.functions.values import computed_once
+from colophon.operators.cleansing import with_publish_year
 from colophon.sources.workspace import checkpointed
 
 HOLD_OUT_EVERY = 5
@@ -74,7 +75,7 @@ def estimate_missing_year(records: DataFrame, last_year: int = LAST_YEAR) -> Dat
     It rests on the copyright year, the work's other editions, the authors' careers, and the
     kinds of ISBN, which came into use at different times.
     """
-    year = parse_year(F.col("publish_date"))
+    year = F.col("publish_year")
     isbn_kinds = F.concat_ws(
         "+", *(F.when(F.size(field) > 0, field) for field in ("isbn_10", "isbn_13"))
     )
@@ -89,7 +90,8 @@ def estimate_missing_year(records: DataFrame, last_year: int = LAST_YEAR) -> Dat
     }
     # Settling the sixth decimal first keeps the order of summing from tipping an exact half.
     estimate = F.round(F.round("prediction", 6)).cast("int")
-    return predict_number(records, F.when(year <= last_year, year), clues).select(
+    dated = with_publish_year(records)
+    return predict_number(dated, F.when(year <= last_year, year), clues).select(
         "record_id", "held_out", estimate.alias("estimated_year")
     )
 
@@ -168,7 +170,7 @@ def _clue_rows(records: DataFrame, label: Column, clues: Clues) -> tuple[DataFra
     Every record also gets one clue that all share. It carries what is commonest overall and
     decides when nothing else is known. The rows to predict hold no label.
     """
-    titled = records.where(has_title()).withColumn("label", label)
+    titled = records.where(has_title()).withColumn("label", computed_once(label))
     labelled = F.col("label").isNotNull()
     trains = labelled & (F.col("record_id") % HOLD_OUT_EVERY != 0)
 

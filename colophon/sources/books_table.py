@@ -1,5 +1,7 @@
 """The books table: an external Parquet table in the session's catalog."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from colophon.schema import BOOKS
@@ -50,14 +52,18 @@ def query_books(books: DataFrame, statement: str, view: str = "books") -> DataFr
 
 def table_location(spark: SparkSession, table: str) -> str:
     """The folder that holds a table's files."""
-    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": table}).collect()
-    location = next(row.data_type for row in details if row.col_name == "Location")
+    location = _description(spark, table)["location"]
     return Storage(spark, location).qualified(location)
 
 
 def partition_columns(spark: SparkSession, table: str) -> list[str]:
     """The columns by which a table's files are split into folders."""
-    return [column.name for column in spark.catalog.listColumns(table) if column.isPartition]
+    return _description(spark, table).get("partition_columns", [])
+
+
+def _description(spark: SparkSession, table: str) -> dict:
+    statement = "DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON"
+    return json.loads(spark.sql(statement, {"name": table}).first()[0])
 
 
 def discover_partitions(spark: SparkSession, table: str) -> None:

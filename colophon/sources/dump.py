@@ -12,6 +12,7 @@ from colophon.functions.json_lines import (
     is_one_marked_object,
     with_end_mark,
 )
+from colophon.functions.values import computed_once
 from colophon.schema import RAW
 
 
@@ -47,14 +48,13 @@ def parse_lines(lines: DataFrame, schema: StructType = RAW) -> DataFrame:
     text = F.concat(F.lit('{"values":'), with_end_mark(F.col("line")), F.lit("}"))
     parsed = F.from_json(text, envelope, {**STRICT_JSON, "columnNameOfCorruptRecord": "error"})
 
-    values, raised = F.col("values"), F.col("error").isNotNull()
+    values, raised = F.col("parsed.values"), F.col("parsed.error").isNotNull()
     sound = F.when(raised, is_json_object(F.col("line"))).otherwise(is_one_marked_object(values))
     record = F.when(sound, F.get(values, 0))
 
-    # Generators keep the optimizer from copying the parse into every later filter and column.
     return (
-        lines.select("*", F.inline(F.array(parsed)))
-        .select("*", F.explode(F.array(record)).alias("marked"))
+        lines.withColumn("parsed", computed_once(parsed))
+        .withColumn("marked", computed_once(record))
         .select(
             *lines.columns,
             F.col("marked").dropFields(END_MARK).alias("record"),

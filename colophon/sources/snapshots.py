@@ -1,6 +1,7 @@
 """A Parquet folder whose content changes all at once or not at all."""
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -35,12 +36,13 @@ class SnapshotTable:
         self._storage = Storage(spark, folder)
         self.snapshot = self._latest_snapshot()
 
-    def read(self) -> DataFrame:
-        """The table's rows. There are none before the first write."""
-        if not self.snapshot.parts:
+    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
+        """The table's rows, or those of some of its parts. There are none before the first write."""
+        parts = self.snapshot.parts if parts is None else parts
+        if not parts:
             # The limit tells the optimizer that the rows are none, so it drops joins with them.
             return self._spark.createDataFrame([], self._schema).limit(0)
-        folders = [f"{self._folder}/parts/{part}" for part in self.snapshot.parts]
+        folders = [f"{self._folder}/parts/{part}" for part in parts]
         return self._spark.read.schema(self._schema).parquet(*folders)
 
     def append(self, rows: DataFrame, change: str | None = None) -> None:

@@ -171,13 +171,27 @@ def current(spark, folder):
     return rows_of(revisions.current_records(spark, str(folder)), "record_key", "title", "name")
 
 
+@pytest.mark.parametrize("max_pending_share", [0, 1, 10], ids=["folded", "mixed", "pending"])
 @pytest.mark.parametrize("order", list(permutations(range(3))))
-def test_revisions_can_be_merged_in_any_order(spark, tmp_path, order):
+def test_revisions_can_be_merged_in_any_order(spark, tmp_path, order, max_pending_share):
     for drop in order:
-        revisions.upsert_revisions(records(spark, REVISIONS[drop]), str(tmp_path))
+        revisions.upsert_revisions(records(spark, REVISIONS[drop]), str(tmp_path), max_pending_share)
     assert current(spark, tmp_path) == CURRENT
 
 
+def test_a_small_merge_leaves_the_base_alone_until_changes_add_up(spark, tmp_path):
+    def merge(keys, revision):
+        rows = [{"record_key": f"k{key}", "latest_revision": revision} for key in keys]
+        revisions.upsert_revisions(records(spark, rows), str(tmp_path))
+        return SnapshotTable(spark, str(tmp_path), schema.RECORDS).snapshot.parts
+
+    (base,) = merge(range(100), 1)
+    assert merge(range(5), 2)[0] == merge(range(3, 8), 3)[0] == base
+    assert merge([100], 1) != [base]
+    table = revisions.current_records(spark, str(tmp_path))
+    assert rows_of(table.groupBy("latest_revision").count()) == [(1, 93), (2, 3), (3, 5)]
+
+
 def test_a_merge_can_be_stopped_and_repeated(spark, tmp_path):
     first, later = records(spark, REVISIONS[0]), records(spark, REVISIONS[1] + REVISIONS[2])
     revisions.upsert_revisions(first, str(tmp_path))
