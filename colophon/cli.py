@@ -57,7 +57,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="colophon", description="Load, check and analyse book dumps.")
-    parser.add_argument("--metastore", action="store_true", help="keep tables in the Hive metastore")
+    parser.add_argument(
+        "--metastore", action="store_true", help="keep tables in the Hive metastore"
+    )
     commands = parser.add_subparsers(dest="name", required=True, metavar="COMMAND")
 
     command = _add(commands, _load, "dump", "table", "location", cleanses=True)
@@ -70,7 +72,9 @@ def build_parser() -> ArgumentParser:
     _add_optional_location(command)
     command.add_argument("--questions", type=int, nargs="+", choices=QUESTIONS, default=QUESTIONS)
     command.add_argument("--phrase", default=DEFAULT_PHRASE, help="what question 1 looks for")
-    command.add_argument("--cut-ties", action="store_true", help="one book, five authors and genres")
+    command.add_argument(
+        "--cut-ties", action="store_true", help="one book, five authors and genres"
+    )
 
     command = _add(commands, _sql, "table", prints=True)
     _add_optional_location(command)
@@ -78,7 +82,9 @@ def build_parser() -> ArgumentParser:
     command.add_argument("statement")
 
     command = _add(commands, _report, prints=True)
-    command.add_argument("report", choices=sorted(all_reports()), metavar="NAME", help="%(choices)s")
+    command.add_argument(
+        "report", choices=sorted(all_reports()), metavar="NAME", help="%(choices)s"
+    )
     command.add_argument("--catalogue", required=True, help="folder of the five Parquet tables")
 
     places = ("records", "drops", "table", "location", "state")

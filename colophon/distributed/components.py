@@ -58,11 +58,17 @@ def _local_roots(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame
         F.xxhash64("one", F.lit(seed)).alias("one_rank"),
         F.xxhash64("other", F.lit(seed)).alias("other_rank"),
     )
-    # Edges that meet at a node should share a task but need not, so Spark may split a hub.
-    together = ranked.withColumn("meeting", F.greatest("one_rank", "other_rank"))
-    together = together.hint("rebalance", "meeting").drop("meeting")
+    # Edges that meet at a node should share a task but need not, so Spark may split a hub. Sorting
+    # keeps them in one chunk, and makes a task that is run again cut the same chunks as before.
+    together = (
+        ranked.withColumn("meeting", F.greatest("one_rank", "other_rank"))
+        .hint("rebalance", "meeting")
+        .sortWithinPartitions("meeting", "one_rank", "other_rank")
+        .drop("meeting")
+    )
 
-    def contract(chunk: pa.Table) -> list[pa.RecordBatch]:
+    # Nested, these functions travel with the tasks, so executors need no copy of this package.
+    def merge(chunk: pa.Table) -> list[pa.RecordBatch]:
         ends = pa.chunked_array(chunk["one"].chunks + chunk["other"].chunks)
         encoded = ends.combine_chunks().dictionary_encode()
         nodes, codes = encoded.dictionary, encoded.indices.to_numpy()
@@ -71,6 +77,8 @@ def _local_roots(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame
         by_rank = np.argsort(ranks)
         one, other = np.split(np.argsort(by_rank)[codes], 2)
 
+        # Nodes are now numbered by rank. Hang the higher root of each edge under the lower one and
+        # flatten the trees, until both ends of every edge have the same root.
         parent = np.arange(len(nodes))
         while not np.array_equal(parent[one], parent[other]):
             pair = np.stack([parent[one], parent[other]])
@@ -80,17 +88,17 @@ def _local_roots(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame
         roots = {"node": nodes.take(by_rank), "root": nodes.take(by_rank[parent])}
         return pa.table(roots).to_batches()
 
-    def contract_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, edge_count = [], 0
         for batch in batches:
             held.append(batch)
             edge_count += batch.num_rows
             if edge_count >= edges_in_memory:
-                yield from contract(pa.Table.from_batches(held))
+                yield from merge(pa.Table.from_batches(held))
                 held, edge_count = [], 0
         if edge_count:
-            yield from contract(pa.Table.from_batches(held))
+            yield from merge(pa.Table.from_batches(held))
 
     node_type = edges.schema["one"].dataType
     shape = StructType([StructField("node", node_type), StructField("root", node_type)])
-    return together.mapInArrow(contract_in_chunks, shape)
+    return together.mapInArrow(merge_in_chunks, shape)

@@ -58,7 +58,7 @@ def pagerank(
 
 
 def _sliced_receivers(arcs: DataFrame, slice_counts: DataFrame) -> DataFrame:
-    """Each node's ``receivers``: itself and its neighbours, with a hub's spread over several rows."""
+    """Each node's ``receivers``: itself and its neighbours. A hub's take several rows."""
     hubs = slice_counts.where(F.col("slices") > 1)
     piece = F.pmod(F.xxhash64("neighbour"), F.coalesce("slices", F.lit(1)))
     to_neighbours = join_lookup(arcs, hubs, ["node"], "left").select("node", piece, "neighbour")

@@ -25,6 +25,18 @@ MONTH_DAYS = {
 # The date formats that the catalogue declares, as Spark datetime patterns.
 DECLARED_FORMATS = ("MMMM dd, yyyy", "yyyy", "MMMM yyyy", "MMMM d, yyyy")
 
+# Common ways of writing a date that ``parse_year`` does not read, or reads only in part.
+FURTHER_FORMATS = (
+    "yyyy-MM-dd",
+    "MM/dd/yyyy",
+    "dd/MM/yyyy",
+    "d MMMM yyyy",
+    "MMMM d yyyy",
+    "yyyyMMdd",
+    "'c'yyyy",
+    "'['yyyy']'",
+)
+
 _DAYS_UP_TO = {
     28: "0?[1-9]|1[0-9]|2[0-8]",
     30: "0?[1-9]|[12][0-9]|30",
@@ -109,6 +121,12 @@ def first_fitting_format(text: Column, formats: Sequence[str] = DECLARED_FORMATS
     return F.coalesce(*fits)
 
 
+def latest_year_in(text: Column) -> Column:
+    """The highest four-digit number anywhere in a text such as ``©1987, 1995``, else null."""
+    years = F.regexp_extract_all(text, F.lit("(?<![0-9])[0-9]{4}(?![0-9])"), 0)
+    return F.array_max(years).cast("int")
+
+
 def date_shape(text: Column) -> Column:
     """The text with ``9`` for each digit and ``a`` for each word: ``99 a 9999``."""
     return F.regexp_replace(F.regexp_replace(text, "[A-Za-z]+", "a"), "[0-9]", "9")

@@ -57,7 +57,7 @@ def field_name(tagged_name: Column) -> Column:
 
 
 def json_type(tagged_value: Column) -> Column:
-    """The JSON type of a member. A number is an ``integer`` unless it has a fraction or exponent."""
+    """A member's JSON type. A number without fraction or exponent is an ``integer``."""
     return (
         F.when(tagged_value.isNull(), "null")
         .when(tagged_value.startswith(_STRING_TAG), "string")

@@ -28,7 +28,7 @@ class Timetable:
             raise ValueError("the interval between runs must be positive")
 
     def period_start(self, moment: Column) -> Column:
-        """The start of the period that holds the moment. Periods reach back before the first run."""
+        """The start of the moment's period. Periods also reach back before the first run."""
         elapsed = moment - utc_literal(self.first_run)
         microseconds = (elapsed.cast("decimal(20, 6)") * 1_000_000).cast("long")
         into_period = F.pmod(microseconds, F.lit(self.interval // _MICROSECOND))

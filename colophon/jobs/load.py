@@ -44,8 +44,9 @@ def merge_records(
     """
     spark = records.sparkSession
     create_books_table(spark, table, location)
+    missing = missing_books(build_books(records, rules), spark.table(table))
     # Set down before the table changes, as afterwards none of them would be missing.
-    new_books = as_work_table(missing_books(build_books(records, rules), spark.table(table)), "new-books")
+    new_books = as_work_table(missing, "new-books")
     if not new_books.isEmpty():
         append_books(new_books, table)
     return new_books

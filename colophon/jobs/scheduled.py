@@ -46,7 +46,8 @@ def load_due_drops(
     create_books_table(spark, table, location)
     ledger = _ledger(spark, state_folder)
     if ledger.snapshot.changes:
-        _move_into_table(spark, _staging(state_folder, ledger.snapshot.changes[-1]), table, location)
+        last_load = ledger.snapshot.changes[-1]
+        _move_into_table(spark, _staging(state_folder, last_load), table, location)
 
     due = drops.select("drop_id", timetable.next_run(F.col("landed_at")).alias("run_at"))
     if run_time is not None:

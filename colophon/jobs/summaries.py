@@ -33,9 +33,9 @@ def refresh_author_summary(
     if dump_name in table.snapshot.changes:
         return
     known = table.read().withColumn("added_count", F.lit(0).cast("long"))
-    added = author_totals(build_books(records, rules)).withColumn("added_count", F.col("book_count"))
+    added = author_totals(build_books(records, rules))
     merged = (
-        known.unionByName(added)
+        known.unionByName(added.withColumn("added_count", F.col("book_count")))
         .groupBy("author_id")
         .agg(
             F.sum("book_count").alias("book_count"),

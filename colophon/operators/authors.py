@@ -106,7 +106,8 @@ def new_and_returning_authors(books: DataFrame) -> DataFrame:
         )
     )
     # One row per year is left, so this window needs no partitions.
-    return years.withColumn("authors_so_far", F.sum("new_count").over(Window.orderBy("publish_year")))
+    so_far = F.sum("new_count").over(Window.orderBy("publish_year"))
+    return years.withColumn("authors_so_far", so_far)
 
 
 def author_totals(books: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def with_publish_year(records: DataFrame) -> DataFrame:
 
 
 def select_book_fields(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The columns in ``keep`` and the 14 fields of a book, with all authors and the date as text."""
+    """The columns in ``keep`` and a book's 14 fields, with all authors and the date as text."""
     return with_plain_keys(records).select(*keep, *BOOK_FIELDS)
 
 

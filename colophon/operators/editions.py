@@ -48,7 +48,7 @@ def near_duplicate_titles(books: DataFrame, min_length: int = MIN_TITLE_LENGTH)
     )
     windows = checkpointed(_with_partner(_windows(titles), "outside"))
     variants = checkpointed(_with_partner(_variants(windows), "variant"))
-    shorter = variants.where(~F.col("longer")).select("author_id", "variant", F.col("title").alias("one"))
+    shorter = variants.where(~F.col("longer")).drop("longer").withColumnRenamed("title", "one")
     return (
         shorter.join(variants, ["author_id", "variant"])
         .where(F.col("one") != F.col("title"))
@@ -64,14 +64,15 @@ def near_duplicate_titles(books: DataFrame, min_length: int = MIN_TITLE_LENGTH)
 
 
 def _windows(titles: DataFrame) -> DataFrame:
-    """Each title's windows: the characters ``before`` and ``after``, and a hash of that ``outside``.
+    """Each title's windows: the characters ``before`` and ``after``, and their hash, ``outside``.
 
     Windows are laid out for the shorter title of a pair. Each title is therefore cut twice: at
     its own length, and as the ``longer`` title, whose window holds one character more.
     """
     length, before, after = F.col("length"), F.col("before"), F.col("after")
     width = F.least(F.ceil(length / 2).cast("int"), F.lit(MAX_WINDOW))
-    outside = F.xxhash64("author_id", length, before, F.left("title", before), F.right("title", after))
+    head, tail = F.left("title", before), F.right("title", after)
+    outside = F.xxhash64("author_id", length, before, head, tail)
     return (
         titles.withColumn("longer", F.explode(F.array(F.lit(False), F.lit(True))))
         .withColumn("length", F.length("title") - F.col("longer").cast("int"))
@@ -101,7 +102,7 @@ def _variants(windows: DataFrame) -> DataFrame:
 
 
 def _with_partner(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose key could make a pair: two rows have it, and not all of them are ``longer``."""
+    """The rows whose key could make a pair: several have it, and not all are ``longer``."""
     keys = (
         rows.groupBy(key)
         .agg(F.count("*").alias("rows"), F.bool_and("longer").alias("all_longer"))

@@ -28,7 +28,8 @@ LINK_SCORE = 1.0
 TITLE_STRENGTH_BY_WORDS = (0.25, 0.5, 1.0)
 SHORT_NAME_STRENGTH = 0.75
 FULL_NAME_STRENGTH = 0.25
-COMPANY_STRENGTHS = {"coauthor": 0.5, "publisher": 0.25}
+COAUTHOR_STRENGTH = 0.5
+PUBLISHER_STRENGTH = 0.25
 
 _ALONE = "alone"
 
@@ -72,7 +73,8 @@ def same_person_links(records: DataFrame, books: DataFrame) -> DataFrame:
     The holders of a trace are each compared with the first of them, never all with all.
     """
     appearances = checkpointed(_appearances(records, books))
-    traces = _title_traces(appearances).unionByName(checkpointed(_name_traces(records, appearances)))
+    name_traces = checkpointed(_name_traces(records, appearances))
+    traces = _title_traces(appearances).unionByName(name_traces)
     shared = (
         traces.groupBy("trace")
         .agg(F.min("author").alias("author_a"), F.count("*").alias("holders"))
@@ -106,7 +108,7 @@ def _book_counts(records: DataFrame, books: DataFrame) -> DataFrame:
     credits = with_publish_year(records).select(
         lead.alias("lead"), F.explode(credited_author_ids(F.col("authors"))).alias("author_id")
     )
-    stored = books.where(F.col("author_id") != "").select(F.col("author_id").alias("lead"), "author_id")
+    stored = books.where(F.col("author_id") != "").selectExpr("author_id AS lead", "author_id")
     return (
         credits.unionByName(stored)
         .groupBy("author_id")
@@ -127,10 +129,9 @@ def _appearances(records: DataFrame, books: DataFrame) -> DataFrame:
         "publishers",
     )
     stored = books.select(F.col("author_id").alias("author"), "title", "publishers")
-    companies = F.create_map(
-        *(F.lit(_ALONE), F.array(F.lit(_ALONE))),
-        *(F.lit("coauthor"), F.col("coauthors")),
-        *(F.lit("publisher"), F.col("publishers")),
+    companies = F.map_from_arrays(
+        F.lit([_ALONE, "coauthor", "publisher"]),
+        F.array(F.lit([_ALONE]), "coauthors", "publishers"),
     )
     name, is_coauthor = F.col("name"), F.col("company") == "coauthor"
     companion = F.when(is_coauthor, _bare_id(strip_key_prefix(name))).otherwise(folded(name))
@@ -147,8 +148,10 @@ def _appearances(records: DataFrame, books: DataFrame) -> DataFrame:
         .select("author", "title", "word_count", F.explode("companies").alias("company", "names"))
         .withColumn("name", F.explode("names"))
         .withColumn("companion", computed_once(companion))
-        .where((F.col("companion") != "") & ~(is_coauthor & (F.col("companion") == F.col("author"))))
-        .select("author", "title", "word_count", "company", F.xxhash64("companion").alias("companion"))
+        .where(F.col("companion") != "")
+        .where(~is_coauthor | (F.col("companion") != F.col("author")))
+        .withColumn("companion", F.xxhash64("companion"))
+        .select("author", "title", "word_count", "company", "companion")
         .distinct()
     )
 
@@ -156,12 +159,16 @@ def _appearances(records: DataFrame, books: DataFrame) -> DataFrame:
 def _traces(appearances: DataFrame, kind: str, text: str, strength_alone: Column) -> DataFrame:
     """The trace that the column ``text`` leaves in each appearance, alone or in company."""
     company = F.col("company")
-    strengths = F.create_map(*(F.lit(part) for entry in COMPANY_STRENGTHS.items() for part in entry))
+    strength = (
+        F.when(company == "coauthor", COAUTHOR_STRENGTH)
+        .when(company == "publisher", PUBLISHER_STRENGTH)
+        .otherwise(strength_alone)
+    )
     return appearances.select(
         "author",
         F.xxhash64(F.lit(kind), text, company, "companion").alias("trace"),
         F.concat_ws(" and ", F.lit(kind), F.nullif(company, F.lit(_ALONE))).alias("kind"),
-        F.when(company == _ALONE, strength_alone).otherwise(strengths[company]).alias("strength"),
+        strength.alias("strength"),
     )
 
 
@@ -196,7 +203,8 @@ def _name_traces(records: DataFrame, appearances: DataFrame) -> DataFrame:
 def _without_contradictions(links: DataFrame, records: DataFrame) -> DataFrame:
     """Drop the links between ids that share a record, or whose surnames differ."""
     together = count_pairs(records.where(F.size("authors") > 1), _team())
-    links = links.join(together.toDF("author_a", "author_b", "rows"), ["author_a", "author_b"], "left_anti")
+    pair = ["author_a", "author_b"]
+    links = links.join(together.toDF(*pair, "records"), pair, "left_anti")
 
     last_word = surname(name_words(F.col("author_name"))).alias("surname")
     surnames = checkpointed(author_names(records).select("author_id", last_word))

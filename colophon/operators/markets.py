@@ -9,7 +9,7 @@ from colophon.operators.questions import TOP
 
 
 def top_publishers_per_country(books: DataFrame, k: int = TOP) -> DataFrame:
-    """The ``k`` publishers with the most books in each country, and their share of all its books."""
+    """The ``k`` publishers with the most books in each country, and their share of its books."""
     placed = books.dropna(subset="publish_country")
     counts = (
         placed.withColumn("publisher", F.explode(distinct_elements(F.col("publishers"))))
@@ -39,7 +39,9 @@ def country_language_totals(books: DataFrame) -> DataFrame:
 
     def cell(grain: str, country: Column = no_text, language: Column = no_text) -> Column:
         return F.struct(
-            F.lit(grain).alias("grain"), country.alias("publish_country"), language.alias("language")
+            F.lit(grain).alias("grain"), country.alias(
+                "publish_country"
+            ), language.alias("language")
         )
 
     # Authors repeat their country and languages, so few rows are left to be counted in each cell.
@@ -61,5 +63,7 @@ def country_language_totals(books: DataFrame) -> DataFrame:
     return (
         entries.unionByName(nothing)
         .groupBy("grain", "publish_country", "language")
-        .agg(F.sum("books").alias("book_count"), F.count_distinct("author_id").alias("author_count"))
+        .agg(
+            F.sum("books").alias("book_count"), F.count_distinct("author_id").alias("author_count")
+        )
     )

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.distributed.joins import join_lookup
-from colophon.functions.keys import credited_author_ids, keys_of, main_author_id
+from colophon.functions.dates import latest_year_in
+from colophon.functions.keys import keys_of, main_author_id
 from colophon.functions.rules import LAST_YEAR, has_title, storable_pages_above
 from colophon.functions.text import character_runs, folded, words
 from colophon.functions.values import computed_once
@@ -38,7 +39,7 @@ Clues = Mapping[str, Column]
 def predict_missing_genres(records: DataFrame) -> DataFrame:
     """A first genre for the records without one, from the title's words and the author."""
     first_genre = F.btrim(F.lower(F.get("genres", 0)), F.lit(" ."))
-    clues = {"word": words(F.col("title")), "author": _main_author(), "work": _work()}
+    clues = {"word": _title_words(), "author": _main_author(), "work": _work()}
     predictions = predict_label(records, F.nullif(first_genre, F.lit("")), clues)
     return predictions.withColumnRenamed("prediction", "predicted_genre")
 
@@ -47,7 +48,7 @@ def predict_missing_language(records: DataFrame) -> DataFrame:
     """A language for the records without one, from the title's runs of three characters."""
     first_language = F.get(keys_of(F.col("languages")), 0)
     padded = F.concat(F.lit(" "), folded(F.col("title")), F.lit(" "))
-    clues = {"characters": character_runs(padded, 3)}
+    clues = {"characters": F.array_distinct(character_runs(padded, 3))}
     predictions = predict_label(records, F.nullif(first_language, F.lit("")), clues)
     return predictions.withColumnRenamed("prediction", "predicted_language")
 
@@ -59,7 +60,7 @@ def predict_missing_pages(records: DataFrame) -> DataFrame:
     """
     log_pages = F.when(storable_pages_above(), F.log("number_of_pages"))
     clues = {
-        "word": words(F.col("title")),
+        "word": _title_words(),
         "author": _main_author(),
         "work": _work(),
         "genre": F.array(folded(F.get("genres", 0))),
@@ -75,17 +76,15 @@ def estimate_missing_year(records: DataFrame, last_year: int = LAST_YEAR) -> Dat
     It rests on the copyright year, the work's other editions, the authors' careers, and the
     kinds of ISBN, which came into use at different times.
     """
-    year = F.col("publish_year")
+    year, credits = F.col("publish_year"), keys_of(F.col("authors"))
     isbn_kinds = F.concat_ws(
         "+", *(F.when(F.size(field) > 0, field) for field in ("isbn_10", "isbn_13"))
     )
     clues = {
-        "copyright": F.array(
-            F.array_max(F.regexp_extract_all("copyright_date", F.lit("[0-9]{4}"), 0))
-        ),
+        "copyright": F.array(latest_year_in(F.col("copyright_date")).cast("string")),
         "work": _work(),
         "author": _main_author(),
-        "coauthor": F.array_except(credited_author_ids(F.col("authors")), _main_author()),
+        "coauthor": F.when(F.size(credits) > 1, F.array_except(credits, F.slice(credits, 1, 1))),
         "isbn": F.array(isbn_kinds),
     }
     # Settling the sixth decimal first keeps the order of summing from tipping an exact half.
@@ -96,6 +95,10 @@ def estimate_missing_year(records: DataFrame, last_year: int = LAST_YEAR) -> Dat
     )
 
 
+def _title_words() -> Column:
+    return F.array_distinct(words(F.col("title")))
+
+
 def _main_author() -> Column:
     return F.array(main_author_id(F.col("authors")))
 
@@ -108,7 +111,7 @@ def predict_label(records: DataFrame, label: Column, clues: Clues) -> DataFrame:
     """``record_id``, ``held_out`` and the ``prediction`` that the record's clues vote for.
 
     Each clue votes for its commonest training label, weighted by how often that label is right.
-    ``clues`` maps a name for each kind of clue to a list of texts.
+    ``clues`` maps a name for each kind of clue to a list of distinct texts.
     """
     training, asked = _clue_rows(records, label, clues)
     winner = F.max(F.struct("records", "label"))
@@ -134,7 +137,7 @@ def predict_label(records: DataFrame, label: Column, clues: Clues) -> DataFrame:
 
 
 def predict_number(records: DataFrame, label: Column, clues: Clues) -> DataFrame:
-    """``record_id``, ``held_out`` and a ``prediction`` that averages the means of the record's clues.
+    """``record_id``, ``held_out`` and a ``prediction`` that averages the means of its clues.
 
     The less the training labels of a clue vary, the more it weighs. A clue with few records is
     taken to vary as its kind usually does. A prediction never leaves the range of the labels.
@@ -150,7 +153,8 @@ def predict_number(records: DataFrame, label: Column, clues: Clues) -> DataFrame
     )
     kinds = statistics.groupBy("kind").agg(F.sum("squares"), F.sum(count - 1) + 1).collect()
     # The shared clue varies as the labels themselves do. Every kind starts from that.
-    overall = sum(squares / freedom for kind, squares, freedom in kinds if kind == _SHARED_KIND) or 1.0
+    spreads = {kind: squares / freedom for kind, squares, freedom in kinds}
+    overall = spreads.get(_SHARED_KIND) or 1.0
     usual = {kind: (squares + overall) / freedom for kind, squares, freedom in kinds}
     prior = F.get(F.lit([usual.get(kind, overall) for kind in range(len(clues) + 1)]), "kind")
 
@@ -178,7 +182,7 @@ def _clue_rows(records: DataFrame, label: Column, clues: Clues) -> tuple[DataFra
         kinds = F.posexplode(F.array(F.array(F.lit("")), *clues.values())).alias("kind", "texts")
         return (
             rows.select(*kept, kinds)
-            .withColumn("text", F.explode(F.array_distinct("texts")))
+            .withColumn("text", F.explode("texts"))
             .dropna(subset="text")
             .withColumn("clue", F.xxhash64("kind", "text"))
             .drop("texts", "text")

@@ -1,17 +1,21 @@
 """What is in a dump's records: which fields are filled, which dates read, which rules bite."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from colophon.distributed.ranking import first_per_group
-from colophon.functions.dates import date_shape, first_fitting_format
+from colophon.functions.dates import (
+    FURTHER_FORMATS,
+    date_shape,
+    first_fitting_format,
+    latest_year_in,
+    year_from_formats,
+)
 from colophon.functions.rules import Rules, book_rules, fails
-from colophon.functions.values import is_filled
-from colophon.operators.cleansing import with_publish_year
+from colophon.functions.values import computed_once, is_filled
+from colophon.operators.cleansing import apply_rules, passes_all, with_publish_year
 from colophon.schema import RAW
 
 # The combinations that show whether names could stand in for author ids.
@@ -26,12 +30,11 @@ def fill_counts(
     records: DataFrame, field_sets: Mapping[str, Sequence[str]] = NAME_FIELD_SETS
 ) -> DataFrame:
     """One row that counts, for each named set of fields, the records that fill all of them."""
-    return records.agg(
-        *(
-            F.count_if(reduce(and_, (is_filled(records.schema[name]) for name in names))).alias(label)
-            for label, names in field_sets.items()
-        )
-    )
+
+    def count_filled(names: Sequence[str]) -> Column:
+        return F.count_if(passes_all(is_filled(records.schema[name]) for name in names))
+
+    return records.agg(*(count_filled(names).alias(label) for label, names in field_sets.items()))
 
 
 def field_fill_by_drop(records: DataFrame) -> DataFrame:
@@ -53,7 +56,7 @@ def field_fill_by_drop(records: DataFrame) -> DataFrame:
 
 
 def rule_rejection_counts(records: DataFrame, rules: Rules | None = None) -> DataFrame:
-    """For each rule: the records it fails, those it is the first to fail, and those left after it."""
+    """For each rule: the records it fails, those it is first to fail, and those left after it."""
     rules = book_rules() if rules is None else rules
     failures = [f"fails_{place}" for place in range(len(rules))]
     flags = with_publish_year(records).select(
@@ -108,6 +111,27 @@ def unparsed_date_shapes(records: DataFrame) -> DataFrame:
     )
 
 
+def recoverable_books(
+    records: DataFrame, formats: Sequence[str] = FURTHER_FORMATS, rules: Rules | None = None
+) -> DataFrame:
+    """The records without a readable year that would be books if it came from elsewhere.
+
+    ``year_source`` is ``format`` if one of ``formats`` reads the date, and else ``copyright``.
+    """
+    rules = book_rules() if rules is None else rules
+    by_format = F.col("by_format")
+    recovered = (
+        with_publish_year(records)
+        .where(F.col("publish_year").isNull())
+        .withColumn("by_format", computed_once(year_from_formats(F.col("publish_date"), formats)))
+        .withColumn("publish_year", F.coalesce(by_format, latest_year_in(F.col("copyright_date"))))
+        .dropna(subset="publish_year")
+    )
+    books = apply_rules(recovered, (rule for name, rule in rules.items() if name != "publish_date"))
+    source = F.when(by_format.isNotNull(), "format").otherwise("copyright")
+    return books.select("record_id", "publish_date", "publish_year", source.alias("year_source"))
+
+
 def review_sample(records: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     """``size`` records from each drop, all equally likely, for checking by hand.
 

@@ -113,7 +113,7 @@ def answer_questions(
     phrase: str = DEFAULT_PHRASE,
     keep_ties: bool = True,
 ) -> DataFrame:
-    """The answers to the numbered questions in one report of ``question``, ``label``, ``amount``."""
+    """The numbered questions' answers in one report of ``question``, ``label``, ``amount``."""
     check_questions(numbers)
     answers = {
         1: lambda: search_titles(books, phrase).select("title", "number_of_pages"),
@@ -128,7 +128,7 @@ def answer_questions(
 
 
 def in_reading_order(answers: DataFrame) -> DataFrame:
-    """The report by question, with the newest year first in the sixth and else the largest amount."""
+    """The report by question, with the largest amount first, or in the sixth the newest year."""
     year = F.when(F.col("question") == 6, F.col("label").try_cast("int"))
     return answers.orderBy("question", year.desc(), F.desc("amount"), F.asc_nulls_last("label"))
 

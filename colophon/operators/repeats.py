@@ -1,11 +1,12 @@
 """Records and books that come more than once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from colophon.distributed.ranking import first_per_group
 from colophon.functions.rules import Rules, book_rules, fails
-from colophon.functions.values import row_digest
+from colophon.functions.values import is_filled, row_digest
+from colophon.operators.cleansing import build_books
 from colophon.schema import BOOKS, RAW
 
 
@@ -50,6 +51,67 @@ def newer_revisions(records: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def revised_fields(records: DataFrame) -> DataFrame:
+    """For each raw field: in how many records a later version filled, emptied or altered it.
+
+    A record's oldest version is compared with its most recent. This is what goes stale in a table
+    that only ever gains rows. Fields shuffle as hashes, with null for one that is not filled.
+    """
+    hashes = F.array(
+        *(F.when(is_filled(field), F.xxhash64(F.to_json(F.array(field.name)))) for field in RAW)
+    )
+    old, new = F.col("old"), F.col("new")
+    ends = (
+        records.dropna(subset="record_key")
+        .withColumn("hashes", hashes)
+        .groupBy("record_key")
+        .agg(
+            F.min_by("hashes", _recency()).alias("old"), F.max_by("hashes", _recency()).alias("new")
+        )
+        .where(old != new)
+    )
+    return (
+        ends.select(F.inline(F.arrays_zip(F.lit(RAW.names).alias("field"), old, new)))
+        .where(~old.eqNullSafe(new))
+        .groupBy("field")
+        .agg(
+            F.count_if(old.isNull()).alias("filled_count"),
+            F.count_if(new.isNull()).alias("emptied_count"),
+            F.count_if(old != new).alias("altered_count"),
+        )
+    )
+
+
+def load_preview(records: DataFrame, stored: DataFrame, rules: Rules | None = None) -> DataFrame:
+    """For each drop: how many of its books are already stored, are repeats, and are new.
+
+    A book that the table lacks is new once, in the first drop that has it, and then a repeat.
+    A plain load would add all ``book_count`` rows; a merge adds ``new_count``.
+    """
+    digest = row_digest(BOOKS.names).alias("digest")
+    deliveries = (
+        build_books(records, rules, keep=["drop_id"])
+        .groupBy(digest, "drop_id")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("first_drop", F.min("drop_id").over(Window.partitionBy("digest")))
+    )
+    known = stored.select(digest, F.lit(True).alias("is_stored")).distinct()
+    is_stored = F.col("is_stored").isNotNull()
+    book_count = F.sum("copies")
+    stored_count = F.sum(F.when(is_stored, F.col("copies")).otherwise(0))
+    new_count = F.count_if(~is_stored & (F.col("drop_id") == F.col("first_drop")))
+    return (
+        deliveries.join(known, "digest", "left")
+        .groupBy("drop_id")
+        .agg(
+            book_count.alias("book_count"),
+            stored_count.alias("stored_count"),
+            (book_count - stored_count - new_count).alias("repeat_count"),
+            new_count.alias("new_count"),
+        )
+    )
+
+
 def missing_books(books: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct books that equal no stored row. Of the stored rows only digests shuffle."""
     digest = row_digest(BOOKS.names).alias("digest")

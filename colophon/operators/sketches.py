@@ -1,4 +1,4 @@
-"""Estimates from small, mergeable summaries, for tables on which the exact answer costs too much."""
+"""Estimates from small, mergeable summaries, for where the exact answer costs too much."""
 
 import math
 from collections.abc import Sequence

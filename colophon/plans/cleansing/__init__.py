@@ -4,21 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colophon.functions import keys, rules
+from colophon.functions.dates import FURTHER_FORMATS
 from colophon.operators import cleansing, profiling
 from colophon.sources.catalogue import Catalogue
 
-# Common ways of writing a date that the load itself does not read, or reads only in part.
-EXTRA_DATE_FORMATS = (
-    "yyyy-MM-dd",
-    "MM/dd/yyyy",
-    "dd/MM/yyyy",
-    "d MMMM yyyy",
-    "MMMM d yyyy",
-    "yyyyMMdd",
-    "'c'yyyy",
-    "'['yyyy']'",
-)
-
 
 def _passing(spark: SparkSession, folder: str, rule: Column) -> DataFrame:
     return cleansing.with_publish_year(Catalogue(spark, folder).records()).where(rule)
@@ -86,7 +75,7 @@ def parse_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def year_from_formats(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct publishing date with the year that a list of further formats recovers."""
-    return profiling.format_lookup(Catalogue(spark, folder).records(), EXTRA_DATE_FORMATS)
+    return profiling.format_lookup(Catalogue(spark, folder).records(), FURTHER_FORMATS)
 
 
 def clean_records(spark: SparkSession, folder: str) -> DataFrame:

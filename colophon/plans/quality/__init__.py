@@ -28,6 +28,11 @@ def unparsed_date_shapes(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.unparsed_date_shapes(Catalogue(spark, folder).records())
 
 
+def recoverable_books(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that further date formats, or their copyright year, would turn into books."""
+    return profiling.recoverable_books(Catalogue(spark, folder).records())
+
+
 def review_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Twenty random records from each drop, the same on every run."""
     sample = profiling.review_sample(Catalogue(spark, folder).records())
@@ -65,6 +70,17 @@ def additions_only_check(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.additions_only_check(Catalogue(spark, folder).records())
 
 
+def revised_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Which fields later versions of a record fill in, empty or alter, and how often."""
+    return repeats.revised_fields(Catalogue(spark, folder).records())
+
+
+def load_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each drop's books are new, repeated or already in the books table."""
+    catalogue = Catalogue(spark, folder)
+    return repeats.load_preview(catalogue.records(), catalogue.books())
+
+
 def isbn_check(spark: SparkSession, folder: str) -> DataFrame:
     """Every ISBN in the records that is empty, malformed or has a wrong check digit."""
     return isbns.isbn_check(Catalogue(spark, folder).records())

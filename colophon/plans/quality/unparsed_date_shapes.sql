@@ -1,4 +1,5 @@
-SELECT regexp_replace(regexp_replace(publish_date, '[0-9]', '9', 'g'), '[A-Za-z]+', 'a', 'g') AS shape,
+SELECT regexp_replace(regexp_replace(publish_date, '[0-9]', '9', 'g'), '[A-Za-z]+', 'a', 'g')
+           AS shape,
        count(*) AS record_count, count(DISTINCT publish_date) AS text_count,
        min(publish_date) AS example
 FROM ${dated_records}

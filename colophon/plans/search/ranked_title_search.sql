@@ -8,7 +8,8 @@ WITH titles AS (
     FROM (SELECT title, len(words) AS length, unnest(words) AS word FROM titles)
     GROUP BY title, length, word
 ), terms AS (
-    SELECT DISTINCT phrase_id, unnest(regexp_extract_all(lower(phrase), '[\p{L}\p{M}\p{N}]+')) AS word
+    SELECT DISTINCT phrase_id,
+           unnest(regexp_extract_all(lower(phrase), '[\p{L}\p{M}\p{N}]+')) AS word
     FROM title_phrases
 ), scores AS (
     SELECT phrase_id, title,

@@ -1,6 +1,7 @@
 WITH edits AS (
     SELECT drop_id,
-           time_bucket(INTERVAL 12 HOUR, last_modified, TIMESTAMP '2000-01-01 08:00:00') AS window_start
+           time_bucket(INTERVAL 12 HOUR, last_modified, TIMESTAMP '2000-01-01 08:00:00')
+               AS window_start
     FROM dump_records
     WHERE last_modified IS NOT NULL
 )

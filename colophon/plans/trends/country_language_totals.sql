@@ -1,6 +1,7 @@
 WITH entries AS (
     SELECT book, publish_country, author_id,
-           unnest(if(len(list_distinct(languages)) > 0, list_distinct(languages), [NULL])) AS language
+           unnest(if(len(list_distinct(languages)) > 0, list_distinct(languages), [NULL]))
+               AS language
     FROM (SELECT *, row_number() OVER () AS book FROM stored_books)
 )
 SELECT ['both', 'country', 'language', 'all'][grouping(publish_country, language) + 1] AS grain,

@@ -37,7 +37,7 @@ class SnapshotTable:
         self.snapshot = self._latest_snapshot()
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
-        """The table's rows, or those of some of its parts. There are none before the first write."""
+        """The table's rows, or those of some of its parts. A new table has none."""
         parts = self.snapshot.parts if parts is None else parts
         if not parts:
             # The limit tells the optimizer that the rows are none, so it drops joins with them.

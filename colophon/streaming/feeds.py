@@ -1,9 +1,8 @@
 """Streams that pass rows on to a folder. Each returns everything in its folder so far."""
 
-from collections.abc import Iterator, Sequence
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from colophon.functions.rules import Rules
 from colophon.operators.cleansing import build_books
@@ -44,21 +43,19 @@ def pass_first_deliveries(records: DataFrame, target: str, checkpoint: str) -> D
     The stream remembers every key and revision for good, so it wants the RocksDB state store.
     """
     keyed = records.dropna(subset="record_key")
-    firsts = _without_nearby_repeats(keyed, _REVISION).dropDuplicates(list(_REVISION))
-    return append_to_folder(firsts, target, checkpoint)
+    thinned = keyed.where(_first_in_its_batch(F.to_json(F.struct(*_REVISION))))
+    return append_to_folder(thinned.dropDuplicates(list(_REVISION)), target, checkpoint)
 
 
-def _without_nearby_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the first row of each key within each Arrow batch.
+def _first_in_its_batch(key: Column) -> Column:
+    """Whether no earlier row of the same Arrow batch has the key. Only the key goes to Python.
 
     Deduplicating a stream shuffles every row to the task that owns its key, with no partial step
     before. This is that step: a record that was resent without end arrives once per batch.
     """
 
-    def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("row", pa.arange(0, len(batch)))
-            firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
+    @F.pandas_udf("boolean")
+    def is_first(keys: pd.Series) -> pd.Series:
+        return ~keys.duplicated()
 
-    return rows.mapInArrow(first_of_each_key, rows.schema)
+    return is_first.asNondeterministic()(key)

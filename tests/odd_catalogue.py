@@ -36,6 +36,9 @@ RECORDS = [
         record(publish_date=text, drop_id=2)
         for text in (None, "", " ", "February 29, 1995", "feb 29, 2000", "25/04/1995", "[1995]")
     ),
+    record(publish_date="n.d.", copyright_date="©1949, 1987"),
+    record(publish_date="c1901", copyright_date="1987"),
+    record(publish_date=None, copyright_date="19870"),
     {"record_key": "/authors/A1", "name": "", "personal_name": "Ross, Ada", "latest_revision": 2},
     {"record_key": "/authors/A1", "name": "A. Ross"},
     {"record_key": "/authors/A1", "latest_revision": 9},
@@ -54,7 +57,8 @@ EDIT_TIMES = [
 
 
 def _book(**fields) -> dict:
-    return {"title": "Tides", "author_id": "A1", "publish_year": 1999, "number_of_pages": 100} | fields
+    plain = {"title": "Tides", "author_id": "A1", "publish_year": 1999, "number_of_pages": 100}
+    return plain | fields
 
 
 BOOKS = [
@@ -123,7 +127,9 @@ DROPS = [
     (-4, START + timedelta(hours=12)),
 ]
 
-PHRASES = ["harry potter", "HARRY POTTER", "e", "100%", "_", "\\", "📖", ".", "one one", " ", "", None]
+PHRASES = [
+    "harry potter", "HARRY POTTER", "e", "100%", "_", "\\", "📖", ".", "one one", " ", "", None
+]
 
 
 def write_catalogue(folder: Path, empty: bool = False) -> Path:
@@ -139,9 +145,12 @@ def write_catalogue(folder: Path, empty: bool = False) -> Path:
             for number, (drop, line) in enumerate(LINES)
         ],
         "dump_drops": [
-            {"drop_id": drop, "file_name": f"{drop}.json", "landed_at": landed} for drop, landed in DROPS
+            {"drop_id": drop, "file_name": f"{drop}.json", "landed_at": landed}
+            for drop, landed in DROPS
+        ],
+        "title_phrases": [
+            {"phrase_id": number, "phrase": text} for number, text in enumerate(PHRASES)
         ],
-        "title_phrases": [{"phrase_id": number, "phrase": text} for number, text in enumerate(PHRASES)],
     }
     for name, shape in TABLES.items():
         pq.write_table(arrow_table([] if empty else rows[name], shape), folder / f"{name}.parquet")

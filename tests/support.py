@@ -56,7 +56,9 @@ def table_of(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFr
 
 
 def evaluated(
-    spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind: str = "string"
+    spark: SparkSession, function: Callable[
+        [Column], Column
+    ], values: Iterable, kind: str = "string"
 ) -> list:
     """What a column function gives for each of the values, in their order."""
     inputs = table_of(spark, enumerate(values), f"place int, value {kind}")
@@ -162,7 +164,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         ]
 
     assert described(actual) == described(expected)
-    got, wanted = (in_order(row.values() for row in table.to_pylist()) for table in (actual, expected))
+    got, wanted = (
+        in_order(row.values() for row in table.to_pylist()) for table in (actual, expected)
+    )
     assert len(got) == len(wanted)
     for got_row, wanted_row in zip(got, wanted):
         assert all(map(_same_value, got_row, wanted_row)), f"{got_row} is not {wanted_row}"

@@ -12,7 +12,11 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def run(*words, **options):
-    flags = [str(part) for name, value in options.items() for part in (f"--{name.replace('_', '-')}", value)]
+    flags = [
+        str(part)
+        for name, value in options.items()
+        for part in (f"--{name.replace('_', '-')}", value)
+    ]
     main([*words, *flags])
 
 
@@ -46,7 +50,9 @@ def test_load_then_answer(spark, dump, table, tmp_path, capsys):
 
 def test_answers_from_a_dump_are_printed_in_order(dump, capsys):
     run("answer", "--questions", "6", "2", dump=dump, first_year=1900)
-    labels = [line.split("|")[2].strip() for line in capsys.readouterr().out.splitlines() if "|" in line]
+    labels = [
+        line.split("|")[2].strip() for line in capsys.readouterr().out.splitlines() if "|" in line
+    ]
     assert labels == ["label", "Tides", "1999", "1901"]
 
 
@@ -61,13 +67,22 @@ def test_an_unknown_question_is_refused(dump, number, capsys):
 def test_ingest_and_quarantine(spark, dump, tmp_path):
     run("ingest", landing=dump, target=tmp_path / "ingested", checkpoint=tmp_path / "checkpoint")
     run("quarantine", dump=dump, books=tmp_path / "books", quarantine=tmp_path / "rejected")
-    counts = [spark.read.parquet(str(tmp_path / name)).count() for name in ("ingested", "books", "rejected")]
+    counts = [
+        spark.read.parquet(str(tmp_path / name)).count()
+        for name in ("ingested", "books", "rejected")
+    ]
     assert counts == [2, 2, 1]
 
 
 def test_scheduled_load_stops_at_the_run_time(tables, table, tmp_path, capsys):
     places = {"table": table, "location": tmp_path / "books", "state": tmp_path / "state"}
-    run("scheduled-load", records=tables["records"], drops=tables["drops"], run_time="2022-03-30T21:00+02:00", **places)
+    run(
+        "scheduled-load",
+        records=tables["records"],
+        drops=tables["drops"],
+        run_time="2022-03-30T21:00+02:00",
+        **places,
+    )
     printed = capsys.readouterr().out
     assert "2022-03-30 08:00" in printed
     assert "2022-03-30 20:00" not in printed
@@ -87,12 +102,25 @@ def test_scheduled_load_stops_at_the_run_time(tables, table, tmp_path, capsys):
     ],
 )
 def test_jobs_write_where_they_are_told(tables, tmp_path, command, inputs, outputs):
-    run(command, **{name: tables[name] for name in inputs}, **{name: tmp_path / name for name in outputs})
-    assert all(list((tmp_path / name).rglob("*.parquet")) for name in outputs if name != "checkpoint")
+    run(
+        command,
+        **{name: tables[name] for name in inputs},
+        **{name: tmp_path / name for name in outputs},
+    )
+    assert all(
+        list((tmp_path / name).rglob("*.parquet")) for name in outputs if name != "checkpoint"
+    )
 
 
 def test_summary_and_report(tables, table, tmp_path, capsys):
-    run("refresh-summary", records=tables["records"], dump_name="monday", table=table, location=tables["books"], target=tmp_path)
+    run(
+        "refresh-summary",
+        records=tables["records"],
+        dump_name="monday",
+        table=table,
+        location=tables["books"],
+        target=tmp_path,
+    )
     assert len(list(tmp_path.glob("snapshots/*.json"))) == 2
     run("report", "top_authors", catalogue=tables["catalogue"], rows=1)
     assert "|A1 " in capsys.readouterr().out

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from colophon.functions.dates import (
+    FURTHER_FORMATS,
     date_shape,
     decade_of,
     first_fitting_format,
@@ -17,7 +18,6 @@ from colophon.functions.dates import (
     year_from_formats,
 )
 from colophon.functions.timetable import Timetable, utc_literal
-from colophon.plans.cleansing import EXTRA_DATE_FORMATS
 from tests.support import evaluated, settings
 
 YEARS = {
@@ -119,7 +119,7 @@ def test_first_format_that_fits_wins(spark):
         "c1995 ": None,
         "c1995\n": None,
     }
-    found = evaluated(spark, lambda text: first_fitting_format(text, EXTRA_DATE_FORMATS), fits)
+    found = evaluated(spark, lambda text: first_fitting_format(text, FURTHER_FORMATS), fits)
     assert found == list(fits.values())
 
 
@@ -141,7 +141,9 @@ def test_a_format_list_cannot_be_empty(spark):
 
 
 def test_shapes_and_decades(spark):
-    assert evaluated(spark, date_shape, ["12 March 1995", "n.d.", "é9"]) == ["99 a 9999", "a.a.", "é9"]
+    assert evaluated(
+        spark, date_shape, ["12 March 1995", "n.d.", "é9"]
+    ) == ["99 a 9999", "a.a.", "é9"]
     assert evaluated(spark, decade_of, [1999, 2000, -1, None], "int") == [1990, 2000, -10, None]
 
 

@@ -12,7 +12,7 @@ from colophon.distributed import components
 from colophon.distributed.joins import join_lookup, salted_join
 from colophon.distributed.pagerank import pagerank
 from colophon.distributed.pairs import count_pairs
-from tests.support import in_order, plan_of, rows_of, table_of
+from tests.support import in_order, plan_of, rows_of, settings, table_of
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +41,9 @@ def test_a_small_lookup_spares_the_rows_a_shuffle(skewed, lookup):
 def test_a_large_lookup_spreads_the_hot_key(skewed, lookup):
     joined = join_lookup(skewed, lookup, ["key"], "left_semi")
     assert "SortMergeJoin" in plan_of(joined)
-    tasks = joined.withColumn("task", F.spark_partition_id()).where("key = 0").groupBy("task").count()
+    tasks = joined.withColumn(
+        "task", F.spark_partition_id()
+    ).where("key = 0").groupBy("task").count()
     assert max(row["count"] for row in tasks.collect()) < 10_000 * 0.6
 
 
@@ -91,11 +93,22 @@ def test_components_that_span_many_tasks_take_few_passes(spark, monkeypatch):
     assert 2 < len(passes) < 16
 
 
+def test_a_repeated_task_finds_the_same_roots_in_any_row_order(spark):
+    def roots(edges):
+        graph = table_of(spark, edges, "one long, other long").coalesce(1)
+        return rows_of(components._local_roots(graph, seed=0, edges_in_memory=50))
+
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        assert roots(mixed_graph()) == roots(mixed_graph()[::-1])
+
+
 def scores_by_hand(edges, damping):
     nodes = sorted({node for edge in edges for node in edge})
     links = np.zeros((len(nodes), len(nodes)))
     for one, other in edges:
-        links[nodes.index(one), nodes.index(other)] = links[nodes.index(other), nodes.index(one)] = 1
+        links[
+            nodes.index(one), nodes.index(other)
+        ] = links[nodes.index(other), nodes.index(one)] = 1
     degrees = links.sum(axis=0)
     system = np.eye(len(nodes)) - damping * links / degrees
     return nodes, degrees, np.linalg.solve(system, np.full(len(nodes), 1 - damping))

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from colophon import schema
 from colophon.jobs import compaction, load, quarantine, revisions, scheduled, summaries
 from colophon.operators.cleansing import build_books
-from colophon.sources.books_table import append_books, attach_books_table, create_books_table, table_location
+from colophon.sources.books_table import (
+    append_books,
+    attach_books_table,
+    create_books_table,
+    table_location,
+)
 from colophon.sources.snapshots import SnapshotTable
 from colophon.sources.storage import Storage
 from tests.support import Stopped, books, credited, frame, record, records, rows_of, stopping
@@ -23,7 +28,8 @@ def test_loading_a_dump_twice_doubles_its_books(spark, table, tmp_path):
     dump.write_text("\n".join([json.dumps(record()), "{broken", json.dumps(record(title=""))]))
     for _ in range(2):
         load.load_dump(spark, str(dump), table, str(tmp_path / "books"))
-    assert rows_of(spark.table(table), "title", "author_id", "publish_year") == [("Tides", "A1", 1999)] * 2
+    loaded = rows_of(spark.table(table), "title", "author_id", "publish_year")
+    assert loaded == [("Tides", "A1", 1999)] * 2
 
 
 def test_a_wrong_question_is_refused_before_anything_is_read(spark):
@@ -86,7 +92,9 @@ def test_compacting_splits_by_year_and_is_stable(spark, table_with_copies, tmp_p
     assert rows_of(spark.table(f"{table}_attached")) == rows_of(spark.table(once))
 
 
-def test_a_failed_compaction_leaves_no_table_and_can_be_repeated(spark, table_with_copies, tmp_path):
+def test_a_failed_compaction_leaves_no_table_and_can_be_repeated(
+    spark, table_with_copies, tmp_path
+):
     table, compacted = table_with_copies, f"{table_with_copies}_compacted"
     lost = F.when(F.col("publish_year") == 2000, F.raise_error("lost")).otherwise(F.col("title"))
     spark.table(table).withColumn("title", lost).createOrReplaceTempView("failing_books")
@@ -99,10 +107,14 @@ def test_a_failed_compaction_leaves_no_table_and_can_be_repeated(spark, table_wi
 
 @pytest.fixture
 def load_until(spark, table, tmp_path):
-    """Runs the periodic load some hours after the first run, and returns the titles in the table."""
+    """Runs the periodic load some hours after the first run, and lists the table's titles."""
     landed = {1: -30, 2: 12, 3: 1, 4: 30, 5: 30}
-    listing = [{"drop_id": drop, "landed_at": FIRST_RUN + timedelta(hours=hours)} for drop, hours in landed.items()]
-    raw = [record(drop_id=drop, title=f"Drop {drop}") for drop in (1, 2, 3, 4, 9)] + [{"drop_id": 2}]
+    listing = [
+        {"drop_id": drop, "landed_at": FIRST_RUN + timedelta(hours=hours)}
+        for drop, hours in landed.items()
+    ]
+    raw = [record(drop_id=drop, title=f"Drop {drop}") for drop in (1, 2, 3, 4, 9)]
+    raw.append({"drop_id": 2})
 
     def run(hours, into=table, location=str(tmp_path / "books")):
         scheduled.load_due_drops(
@@ -132,7 +144,12 @@ def test_each_run_loads_what_is_due_and_only_once(spark, load_until, tmp_path):
 
 @pytest.mark.parametrize(
     ("owner", "step", "call"),
-    [(SnapshotTable, "append", 1), (Storage, "move", 1), (Storage, "move", 2), (Storage, "move", 3)],
+    [
+        (SnapshotTable, "append", 1),
+        (Storage, "move", 1),
+        (Storage, "move", 2),
+        (Storage, "move", 3),
+    ],
     ids=["after staging", "while entering the ledger", "before moving", "while moving"],
 )
 def test_a_stopped_run_resumes_without_loss_or_repeat(load_until, owner, step, call):
@@ -145,7 +162,8 @@ def test_loads_can_go_on_into_a_compacted_table(spark, load_until, table, tmp_pa
     load_until(0)
     compacted = f"{table}_compacted"
     compaction.compact_books_table(spark, table, compacted, str(tmp_path / "compacted"))
-    assert load_until(12, compacted, table_location(spark, compacted)) == ["Drop 1", "Drop 2", "Drop 3"]
+    titles = load_until(12, compacted, table_location(spark, compacted))
+    assert titles == ["Drop 1", "Drop 2", "Drop 3"]
 
 
 REVISIONS = [
@@ -175,7 +193,9 @@ def current(spark, folder):
 @pytest.mark.parametrize("order", list(permutations(range(3))))
 def test_revisions_can_be_merged_in_any_order(spark, tmp_path, order, max_pending_share):
     for drop in order:
-        revisions.upsert_revisions(records(spark, REVISIONS[drop]), str(tmp_path), max_pending_share)
+        revisions.upsert_revisions(
+            records(spark, REVISIONS[drop]), str(tmp_path), max_pending_share
+        )
     assert current(spark, tmp_path) == CURRENT
 
 

@@ -60,13 +60,17 @@ def test_all_credits_are_ranked_from_counts_that_were_made_once(plan):
 
 
 @pytest.mark.parametrize(
-    "name", ["review_sample", "top_authors_per_year", "top_publishers_per_country", "ranked_title_search"]
+    "name", [
+        "review_sample", "top_authors_per_year", "top_publishers_per_country", "ranked_title_search"
+    ]
 )
 def test_groups_are_cut_down_before_they_shuffle(plan, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan(name))
 
 
-@pytest.mark.parametrize("name", ["longest_books", "longest_books_per_genre", "page_count_outliers"])
+@pytest.mark.parametrize(
+    "name", ["longest_books", "longest_books_per_genre", "page_count_outliers"]
+)
 def test_books_are_filtered_where_they_lie(plan, name):
     found = plan(name)
     assert "Exchange hashpartitioning" not in found

@@ -11,18 +11,69 @@ from colophon.schema import BOOKS
 from tests.support import books, credited, record, records, rows_of, settings
 
 ACCEPTED = [
-    record(title="Harry Potter One", authors=credited("A1", "A9"), publish_date="June 26, 1997", number_of_pages=223, genres=["Fiction", "Juvenile"]),
-    record(title="About HARRY POTTERS", publish_date="July 2, 1997", number_of_pages=251, genres=["Fiction", "Fiction"]),
-    record(title="Harry  Potter gap", authors=credited("A2"), publish_date="March 1997", genres=["Fiction."]),
-    record(title="Big A", authors=credited("A3"), publish_date="1950", number_of_pages=900, genres=["History", None]),
-    record(title="Big B", authors=credited("/authors/A4"), publish_date="2022-05-01", number_of_pages=900, genres=[]),
+    record(
+        title="Harry Potter One",
+        authors=credited("A1", "A9"),
+        publish_date="June 26, 1997",
+        number_of_pages=223,
+        genres=["Fiction", "Juvenile"],
+    ),
+    record(
+        title="About HARRY POTTERS",
+        publish_date="July 2, 1997",
+        number_of_pages=251,
+        genres=["Fiction", "Fiction"],
+    ),
+    record(
+        title="Harry  Potter gap",
+        authors=credited("A2"),
+        publish_date="March 1997",
+        genres=["Fiction."],
+    ),
+    record(
+        title="Big A",
+        authors=credited("A3"),
+        publish_date="1950",
+        number_of_pages=900,
+        genres=["History", None],
+    ),
+    record(
+        title="Big B",
+        authors=credited("/authors/A4"),
+        publish_date="2022-05-01",
+        number_of_pages=900,
+        genres=[],
+    ),
     record(title=" ", authors=[{"key": "/a/A5"}], publish_date="1980?", number_of_pages=21),
-    record(title="No author", authors=[], publish_date="mar 1975", number_of_pages=57, genres=["Poetry"]),
-    record(title="Twice", publish_date="2001", number_of_pages=64, genres=["History"], name="N", personal_name="N"),
-    record(title="Twice", publish_date="2001", number_of_pages=64, genres=["History"], name="N", personal_name=""),
+    record(
+        title="No author",
+        authors=[],
+        publish_date="mar 1975",
+        number_of_pages=57,
+        genres=["Poetry"],
+    ),
+    record(
+        title="Twice",
+        publish_date="2001",
+        number_of_pages=64,
+        genres=["History"],
+        name="N",
+        personal_name="N",
+    ),
+    record(
+        title="Twice",
+        publish_date="2001",
+        number_of_pages=64,
+        genres=["History"],
+        name="N",
+        personal_name="",
+    ),
 ]
 REJECTED = [
-    ({"name": "Only a name", "personal_name": "Only a name"}, "title,authors,publish_date,pages,year"),
+    (
+        {"name": "Only a name", "personal_name": "Only a name"},
+        "title,authors,publish_date,pages,year",
+    ),
     (record(title=""), "title"),
     (record(authors=None, name=""), "authors"),
     (record(publish_date=""), "publish_date,year"),
@@ -89,7 +140,9 @@ def test_fill_counts(raw):
 
 
 def test_search_is_literal_but_for_case(shelf):
-    assert rows_of(questions.search_titles(shelf), "title") == [("About HARRY POTTERS",), ("Harry Potter One",)]
+    assert rows_of(questions.search_titles(shelf), "title") == [
+        ("About HARRY POTTERS",), ("Harry Potter One",)
+    ]
     assert questions.search_titles(shelf, "BIG ").count() == 2
     assert questions.search_titles(shelf, "big _").count() == 0
 

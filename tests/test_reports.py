@@ -1,5 +1,8 @@
 """Every ready-made report against the SQL beside it, on ordinary, odd and empty catalogues."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from colophon.plans import all_reports, expected_sql
@@ -73,3 +76,8 @@ def test_trial_runs_leave_no_database_behind(spark, odd_catalogue):
     before = spark.catalog.listDatabases()
     REPORTS["merge_new_books"](spark, str(odd_catalogue)).collect()
     assert spark.catalog.listDatabases() == before
+
+
+def test_every_report_is_documented():
+    listing = (Path(__file__).parents[1] / "REPORTS.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == REPORTS.keys()

@@ -105,7 +105,9 @@ def test_each_dump_file_is_loaded_once(spark, landing, table):
     assert ingest() == ["a", "a", "b", "c"]
 
     attach_books_table(spark, table, landing.target)
-    assert rows_of(spark.table(table)) == rows_of(build_books(read_dump(spark, str(landing.folder))))
+    assert rows_of(spark.table(table)) == rows_of(
+        build_books(read_dump(spark, str(landing.folder)))
+    )
 
 
 def test_author_counts_equal_a_recount(spark, landing):
@@ -190,3 +192,8 @@ def test_a_late_edit_corrects_its_window(spark, landing):
     landing.land([{"last_modified": NOON, "drop_id": 2}, {"last_modified": long_ago, "drop_id": 2}])
     landing.land([{"last_modified": long_ago, "drop_id": 77}])
     assert windows() == [(long_ago, 2, 1), (morning, 3, 1)]
+
+
+def test_a_record_that_is_resent_without_end_is_thinned_before_the_shuffle(spark):
+    copies = spark.range(0, 30_000, numPartitions=1).select(F.lit("same").alias("key"))
+    assert copies.where(feeds._first_in_its_batch(F.col("key"))).count() == 3

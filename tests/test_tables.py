@@ -65,7 +65,9 @@ def test_a_snapshot_table_appends_and_replaces(spark, tmp_path):
 def test_a_failed_write_changes_nothing(spark, tmp_path):
     numbers = SnapshotTable(spark, str(tmp_path), "id bigint")
     numbers.append(spark.range(1))
-    failing = spark.range(8).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("lost")))
+    failing = spark.range(8).select(
+        F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("lost"))
+    )
     with pytest.raises(Exception, match="lost"):
         numbers.replace(failing.toDF("id"), change="doomed")
     reopened = SnapshotTable(spark, str(tmp_path), "id bigint")

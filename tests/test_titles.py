@@ -22,7 +22,9 @@ def test_short_and_long_phrase_lists_find_every_match(spark, phrase_count):
     titles = [random_text(chance, 0, 40) for _ in range(200)]
     texts = [chance.choice(titles)[3 : chance.randint(3, 30)].upper() for _ in range(phrase_count)]
     texts += [text + "x" for text in texts[:10]]
-    found = title_matches(books(spark, [{"title": t} for t in [*titles, None]]), phrases(spark, texts))
+    found = title_matches(
+        books(spark, [{"title": t} for t in [*titles, None]]), phrases(spark, texts)
+    )
     assert rows_of(found, "title", "phrase_id") == in_order(
         (title, number)
         for title in titles
@@ -32,7 +34,9 @@ def test_short_and_long_phrase_lists_find_every_match(spark, phrase_count):
 
 
 def test_ranking_prefers_rare_words_and_short_titles(spark):
-    titles = ["Sea maps", "Maps, sea", "Old maps", "Maps", "Old maps of the deep sea", "Maps", "Tides"]
+    titles = [
+        "Sea maps", "Maps, sea", "Old maps", "Maps", "Old maps of the deep sea", "Maps", "Tides"
+    ]
     shelf = books(spark, [{"title": title} for title in titles])
     best = ranked_title_search(shelf, phrases(spark, ["MAPS sea sea", "?!", None]), k=4)
     assert rows_of(best, "phrase_id", "place", "title") == [
