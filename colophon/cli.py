@@ -5,6 +5,7 @@ from argparse import ArgumentParser, Namespace, _SubParsersAction
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from colophon import schema
@@ -32,8 +33,7 @@ _OPTION_HELP = {
     "location": "folder of the table's files",
     "new-table": "name of the table to create",
     "new-location": "folder under which to write it",
-    "books": "new folder for the books",
-    "quarantine": "new folder for what is set aside",
+    "into": "new folder for what this job writes",
     "target": "folder that this job keeps up to date",
     "checkpoint": "folder in which the stream notes how far it has come",
     "state": "folder for the ledger of loaded drops",
@@ -43,12 +43,19 @@ _OPTION_HELP = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one subcommand. The master and all Spark settings come from ``spark-submit``."""
-    options = build_parser().parse_args(argv)
+    parser = build_parser()
+    options = parser.parse_args(argv)
     builder = SparkSession.builder.appName(f"colophon {options.name}")
     spark = (builder.enableHiveSupport() if options.metastore else builder).getOrCreate()
-    result = options.command(spark, options)
-    if result is None:
-        return
+    try:
+        result = options.command(spark, options)
+        if result is not None:
+            _deliver(result, options)
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as mistake:
+        parser.exit(1, f"{parser.prog} {options.name}: {str(mistake).splitlines()[0]}\n")
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -98,8 +105,8 @@ def build_parser() -> ArgumentParser:
         _add(commands, _refresh_summary, "records", "dump-name", "table", "target", cleanses=True)
     )
     _add(commands, _sketch_drops, "records", "target", prints=True)
-    _add(commands, _quarantine, "dump", "books", "quarantine", cleanses=True)
-    _add(commands, _audit_lines, "lines", "drops", "quarantine", prints=True)
+    _add(commands, _quarantine, "dump", "into", cleanses=True)
+    _add(commands, _audit_lines, "lines", "drops", "into", prints=True)
 
     followed = ("records", "target", "checkpoint")
     _add(commands, _ingest, "landing", "target", "checkpoint", cleanses=True)
@@ -241,15 +248,13 @@ def _sketch_drops(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _quarantine(spark: SparkSession, options: Namespace) -> None:
     """Split dump files into books and rejected records with their reasons."""
-    quarantine.quarantine_records(
-        read_dump(spark, options.dump), options.books, options.quarantine, _rules(options)
-    )
+    quarantine.quarantine_records(read_dump(spark, options.dump), options.into, _rules(options))
 
 
 def _audit_lines(spark: SparkSession, options: Namespace) -> DataFrame:
     """Set broken and mistyped lines aside, and print each drop's counts."""
     lines = read_table(spark, options.lines, schema.LINES)
-    return quarantine.audit_lines(lines, _drops(spark, options), options.quarantine)
+    return quarantine.audit_lines(lines, _drops(spark, options), options.into)
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:

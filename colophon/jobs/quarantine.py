@@ -1,7 +1,7 @@
 """Setting aside what the load would silently drop, so that it can be looked at and repaired.
 
-These jobs write to folders that must not exist yet. A second run therefore fails instead of
-mixing its rows with those of the first.
+Each job writes to a folder that must not exist yet and that appears only when it is complete. A
+stopped job can be run again, and a finished one refuses to mix new rows with its old ones.
 """
 
 from pyspark.sql import DataFrame
@@ -9,20 +9,25 @@ from pyspark.sql import DataFrame
 from colophon.functions.rules import Rules
 from colophon.operators.cleansing import build_books, rejected_records
 from colophon.operators.lines import bad_lines, line_counts_by_drop
-from colophon.sources.workspace import written
+from colophon.sources.storage import Storage
 
 
-def quarantine_records(
-    records: DataFrame, books_folder: str, quarantine_folder: str, rules: Rules | None = None
-) -> DataFrame:
-    """Write each record either as a book or, whole and with its reasons, to the quarantine.
+def quarantine_records(records: DataFrame, folder: str, rules: Rules | None = None) -> DataFrame:
+    """Write each record to exactly one of two subfolders, and return the second.
 
-    Returns the quarantine.
+    ``books`` gets the records that pass the rules. ``quarantine`` gets the others, whole and with
+    their reasons.
     """
-    build_books(records, rules).write.parquet(books_folder)
-    return written(rejected_records(records, rules), quarantine_folder)
-
-
-def audit_lines(lines: DataFrame, drops: DataFrame, quarantine_folder: str) -> DataFrame:
-    """Write the broken and mistyped lines to the quarantine, and return each drop's line counts."""
-    return line_counts_by_drop(lines, written(bad_lines(lines), quarantine_folder), drops)
+    spark, rejected = records.sparkSession, rejected_records(records, rules)
+    with Storage(spark, folder).drafting(folder) as draft:
+        build_books(records, rules).write.parquet(f"{draft}/books")
+        rejected.write.parquet(f"{draft}/quarantine")
+    return spark.read.schema(rejected.schema).parquet(f"{folder}/quarantine")
+
+
+def audit_lines(lines: DataFrame, drops: DataFrame, folder: str) -> DataFrame:
+    """Write the broken and mistyped lines to the folder, and return each drop's line counts."""
+    spark, bad = lines.sparkSession, bad_lines(lines)
+    with Storage(spark, folder).drafting(folder) as draft:
+        bad.write.parquet(draft)
+    return line_counts_by_drop(lines, spark.read.schema(bad.schema).parquet(folder), drops)

@@ -41,10 +41,8 @@ def review_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_rejected_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records that a split into books and quarantine sets aside, with their reasons."""
-    work = work_folder(spark, "quarantine")
-    rejected = quarantine.quarantine_records(
-        Catalogue(spark, folder).records(), f"{work}/books", f"{work}/rejected"
-    )
+    split = f"{work_folder(spark, 'quarantine')}/records"
+    rejected = quarantine.quarantine_records(Catalogue(spark, folder).records(), split)
     return rejected.select("record_id", "drop_id", "reasons")
 
 

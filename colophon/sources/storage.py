@@ -1,5 +1,7 @@
 """The few file operations that jobs need besides reading and writing DataFrames."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -39,19 +41,26 @@ class Storage:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a file that appears whole or not at all. Fails if it exists."""
-        draft = self._path(self._path(path).getParent(), f"_draft-{uuid4().hex}")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        self.move(draft.toString(), path)
+        with self.drafting(path) as draft:
+            stream = self._files.create(self._path(draft), False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+
+    @contextmanager
+    def drafting(self, path: str) -> Iterator[str]:
+        """A hidden place to write to, which becomes the new ``path`` if the block succeeds."""
+        self._require_free(path)
+        parent = self._path(self.qualified(path)).getParent().toString()
+        draft = f"{parent}/_draft-{uuid4().hex}"
+        yield draft
+        self.move(draft, path)
 
     def move(self, source: str, target: str) -> None:
-        """Move a file to a name that is still free."""
-        if self.exists(target):
-            raise FileExistsError(target)
-        self._files.mkdirs(self._path(target).getParent())
+        """Move a file or folder to a name that is still free."""
+        self._require_free(target)
+        self._files.mkdirs(self._path(self.qualified(target)).getParent())
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
@@ -67,3 +76,7 @@ class Storage:
         self._files.mkdirs(self._path(folder))
         self._files.deleteOnExit(self._path(folder))
         return folder
+
+    def _require_free(self, path: str) -> None:
+        if self.exists(path):
+            raise FileExistsError(f"{path} already exists")

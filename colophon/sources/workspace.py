@@ -39,12 +39,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame, folder: str) -> DataFrame:
-    """Write the rows as Parquet to a folder that does not exist yet, and read them from there."""
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def as_work_table(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows now, as Parquet, for readers that each want only some of the columns."""
-    return written(rows, f"{work_folder(rows.sparkSession, label)}/rows")
+    spark = rows.sparkSession
+    folder = f"{work_folder(spark, label)}/rows"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

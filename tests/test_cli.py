@@ -64,12 +64,20 @@ def test_an_unknown_question_is_refused(dump, number, capsys):
     assert "--questions" in capsys.readouterr().err
 
 
+def test_a_mistake_is_reported_in_one_line(tmp_path, capsys):
+    with pytest.raises(SystemExit) as failure:
+        run("answer", dump=tmp_path / "mistyped.json")
+    (message,) = capsys.readouterr().err.splitlines()
+    assert failure.value.code == 1
+    assert "mistyped.json" in message
+
+
 def test_ingest_and_quarantine(spark, dump, tmp_path):
     run("ingest", landing=dump, target=tmp_path / "ingested", checkpoint=tmp_path / "checkpoint")
-    run("quarantine", dump=dump, books=tmp_path / "books", quarantine=tmp_path / "rejected")
+    run("quarantine", dump=dump, into=tmp_path / "split")
     counts = [
         spark.read.parquet(str(tmp_path / name)).count()
-        for name in ("ingested", "books", "rejected")
+        for name in ("ingested", "split/books", "split/quarantine")
     ]
     assert counts == [2, 2, 1]
 
@@ -93,7 +101,7 @@ def test_scheduled_load_stops_at_the_run_time(tables, table, tmp_path, capsys):
     [
         ("upsert", ["records"], ["target"]),
         ("sketch-drops", ["records"], ["target", "output"]),
-        ("audit-lines", ["lines", "drops"], ["quarantine", "output"]),
+        ("audit-lines", ["lines", "drops"], ["into", "output"]),
         ("title-alerts", ["records", "phrases"], ["target", "checkpoint"]),
         ("first-deliveries", ["records"], ["target", "checkpoint"]),
         ("author-counts", ["records"], ["target", "checkpoint", "output"]),

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from itertools import permutations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from colophon import schema
@@ -51,9 +52,15 @@ def test_merging_inserts_each_missing_book_once(spark, table, tmp_path):
 
 def test_every_record_is_either_a_book_or_in_quarantine(spark, tmp_path):
     raw = records(spark, [record(), record(), record(title=None, name="kept"), {}])
-    folders = (str(tmp_path / "books"), str(tmp_path / "rejected"))
-    quarantine.quarantine_records(raw, *folders)
-    accepted, rejected = map(spark.read.parquet, folders)
+    split = tmp_path / "split"
+    with stopping(DataFrameWriter, "parquet", call=2), pytest.raises(Stopped):
+        quarantine.quarantine_records(raw, str(split))
+    assert not split.exists()
+    quarantine.quarantine_records(raw, str(split))
+    with pytest.raises(FileExistsError):
+        quarantine.quarantine_records(raw, str(split))
+
+    accepted, rejected = (spark.read.parquet(str(split / name)) for name in ("books", "quarantine"))
     assert rows_of(accepted) == rows_of(build_books(raw))
     assert rows_of(rejected.drop("reasons")) == rows_of(raw.where("record_id > 2"))
 
