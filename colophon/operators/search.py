@@ -24,13 +24,14 @@ def title_matches(books: DataFrame, phrases: DataFrame) -> DataFrame:
 
     Phrases are literal and match in any case. Null and empty ones match nothing.
     """
-    return _join_needles(books, _needles(phrases)).drop("needle")
+    searched = books.withColumn("haystack", F.lower("title"))
+    return _join_needles(searched, _needles(phrases)).drop("haystack", "needle")
 
 
 def phrase_search_counts(books: DataFrame, phrases: DataFrame) -> DataFrame:
     """For each phrase: how many books and authors match it, and the newest year among them."""
     needles = _needles(phrases)
-    searched = books.select("title", "author_id", "publish_year")
+    searched = books.select(F.lower("title").alias("haystack"), "author_id", "publish_year")
     found = (
         _join_needles(searched, needles.select("needle").distinct())
         .groupBy("needle")
@@ -49,13 +50,12 @@ def _needles(phrases: DataFrame) -> DataFrame:
 
 
 def _join_needles(books: DataFrame, needles: DataFrame) -> DataFrame:
-    """Join each book to the rows of ``needles`` whose ``needle`` is in its lower-cased title."""
+    """Join each book to the rows of ``needles`` whose ``needle`` is in its ``haystack``."""
     needles = checkpointed(needles.where(F.col("needle") != ""))
-    books = books.withColumn("haystack", F.lower("title"))
     row_count, byte_count = measure(needles)
     if row_count <= SHORT_LIST and byte_count <= broadcast_limit(books.sparkSession):
-        return _try_each_needle(books, needles).drop("haystack")
-    return _join_on_anchors(books, needles).drop("haystack")
+        return _try_each_needle(books, needles)
+    return _join_on_anchors(books, needles)
 
 
 def _try_each_needle(books: DataFrame, needles: DataFrame) -> DataFrame:

@@ -1,12 +1,15 @@
 """The books table: an external Parquet table in the session's catalog."""
 
 import json
+from random import SystemRandom
 
 from pyspark.sql import DataFrame, SparkSession
 
 from colophon.schema import BOOKS
 from colophon.sources.storage import Storage
 
+_ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
+
 
 def create_books_table(spark: SparkSession, table: str, location: str) -> None:
     """Create the table over ``location``, and its database, unless they exist.
@@ -40,8 +43,18 @@ def create_database_of(spark: SparkSession, table: str) -> None:
 
 
 def append_books(books: DataFrame, table: str) -> None:
-    """Add all rows to the table as new files. Columns are matched by name, not by position."""
-    books.select(*books.sparkSession.table(table).columns).write.insertInto(table)
+    """Add all rows to the table as new files. Columns are matched by name, not by position.
+
+    A load that was killed leaves files behind, which Hadoop publishes with the next write that has
+    the same attempt number. That is 0 for all writes, unless each brings its own.
+    """
+    spark = books.sparkSession
+    own_attempt = f"'{_ATTEMPT_OPTION}' = '{SystemRandom().randrange(1, 2**31)}'"
+    spark.sql(
+        f"INSERT INTO IDENTIFIER(:table) WITH ({own_attempt}) BY NAME SELECT * FROM {{books}}",
+        {"table": table},
+        books=books.select(*BOOKS.names),
+    )
 
 
 def query_books(books: DataFrame, statement: str, view: str = "books") -> DataFrame:

@@ -1,15 +1,12 @@
 """Streams that pass rows on to a folder. Each returns everything in its folder so far."""
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from colophon.functions.rules import Rules
 from colophon.operators.cleansing import build_books
 from colophon.operators.search import title_matches
 from colophon.streaming.files import BATCH_BYTES, append_to_folder, stream_dump
-
-_REVISION = ("record_key", "latest_revision")
+from colophon.streaming.repeats import first_occurrences
 
 
 def ingest_new_drops(
@@ -43,19 +40,5 @@ def pass_first_deliveries(records: DataFrame, target: str, checkpoint: str) -> D
     The stream remembers every key and revision for good, so it wants the RocksDB state store.
     """
     keyed = records.dropna(subset="record_key")
-    thinned = keyed.where(_first_in_its_batch(F.to_json(F.struct(*_REVISION))))
-    return append_to_folder(thinned.dropDuplicates(list(_REVISION)), target, checkpoint)
-
-
-def _first_in_its_batch(key: Column) -> Column:
-    """Whether no earlier row of the same Arrow batch has the key. Only the key goes to Python.
-
-    Deduplicating a stream shuffles every row to the task that owns its key, with no partial step
-    before. This is that step: a record that was resent without end arrives once per batch.
-    """
-
-    @F.pandas_udf("boolean")
-    def is_first(keys: pd.Series) -> pd.Series:
-        return ~keys.duplicated()
-
-    return is_first.asNondeterministic()(key)
+    firsts = first_occurrences(keyed, ["record_key", "latest_revision"])
+    return append_to_folder(firsts, target, checkpoint)

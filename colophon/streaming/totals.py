@@ -5,7 +5,6 @@ shuffle. After every batch they are published to a snapshot table, where a reade
 the figures before the batch or those after it.
 """
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +17,7 @@ from colophon.operators.cleansing import build_books
 from colophon.operators.questions import whole_mean
 from colophon.sources.snapshots import SnapshotTable
 from colophon.streaming.files import catch_up
+from colophon.streaming.repeats import first_occurrences
 
 AUTHOR_COUNTS = "author_id string, book_count bigint, newest_year int"
 YEARLY_REPORT = (
@@ -79,28 +79,28 @@ def update_yearly_report(
 ) -> None:
     """Bring each year's books, exact distinct authors, and mean and highest pages up to date.
 
-    The state has a row per year and author, not a set of authors per year, so it spreads evenly.
+    A stream cannot count distinct values. So an author enters a year's totals a second time, as a
+    row without a book, on first appearing in it. A batch then touches only its own authors.
     """
-    per_author = (
-        build_books(records, rules)
-        .groupBy("publish_year", "author_id")
-        .agg(
-            F.count("*").alias("books"),
-            F.count("number_of_pages").alias("books_with_pages"),
-            F.sum("number_of_pages").alias("pages"),
-            F.max("number_of_pages").alias("max_pages"),
-        )
+    books = build_books(records, rules)
+    debuts = first_occurrences(
+        books.select("publish_year", "author_id").dropna(subset="author_id"),
+        ["publish_year", "author_id"],
+    )
+    entries = books.select("publish_year", "number_of_pages").unionByName(
+        debuts, allowMissingColumns=True
+    )
+    report = entries.groupBy("publish_year").agg(
+        F.count_if(F.col("author_id").isNull()).alias("book_count"),
+        F.count("author_id").alias("author_count"),
+        whole_mean(F.sum("number_of_pages"), F.count("number_of_pages")).alias("average_pages"),
+        F.max("number_of_pages").alias("max_pages"),
     )
 
-    def report(state: DataFrame) -> DataFrame:
-        return state.groupBy("publish_year").agg(
-            F.sum("books").alias("book_count"),
-            F.count("author_id").alias("author_count"),
-            whole_mean(F.sum("pages"), F.sum("books_with_pages")).alias("average_pages"),
-            F.max("max_pages").alias("max_pages"),
-        )
+    def publish(years: DataFrame, _batch_id: int) -> None:
+        SnapshotTable(years.sparkSession, target, YEARLY_REPORT).replace(years)
 
-    _publish_report(per_author, report, target, YEARLY_REPORT, checkpoint)
+    catch_up(report.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 
 
 def yearly_report(spark: SparkSession, target: str) -> DataFrame:
@@ -128,34 +128,20 @@ def update_edit_windows(
     )
     late = F.col("landed_at") > F.col("window_start") + F.lit(timetable.interval + late_after)
 
-    def report(state: DataFrame) -> DataFrame:
-        return (
-            join_lookup(state, drops.select("drop_id", "landed_at"), ["drop_id"], "left")
+    def publish(counts: DataFrame, _batch_id: int) -> None:
+        windows = (
+            join_lookup(counts, drops.select("drop_id", "landed_at"), ["drop_id"], "left")
             .groupBy("window_start")
             .agg(
                 F.sum("records").alias("record_count"),
                 F.sum(F.when(late, F.col("records")).otherwise(0)).alias("late_count"),
             )
         )
+        SnapshotTable(counts.sparkSession, target, EDIT_WINDOWS).replace(windows)
 
-    _publish_report(per_drop, report, target, EDIT_WINDOWS, checkpoint)
+    catch_up(per_drop.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 
 
 def edit_windows(spark: SparkSession, target: str) -> DataFrame:
     """What ``update_edit_windows`` has published: one row per period."""
     return SnapshotTable(spark, target, EDIT_WINDOWS).read()
-
-
-def _publish_report(
-    totals: DataFrame,
-    report: Callable[[DataFrame], DataFrame],
-    target: str,
-    schema: str,
-    checkpoint: str,
-) -> None:
-    """After each batch, replace the table with a short report on the whole state."""
-
-    def publish(state: DataFrame, _batch_id: int) -> None:
-        SnapshotTable(state.sparkSession, target, schema).replace(report(state))
-
-    catch_up(totals.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)

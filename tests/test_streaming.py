@@ -18,6 +18,7 @@ from colophon.sources.dump import read_dump
 from colophon.sources.storage import Storage
 from colophon.streaming import feeds, totals
 from colophon.streaming.files import stream_records
+from colophon.streaming.repeats import first_in_its_batch
 from tests.support import arrow_table, credited, frame, numbered, phrases, record, rows_of, stopping
 
 NOON = datetime(2022, 4, 1, 12)
@@ -196,4 +197,4 @@ def test_a_late_edit_corrects_its_window(spark, landing):
 
 def test_a_record_that_is_resent_without_end_is_thinned_before_the_shuffle(spark):
     copies = spark.range(0, 30_000, numPartitions=1).select(F.lit("same").alias("key"))
-    assert copies.where(feeds._first_in_its_batch(F.col("key"))).count() == 3
+    assert copies.where(first_in_its_batch(F.col("key"))).count() == 3

@@ -42,6 +42,14 @@ def test_appending_matches_columns_by_name_and_leaves_stored_files_alone(spark,
     assert all(path.stat().st_mtime_ns == written for path, written in stored.items())
 
 
+def test_what_a_killed_load_left_behind_stays_out_of_the_table(spark, table, tmp_path):
+    books_table.create_books_table(spark, table, str(tmp_path))
+    finished_task = tmp_path / "_temporary" / "0" / "task_202204010800_0001_m_000000"
+    books(spark, [{"title": "Half a load"}]).write.parquet(str(finished_task))
+    books_table.append_books(books(spark, [TIDES]), table)
+    assert rows_of(spark.table(table), "title") == [("Tides",)]
+
+
 def test_a_statement_sees_the_books_under_the_given_name(spark):
     answer = books_table.query_books(books(spark, [TIDES]), "SELECT title FROM shelf", view="shelf")
     assert rows_of(answer) == [("Tides",)]
