@@ -10,6 +10,9 @@ from colophon.sources.workspace import checkpointed
 BROADCAST_SETTING = "spark.colophon.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# What a row takes in a join's hash table, beyond its values.
+_BYTES_PER_HASHED_ROW = 40
+
 # Salts fall on tasks by hash, so a hot key is cut fine enough for the collisions to even out.
 SALTS_PER_TASK = 8
 
@@ -22,16 +25,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def measure(rows: DataFrame) -> tuple[int, int]:
-    """The number of rows, and their bytes as JSON, which is close to their size in memory."""
-    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+def fits_broadcast(rows: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether the rows, which are read to find out, are small enough to send to every executor."""
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_HASHED_ROW)
     row_count, byte_count = rows.agg(F.count("*"), size).first()
-    return row_count, byte_count or 0
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that may be sent whole to every executor."""
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return (byte_count or 0) <= limit and (max_rows is None or row_count <= max_rows)
 
 
 def join_lookup(
@@ -44,8 +43,7 @@ def join_lookup(
     ``left_anti``.
     """
     lookup = checkpointed(lookup)
-    _, byte_count = measure(lookup)
-    if byte_count <= broadcast_limit(rows.sparkSession):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)
 

@@ -6,20 +6,18 @@ Varga, 1961), which needs under a third as many of them as plain power iteration
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colophon.distributed.joins import join_lookup
+from colophon.distributed.joins import fits_broadcast, join_lookup
 from colophon.sources.workspace import checkpointed
 
 NEIGHBOURS_PER_ROW = 10_000
 STEPS_PER_CHECKPOINT = 5
 
-_CARRIED = ("degree", "score", "previous")
-
 # The share of a score that adding up many doubles may get wrong.
 _SUMMING_NOISE = 1e-10
 
@@ -42,14 +40,17 @@ def pagerank(
     degrees = checkpointed(arcs.groupBy("node").agg(F.count("*").alias("degree")))
     slices = F.ceil(F.col("degree") / neighbours_per_row)
     receivers = _sliced_receivers(arcs, degrees.select("node", slices.alias("slices")))
+    if fits_broadcast(receivers):
+        receivers = F.broadcast(receivers)
 
+    step = _stepper(receivers, slices, damping)
     shrink_per_step = damping / (1 + math.sqrt(1 - damping**2))
     weights = _chebyshev_weights(damping)
     state = degrees.withColumns({"score": F.lit(1.0), "previous": F.lit(1.0)})
     steps = STEPS_PER_CHECKPOINT
     while True:
         for weight in islice(weights, steps):
-            state = _step(state, receivers, slices, damping, weight)
+            state = step(state, weight)
         state = checkpointed(state)
         excess = _error_bound(state, damping) * (1 + tolerance) / tolerance
         if excess <= 1:
@@ -79,31 +80,41 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
         yield weight
 
 
-def _step(
-    state: DataFrame, receivers: DataFrame, slices: Column, damping: float, weight: float
-) -> DataFrame:
-    """Pass every score on once, and note by how much it missed its equation.
+def _stepper(
+    receivers: DataFrame, slices: Column, damping: float
+) -> Callable[[DataFrame, float], DataFrame]:
+    """A function that passes every score on once, and notes by how much it missed its equation.
 
     Each node also sends its own state to itself. The state is then read only once, and the plan
     of several steps grows in a line instead of doubling with each.
     """
+    score, previous, degree = F.col("score"), F.col("previous"), F.col("degree")
+    each_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+    each_receiver = F.explode("receivers")
     is_own = F.col("receiver") == F.col("node")
-    own_state = (F.max(F.when(is_own, F.col(name))).alias(name) for name in _CARRIED)
-    received = (
-        state.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-        .join(receivers, ["node", "slice"])
-        .withColumn("receiver", F.explode("receivers"))
-        .groupBy("receiver")
-        .agg(F.sum(F.when(~is_own, F.col("score") / F.col("degree"))).alias("shares"), *own_state)
-    )
+    shares = F.sum(F.when(~is_own, score / degree)).alias("shares")
+    own_state = [
+        F.max(F.when(is_own, F.col(name))).alias(name) for name in ("degree", "score", "previous")
+    ]
     due = 1 - damping + damping * F.col("shares")
-    return received.select(
+    carried = [
         F.col("receiver").alias("node"),
-        "degree",
-        (weight * due + (1 - weight) * F.col("previous")).alias("score"),
-        F.col("score").alias("previous"),
-        (F.abs(due - F.col("score")) - _SUMMING_NOISE * F.abs(due)).alias("previous_miss"),
-    )
+        degree,
+        score.alias("previous"),
+        (F.abs(due - score) - _SUMMING_NOISE * F.abs(due)).alias("previous_miss"),
+    ]
+
+    def step(state: DataFrame, weight: float) -> DataFrame:
+        return (
+            state.withColumn("slice", each_slice)
+            .join(receivers, ["node", "slice"])
+            .withColumn("receiver", each_receiver)
+            .groupBy("receiver")
+            .agg(shares, *own_state)
+            .select(*carried, (previous + weight * (due - previous)).alias("score"))
+        )
+
+    return step
 
 
 def _error_bound(state: DataFrame, damping: float) -> float:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colophon.distributed.joins import broadcast_limit, join_lookup, measure
+from colophon.distributed.joins import fits_broadcast, join_lookup
 from colophon.distributed.ranking import first_per_group
 from colophon.functions.text import character_runs, words
 from colophon.sources.workspace import checkpointed
@@ -52,8 +52,7 @@ def _needles(phrases: DataFrame) -> DataFrame:
 def _join_needles(books: DataFrame, needles: DataFrame) -> DataFrame:
     """Join each book to the rows of ``needles`` whose ``needle`` is in its ``haystack``."""
     needles = checkpointed(needles.where(F.col("needle") != ""))
-    row_count, byte_count = measure(needles)
-    if row_count <= SHORT_LIST and byte_count <= broadcast_limit(books.sparkSession):
+    if fits_broadcast(needles, max_rows=SHORT_LIST):
         return _try_each_needle(books, needles)
     return _join_on_anchors(books, needles)
 

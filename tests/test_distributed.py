@@ -114,8 +114,12 @@ def scores_by_hand(edges, damping):
     return nodes, degrees, np.linalg.solve(system, np.full(len(nodes), 1 - damping))
 
 
-@pytest.mark.parametrize(("damping", "neighbours_per_row"), [(0.85, 10_000), (0.6, 7)])
-def test_pagerank_is_within_its_tolerance(spark, damping, neighbours_per_row):
+@pytest.mark.parametrize(
+    ("damping", "neighbours_per_row", "large"), [(0.85, 10_000, False), (0.6, 7, True)]
+)
+def test_pagerank_is_within_its_tolerance(spark, request, damping, neighbours_per_row, large):
+    if large:
+        request.getfixturevalue("as_if_large")
     edges = {tuple(sorted(edge)) for edge in mixed_graph() if edge[0] != edge[1]}
     edges |= set(combinations(range(290, 320), 2))
     graph = table_of(spark, sorted(edges), "one long, other long")

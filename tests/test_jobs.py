@@ -26,6 +26,7 @@ FIRST_RUN = datetime(2022, 3, 30, 8)
 
 def test_loading_a_dump_twice_doubles_its_books(spark, table, tmp_path):
     dump = tmp_path / "dump.json"
+    # The corrupt line is made up for the test.
     dump.write_text("\n".join([json.dumps(record()), "{broken", json.dumps(record(title=""))]))
     for _ in range(2):
         load.load_dump(spark, str(dump), table, str(tmp_path / "books"))

@@ -1,6 +1,11 @@
 """Cleansing and the six questions, on records that sit on the edge of each rule."""
 
+from collections import Counter
+
 import pytest
+from hypothesis import given
+from hypothesis import settings as examples
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from colophon.functions.rules import book_rules
@@ -8,7 +13,7 @@ from colophon.operators import questions
 from colophon.operators.cleansing import apply_rules, build_books, clean_records, rejected_records
 from colophon.operators.profiling import fill_counts, review_sample, rule_rejection_counts
 from colophon.schema import BOOKS
-from tests.support import books, credited, record, records, rows_of, settings
+from tests.support import books, credited, in_order, record, records, rows_of, settings
 
 ACCEPTED = [
     record(
@@ -165,6 +170,17 @@ def test_top_genres_with_and_without_ties(shelf):
     assert set(rows_of(questions.top_genres_ranked(shelf))) == {*cut, (None, 1)}
 
 
+@examples(max_examples=6, deadline=None, database=None)
+@given(st.lists(st.sampled_from([None, "", *"abcdefg"]), max_size=40), st.integers(1, 4))
+def test_rankings_equal_sorting_the_counts(spark, authors, k):
+    shelf = books(spark, ({"author_id": author} for author in authors)).repartition(3)
+    counts = sorted(Counter(authors).items(), key=lambda row: (-row[1], row[0] is None, row[0]))
+    highest = sorted({count for _, count in counts})[-k:]
+    assert list(map(tuple, questions.top_authors(shelf, k).collect())) == counts[:k]
+    with_ties = in_order(row for row in counts if row[1] in highest)
+    assert rows_of(questions.top_authors_ranked(shelf, k)) == with_ties
+
+
 def test_the_mean_is_cut_toward_zero(spark, shelf):
     assert rows_of(questions.average_pages(shelf)) == [(286,)]
     negative = books(spark, [{"number_of_pages": -1}, {"number_of_pages": -2}, {}])
