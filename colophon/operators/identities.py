@@ -3,8 +3,8 @@
 An id leaves *traces*: its names, its titles, and each of these together with a co-author or a
 publisher. Ids that share a trace earn its strength, divided by the number of other ids that have
 it, so a rare title says much and "Poems" next to nothing. Two ids are linked once their score
-reaches 1, unless they are credited on the same record or go by different surnames. Linked ids are
-one person, and so are ids that differ only in their key prefix.
+reaches 1, unless one is the other's co-author or their surnames differ. Linked ids are one
+person, and so are ids that differ only in their key prefix.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from colophon.distributed.components import connected_components
 from colophon.distributed.joins import join_lookup
-from colophon.distributed.pairs import count_pairs
 from colophon.functions.keys import credited_author_ids, keys_of, main_author_id, strip_key_prefix
 from colophon.functions.names import name_words, short_name, surname
 from colophon.functions.rules import book_rules
@@ -90,7 +89,7 @@ def same_person_links(records: DataFrame, books: DataFrame) -> DataFrame:
         )
         .where(F.col("score") >= LINK_SCORE)
     )
-    return _without_contradictions(links, records)
+    return _without_other_surnames(_without_coauthors(links, appearances), records)
 
 
 def _bare_id(author_id: Column) -> Column:
@@ -98,10 +97,6 @@ def _bare_id(author_id: Column) -> Column:
     return F.coalesce(F.nullif(F.substring_index(author_id, "/", -1), F.lit("")), author_id)
 
 
-def _team() -> Column:
-    return F.array_distinct(F.transform(credited_author_ids(F.col("authors")), _bare_id))
-
-
 def _book_counts(records: DataFrame, books: DataFrame) -> DataFrame:
     is_book = passes_all(book_rules().values())
     lead = F.when(is_book, main_author_id(F.col("authors")))
@@ -200,12 +195,21 @@ def _name_traces(records: DataFrame, appearances: DataFrame) -> DataFrame:
     )
 
 
-def _without_contradictions(links: DataFrame, records: DataFrame) -> DataFrame:
-    """Drop the links between ids that share a record, or whose surnames differ."""
-    together = count_pairs(records.where(F.size("authors") > 1), _team())
-    pair = ["author_a", "author_b"]
-    links = links.join(together.toDF(*pair, "records"), pair, "left_anti")
+def _without_coauthors(links: DataFrame, appearances: DataFrame) -> DataFrame:
+    """Drop the links between an id and one of its own co-authors."""
+
+    def unordered(one: Column, other: Column) -> Column:
+        return F.struct(F.least(one, other).alias("low"), F.greatest(one, other).alias("high"))
+
+    together = appearances.where(F.col("company") == "coauthor").select(
+        unordered(F.xxhash64("author"), F.col("companion")).alias("pair")
+    )
+    paired = links.withColumn("pair", unordered(F.xxhash64("author_a"), F.xxhash64("author_b")))
+    return paired.join(together.distinct(), "pair", "left_anti").drop("pair")
+
 
+def _without_other_surnames(links: DataFrame, records: DataFrame) -> DataFrame:
+    """Drop the links between ids that both have a name, but not the same surname."""
     last_word = surname(name_words(F.col("author_name"))).alias("surname")
     surnames = checkpointed(author_names(records).select("author_id", last_word))
     for side in ("a", "b"):
