@@ -1,6 +1,6 @@
 """Telling an author's works from the editions, reprints and typos that repeat them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.distributed.joins import join_lookup
@@ -48,21 +48,33 @@ def near_duplicate_titles(books: DataFrame, min_length: int = MIN_TITLE_LENGTH)
     )
     windows = checkpointed(_with_partner(_windows(titles), "outside"))
     variants = checkpointed(_with_partner(_variants(windows), "variant"))
-    shorter = variants.where(~F.col("longer")).drop("longer").withColumnRenamed("title", "one")
+    shorter = variants.where(~F.col("longer")).selectExpr(
+        "author_id", "variant", "title AS one", "cut AS one_cut"
+    )
+    one, one_cut, title, cut = map(F.col, ("one", "one_cut", "title", "cut"))
+    # So far only hashes were compared. Unlike an edit distance, this check takes linear time.
+    confirmed = (
+        (one != title)
+        & ((one_cut == 0) | (one_cut == cut))
+        & (_without(one, one_cut) == _without(title, cut))
+    )
     return (
         shorter.join(variants, ["author_id", "variant"])
-        .where(F.col("one") != F.col("title"))
-        # So far only hashes were compared, so the pair is confirmed on the text.
-        .where(F.levenshtein("one", "title", 1) == 1)
+        .where(confirmed)
         .select(
-            "author_id",
-            F.least("one", "title").alias("title_a"),
-            F.greatest("one", "title").alias("title_b"),
+            "author_id", F.least(
+                one, title
+            ).alias("title_a"), F.greatest(one, title).alias("title_b")
         )
         .distinct()
     )
 
 
+def _without(text: Column, position: Column) -> Column:
+    """The text without the character at ``position``, counted from 1. Position 0 deletes none."""
+    return F.when(position == 0, text).otherwise(F.overlay(text, F.lit(""), position, F.lit(1)))
+
+
 def _windows(titles: DataFrame) -> DataFrame:
     """Each title's windows: the characters ``before`` and ``after``, and their hash, ``outside``.
 
@@ -84,20 +96,23 @@ def _windows(titles: DataFrame) -> DataFrame:
 
 
 def _variants(windows: DataFrame) -> DataFrame:
-    """Each window's hashes after deleting one character; position 0 deletes none.
+    """Each window's hashes after deleting one character or none, and the title's ``cut`` position.
 
     A longer title's deletions are all filed under position 0, where they meet the whole windows.
+    Deleting any one of a run of equal characters is then the same, so only the first is tried.
     """
-    longer, position = F.col("longer"), F.col("position")
+    longer, inside, position = F.col("longer"), F.col("inside"), F.col("position")
     width = F.length("title") - F.col("before") - F.col("after")
-    rest = F.when(position == 0, F.col("inside")).otherwise(
-        F.overlay("inside", F.lit(""), position, F.lit(1))
+    repeats = F.substring(inside, position, 1) == F.substring(inside, position - 1, 1)
+    variant = F.xxhash64(
+        "outside", F.when(longer, 0).otherwise(position), _without(inside, position)
     )
-    variant = F.xxhash64("outside", F.when(longer, 0).otherwise(position), rest)
+    cut = F.when(position == 0, 0).otherwise(F.col("before") + position)
     return (
         windows.withColumn("inside", F.substring("title", F.col("before") + 1, width))
-        .withColumn("position", F.explode(F.sequence(longer.cast("int"), F.length("inside"))))
-        .select("author_id", "title", "longer", variant.alias("variant"))
+        .withColumn("position", F.explode(F.sequence(longer.cast("int"), F.length(inside))))
+        .where(~(longer & (position > 1) & repeats))
+        .select("author_id", "title", "longer", cut.alias("cut"), variant.alias("variant"))
     )
 
 

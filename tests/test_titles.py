@@ -76,3 +76,11 @@ def test_near_duplicates_are_exactly_the_pairs_one_typo_apart(spark):
     expected = [("A1", *pair) for pair in combinations(compared, 2) if one_typo_apart(*pair)]
     assert len(expected) > 300
     assert rows_of(near_duplicate_titles(books(spark, shelf))) == expected
+
+
+def test_very_long_titles_and_runs_of_one_letter(spark):
+    long = random_text(random.Random(4), 30_000, 30_000).lower()
+    titles = [long, long[:15_000] + "x" + long[15_001:], "a" * 20_000, "a" * 20_001, long[1:] + "x"]
+    shelf = books(spark, [{"author_id": "A1", "title": title} for title in titles])
+    expected = [("A1", *sorted(titles[:2])), ("A1", *titles[2:4])]
+    assert rows_of(near_duplicate_titles(shelf)) == sorted(expected)
