@@ -70,6 +70,11 @@ class Storage:
             move = self.move_contents if self.is_folder(f"{source}/{name}") else self.move
             move(f"{source}/{name}", f"{target}/{name}")
 
+    def remove(self, path: str) -> None:
+        """Remove a file, or a folder with all in it."""
+        self._files.cancelDeleteOnExit(self._path(path))
+        self._files.delete(self._path(path), True)
+
     def create_temporary_folder(self, parent: str, label: str) -> str:
         """Create a folder with a new name, which is removed when the application ends."""
         folder = f"{parent}/{label}-{uuid4().hex}"

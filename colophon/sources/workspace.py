@@ -1,6 +1,12 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import atexit
+import re
+import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,11 +14,14 @@ from colophon.sources.storage import Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's part of the folder that ``spark.checkpoint.dir`` names.
 
-    Only a local session may leave the setting out. It then gets a temporary folder.
+    Only a local session may leave the setting out. It then gets a temporary folder, which is
+    removed when Python exits.
     """
     context = spark.sparkContext
     current = context.getCheckpointDir()
@@ -21,9 +30,11 @@ def shared_folder(spark: SparkSession) -> str:
         if current is None or not current.startswith(Storage(spark, named).qualified(named)):
             context.setCheckpointDir(named)
     elif current is None:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="colophon-"))
+        folder = tempfile.mkdtemp(prefix="colophon-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -40,8 +51,50 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def as_work_table(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows now, as Parquet, for readers that each want only some of the columns."""
+    """Compute the rows now, as Parquet that lasts until the application ends."""
+    return _written(rows, work_folder(rows.sparkSession, label))
+
+
+class Scratch:
+    """Work tables that are needed for part of a job only. Leaving the block removes them."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark, self._label = spark, label
+        self._tables: list[tuple[DataFrame, str]] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*(table for table, _ in self._tables))
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows now, as Parquet."""
+        folder = work_folder(self._spark, self._label)
+        self._tables.append((_written(rows, folder), folder))
+        return self._tables[-1][0]
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove the files of those of the tables that were made here."""
+        for table, folder in self._tables:
+            if any(table is released for released in tables):
+                Storage(self._spark, folder).remove(folder)
+        self._tables = [kept for kept in self._tables if all(kept[0] is not t for t in tables)]
+
+
+@contextmanager
+def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of each write in the block as it ends, not at some later collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
-    folder = f"{work_folder(spark, label)}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with dropping_shuffles(spark):
+        rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
