@@ -24,7 +24,7 @@ THRESHOLD = 0.35
 _NESTING_DECAY = 0.3
 # The weight of text outside the article on a page that marks one.
 _OUTSIDE_ARTICLE = 0.02
-# Text is a list of links if more than this share of it is linked.
+# A block is an entry of a menu if more than this share of it is linked.
 _MOSTLY_LINKS = 0.6
 
 # HTML element names, by the part that they play here.
@@ -178,7 +178,8 @@ class _PageReader(HTMLParser):
         if self._text and not (self._open[-1].unseen and self._open[-1].tag in _BLOCKS):
             text = " ".join("".join(self._text).split())
             path = next(path for path in reversed(self._open) if not path.unseen)
-            if text:
+            is_prose = path.tag == "p" or path.tag in _HEADINGS and path.in_article
+            if text and (is_prose or self._linked <= _MOSTLY_LINKS * len(text)):
                 self.blocks.append((path, text))
                 path.blocks += 1
                 path.characters += len(text)
@@ -205,13 +206,7 @@ def _furniture_word(values: dict[str, str | None]) -> str:
 
 def _content_paths(paths: list[_Path], threshold: float) -> set[_Path]:
     """The paths whose smoothed score is near the best. ``paths`` lists parents before children."""
-    candidates = [
-        path
-        for path in paths
-        if path.blocks
-        and not path.furniture
-        and (path.linked <= _MOSTLY_LINKS * path.characters or path.tag in ("h1", "p"))
-    ]
+    candidates = [path for path in paths if path.blocks and not path.furniture]
     has_article = any(path.in_article for path in candidates)
     pooled: Counter[_Path] = Counter()
     for path in candidates:
