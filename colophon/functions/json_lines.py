@@ -3,13 +3,15 @@
 Spark stops reading a line at the end of its first value, so ``{...} junk`` and two records
 glued together both pass for one sound record. The expressions here parse the line as the first
 element of a list whose second is an end mark. A line is exactly one value if the mark arrives
-in second place.
+in second place. The mark is drawn afresh by each process, so that no line can supply it.
 """
 
+from secrets import token_hex
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-END_MARK = "colophon_end_of_line"
+END_MARK = f"end_{token_hex(8)}"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'

@@ -15,6 +15,9 @@ from colophon.functions.json_lines import (
 from colophon.functions.values import computed_once
 from colophon.schema import RAW
 
+# Left to itself, Spark also ends a line at a bare carriage return, which JSON counts as a space.
+LINE_END = "\n"
+
 
 def read_dump(spark: SparkSession, path: str, schema: StructType | None = RAW) -> DataFrame:
     """Read dump files, plain or compressed, into one typed record per line that is not blank.
@@ -23,9 +26,16 @@ def read_dump(spark: SparkSession, path: str, schema: StructType | None = RAW) -
     and leaves the others intact. ``schema=None`` infers the fields, at the cost of a second pass.
     """
     if schema is None:
-        inferred = spark.read.options(**STRICT_JSON, mode="DROPMALFORMED").json(path)
-        schema = inferred.schema
-    return records_from_lines(spark.read.text(path).select(F.col("value").alias("line")), schema)
+        reader = spark.read.options(**STRICT_JSON, mode="DROPMALFORMED", lineSep=LINE_END)
+        schema = reader.json(path).schema
+    return records_from_text(spark.read.text(path, lineSep=LINE_END), schema)
+
+
+def records_from_text(text: DataFrame, schema: StructType = RAW) -> DataFrame:
+    """The records in files that were read as text up to each ``LINE_END``, which may be CRLF."""
+    value = F.col("value")
+    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    return records_from_lines(text.select(line.alias("line")), schema)
 
 
 def records_from_lines(lines: DataFrame, schema: StructType = RAW) -> DataFrame:
@@ -42,13 +52,14 @@ def parse_lines(lines: DataFrame, schema: StructType = RAW) -> DataFrame:
     that raise an error are read again, to tell a wrong type from bad syntax.
     """
     marked = StructType([*schema, StructField(END_MARK, StringType())])
+    # The list is named after the mark as well, so that a line cannot open a second one.
     envelope = StructType(
-        [StructField("values", ArrayType(marked)), StructField("error", StringType())]
+        [StructField(END_MARK, ArrayType(marked)), StructField("error", StringType())]
     )
-    text = F.concat(F.lit('{"values":'), with_end_mark(F.col("line")), F.lit("}"))
+    text = F.concat(F.lit(f'{{"{END_MARK}":'), with_end_mark(F.col("line")), F.lit("}"))
     parsed = F.from_json(text, envelope, {**STRICT_JSON, "columnNameOfCorruptRecord": "error"})
 
-    values, raised = F.col("parsed.values"), F.col("parsed.error").isNotNull()
+    values, raised = F.col("parsed")[END_MARK], F.col("parsed.error").isNotNull()
     sound = F.when(raised, is_json_object(F.col("line"))).otherwise(is_one_marked_object(values))
     record = F.when(sound, F.get(values, 0))
 

@@ -1,13 +1,13 @@
 """Reading landed files as a stream, and running a stream until it has caught up."""
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from colophon.schema import RECORDS
-from colophon.sources.dump import records_from_lines
+from colophon.sources.dump import LINE_END, records_from_text
 from colophon.sources.storage import Storage
 
 # A backlog is worked off in batches of at most this size, so that a stop loses little work.
@@ -19,8 +19,8 @@ _ANY_FILE_AGE = "36500d"
 
 def stream_dump(spark: SparkSession, landing: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The records in the JSON-lines files that land in a folder or its subfolders."""
-    lines = _reader(spark, batch_bytes).option("recursiveFileLookup", True).text(landing)
-    return records_from_lines(lines.select(F.col("value").alias("line")))
+    reader = _reader(spark, batch_bytes).option("recursiveFileLookup", True)
+    return records_from_text(reader.text(landing, lineSep=LINE_END))
 
 
 def stream_records(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -52,3 +52,22 @@ def append_to_folder(rows: DataFrame, target: str, checkpoint: str) -> DataFrame
     """
     catch_up(rows.writeStream.format("parquet").option("path", target), checkpoint)
     return rows.sparkSession.read.schema(rows.schema).parquet(target)
+
+
+def append_batches(
+    rows: DataFrame, derive: Callable[[DataFrame], DataFrame], target: str, checkpoint: str
+) -> None:
+    """Catch up, writing what ``derive`` makes of each batch to a Parquet subfolder of its own.
+
+    ``derive`` sees a table, so it may measure, store and reread it. A subfolder appears whole or
+    not at all, and a batch that is run again after a stop finds its own and adds nothing.
+    """
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        storage, folder = Storage(batch.sparkSession, target), f"{target}/batch={batch_id}"
+        if storage.exists(folder):
+            return
+        with storage.drafting(folder) as draft:
+            derive(batch).write.parquet(draft)
+
+    catch_up(rows.writeStream.foreachBatch(publish), checkpoint)
