@@ -3,11 +3,12 @@
 An id leaves *traces*: its names, its titles, and each of these together with a co-author or a
 publisher. Ids that share a trace earn its strength, divided by the number of other ids that have
 it, so a rare title says much and "Poems" next to nothing. Two ids are linked once their score
-reaches 1, unless one is the other's co-author or their surnames differ. Linked ids are one
-person, and so are ids that differ only in their key prefix.
+reaches 1. Linked ids are one person, and so are ids that differ only in their key prefix. No
+person has two surnames or is their own co-author: such a group is split at its weakest links.
+Nothing depends on how ids are spelt or ordered.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from colophon.distributed.components import connected_components
@@ -30,7 +31,11 @@ FULL_NAME_STRENGTH = 0.25
 COAUTHOR_STRENGTH = 0.5
 PUBLISHER_STRENGTH = 0.25
 
+# The links of a group that score less than this many times its weakest are cut together.
+WEAK_LINK_RATIO = 1.5
+
 _ALONE = "alone"
+_SCORE_DECIMALS = 6
 
 
 def merge_split_authors(records: DataFrame, books: DataFrame) -> DataFrame:
@@ -39,8 +44,10 @@ def merge_split_authors(records: DataFrame, books: DataFrame) -> DataFrame:
     A person goes by the one of their ``id_count`` ids that has the most books. Books are the
     stored rows plus the records that the load accepts, under their main author.
     """
-    links = same_person_links(records, books).select("author_a", "author_b")
-    linked = connected_components(links).select(F.col("node").alias("author"), "component")
+    appearances = checkpointed(_appearances(records, books))
+    coauthors, surnames = _coauthors(appearances), _surnames(records)
+    links = _unless_vetoed(_scored_links(records, appearances), coauthors, surnames)
+    linked = _consistent_groups(links, coauthors, surnames)
     ids = _book_counts(records, books).withColumn("author", _bare_id(F.col("author_id")))
     ids = checkpointed(
         join_lookup(ids, linked, ["author"], "left").select(
@@ -69,27 +76,116 @@ def merge_split_authors(records: DataFrame, books: DataFrame) -> DataFrame:
 def same_person_links(records: DataFrame, books: DataFrame) -> DataFrame:
     """The linked ids, without key prefixes, with their ``score`` and the kinds of ``evidence``.
 
-    The holders of a trace are each compared with the first of them, never all with all.
+    Co-authors are not linked, and neither are ids with different surnames.
     """
     appearances = checkpointed(_appearances(records, books))
-    name_traces = checkpointed(_name_traces(records, appearances))
-    traces = _title_traces(appearances).unionByName(name_traces)
-    shared = (
-        traces.groupBy("trace")
-        .agg(F.min("author").alias("author_a"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
-    )
-    links = (
-        join_lookup(traces, shared, ["trace"])
-        .where(F.col("author") != F.col("author_a"))
-        .groupBy("author_a", F.col("author").alias("author_b"))
+    links = _scored_links(records, appearances)
+    return _unless_vetoed(links, _coauthors(appearances), _surnames(records))
+
+
+def shared_traces(traces: DataFrame) -> DataFrame:
+    """The traces that several ids have, with their ``holders`` and their ``weight`` in a score."""
+    counts = traces.groupBy("trace").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
+    weight = F.col("strength") / (F.col("holders") - 1)
+    return checkpointed(join_lookup(traces, counts, ["trace"]).withColumn("weight", weight))
+
+
+def candidate_pairs(shared: DataFrame) -> DataFrame:
+    """Every pair of ids that can reach ``LINK_SCORE``, as ``author_a`` < ``author_b``.
+
+    Take the rarest trace that such a pair shares. In each of the two ids, the traces that are at
+    least as common must weigh enough for a link. So only such traces are paired up, which leaves
+    out a trace of ``n`` holders unless an id has some ``n`` more like it.
+    """
+    commonest_first = Window.partitionBy("author").orderBy(F.desc("holders"))
+    limits = (
+        shared.groupBy("author", "holders")
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("reach", F.sum("weight").over(commonest_first))
+        .where(F.col("reach") >= LINK_SCORE - 10.0**-_SCORE_DECIMALS)
+        .groupBy("author")
+        .agg(F.max("holders").alias("most_holders"))
+    )
+    telling = checkpointed(
+        join_lookup(shared, limits, ["author"])
+        .where(F.col("holders") <= F.col("most_holders"))
+        .select("trace", "author")
+    )
+    pairs = join_lookup(
+        telling.toDF("trace", "author_a"), telling.toDF("trace", "author_b"), ["trace"]
+    )
+    return pairs.where(F.col("author_a") < F.col("author_b")).drop("trace").distinct()
+
+
+def _scored_links(records: DataFrame, appearances: DataFrame) -> DataFrame:
+    """Score each candidate pair on all its shared traces, found from the id that has fewer."""
+    shared = shared_traces(
+        _title_traces(appearances).unionByName(_name_traces(records, appearances))
+    )
+    sizes = checkpointed(shared.groupBy("author").count())
+    pairs = candidate_pairs(shared)
+    for side in ("a", "b"):
+        pairs = join_lookup(pairs, sizes.toDF(f"author_{side}", f"size_{side}"), [f"author_{side}"])
+    one, other, in_order = F.col("author_a"), F.col("author_b"), F.col("size_a") <= F.col("size_b")
+    pairs = pairs.select(
+        F.when(in_order, one).otherwise(other).alias("author"),
+        F.when(in_order, other).otherwise(one).alias("other"),
+    )
+    held = shared.select(F.col("author").alias("other"), "trace")
+    return (
+        join_lookup(shared, pairs, ["author"])
+        .join(held, ["other", "trace"], "left_semi")
+        .groupBy(
+            F.least("author", "other").alias("author_a"),
+            F.greatest("author", "other").alias("author_b"),
+        )
         .agg(
-            F.round(F.sum(F.col("strength") / (F.col("holders") - 1)), 6).alias("score"),
+            F.round(F.sum("weight"), _SCORE_DECIMALS).alias("score"),
             F.sort_array(F.collect_set("kind")).alias("evidence"),
         )
         .where(F.col("score") >= LINK_SCORE)
     )
-    return _without_other_surnames(_without_coauthors(links, appearances), records)
+
+
+def _consistent_groups(links: DataFrame, coauthors: DataFrame, surnames: DataFrame) -> DataFrame:
+    """Each linked ``author`` with its ``component``, once no group holds a conflict.
+
+    Each round raises the bar in the groups that still hold one by ``WEAK_LINK_RATIO`` or more, so
+    the rounds grow with the logarithm of the highest score.
+    """
+    links, settled = checkpointed(links.select("author_a", "author_b", "score")), None
+    while settled is None or not links.isEmpty():
+        components = connected_components(links.drop("score"))
+        groups = checkpointed(components.select(F.col("node").alias("author"), "component"))
+        conflicted = checkpointed(_conflicted(groups, coauthors, surnames))
+        if conflicted.isEmpty():
+            return groups if settled is None else settled.union(groups)
+        sound = join_lookup(groups, conflicted, ["component"], "left_anti").select(*groups.columns)
+        settled = sound if settled is None else settled.union(sound)
+
+        grouped = join_lookup(links, groups.toDF("author_a", "component"), ["author_a"])
+        weakest = grouped.groupBy("component").agg(F.min("score").alias("weakest"))
+        links = checkpointed(
+            join_lookup(grouped, weakest.join(conflicted, "component"), ["component"])
+            .where(F.col("score") >= WEAK_LINK_RATIO * F.col("weakest"))
+            .select(*links.columns)
+        )
+    return settled
+
+
+def _conflicted(groups: DataFrame, coauthors: DataFrame, surnames: DataFrame) -> DataFrame:
+    """The components with two surnames, or with two ids that wrote together."""
+    two_surnames = (
+        groups.join(surnames, "author")
+        .groupBy("component")
+        .agg((F.min("surname") != F.max("surname")).alias("differ"))
+        .where("differ")
+    )
+    hashed = groups.select(F.xxhash64("author").alias("low"), "component")
+    inside = join_lookup(coauthors, hashed, ["low"]).join(
+        hashed.toDF("high", "component"), ["high", "component"], "left_semi"
+    )
+    return two_surnames.select("component").union(inside.select("component")).distinct()
 
 
 def _bare_id(author_id: Column) -> Column:
@@ -195,23 +291,28 @@ def _name_traces(records: DataFrame, appearances: DataFrame) -> DataFrame:
     )
 
 
-def _without_coauthors(links: DataFrame, appearances: DataFrame) -> DataFrame:
-    """Drop the links between an id and one of its own co-authors."""
+def _unordered(one: Column, other: Column) -> dict[str, Column]:
+    return {"low": F.least(one, other), "high": F.greatest(one, other)}
 
-    def unordered(one: Column, other: Column) -> Column:
-        return F.struct(F.least(one, other).alias("low"), F.greatest(one, other).alias("high"))
 
-    together = appearances.where(F.col("company") == "coauthor").select(
-        unordered(F.xxhash64("author"), F.col("companion")).alias("pair")
-    )
-    paired = links.withColumn("pair", unordered(F.xxhash64("author_a"), F.xxhash64("author_b")))
-    return paired.join(together.distinct(), "pair", "left_anti").drop("pair")
+def _coauthors(appearances: DataFrame) -> DataFrame:
+    """The pairs of ids that are credited together, as a ``low`` and a ``high`` hash."""
+    together = appearances.where(F.col("company") == "coauthor")
+    pairs = together.withColumns(_unordered(F.xxhash64("author"), F.col("companion")))
+    return checkpointed(pairs.select("low", "high").distinct())
 
 
-def _without_other_surnames(links: DataFrame, records: DataFrame) -> DataFrame:
-    """Drop the links between ids that both have a name, but not the same surname."""
+def _surnames(records: DataFrame) -> DataFrame:
+    """The ``surname`` of each ``author`` that has a name."""
     last_word = surname(name_words(F.col("author_name"))).alias("surname")
-    surnames = checkpointed(author_names(records).select("author_id", last_word))
+    named = author_names(records).select(F.col("author_id").alias("author"), last_word)
+    return checkpointed(named.dropna())
+
+
+def _unless_vetoed(links: DataFrame, coauthors: DataFrame, surnames: DataFrame) -> DataFrame:
+    """Drop the links between co-authors, and between ids that have different surnames."""
+    paired = links.withColumns(_unordered(F.xxhash64("author_a"), F.xxhash64("author_b")))
+    links = paired.join(coauthors, ["low", "high"], "left_anti")
     for side in ("a", "b"):
         known = surnames.toDF(f"author_{side}", f"surname_{side}")
         links = join_lookup(links, known, [f"author_{side}"], "left")

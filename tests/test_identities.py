@@ -1,9 +1,18 @@
 """Merging author ids. The people and their books are made up for the tests."""
 
+import random
+from itertools import combinations
+
 import pytest
+from pyspark.sql import functions as F
 
 from colophon.functions.names import name_words, short_name
-from colophon.operators.identities import merge_split_authors, same_person_links
+from colophon.operators.identities import (
+    candidate_pairs,
+    merge_split_authors,
+    same_person_links,
+    shared_traces,
+)
 from tests.support import books, credited, evaluated, record, records, rows_of
 
 
@@ -96,3 +105,64 @@ def test_spellings_of_a_name_share_its_short_form(spark):
     names = ["Ada Ross", "ADA ROSS", "Ross, Ada", "A. Ross", "Ada M. Ross, Jr.", " ", None]
     short = evaluated(spark, lambda name: short_name(name_words(name)), names)
     assert short == ["a ross"] * 5 + [None, None]
+
+
+def groups_of(spark, raw):
+    """The sets of ids that are merged."""
+    groups = {}
+    for author, leader, *_ in rows_of(merge_split_authors(records(spark, raw), books(spark, []))):
+        groups.setdefault(leader, set()).add(author)
+    return {frozenset(group) for group in groups.values() if len(group) > 1}
+
+
+def test_the_spelling_of_ids_does_not_matter(spark):
+    raw = [
+        edition(f"The {pair} rare book {number}", author)
+        for pair, bystander in (("M", "B"), ("N", "Z"))
+        for number in range(4)
+        for author in (f"{pair}1", f"{pair}2", f"{bystander}{number}")
+    ]
+    assert groups_of(spark, raw) == {frozenset({"M1", "M2"}), frozenset({"N1", "N2"})}
+
+
+def test_vetoes_hold_for_whole_groups(spark):
+    def linked(one, other, strength):
+        return [edition(f"By {one} {other} {n}", a) for n in range(strength) for a in (one, other)]
+
+    raw = [person("smith", "Ann Smith"), person("jones", "Bob Jones"), person("vale", "Ines Vale")]
+    raw += [person("tait", "Omar Tait"), edition("Joint", "left", "right")]
+    raw += linked("smith", "nameless", 1) + linked("nameless", "jones", 1)
+    raw += linked("vale", "closer", 3) + linked("closer", "tait", 1)
+    raw += linked("left", "middle", 1) + linked("middle", "right", 2)
+    assert groups_of(spark, raw) == {frozenset({"vale", "closer"}), frozenset({"middle", "right"})}
+
+
+def test_a_very_common_trace_pairs_nobody_up(spark):
+    ids = spark.range(100_000).select(F.col("id").cast("string").alias("author"), "id")
+    common = ids.select("author", F.lit(-1).cast("long").alias("trace"))
+    rare = ids.where("id < 4").select("author", F.floor(F.col("id") / 2).alias("trace"))
+    shared = shared_traces(common.union(rare).withColumn("strength", F.lit(1.0)))
+    assert rows_of(candidate_pairs(shared)) == [("0", "1"), ("2", "3")]
+
+
+def test_planted_splits_are_found(spark):
+    """Every third author's editions go to two ids. Titles and publishers coincide by chance."""
+    chance, raw, planted = random.Random(11), [], set()
+    vocabulary = [f"w{rank}" for rank in range(400)]
+    frequencies = [1 / rank for rank in range(1, 401)]
+    for number in range(450):
+        ids = [f"A{chance.getrandbits(40)}" for _ in range(1 if number % 3 else 2)]
+        name = f"Given{chance.randrange(60)} Sur{chance.randrange(200)}"
+        publisher = chance.randrange(30)
+        raw += [person(author, name) for author in ids if chance.random() < 0.3]
+        for _ in range(chance.randint(2, 6)):
+            title = " ".join(chance.choices(vocabulary, frequencies, k=chance.randint(1, 5)))
+            raw += [
+                edition(title, chance.choice(ids), publisher=f"P{publisher}")
+                for _ in range(chance.randint(1, 4))
+            ]
+        planted |= {frozenset(ids)} if len(ids) > 1 else set()
+    found = {frozenset(pair) for group in groups_of(spark, raw) for pair in combinations(group, 2)}
+    precision, recall = len(found & planted) / len(found), len(found & planted) / len(planted)
+    print(f"precision {precision:.3f}, recall {recall:.3f}")
+    assert precision >= 0.9 and recall >= 0.7
