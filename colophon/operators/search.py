@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from colophon.distributed.joins import fits_broadcast, join_lookup
 from colophon.distributed.ranking import first_per_group
 from colophon.functions.text import character_runs, words
-from colophon.sources.workspace import checkpointed
+from colophon.sources.workspace import as_work_table, checkpointed
 
 # Up to this many phrases, it is cheapest to try each one on each title.
 SHORT_LIST = 256
 
-# A longer list is indexed by each phrase's start, cut to the longest of these lengths that fits.
+# In a longer list each phrase is looked up by one run of characters, of the first length that fits.
 ANCHOR_LENGTHS = (16, 8, 4, 2, 1)
 
 # The usual BM25 constants: how fast repeats of a word stop counting, and how much length does.
@@ -20,7 +20,7 @@ BM25_B = 0.75
 
 
 def title_matches(books: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Each book, in a table or a stream, once for each phrase in its title, with ``phrase_id``.
+    """Each book once for each phrase in its title, with that ``phrase_id``.
 
     Phrases are literal and match in any case. Null and empty ones match nothing.
     """
@@ -64,14 +64,49 @@ def _try_each_needle(books: DataFrame, needles: DataFrame) -> DataFrame:
 
 
 def _join_on_anchors(books: DataFrame, needles: DataFrame) -> DataFrame:
-    """Look up every run of characters in a title among the needles' starts, then check the rest."""
-    length = F.coalesce(*(F.when(F.length("needle") >= size, size) for size in ANCHOR_LENGTHS))
-    sizes = [row[0] for row in needles.select(length).distinct().collect()] or [1]
-    runs = F.concat(*(character_runs(F.col("haystack"), size) for size in sizes))
-    probes = books.withColumn("anchor", F.explode(F.array_distinct(runs)))
-    anchored = needles.withColumn("anchor", F.left("needle", length))
-    candidates = join_lookup(probes, anchored, ["anchor"]).drop("anchor")
-    return candidates.where(F.col("haystack").contains(F.col("needle")))
+    """Look up the hash of every run of characters in a title, then check the needles found.
+
+    A run travels with its book's number only, so the bytes grow in line with a title's length.
+    """
+    anchors = checkpointed(_anchors(needles))
+    lengths = [row.length for row in anchors.select("length").distinct().collect()] or [1]
+    numbered = as_work_table(books.withColumn("book", F.monotonically_increasing_id()), "titles")
+    runs = F.concat(*(_run_hashes(F.col("haystack"), length) for length in lengths))
+    probes = numbered.select("book", F.explode(runs).alias("anchor"))
+    candidates = (
+        join_lookup(probes, anchors.drop("length"), ["anchor"])
+        .groupBy("book")
+        .agg(F.collect_list("needle").alias("candidates"))
+    )
+    found = F.filter("candidates", lambda needle: F.col("haystack").contains(needle))
+    matches = (
+        numbered.join(candidates, "book").select(*books.columns, F.explode(found).alias("needle"))
+    )
+    return matches if needles.columns == ["needle"] else join_lookup(matches, needles, ["needle"])
+
+
+def _run_hashes(text: Column, length: int) -> Column:
+    return F.array_distinct(F.transform(character_runs(text, length), lambda run: F.xxhash64(run)))
+
+
+def _anchors(needles: DataFrame) -> DataFrame:
+    """Each distinct needle with the ``anchor``: the hash of its run that the fewest others have."""
+    fitting = [(size, F.length("needle") >= size) for size in ANCHOR_LENGTHS]
+    length = F.coalesce(*(F.when(fits, size) for size, fits in fitting))
+    hashes = F.coalesce(
+        *(F.when(fits, _run_hashes(F.col("needle"), size)) for size, fits in fitting)
+    )
+    distinct = checkpointed(
+        needles.select("needle").distinct().withColumn("number", F.monotonically_increasing_id())
+    )
+    runs = distinct.select("number", F.explode(hashes).alias("anchor"))
+    shared = runs.groupBy("anchor").count().where(F.col("count") > 1)
+    rarest = (
+        join_lookup(runs, shared, ["anchor"], "left")
+        .groupBy("number")
+        .agg(F.min_by("anchor", F.struct(F.coalesce("count", F.lit(1)), "anchor")).alias("anchor"))
+    )
+    return distinct.join(rarest, "number").select("needle", length.alias("length"), "anchor")
 
 
 def ranked_title_search(books: DataFrame, phrases: DataFrame, k: int = 10) -> DataFrame:
@@ -79,31 +114,81 @@ def ranked_title_search(books: DataFrame, phrases: DataFrame, k: int = 10) -> Da
 
     Only the words that some phrase asks for are indexed. Scores that agree to nine decimals go
     by title.
+
+    List a phrase's words from rare to common, and call the list from any word on a *tail*. A title
+    scores the same on the phrase as on the tail that starts with its own rarest word, and no title
+    scores less on the phrase than on a tail. So the phrase's best are among the best of its tails.
+    Phrases share their common tails, and each is scored once, on the titles with its first word.
     """
-    titles = checkpointed(
-        books.select("title").dropna().distinct().withColumn("words", words(F.col("title")))
-    )
-    title_count, mean_length = titles.agg(F.count("*"), F.avg(F.size("words"))).first()
     terms = phrases.select(
         "phrase_id", F.explode(F.array_distinct(words(F.col("phrase")))).alias("word")
     )
+    titles, holders = index_titles(books, terms.select("word").distinct())
+    tails = phrase_tails(terms, holders)
+    order = [F.round("score", 9).desc(), F.col("title")]
+    best_of_tails = first_per_group(score_tails(tails, titles), ["tail"], order, k).drop("place")
+    scores = (
+        join_lookup(tails, best_of_tails, ["tail"])
+        .groupBy("phrase_id", "title")
+        .agg(F.max("score").alias("score"))
+    )
+    return first_per_group(scores, ["phrase_id"], order, k).select(
+        "phrase_id", "place", "title", "score"
+    )
 
+
+def index_titles(books: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The titles with the ``weights`` of their asked words, and each such word's ``holders``."""
+    numbered = (
+        books.select("title")
+        .dropna()
+        .distinct()
+        .withColumn("number", F.monotonically_increasing_id())
+    )
+    titles = as_work_table(numbered.withColumn("words", words(F.col("title"))), "titles")
+    title_count, mean_length = titles.agg(F.count("*"), F.avg(F.size("words"))).first()
     occurrences = titles.select(
-        "title", F.size("words").alias("length"), F.explode("words").alias("word")
+        "number", F.size("words").alias("length"), F.explode("words").alias("word")
     )
-    postings = (
-        join_lookup(occurrences, terms.select("word").distinct(), ["word"], "left_semi")
-        .groupBy("word", "title", "length")
-        .agg(F.count("*").alias("frequency"))
+    postings = as_work_table(
+        join_lookup(occurrences, asked, ["word"], "left_semi")
+        .groupBy("number", "length", "word")
+        .agg(F.count("*").alias("frequency")),
+        "postings",
     )
-    holders = postings.groupBy("word").agg(F.count("*").alias("holders"))
-    scores = (
-        join_lookup(postings, terms.join(holders, "word"), ["word"])
-        .groupBy("phrase_id", "title")
-        .agg(F.sum(_bm25(title_count, mean_length)).alias("score"))
+    holders = checkpointed(postings.groupBy("word").agg(F.count("*").alias("holders")))
+    weights = (
+        join_lookup(postings, holders, ["word"])
+        .groupBy("number")
+        .agg(F.collect_list(F.struct("word", _bm25(title_count, mean_length))).alias("weights"))
+    )
+    weighted = titles.join(weights, "number").select(
+        "number", "title", F.map_from_entries("weights").alias("weights")
+    )
+    return as_work_table(weighted, "weights"), holders
+
+
+def phrase_tails(terms: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each ``tail`` of each phrase, without the words that no title has."""
+    by_rarity = F.array_sort(F.collect_list(F.struct("holders", "word")))["word"]
+    listed = (
+        join_lookup(terms, holders, ["word"]).groupBy("phrase_id").agg(by_rarity.alias("words"))
+    )
+    tails = F.transform("words", lambda _, at: F.slice("words", at + 1, F.size("words")))
+    return checkpointed(listed.select("phrase_id", F.explode(tails).alias("tail")))
+
+
+def score_tails(tails: DataFrame, titles: DataFrame) -> DataFrame:
+    """The ``score`` of each distinct tail on each title that holds its first word."""
+    distinct = tails.select("tail").distinct().withColumn("word", F.col("tail")[0])
+    postings = titles.select("number", F.explode(F.map_keys("weights")).alias("word"))
+    score = F.aggregate(
+        "tail",
+        F.lit(0.0),
+        lambda total, word: total + F.coalesce(F.col("weights")[word], F.lit(0.0)),
     )
-    best = first_per_group(scores, ["phrase_id"], [F.round("score", 9).desc(), F.col("title")], k)
-    return best.select("phrase_id", "place", "title", "score")
+    pairs = join_lookup(postings, distinct, ["word"]).join(titles, "number")
+    return pairs.select("tail", "title", score.alias("score"))
 
 
 def _bm25(title_count: int, mean_length: float | None) -> Column:

@@ -5,9 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from colophon.functions.rules import Rules
 from colophon.operators.cleansing import build_books
 from colophon.operators.search import title_matches
-from colophon.streaming.files import BATCH_BYTES, append_to_folder, stream_dump
+from colophon.sources.storage import Storage
+from colophon.streaming.files import BATCH_BYTES, append_batches, append_to_folder, stream_dump
 from colophon.streaming.repeats import first_occurrences
 
+ALERTS = "record_id bigint, phrase_id bigint, title string"
+
 
 def ingest_new_drops(
     spark: SparkSession,
@@ -29,9 +32,16 @@ def raise_title_alerts(
     records: DataFrame, phrases: DataFrame, target: str, checkpoint: str, rules: Rules | None = None
 ) -> DataFrame:
     """Append an alert for each arriving book and each watched phrase that is in its title."""
-    books = build_books(records, rules, keep=["record_id"]).select("record_id", "title")
-    alerts = title_matches(books, phrases).select("record_id", "phrase_id", "title")
-    return append_to_folder(alerts, target, checkpoint)
+    spark = records.sparkSession
+
+    def alerts(batch: DataFrame) -> DataFrame:
+        books = build_books(batch, rules, keep=["record_id"]).select("record_id", "title")
+        return title_matches(books, phrases).select("record_id", "phrase_id", "title")
+
+    append_batches(records, alerts, target, checkpoint)
+    if not Storage(spark, target).exists(target):
+        return spark.createDataFrame([], ALERTS)
+    return spark.read.schema(ALERTS).parquet(target).drop("batch")
 
 
 def pass_first_deliveries(records: DataFrame, target: str, checkpoint: str) -> DataFrame:

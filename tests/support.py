@@ -56,9 +56,10 @@ def table_of(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFr
 
 
 def evaluated(
-    spark: SparkSession, function: Callable[
-        [Column], Column
-    ], values: Iterable, kind: str = "string"
+    spark: SparkSession,
+    function: Callable[[Column], Column],
+    values: Iterable,
+    kind: str = "string",
 ) -> list:
     """What a column function gives for each of the values, in their order."""
     inputs = table_of(spark, enumerate(values), f"place int, value {kind}")
@@ -126,6 +127,19 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def shuffled_bytes(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """A function that gives the shuffle bytes that have been written since the block began."""
+    context = spark.sparkContext._jsc.sc()
+
+    def total() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = total()
+    yield lambda: total() - before
+
+
 class Stopped(Exception):
     """Stands for the loss of the whole application."""
 

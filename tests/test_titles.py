@@ -1,13 +1,16 @@
 """Searching and comparing titles, against trying every combination."""
 
+import math
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
 from colophon.operators.editions import near_duplicate_titles
+from colophon.operators import search
 from colophon.operators.search import SHORT_LIST, ranked_title_search, title_matches
-from tests.support import books, in_order, phrases, rows_of
+from tests.support import books, in_order, phrases, rows_of, shuffled_bytes, table_of
 
 LETTERS = "abAÉé 📖\n%"
 
@@ -33,6 +36,64 @@ def test_short_and_long_phrase_lists_find_every_match(spark, phrase_count):
     )
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_long_list_shuffles_bytes_in_line_with_the_titles(spark):
+    watched = phrases(spark, [f"the complete history of {number}." for number in range(1, 3001)])
+
+    def cost(length):
+        chance = random.Random(length)
+        titles = [
+            f"{chance.randbytes(length).hex()} The Complete History of {n}." for n in range(1, 9)
+        ]
+        with shuffled_bytes(spark) as spent:
+            found = title_matches(books(spark, [{"title": title} for title in titles]), watched)
+            assert rows_of(found, "title", "phrase_id") == in_order(zip(titles, range(1, 9)))
+        return spent()
+
+    assert cost(8000) < 5 * cost(2000)
+
+
+def test_a_word_that_all_phrases_share_is_scored_once(spark):
+    shelf = books(spark, [{"title": f"the tale w{number}"} for number in range(2000)])
+    terms = [(number, word) for number in range(300) for word in ("the", "tale", f"w{number}")]
+    terms = table_of(spark, terms, "phrase_id long, word string")
+    titles, holders = search.index_titles(shelf, terms.select("word").distinct())
+    assert search.score_tails(search.phrase_tails(terms, holders), titles).count() == 2 * 2000 + 300
+
+
+def test_ranking_equals_scoring_every_title_for_every_phrase(spark):
+    chance = random.Random(5)
+
+    def some_words(most):
+        return chance.choices(
+            "abcdefghij", [1 / rank for rank in range(1, 11)], k=chance.randint(1, most)
+        )
+
+    titles = sorted({" ".join(some_words(6)) for _ in range(300)})
+    asked = [some_words(5) for _ in range(40)]
+    holders = Counter(word for title in titles for word in set(title.split()))
+    mean_length = sum(len(title.split()) for title in titles) / len(titles)
+
+    def score(phrase, title):
+        words = title.split()
+        damping = 1.2 * (0.25 + 0.75 * len(words) / mean_length)
+        rarities = {
+            w: math.log(1 + (len(titles) - holders[w] + 0.5) / (holders[w] + 0.5)) for w in phrase
+        }
+        return round(
+            sum(r * 2.2 * words.count(w) / (words.count(w) + damping) for w, r in rarities.items()),
+            9,
+        )
+
+    shelf = books(spark, [{"title": title} for title in titles])
+    best = ranked_title_search(shelf, phrases(spark, map(" ".join, asked)))
+    assert rows_of(best, "phrase_id", "place", "title") == [
+        (number, place, title)
+        for number, phrase in enumerate(asked, 1)
+        for place, title in enumerate(sorted(titles, key=lambda t: -score(phrase, t))[:10], 1)
+    ]
+
+
 def test_ranking_prefers_rare_words_and_short_titles(spark):
     titles = [
         "Sea maps", "Maps, sea", "Old maps", "Maps", "Old maps of the deep sea", "Maps", "Tides"
