@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.distributed.joins import fits_broadcast, join_lookup
-from colophon.sources.workspace import checkpointed
+from colophon.sources.workspace import Scratch, checkpointed
 
 NEIGHBOURS_PER_ROW = 10_000
 STEPS_PER_CHECKPOINT = 5
 
+# Chebyshev steps do not lower the error every time, but over so many rounds they must.
+MAX_STALLED_ROUNDS = 10
+
 # The share of a score that adding up many doubles may get wrong.
 _SUMMING_NOISE = 1e-10
 
@@ -31,7 +34,7 @@ def pagerank(
     """Each ``node`` with its ``degree`` and its ``score``, to within ``tolerance`` of the true one.
 
     ``edges`` has two columns and lists each edge once, between two different nodes. Scores
-    average 1.
+    average 1. Raises ``ArithmeticError`` if the error stops shrinking before it is that small.
     """
     if not (0 < damping < 1 and 0 < tolerance < 1):
         raise ValueError("damping and tolerance must lie between 0 and 1")
@@ -47,15 +50,23 @@ def pagerank(
     shrink_per_step = damping / (1 + math.sqrt(1 - damping**2))
     weights = _chebyshev_weights(damping)
     state = degrees.withColumns({"score": F.lit(1.0), "previous": F.lit(1.0)})
-    steps = STEPS_PER_CHECKPOINT
-    while True:
-        for weight in islice(weights, steps):
-            state = step(state, weight)
-        state = checkpointed(state)
-        excess = _error_bound(state, damping) * (1 + tolerance) / tolerance
-        if excess <= 1:
-            return state.select("node", "degree", F.col("previous").alias("score"))
-        steps = min(STEPS_PER_CHECKPOINT, math.ceil(-math.log(excess, shrink_per_step)))
+    steps, least_excess, stalled_rounds = STEPS_PER_CHECKPOINT, math.inf, 0
+    with Scratch(edges.sparkSession, "scores") as scratch:
+        while stalled_rounds < MAX_STALLED_ROUNDS:
+            before = state
+            for weight in islice(weights, steps):
+                state = step(state, weight)
+            state = scratch.table(state)
+            scratch.release(before)
+            excess = _error_bound(state, damping) * (1 + tolerance) / tolerance
+            if excess <= 1:
+                return checkpointed(
+                    state.select("node", "degree", F.col("previous").alias("score"))
+                )
+            stalled_rounds = 0 if excess < least_excess else stalled_rounds + 1
+            least_excess = min(least_excess, excess)
+            steps = min(STEPS_PER_CHECKPOINT, math.ceil(-math.log(excess, shrink_per_step)))
+    raise ArithmeticError(f"the scores do not come within a tolerance of {tolerance}")
 
 
 def _sliced_receivers(arcs: DataFrame, slice_counts: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ class Scratch:
 
 @contextmanager
 def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Free the shuffle files of each write in the block as it ends, not at some later collection."""
+    """Free the shuffle files of each write in the block as soon as that write ends."""
     before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:

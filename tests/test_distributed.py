@@ -127,3 +127,10 @@ def test_pagerank_is_within_its_tolerance(spark, request, damping, neighbours_pe
     nodes, degrees, scores = scores_by_hand(edges, damping)
     assert [(node, degree) for node, degree, _ in found] == list(zip(nodes, degrees))
     np.testing.assert_allclose([score for _, _, score in found], scores, rtol=0.005)
+
+
+def test_pagerank_gives_up_when_the_error_stops_shrinking(spark, monkeypatch):
+    monkeypatch.setattr("colophon.distributed.pagerank._error_bound", lambda *_: 0.5)
+    monkeypatch.setattr("colophon.distributed.pagerank.MAX_STALLED_ROUNDS", 2)
+    with pytest.raises(ArithmeticError, match="tolerance"):
+        pagerank(spark.createDataFrame([(1, 2)], "one int, other int"))
