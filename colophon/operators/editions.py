@@ -62,9 +62,9 @@ def near_duplicate_titles(books: DataFrame, min_length: int = MIN_TITLE_LENGTH)
         shorter.join(variants, ["author_id", "variant"])
         .where(confirmed)
         .select(
-            "author_id", F.least(
-                one, title
-            ).alias("title_a"), F.greatest(one, title).alias("title_b")
+            "author_id",
+            F.least(one, title).alias("title_a"),
+            F.greatest(one, title).alias("title_b"),
         )
         .distinct()
     )

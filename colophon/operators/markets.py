@@ -39,9 +39,9 @@ def country_language_totals(books: DataFrame) -> DataFrame:
 
     def cell(grain: str, country: Column = no_text, language: Column = no_text) -> Column:
         return F.struct(
-            F.lit(grain).alias("grain"), country.alias(
-                "publish_country"
-            ), language.alias("language")
+            F.lit(grain).alias("grain"),
+            country.alias("publish_country"),
+            language.alias("language"),
         )
 
     # Authors repeat their country and languages, so few rows are left to be counted in each cell.
