@@ -11,7 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from colophon import schema
 from colophon.functions import rules
 from colophon.functions.timetable import Timetable
-from colophon.jobs import compaction, load, quarantine, revisions, scheduled, summaries
+from colophon.jobs import (
+    compaction,
+    history,
+    load,
+    quarantine,
+    revisions,
+    scheduled,
+    screening,
+    summaries,
+    upkeep,
+    withdrawal,
+)
+from colophon.jobs.ledgered_table import LedgeredTable
+from colophon.operators import sketches
 from colophon.operators.questions import DEFAULT_PHRASE, QUESTIONS, in_reading_order
 from colophon.plans import all_reports
 from colophon.sources.books_table import attach_books_table, query_books, table_location
@@ -19,6 +32,7 @@ from colophon.sources.catalogue import read_table
 from colophon.sources.dump import read_dump
 from colophon.streaming import feeds, totals
 from colophon.streaming.files import stream_records
+from colophon.streaming.summaries import drop_summaries, update_drop_summaries
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -37,6 +51,7 @@ _OPTION_HELP = {
     "target": "folder that this job keeps up to date",
     "checkpoint": "folder in which the stream notes how far it has come",
     "state": "folder for the ledger of loaded drops",
+    "holding": "folder for the records of the drops that are held back",
     "dump-name": "name by which a retry recognises these records",
 }
 
@@ -99,12 +114,28 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--run-time", type=datetime.fromisoformat, help="UTC; by default, now")
     _add_timetable(command)
 
+    ledgered = ("table", "location", "state")
+    command = _add(
+        commands, _screened_load, "records", *ledgered, "holding", cleanses=True, prints=True
+    )
+    command.add_argument("--max-resent-share", type=float, default=screening.MAX_RESENT_SHARE)
+    command.add_argument("--min-yield-ratio", type=float, default=screening.MIN_YIELD_RATIO)
+
+    command = _add(commands, _withdraw, "records", *ledgered, cleanses=True)
+    command.add_argument("--drop-ids", type=int, nargs="+", required=True)
+
+    command = _add(commands, _upkeep, *ledgered)
+    command.add_argument("--small-file-bytes", type=int, default=upkeep.SMALL_FILE_BYTES)
+    command.add_argument("--target-file-bytes", type=int, default=upkeep.TARGET_FILE_BYTES)
+
+    _add(commands, _merge_history, "records", "target")
+    _add(commands, _as_of, "target", prints=True).add_argument("--drop-id", type=int, required=True)
+
     _add_optional_location(_add(commands, _compact, "table", "new-table", "new-location"))
     _add(commands, _upsert, "records", "target")
     _add_optional_location(
         _add(commands, _refresh_summary, "records", "dump-name", "table", "target", cleanses=True)
     )
-    _add(commands, _sketch_drops, "records", "target", prints=True)
     _add(commands, _quarantine, "dump", "into", cleanses=True)
     _add(commands, _audit_lines, "lines", "drops", "into", prints=True)
 
@@ -112,6 +143,11 @@ def build_parser() -> ArgumentParser:
     _add(commands, _ingest, "landing", "target", "checkpoint", cleanses=True)
     _add(commands, _title_alerts, *followed, "phrases", cleanses=True)
     _add(commands, _first_deliveries, *followed)
+    _add(commands, _sketch_drops, *followed, prints=True)
+    command = _add(commands, _distinct_values, "target", prints=True)
+    command.add_argument(
+        "--drop-range", type=int, nargs=2, required=True, metavar=("FIRST", "LAST")
+    )
     _add(commands, _author_counts, *followed, cleanses=True, prints=True)
     _add(commands, _yearly_report, *followed, cleanses=True, prints=True)
     _add_timetable(_add(commands, _edit_windows, *followed, "drops", prints=True))
@@ -179,6 +215,10 @@ def _drops(spark: SparkSession, options: Namespace) -> DataFrame:
     return read_table(spark, options.drops, schema.DROPS)
 
 
+def _ledgered(spark: SparkSession, options: Namespace) -> LedgeredTable:
+    return LedgeredTable(spark, options.table, options.location, options.state)
+
+
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Cleanse dump files and append their books to the table."""
     job = load.merge_records if options.merge else load.load_records
@@ -220,6 +260,42 @@ def _scheduled_load(spark: SparkSession, options: Namespace) -> DataFrame:
     return scheduled.run_report(spark, options.state)
 
 
+def _screened_load(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Load the new drops that look sound, hold back the others, and print every verdict."""
+    screening.load_sound_drops(
+        _ledgered(spark, options),
+        _records(spark, options),
+        options.holding,
+        options.max_resent_share,
+        options.min_yield_ratio,
+        _rules(options),
+    )
+    return screening.drop_verdicts(spark, options.state)
+
+
+def _withdraw(spark: SparkSession, options: Namespace) -> None:
+    """Take the books of loaded drops back out of the table."""
+    table, records = _ledgered(spark, options), _records(spark, options)
+    withdrawal.withdraw_drops(table, records, options.drop_ids, _rules(options))
+
+
+def _upkeep(spark: SparkSession, options: Namespace) -> None:
+    """Combine the table's small files, fold its ledger and retire what is superseded."""
+    _known_table(spark, options)
+    table = _ledgered(spark, options)
+    upkeep.maintain_table(table, options.small_file_bytes, options.target_file_bytes)
+
+
+def _merge_history(spark: SparkSession, options: Namespace) -> None:
+    """Merge records into the history of every record's versions."""
+    history.merge_history(_records(spark, options), options.target)
+
+
+def _as_of(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Read the catalogue from its history, as it stood after a drop."""
+    return history.records_as_of(spark, options.target, options.drop_id)
+
+
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Write the table's distinct rows to a new table that is split by year."""
     table = _known_table(spark, options)
@@ -241,9 +317,16 @@ def _refresh_summary(spark: SparkSession, options: Namespace) -> None:
 
 
 def _sketch_drops(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Store a sketch of each new drop's authors, and print how their number has grown."""
-    summaries.sketch_new_drops(_records(spark, options), options.target)
-    return summaries.sketched_author_growth(spark, options.target)
+    """Add newly landed records to their drops' sketches, and print how the authors have grown."""
+    update_drop_summaries(
+        stream_records(spark, options.records), options.target, options.checkpoint
+    )
+    return sketches.author_growth(drop_summaries(spark, options.target))
+
+
+def _distinct_values(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Estimate the distinct keys, titles and authors in a range of drops, from their sketches."""
+    return sketches.distinct_between(drop_summaries(spark, options.target), *options.drop_range)
 
 
 def _quarantine(spark: SparkSession, options: Namespace) -> None:

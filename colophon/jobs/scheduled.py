@@ -1,30 +1,18 @@
 """The periodic load: each listed drop reaches the books table exactly once.
 
 Any scheduler can call ``load_due_drops``; the timetable only says which run a drop belongs to.
-A Parquet table cannot be changed together with a ledger in one step, so a load has three:
-
-1. Write the books to a staging folder. A stop here leaves files that nothing reads.
-2. Enter the drops in the ledger, with the folder's name. From here on they count as loaded.
-3. Move the staged files into the table. Every run first finishes this step for the one before.
 """
 
 from datetime import datetime
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from colophon.distributed.joins import join_lookup
-from colophon.functions.rules import Rules, book_rules
+from colophon.functions.rules import Rules
 from colophon.functions.timetable import Timetable, utc_literal
-from colophon.operators.cleansing import build_books, passes_all, with_publish_year
-from colophon.sources.books_table import create_books_table, discover_partitions, partition_columns
-from colophon.sources.snapshots import SnapshotTable
-from colophon.sources.storage import Storage
+from colophon.jobs.ledgered_table import LOADED, LedgeredTable, open_ledger, records_of
 from colophon.sources.workspace import checkpointed
 
-LEDGER = "drop_id bigint, run_at timestamp_ntz, record_count bigint, book_count bigint"
-
 
 def load_due_drops(
     records: DataFrame,
@@ -41,37 +29,39 @@ def load_due_drops(
     Without a ``run_time`` all listed drops are due. Runs that were missed are caught up in one
     pass. Records of drops that are not listed in ``drops`` are never loaded.
     """
-    spark = records.sparkSession
-    rules = book_rules() if rules is None else rules
-    create_books_table(spark, table, location)
-    ledger = _ledger(spark, state_folder)
-    if ledger.snapshot.changes:
-        last_load = ledger.snapshot.changes[-1]
-        _move_into_table(spark, _staging(state_folder, last_load), table, location)
-
-    due = drops.select("drop_id", timetable.next_run(F.col("landed_at")).alias("run_at"))
+    due = drops.select(
+        "drop_id", "file_name", timetable.next_run(F.col("landed_at")).alias("run_at")
+    )
     if run_time is not None:
         due = due.where(F.col("run_at") <= utc_literal(run_time))
-    due = checkpointed(due.join(ledger.read(), "drop_id", "left_anti"))
-    first_drop, last_drop = due.agg(F.min("drop_id"), F.max("drop_id")).first()
-    if first_drop is None:
+    load_drops(
+        LedgeredTable(records.sparkSession, table, location, state_folder), records, due, rules
+    )
+
+
+def load_drops(
+    table: LedgeredTable, records: DataFrame, drops: DataFrame, rules: Rules | None = None
+) -> None:
+    """Append the books of those of the ``drops`` that the ledger lacks, and enter them in it."""
+    new = checkpointed(drops.join(table.ledger.read(), "drop_id", "left_anti"))
+    if new.isEmpty():
         return
+    arrived, staging = records_of(records, new), table.new_staging()
+    book_counts = table.stage_drops(staging, arrived, rules)
+    record_counts = arrived.groupBy("drop_id").agg(F.count("*").alias("record_count"))
+    entries = new.join(record_counts, "drop_id", "left").join(book_counts, "drop_id", "left")
+    table.commit(staging, entries.fillna(0).withColumn("verdict", F.lit(LOADED)))
 
-    # The range reaches the scan, which then skips the files of drops loaded long ago.
-    recent = records.where(F.col("drop_id").between(first_drop, last_drop))
-    arrived = join_lookup(recent, due.select("drop_id"), ["drop_id"], "left_semi")
-    load = uuid4().hex
-    staging = _staging(state_folder, load)
-    build_books(arrived, rules).write.partitionBy(partition_columns(spark, table)).parquet(staging)
-    ledger.append(_ledger_entries(due, recent, rules), change=load)
-    _move_into_table(spark, staging, table, location)
+
+def loaded_drops(spark: SparkSession, state_folder: str) -> DataFrame:
+    """The ledger's row for each drop that has been loaded."""
+    return open_ledger(spark, state_folder).read().where(F.col("verdict") == LOADED)
 
 
 def run_report(spark: SparkSession, state_folder: str) -> DataFrame:
     """From the ledger: what each run loaded, and the books loaded up to and including it."""
     runs = (
-        _ledger(spark, state_folder)
-        .read()
+        loaded_drops(spark, state_folder)
         .groupBy("run_at")
         .agg(
             F.count("*").alias("drop_count"),
@@ -80,28 +70,3 @@ def run_report(spark: SparkSession, state_folder: str) -> DataFrame:
         )
     )
     return runs.withColumn("table_rows", F.sum("book_count").over(Window.orderBy("run_at")))
-
-
-def _ledger(spark: SparkSession, state_folder: str) -> SnapshotTable:
-    return SnapshotTable(spark, f"{state_folder}/ledger", LEDGER)
-
-
-def _staging(state_folder: str, load: str) -> str:
-    return f"{state_folder}/staging/{load}"
-
-
-def _ledger_entries(due: DataFrame, records: DataFrame, rules: Rules) -> DataFrame:
-    counts = (
-        with_publish_year(records)
-        .groupBy("drop_id")
-        .agg(
-            F.count("*").alias("record_count"),
-            F.count_if(passes_all(rules.values())).alias("book_count"),
-        )
-    )
-    return due.join(counts, "drop_id", "left").fillna(0)
-
-
-def _move_into_table(spark: SparkSession, staging: str, table: str, location: str) -> None:
-    Storage(spark, location).move_contents(staging, location)
-    discover_partitions(spark, table)

@@ -6,13 +6,11 @@ from pyspark.sql import functions as F
 from colophon.functions.rules import Rules
 from colophon.operators.authors import author_totals
 from colophon.operators.cleansing import build_books
-from colophon.operators.sketches import author_growth, drop_author_sketches
 from colophon.sources.snapshots import SnapshotTable
 
 AUTHOR_SUMMARY = (
     "author_id string, book_count bigint, added_count bigint, first_year int, last_year int"
 )
-DROP_SKETCHES = "drop_id bigint, record_count bigint, author_sketch binary"
 
 
 def create_author_summary(books: DataFrame, folder: str) -> None:
@@ -50,14 +48,3 @@ def refresh_author_summary(
 def author_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The summary as the last refresh left it."""
     return SnapshotTable(spark, folder, AUTHOR_SUMMARY).read()
-
-
-def sketch_new_drops(records: DataFrame, folder: str) -> None:
-    """Store a sketch of the authors of each whole drop in ``records`` that has none yet."""
-    table = SnapshotTable(records.sparkSession, folder, DROP_SKETCHES)
-    table.append(drop_author_sketches(records).join(table.read(), "drop_id", "left_anti"))
-
-
-def sketched_author_growth(spark: SparkSession, folder: str) -> DataFrame:
-    """How the number of known authors grew drop by drop, from the stored sketches alone."""
-    return author_growth(SnapshotTable(spark, folder, DROP_SKETCHES).read())

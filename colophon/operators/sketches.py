@@ -13,44 +13,93 @@ from colophon.functions.keys import main_author_id
 # 2^14 HyperLogLog buckets give a standard error of 0.8% in 8 KB, and small counts almost exactly.
 HLL_LOG_BUCKETS = 14
 
+# The drops of one week, at two a day.
+WEEK_OF_DROPS = 14
+
 PERCENTILES = (25, 50, 75, 90, 99)
 
 # A percentile is off by at most one part in this many of the books.
 PERCENTILE_ACCURACY = 1000
 
 
-def _author_sketch(author_id: Column) -> Column:
-    # The sketch skips empty strings, which are ids like any other here.
-    return F.hll_sketch_agg(F.concat(F.lit("#"), author_id), HLL_LOG_BUCKETS)
+def _sketch(value: Column) -> Column:
+    # The sketch skips empty strings, which are values like any other here.
+    return F.hll_sketch_agg(F.concat(F.lit("#"), value), HLL_LOG_BUCKETS)
 
 
 def approx_authors_per_year(books: DataFrame) -> DataFrame:
     """Each year's exact number of books and estimated number of authors. No author id shuffles."""
     return books.groupBy("publish_year").agg(
         F.count("*").alias("book_count"),
-        F.hll_sketch_estimate(_author_sketch(F.col("author_id"))).alias("author_estimate"),
+        F.hll_sketch_estimate(_sketch(F.col("author_id"))).alias("author_estimate"),
+    )
+
+
+def summarise_drops(records: DataFrame) -> DataFrame:
+    """Per drop and ``field``: the records, those with a value, and a ``sketch`` of the values."""
+    fields = {
+        "record_key": F.col("record_key"),
+        "title": F.col("title"),
+        "author_id": main_author_id(F.col("authors")),
+    }
+    summaries = (
+        F.struct(
+            F.lit(name).alias("field"),
+            F.count(value).alias("value_count"),
+            _sketch(value).alias("sketch"),
+        )
+        for name, value in fields.items()
+    )
+    drops = records.groupBy("drop_id").agg(
+        F.count("*").alias("record_count"), F.array(*summaries).alias("fields")
     )
+    return drops.select("drop_id", "record_count", F.inline("fields"))
 
 
-def drop_author_sketches(records: DataFrame) -> DataFrame:
-    """Each drop's number of records and a sketch of their main authors."""
-    return records.groupBy("drop_id").agg(
-        F.count("*").alias("record_count"),
-        _author_sketch(main_author_id(F.col("authors"))).alias("author_sketch"),
+def merge_summaries(summaries: DataFrame) -> DataFrame:
+    """One row per drop and field, from the summaries of the parts in which the drops arrived."""
+    return summaries.groupBy("drop_id", "field").agg(
+        F.sum("record_count").alias("record_count"),
+        F.sum("value_count").alias("value_count"),
+        F.hll_union_agg("sketch").alias("sketch"),
     )
 
 
-def author_growth(sketches: DataFrame) -> DataFrame:
-    """From ``drop_author_sketches`` alone: the authors in each drop, and in all drops up to it."""
-    so_far = F.hll_union_agg("author_sketch").over(Window.orderBy("drop_id"))
-    return sketches.select(
+def author_growth(summaries: DataFrame) -> DataFrame:
+    """From the summaries alone: the authors in each drop, and in all drops up to it.
+
+    The running union passes through one task, with 8 KB for each drop.
+    """
+    so_far = F.hll_union_agg("sketch").over(Window.orderBy("drop_id"))
+    return summaries.where(F.col("field") == "author_id").select(
         "drop_id",
         "record_count",
-        F.hll_sketch_estimate("author_sketch").alias("drop_authors"),
+        F.hll_sketch_estimate("sketch").alias("drop_authors"),
         F.hll_sketch_estimate(so_far).alias("total_authors"),
     )
 
 
+def weekly_distinct(summaries: DataFrame, drops: int = WEEK_OF_DROPS) -> DataFrame:
+    """Each field's distinct values in each drop, and in the ``drops`` ids that end with it."""
+    span = Window.partitionBy("field").orderBy("drop_id").rangeBetween(1 - drops, 0)
+    return summaries.select(
+        "drop_id",
+        "field",
+        "value_count",
+        F.hll_sketch_estimate("sketch").alias("drop_distinct"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(span)).alias("week_distinct"),
+    )
+
+
+def distinct_between(summaries: DataFrame, first_drop: int, last_drop: int) -> DataFrame:
+    """Each field's values and distinct values in the drops from ``first_drop`` to ``last_drop``."""
+    chosen = summaries.where(F.col("drop_id").between(first_drop, last_drop))
+    return chosen.groupBy("field").agg(
+        F.sum("value_count").alias("value_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_values"),
+    )
+
+
 def approx_page_quantiles(books: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Each decade's page count at each percentile, off by at most a tenth of a percentile."""
     shares = [percentile / 100 for percentile in percentiles]

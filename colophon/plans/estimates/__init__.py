@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from colophon.jobs import summaries
 from colophon.operators import predictions, sketches
+from colophon.plans.trial import summarised_drops
 from colophon.sources.catalogue import Catalogue
-from colophon.sources.workspace import work_folder
 
 
 def approx_authors_per_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,9 +14,7 @@ def approx_authors_per_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_author_growth(spark: SparkSession, folder: str) -> DataFrame:
     """About how many authors are known after each drop, from one stored sketch per drop."""
-    stored_sketches = work_folder(spark, "drop-sketches")
-    summaries.sketch_new_drops(Catalogue(spark, folder).records(), stored_sketches)
-    return summaries.sketched_author_growth(spark, stored_sketches)
+    return sketches.author_growth(summarised_drops(Catalogue(spark, folder)))
 
 
 def approx_page_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colophon.jobs import compaction, load, revisions, scheduled, summaries
+from colophon.jobs import (
+    compaction,
+    history,
+    load,
+    revisions,
+    scheduled,
+    screening,
+    summaries,
+    upkeep,
+    withdrawal,
+)
+from colophon.jobs.ledgered_table import LedgeredTable
 from colophon.operators.cleansing import with_plain_keys
 from colophon.plans.trial import Trial, landed_dump, trial_database
 from colophon.schema import BOOKS
@@ -11,12 +22,19 @@ from colophon.sources import books_table, dump
 from colophon.sources.catalogue import Catalogue
 from colophon.sources.workspace import work_folder
 
+# The drops that the trial of a withdrawal takes back.
+FAULTY_DROPS = (14, 23)
+
 
 def _copy_stored_books(catalogue: Catalogue, trial: Trial) -> None:
     books_table.create_books_table(catalogue.spark, trial.table, trial.location)
     books_table.append_books(catalogue.books(), trial.table)
 
 
+def _ledgered(spark: SparkSession, trial: Trial) -> LedgeredTable:
+    return LedgeredTable(spark, trial.table, trial.location, trial.state)
+
+
 def read_dump(spark: SparkSession, folder: str) -> DataFrame:
     """The records in the dump files, with authors and languages as plain keys."""
     return with_plain_keys(dump.read_dump(spark, landed_dump(Catalogue(spark, folder))))
@@ -64,11 +82,67 @@ def scheduled_load_runs(spark: SparkSession, folder: str) -> DataFrame:
     """What each 12-hourly run adds when all listed drops are loaded into a new table."""
     catalogue = Catalogue(spark, folder)
     with trial_database(spark) as trial:
-        state = f"{trial.folder}/state"
         scheduled.load_due_drops(
-            catalogue.records(), catalogue.drops(), trial.table, trial.location, state
+            catalogue.records(), catalogue.drops(), trial.table, trial.location, trial.state
         )
-        return scheduled.run_report(spark, state)
+        return scheduled.run_report(spark, trial.state)
+
+
+def hold_suspect_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Which drops are loaded into a new table, and which are held back and why."""
+    with trial_database(spark) as trial:
+        records = Catalogue(spark, folder).records()
+        screening.load_sound_drops(_ledgered(spark, trial), records, f"{trial.folder}/held")
+        return screening.drop_verdicts(spark, trial.state)
+
+
+def maintain_loaded_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger and the table's size after two runs with upkeep, and a third with nothing new."""
+    catalogue = Catalogue(spark, folder)
+    records, drops = catalogue.records(), catalogue.drops()
+    midway = drops.agg(F.percentile_approx("landed_at", 0.5)).first()[0]
+    with trial_database(spark) as trial:
+        _copy_stored_books(catalogue, trial)
+        places = (trial.table, trial.location, trial.state)
+        for run_time in (midway, None):
+            scheduled.load_due_drops(records, drops, *places, run_time)
+            upkeep.maintain_table(_ledgered(spark, trial))
+        scheduled.load_due_drops(records, drops, *places)
+        table_rows = F.lit(spark.table(trial.table).count()).cast("long").alias("table_rows")
+        loaded = scheduled.loaded_drops(spark, trial.state)
+        return loaded.select("drop_id", "file_name", "record_count", "book_count", table_rows)
+
+
+def withdraw_loaded_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """The books table after all drops were loaded into it and the faulty ones withdrawn."""
+    catalogue = Catalogue(spark, folder)
+    records = catalogue.records()
+    with trial_database(spark) as trial:
+        _copy_stored_books(catalogue, trial)
+        table = _ledgered(spark, trial)
+        scheduled.load_drops(table, records, records.select("drop_id").distinct())
+        withdrawal.withdraw_drops(table, records, FAULTY_DROPS)
+        return spark.table(trial.table)
+
+
+def record_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each record, after the first drop was merged in behind all the others."""
+    records = Catalogue(spark, folder).records()
+    table = work_folder(spark, "history")
+    first_drop = F.lit(records.agg(F.min("drop_id")).first()[0])
+    history.merge_history(records.where(F.col("drop_id") > first_drop), table)
+    history.merge_history(records.where(F.col("drop_id") == first_drop), table)
+    return history.record_versions(spark, table).select(
+        "record_key",
+        "version",
+        "from_drop_id",
+        "to_drop_id",
+        "record_id",
+        "latest_revision",
+        "title",
+        "number_of_pages",
+        "publish_date",
+    )
 
 
 def compact_stored_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from colophon.plans.trial import landed_dump
+from colophon.operators.sketches import weekly_distinct
+from colophon.plans.trial import landed_dump, summarised_drops
 from colophon.sources.catalogue import Catalogue
 from colophon.sources.workspace import work_folder
 from colophon.streaming import feeds, totals
@@ -57,3 +58,8 @@ def stream_edit_windows(spark: SparkSession, folder: str) -> DataFrame:
     drops = Catalogue(spark, folder).drops()
     totals.update_edit_windows(_arriving_records(spark, folder), drops, target, checkpoint)
     return totals.edit_windows(spark, target)
+
+
+def stream_drop_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """About how many distinct keys, titles and authors each drop and the week up to it hold."""
+    return weekly_distinct(summarised_drops(Catalogue(spark, folder)))

@@ -5,11 +5,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from colophon.sources.catalogue import Catalogue
 from colophon.sources.dump import write_dump
 from colophon.sources.workspace import work_folder
+from colophon.streaming.files import stream_records
+from colophon.streaming.summaries import drop_summaries, update_drop_summaries
 
 
 @dataclass(frozen=True)
@@ -27,6 +29,10 @@ class Trial:
     def location(self) -> str:
         return f"{self.folder}/books"
 
+    @property
+    def state(self) -> str:
+        return f"{self.folder}/state"
+
 
 @contextmanager
 def trial_database(spark: SparkSession) -> Iterator[Trial]:
@@ -48,3 +54,11 @@ def landed_dump(catalogue: Catalogue) -> str:
     landing = f"{work_folder(catalogue.spark, 'dump')}/landing"
     write_dump(catalogue.lines(), landing)
     return landing
+
+
+def summarised_drops(catalogue: Catalogue) -> DataFrame:
+    """The summaries that a new stream over the catalogue's records stores."""
+    spark, work = catalogue.spark, work_folder(catalogue.spark, "summaries")
+    records = stream_records(spark, catalogue.records_path)
+    update_drop_summaries(records, f"{work}/target", f"{work}/checkpoint")
+    return drop_summaries(spark, f"{work}/target")

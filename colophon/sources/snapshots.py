@@ -26,10 +26,18 @@ class SnapshotTable:
     Every write goes to a new subfolder and counts only once a small snapshot file lists it. So
     readers never see half a write, a job may read the table while it writes the next state, and
     a stopped job leaves the table as it was. A write can be named, which lets a retry see that it
-    has been made. Nothing is ever deleted. One job writes to a table at a time.
+    has been made; ``remembered`` says how many names to keep, if not all. Nothing is ever deleted.
+    One job writes to a table at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        remembered: int | None = None,
+    ) -> None:
+        self._remembered = slice(-remembered if remembered else None, None)
         self._spark = spark
         self._folder = folder
         self._schema = schema
@@ -58,6 +66,13 @@ class SnapshotTable:
         parts = self._storage.visible_names(f"{self._folder}/parts")
         return [f"{self._folder}/parts/{part}" for part in parts if part not in self.snapshot.parts]
 
+    def retire_superseded(self, retired: str) -> None:
+        """Move the unused subfolders and the older snapshot files into the folder ``retired``."""
+        folder = f"{self._folder}/snapshots"
+        older = [f"{folder}/{name}" for name in self._storage.visible_names(folder)[:-1]]
+        unused = [*self.superseded_folders(), *older]
+        self._storage.move_all({path: f"{retired}/{path.rpartition('/')[2]}" for path in unused})
+
     def _latest_snapshot(self) -> Snapshot:
         names = self._storage.visible_names(f"{self._folder}/snapshots")
         if not names:
@@ -72,7 +87,7 @@ class SnapshotTable:
 
     def _commit(self, parts: list[str], change: str | None) -> None:
         changes = self.snapshot.changes if change is None else [*self.snapshot.changes, change]
-        snapshot = Snapshot(self.snapshot.number + 1, parts, changes)
+        snapshot = Snapshot(self.snapshot.number + 1, parts, changes[self._remembered])
         path = f"{self._folder}/snapshots/{snapshot.number:010d}.json"
         self._storage.create_text(path, json.dumps(asdict(snapshot)))
         self.snapshot = snapshot

@@ -1,11 +1,15 @@
 """The few file operations that jobs need besides reading and writing DataFrames."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# On an object store a move is a copy, so many are under way at once.
+CONCURRENT_MOVES = 16
+
 
 class Storage:
     """The file system that holds a path, reached with the session's Hadoop settings."""
@@ -32,6 +36,20 @@ class Storage:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def data_files(self, folder: str) -> dict[str, int]:
+        """The size of each file below a folder that Spark's readers see, by its path within it."""
+        found = {}
+        for entry in self._files.listStatus(self._path(folder)) if self.exists(folder) else ():
+            name = entry.getPath().getName()
+            if name.startswith(("_", ".")):
+                continue
+            if entry.isDirectory():
+                below = self.data_files(f"{folder}/{name}")
+                found |= {f"{name}/{path}": size for path, size in below.items()}
+            else:
+                found[name] = entry.getLen()
+        return found
+
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
         try:
@@ -64,11 +82,10 @@ class Storage:
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
-    def move_contents(self, source: str, target: str) -> None:
-        """Move all data files to the same place under ``target``. Can be resumed after a stop."""
-        for name in self.visible_names(source):
-            move = self.move_contents if self.is_folder(f"{source}/{name}") else self.move
-            move(f"{source}/{name}", f"{target}/{name}")
+    def move_all(self, targets: Mapping[str, str]) -> None:
+        """Move each path to its target, several at a time."""
+        with ThreadPoolExecutor(CONCURRENT_MOVES) as pool:
+            list(pool.map(self.move, targets.keys(), targets.values()))
 
     def remove(self, path: str) -> None:
         """Remove a file, or a folder with all in it."""

@@ -25,7 +25,7 @@ YEARLY_REPORT = (
 )
 EDIT_WINDOWS = "window_start timestamp_ntz, record_count bigint, late_count bigint"
 
-# The author counts are rewritten in one piece once they consist of this many.
+# Growing totals are rewritten in one piece once they consist of this many.
 MAX_PARTS = 16
 
 # An edit is late if its drop lands more than this long after the end of its window.
@@ -48,30 +48,35 @@ def update_author_counts(
         .groupBy("author_id")
         .agg(F.count("*").alias("book_count"), F.max("publish_year").alias("newest_year"))
     )
+    _publish_changes(counts, target, AUTHOR_COUNTS, checkpoint, max_parts)
+
+
+def author_counts(spark: SparkSession, target: str) -> DataFrame:
+    """What ``update_author_counts`` has published: one row per author."""
+    return _newest_counts(SnapshotTable(spark, target, AUTHOR_COUNTS))
+
+
+def _publish_changes(
+    totals: DataFrame, target: str, shape: str, checkpoint: str, max_parts: int
+) -> None:
+    """Catch up, adding to the table only the rows that each batch has changed."""
 
     def publish(changed: DataFrame, _batch_id: int) -> None:
-        table = SnapshotTable(changed.sparkSession, target, AUTHOR_COUNTS)
+        table = SnapshotTable(changed.sparkSession, target, shape)
         table.append(changed)
         if len(table.snapshot.parts) >= max_parts:
             table.replace(_newest_counts(table))
 
-    catch_up(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
-
-
-def author_counts(spark: SparkSession, target: str) -> DataFrame:
-    """What ``update_author_counts`` has published: one row per author."""
-    return _newest_counts(SnapshotTable(spark, target, AUTHOR_COUNTS))
+    catch_up(totals.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
 
 
 def _newest_counts(table: SnapshotTable) -> DataFrame:
-    """Both figures only grow, so the highest is the newest, and a replayed batch does no harm."""
+    """All figures only grow, so the highest is the newest, and a replayed batch does no harm."""
+    rows = table.read()
     if len(table.snapshot.parts) <= 1:
-        return table.read()
-    return (
-        table.read()
-        .groupBy("author_id")
-        .agg(F.max("book_count").alias("book_count"), F.max("newest_year").alias("newest_year"))
-    )
+        return rows
+    key, *figures = rows.columns
+    return rows.groupBy(key).agg(*(F.max(name).alias(name) for name in figures))
 
 
 def update_yearly_report(
@@ -115,33 +120,25 @@ def update_edit_windows(
     checkpoint: str,
     timetable: Timetable = Timetable(),
     late_after: timedelta = LATE_AFTER,
+    max_parts: int = MAX_PARTS,
 ) -> None:
     """Bring up to date how many records were edited in each period, and how many came late.
 
     A late record corrects its period, however old that is. Records of unlisted drops count, but
-    never as late. The listing is joined to the counts per period and drop, not to the records.
+    never as late. The stream keeps one row per period, and a batch writes only those it changed.
     """
-    per_drop = (
-        records.dropna(subset="last_modified")
-        .groupBy(timetable.period_start(F.col("last_modified")).alias("window_start"), "drop_id")
-        .agg(F.count("*").alias("records"))
+    edits = records.dropna(subset="last_modified").select(
+        timetable.period_start(F.col("last_modified")).alias("window_start"), "drop_id"
     )
     late = F.col("landed_at") > F.col("window_start") + F.lit(timetable.interval + late_after)
-
-    def publish(counts: DataFrame, _batch_id: int) -> None:
-        windows = (
-            join_lookup(counts, drops.select("drop_id", "landed_at"), ["drop_id"], "left")
-            .groupBy("window_start")
-            .agg(
-                F.sum("records").alias("record_count"),
-                F.sum(F.when(late, F.col("records")).otherwise(0)).alias("late_count"),
-            )
-        )
-        SnapshotTable(counts.sparkSession, target, EDIT_WINDOWS).replace(windows)
-
-    catch_up(per_drop.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    windows = (
+        join_lookup(edits, drops.select("drop_id", "landed_at"), ["drop_id"], "left")
+        .groupBy("window_start")
+        .agg(F.count("*").alias("record_count"), F.count_if(late).alias("late_count"))
+    )
+    _publish_changes(windows, target, EDIT_WINDOWS, checkpoint, max_parts)
 
 
 def edit_windows(spark: SparkSession, target: str) -> DataFrame:
     """What ``update_edit_windows`` has published: one row per period."""
-    return SnapshotTable(spark, target, EDIT_WINDOWS).read()
+    return _newest_counts(SnapshotTable(spark, target, EDIT_WINDOWS))

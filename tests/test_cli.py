@@ -100,7 +100,8 @@ def test_scheduled_load_stops_at_the_run_time(tables, table, tmp_path, capsys):
     ("command", "inputs", "outputs"),
     [
         ("upsert", ["records"], ["target"]),
-        ("sketch-drops", ["records"], ["target", "output"]),
+        ("merge-history", ["records"], ["target"]),
+        ("sketch-drops", ["records"], ["target", "checkpoint", "output"]),
         ("audit-lines", ["lines", "drops"], ["into", "output"]),
         ("title-alerts", ["records", "phrases"], ["target", "checkpoint"]),
         ("first-deliveries", ["records"], ["target", "checkpoint"]),
@@ -120,6 +121,23 @@ def test_jobs_write_where_they_are_told(tables, tmp_path, command, inputs, outpu
     )
 
 
+def test_screening_withdrawing_and_upkeep(spark, tables, table, tmp_path):
+    places = {"table": table, "location": tmp_path / "books", "state": tmp_path / "state"}
+    verdicts = tmp_path / "verdicts"
+    run(
+        "screened-load",
+        records=tables["records"],
+        holding=tmp_path / "held",
+        output=verdicts,
+        **places,
+    )
+    loaded = dict(spark.read.parquet(str(verdicts)).select("drop_id", "loaded_count").collect())
+    run("withdraw", records=tables["records"], drop_ids=1, **places)
+    run("upkeep", **places)
+    assert spark.table(table).count() == sum(loaded.values()) - loaded[1] < sum(loaded.values())
+    assert len(list((tmp_path / "books").glob("*.parquet"))) == 1
+
+
 def test_summary_and_report(tables, table, tmp_path, capsys):
     run(
         "refresh-summary",

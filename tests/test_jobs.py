@@ -157,8 +157,9 @@ def test_each_run_loads_what_is_due_and_only_once(spark, load_until, tmp_path):
         (Storage, "move", 1),
         (Storage, "move", 2),
         (Storage, "move", 3),
+        (Storage, "move", 4),
     ],
-    ids=["after staging", "while entering the ledger", "before moving", "while moving"],
+    ids=["after staging", "while planning", "while entering", "before moving", "while moving"],
 )
 def test_a_stopped_run_resumes_without_loss_or_repeat(load_until, owner, step, call):
     with stopping(owner, step, call), pytest.raises(Stopped):
@@ -255,12 +256,3 @@ def test_a_retried_refresh_counts_the_dump_once(spark, tmp_path):
     summaries.refresh_author_summary(records(spark, [record()]), folder, "tuesday")
     counts = rows_of(summaries.author_summary(spark, folder), "book_count", "added_count")
     assert counts == [(1, 0), (1, 0), (2, 0), (3, 1)]
-
-
-def test_growth_follows_from_the_stored_sketches(spark, tmp_path):
-    drops = {1: ["A1", "A2", "A2"], 2: ["A1", "A2", "A2"], 3: [None], 4: ["A3"]}
-    for drop in (2, 1, 1, 4, 3):
-        rows = [{"drop_id": drop, "authors": credited(author)} for author in drops[drop]]
-        summaries.sketch_new_drops(records(spark, rows), str(tmp_path))
-    growth = summaries.sketched_author_growth(spark, str(tmp_path))
-    assert rows_of(growth) == [(1, 3, 2, 2), (2, 3, 2, 2), (3, 1, 0, 2), (4, 1, 1, 3)]

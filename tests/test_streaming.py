@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from colophon import schema
 from colophon.operators.cleansing import build_books
 from colophon.operators.search import title_matches
+from colophon.operators.sketches import author_growth
 from colophon.sources.books_table import attach_books_table
 from colophon.sources.dump import read_dump
+from colophon.sources.snapshots import SnapshotTable
 from colophon.sources.storage import Storage
 from colophon.streaming import feeds, totals
 from colophon.streaming.files import stream_records
 from colophon.streaming.repeats import first_in_its_batch
+from colophon.streaming.summaries import drop_summaries, update_drop_summaries
 from tests.support import arrow_table, credited, frame, numbered, phrases, record, rows_of, stopping
 
 NOON = datetime(2022, 4, 1, 12)
@@ -162,6 +165,44 @@ def test_alerts_are_neither_lost_nor_repeated(spark, landing):
     )
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_alerts_for_thousands_of_phrases_with_one_start(spark, landing):
+    watched = phrases(spark, [f"the complete history of {number}." for number in range(1, 3001)])
+    landing.land([record(title=f"The Complete History of {number}.") for number in (7, 2999, 3001)])
+    alerts = feeds.raise_title_alerts(landing.stream(), watched, *landing.places)
+    assert rows_of(alerts, "record_id", "phrase_id") == [(1, 7), (2, 2999)]
+
+
+def test_growth_follows_from_the_stored_sketches(spark, landing):
+    def growth_after(drop, authors):
+        landing.land([{"drop_id": drop, "authors": credited(author)} for author in authors])
+        for _ in range(2):
+            update_drop_summaries(landing.stream(), *landing.places, max_parts=3)
+            landing.forget_last_commit()
+        update_drop_summaries(landing.stream(), *landing.places, max_parts=3)
+        # Files that have been summarised are spoilt here, which shows that none is read again.
+        for file in landing.folder.iterdir():
+            file.write_text("spoilt")
+        return rows_of(author_growth(drop_summaries(spark, landing.target)))
+
+    assert growth_after(2, ["A1", "A2", "A2"]) == [(2, 3, 2, 2)]
+    assert growth_after(1, ["A1"]) == [(1, 1, 1, 1), (2, 3, 2, 2)]
+    growth_after(4, ["A3"])
+    growth_after(3, [None])
+    assert growth_after(1, ["A2", "A2"]) == [(1, 3, 2, 2), (2, 3, 2, 2), (3, 1, 0, 2), (4, 1, 1, 3)]
+
+
+def test_a_batch_of_edits_writes_only_the_windows_that_it_changes(spark, landing):
+    landing.land([{"last_modified": NOON + timedelta(days=days)} for days in range(5)])
+    landing.land([{"last_modified": NOON}])
+    totals.update_edit_windows(landing.stream(), frame(spark, [], schema.DROPS), *landing.places)
+    table = SnapshotTable(spark, landing.target, totals.EDIT_WINDOWS)
+    assert sorted(table.read([part]).count() for part in table.snapshot.parts) == [1, 5]
+    assert rows_of(
+        totals.edit_windows(spark, landing.target), "record_count"
+    ) == [(1,)] * 4 + [(2,)]
+
+
 def test_each_revision_passes_once_and_whole(landing):
     def check(passed):
         keyed = landing.records().dropna(subset="record_key")
