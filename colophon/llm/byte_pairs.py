@@ -100,7 +100,9 @@ def read_ranks(path: str) -> pa.Table:
     tokens = [base64.b64decode(spelling) for spelling, _ in lines]
     if sum(len(token) == 1 for token in set(tokens)) != 256:
         raise ValueError(f"{path} lacks a rank for some single byte")
-    return pa.table({"token": pa.array([int(rank) for _, rank in lines], pa.int32()), "bytes": tokens})
+    return pa.table(
+        {"token": pa.array([int(rank) for _, rank in lines], pa.int32()), "bytes": tokens}
+    )
 
 
 class BytePairCodec:
@@ -113,7 +115,9 @@ class BytePairCodec:
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._database.register("ranks", ranks)
-        self._database.execute("CREATE TABLE vocabulary AS SELECT token, hex(bytes) AS hex FROM ranks")
+        self._database.execute(
+            "CREATE TABLE vocabulary AS SELECT token, hex(bytes) AS hex FROM ranks"
+        )
         self._database.execute(LOAD_MERGES)
         self.encode = PieceCache(self._encode_pieces).encode
 
@@ -134,7 +138,9 @@ class BytePairCodec:
 
     def _encode_pieces(self, pieces: list[str]) -> Ragged:
         matches = [self._split(piece) for piece in pieces]
-        words = pa.array([word for found in matches for word in found], pa.binary()).dictionary_encode()
+        words = (
+            pa.array([word for found in matches for word in found], pa.binary()).dictionary_encode()
+        )
         ids, bounds = self._encode_words(words.dictionary)
         codes = words.indices.to_numpy()
         lengths = np.diff(bounds)[codes]

@@ -50,7 +50,9 @@ class Template:
 
     def __post_init__(self) -> None:
         if not all(re.fullmatch(r"<[^<\\]+", control) for control in self._controls):
-            raise ValueError("a control string must start with < and hold no other, nor a backslash")
+            raise ValueError(
+                "a control string must start with < and hold no other, nor a backslash"
+            )
 
     @property
     def _controls(self) -> tuple[str, str, str]:
@@ -117,7 +119,9 @@ class _Tree:
         self.masks.append(mask)
         self.path.append((turn.said, len(self.nodes)))
         start, self.size = self.size, self.size + len(turn.ids)
-        self.nodes.append({"start": start, "end": self.size, "conversations": 0, "ancestors": ancestors})
+        self.nodes.append(
+            {"start": start, "end": self.size, "conversations": 0, "ancestors": ancestors}
+        )
 
 
 def _visible_from(node: dict) -> list[dict]:
@@ -135,11 +139,11 @@ def build_chat_trees(
     max_tokens: int = MAX_TOKENS,
     max_conversations: int = MAX_CONVERSATIONS,
 ) -> DataFrame:
-    """One training sequence per prefix tree, from rows of ``conv_id``, ``turn``, ``role``, ``text``.
+    """A training sequence per prefix tree, from ``conv_id``, ``turn``, ``role`` and ``text``.
 
     ``token_ids`` holds each node's tokens once, depth first. ``position_ids`` gives each token its
-    place in its own conversation, and ``loss_mask`` marks the texts of the trained role. A token may
-    attend to the earlier tokens of its node and to that node's ``ancestors`` intervals. A node
+    place in its own conversation, and ``loss_mask`` marks the texts of the trained role. A token
+    may attend to the earlier tokens of its node and to that node's ``ancestors`` intervals. A node
     counts the ``conversations`` through it, to weight its loss by. ``members`` names the node at
     which each conversation ends.
 
@@ -195,13 +199,17 @@ def _encoded_conversations(
         turn_counts = batch["turns"].value_lengths().to_numpy()
         for block in blocks(turn_counts, _TURNS_PER_PASS):
             tokenizer = tokenizer or ByteLevelTokenizer(definition)
-            roles, texts = (column.to_pylist() for column in batch["turns"][block].flatten().flatten())
+            roles, texts = (
+                column.to_pylist() for column in batch["turns"][block].flatten().flatten()
+            )
             said = list(zip(roles, texts))
             ids, bounds = tokenizer.encode(pa.array([p for s in said for p in template.parts(*s)]))
             turns = []
             for at, (role, text) in enumerate(said):
                 head, body, tail, end = bounds[3 * at : 3 * at + 4].tolist()
-                trained = slice(body - head, tail - head) if role == template.trained_role else slice(0)
+                trained = (
+                    slice(body - head, tail - head) if role == template.trained_role else slice(0)
+                )
                 turns.append(_Turn((role, text), ids[head:end].astype(np.int32), trained))
             limits = pairwise(bounds_of(turn_counts[block]))
             for conv_id, (first, last) in zip(batch["conv_id"][block].to_pylist(), limits):
@@ -249,12 +257,18 @@ def read_chat_trees(
         )
         nodes = tree["nodes"].as_py()
         for node, members in groupby(tree["members"].as_py(), itemgetter("node")):
-            seen = np.concatenate([np.arange(i["start"], i["end"]) for i in _visible_from(nodes[node])])
+            seen = np.concatenate(
+                [np.arange(i["start"], i["end"]) for i in _visible_from(nodes[node])]
+            )
             if not np.array_equal(positions[seen], np.arange(len(seen))):
                 raise ValueError("position ids do not follow the attention intervals")
             formatted = tokenizer.decode(ids[seen])
             loss_text = template.unescape(tokenizer.decode(ids[seen[mask[seen]]]))
-            read = {"formatted": formatted, "loss_text": loss_text, "turns": template.parse(formatted)}
+            read = {
+                "formatted": formatted,
+                "loss_text": loss_text,
+                "turns": template.parse(formatted),
+            }
             yield from ({"conv_id": member["conv_id"], **read} for member in members)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,4 +285,6 @@ def read_chat_trees(
         yield pa.RecordBatch.from_pylist(held, shape)
 
     columns = trees.select("token_ids", "position_ids", "loss_mask", "nodes", "members")
-    return columns.mapInArrow(read, f"conv_id long, formatted string, loss_text string, turns {_TURNS}")
+    return columns.mapInArrow(
+        read, f"conv_id long, formatted string, loss_text string, turns {_TURNS}"
+    )

@@ -74,7 +74,9 @@ def drop_contaminated(
         documents, benchmark, window_words, slop, words_per_hit, id_column, text_column
     )
     mark = spare_name(documents, "contaminated")
-    found = overlap.where("contaminated").select("doc", "variant", F.lit(True).alias(mark)).distinct()
+    found = (
+        overlap.where("contaminated").select("doc", "variant", F.lit(True).alias(mark)).distinct()
+    )
     marked = with_results(documents, document_key(id_column, text_column), found, join_lookup)
     return marked.where(F.col(mark).isNull()).drop(mark)
 

@@ -64,9 +64,11 @@ class Similarity:
     seed: int = 0
 
     def banding(self) -> tuple[int, int]:
-        """The bands and rows that reach the recall with the most rows, and so fewest false pairs."""
+        """The bands and rows that reach the recall. The more rows, the fewer false pairs."""
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.gram_words > 0):
-            raise ValueError("threshold and recall must lie between 0 and 1, and a gram needs words")
+            raise ValueError(
+                "threshold and recall must lie between 0 and 1, and a gram needs words"
+            )
         for rows in range(self.max_hashes, 0, -1):
             collision = self.threshold**rows
             needed = math.log1p(-self.recall) / math.log1p(-collision) if 0 < collision < 1 else 1
@@ -78,7 +80,9 @@ class Similarity:
 def gram_hashes(texts: pa.Array, gram_words: int) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every n-gram of each text, and their bounds. A shorter text is one gram."""
     terms, codes, bounds = split_words(texts)
-    term_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, terms.to_pylist()), np.uint64, len(terms))
+    term_hashes = np.fromiter(
+        map(xxhash.xxh3_64_intdigest, terms.to_pylist()), np.uint64, len(terms)
+    )
     # Zeros after each text keep grams from running into the next one.
     lengths, gap = np.diff(bounds), gram_words - 1
     starts = bounds[:-1] + gap * np.arange(len(lengths))
@@ -105,7 +109,9 @@ def band_hashes(texts: pa.Array, similarity: Similarity) -> pa.Array:
         some = grams[worded[block.start] : worded[block.stop]].astype(np.uint32)
         starts, permuted = worded[block] - worded[block.start], np.empty_like(some)
         for at, factor in enumerate(factors):
-            np.minimum.reduceat(np.multiply(some, factor, out=permuted), starts, out=minima[at, block])
+            np.minimum.reduceat(
+                np.multiply(some, factor, out=permuted), starts, out=minima[at, block]
+            )
 
     keys = np.zeros((bands, minima.shape[1]), np.uint64)
     for row in range(rows):
@@ -129,20 +135,28 @@ def jaccard_join(
     bands, _ = similarity.banding()
     key = {"digest": _digest(text_column)}
     texts = documents.select(
-        id_or_last(id_column).alias("doc"), key["digest"].alias("digest"), bytes_of(text_column).alias("text")
+        id_or_last(id_column).alias("doc"),
+        key["digest"].alias("digest"),
+        bytes_of(text_column).alias("text"),
     )
     with Scratch(documents.sparkSession, "jaccard") as scratch:
         nodes = scratch.table(_nodes(documents, similarity, id_column, text_column))
         candidates = scratch.table(_candidates(nodes, bands))
         verify = partial(_verify_tiles, similarity=similarity)
         found = scratch.table(
-            _tiles(candidates, texts, tile_bytes).mapInArrow(verify, "node long, root long, links long")
+            _tiles(candidates, texts, tile_bytes)
+            .mapInArrow(verify, "node long, root long, links long")
         )
         classes = as_work_table(_classes(nodes, found), "classes")
 
     own_id = spare_name(documents, "id")
-    joined = with_results(documents.withColumn(own_id, F.col(id_column).cast("long")), key, classes, join_lookup)
-    defaults = {"class_id": F.coalesce("class_id", own_id), "n_links": F.coalesce("n_links", F.lit(0))}
+    joined = with_results(
+        documents.withColumn(own_id, F.col(id_column).cast("long")), key, classes, join_lookup
+    )
+    defaults = {
+        "class_id": F.coalesce("class_id", own_id),
+        "n_links": F.coalesce("n_links", F.lit(0)),
+    }
     return joined.withColumns(defaults).drop(own_id)
 
 
@@ -157,13 +171,17 @@ def drop_near_duplicates(
     Of rows that tie on it, any one stays. Rows without an id stay unless their class has an id.
     """
     row = spare_name(documents, "row")
-    narrow = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.struct("*").alias(row))
+    narrow = documents.select(
+        F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.struct("*").alias(row)
+    )
     joined = jaccard_join(narrow, similarity, "id", "text")
     firsts = joined.where(F.col("id").eqNullSafe(F.col("class_id")))
     # Only rows with links can tie, so the others need no shuffle.
     is_linked = F.col("n_links") > 0
     class_key = F.coalesce(F.col("class_id").cast("string"), F.hex(_digest("text")))
-    chosen = firsts.where(is_linked).withColumn("class_key", class_key).dropDuplicates(["class_key"])
+    chosen = (
+        firsts.where(is_linked).withColumn("class_key", class_key).dropDuplicates(["class_key"])
+    )
     return firsts.where(~is_linked).select(f"{row}.*").union(chosen.select(f"{row}.*"))
 
 
@@ -171,44 +189,62 @@ def _digest(text_column: str) -> Column:
     return F.unhex(F.sha2(bytes_of(text_column), 256))
 
 
-def _nodes(documents: DataFrame, similarity: Similarity, id_column: str, text_column: str) -> DataFrame:
+def _nodes(
+    documents: DataFrame, similarity: Similarity, id_column: str, text_column: str
+) -> DataFrame:
     """One numbered row per distinct text, with its smallest id, its copies and its band hashes."""
     text = bytes_of(text_column)
     signed = documents.select(
         F.col(id_column).cast("long").alias("id"),
         _digest(text_column).alias("digest"),
         F.length(text).alias("size"),
-        map_blocks(text, "array<long>", lambda: partial(band_hashes, similarity=similarity)).alias("keys"),
+        map_blocks(
+            text, "array<long>", lambda: partial(band_hashes, similarity=similarity)
+        ).alias("keys"),
+    )
+    merged = signed.groupBy("digest", "size", "keys").agg(
+        F.min("id").alias("id"), F.count("*").alias("copies")
     )
-    merged = signed.groupBy("digest", "size", "keys").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     return merged.withColumn("node", F.monotonically_increasing_id())
 
 
 def _candidates(nodes: DataFrame, bands: int) -> DataFrame:
     """The nodes that share a bucket, with the ``leaders`` of their buckets: -1 where alone."""
     entries = nodes.select("node", F.posexplode("keys").alias("band", "key"))
-    buckets = entries.groupBy("band", "key").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
+    buckets = entries.groupBy("band", "key").agg(
+        F.min("node").alias("leader"), F.count("*").alias("size")
+    )
     shared = join_lookup(entries, buckets.where("size > 1").drop("size"), ["band", "key"])
     by_band = F.map_from_entries(F.collect_list(F.struct("band", "leader")))
     leaders = F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)), lambda band: F.coalesce(F.col("by_band")[band], F.lit(-1))
+        F.sequence(F.lit(0), F.lit(bands - 1)),
+        lambda band: F.coalesce(F.col("by_band")[band], F.lit(-1)),
     )
     return (
         shared.groupBy("node")
         .agg(by_band.alias("by_band"))
         .join(nodes, "node")
-        .select("node", id_or_last("id").alias("doc"), "digest", "size", "copies", leaders.alias("leaders"))
+        .select(
+            "node",
+            id_or_last("id").alias("doc"),
+            "digest",
+            "size",
+            "copies",
+            leaders.alias("leaders"),
+        )
     )
 
 
 def _tiles(candidates: DataFrame, texts: DataFrame, tile_bytes: int) -> DataFrame:
-    """Each leader's nodes dealt into sides, and every side sent to a tile with each of the sides."""
+    """Each leader's nodes dealt into sides, with a tile for every two sides and each alone."""
     leader = F.explode(F.array_remove(F.array_distinct("leaders"), -1)).alias("leader")
     weight = F.sum(F.greatest("size", F.lit(_LEAST_TEXT_BYTES)))
     sides = F.least(F.ceil(weight / tile_bytes), F.count("*")).cast("int").alias("sides")
     large = candidates.select(leader, "size").groupBy("leader").agg(sides).where("sides > 1")
 
-    members = join_lookup(texts, candidates, ["doc", "digest"]).select("node", "copies", "leaders", "text", leader)
+    members = join_lookup(texts, candidates, ["doc", "digest"]).select(
+        "node", "copies", "leaders", "text", leader
+    )
     count = F.coalesce("sides", F.lit(1))
     sided = join_lookup(members, large, ["leader"], "left").select(
         *members.columns,
@@ -237,10 +273,14 @@ def _classes(nodes: DataFrame, found: DataFrame) -> DataFrame:
     members = checkpointed(members)
     names = members.groupBy("component").agg(F.min("id").alias("class_id"))
     n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
-    return join_lookup(members, names, ["component"]).select("digest", "class_id", n_links.alias("n_links"))
+    return join_lookup(members, names, ["component"]).select(
+        "digest", "class_id", n_links.alias("n_links")
+    )
 
 
-def _verify_tiles(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+def _verify_tiles(
+    batches: Iterator[pa.RecordBatch], similarity: Similarity
+) -> Iterator[pa.RecordBatch]:
     for batch, bounds in whole_groups(batches, ["leader", "low", "high"]):
         sizes = np.add.reduceat(byte_lengths(batch["text"]).astype(np.int64), bounds[:-1])
         for block in blocks(sizes, BLOCK_BYTES):
@@ -248,11 +288,19 @@ def _verify_tiles(batches: Iterator[pa.RecordBatch], similarity: Similarity) ->
             grams, gram_bounds = gram_hashes(rows["text"], similarity.gram_words)
             ordered = (np.sort(grams[start:end]) for start, end in pairwise(gram_bounds))
             sets = [values[run_starts(values)] for values in ordered]
-            columns = {name: rows[name].to_numpy() for name in ("node", "copies", "leader", "side", "low", "high")}
+            columns = {
+                name: rows[name].to_numpy()
+                for name in ("node", "copies", "leader", "side", "low", "high")
+            }
             columns["leaders"] = rows["leaders"].flatten().to_numpy().reshape(rows.num_rows, -1)
+            tiles = pairwise(bounds[block.start : block.stop + 1] - bounds[block.start])
             found = [
-                _verify_tile({name: column[start:end] for name, column in columns.items()}, sets[start:end], similarity.threshold)
-                for start, end in pairwise(bounds[block.start : block.stop + 1] - bounds[block.start])
+                _verify_tile(
+                    {name: column[start:end] for name, column in columns.items()},
+                    sets[start:end],
+                    similarity.threshold,
+                )
+                for start, end in tiles
             ]
             yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["node", "root", "links"])
 
@@ -262,7 +310,9 @@ def _verify_tile(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The nodes with links in this tile, a root that joins them up, and the rows they link to."""
     nodes, is_distinct = tile["node"], run_starts(tile["node"])
-    left, right = (np.flatnonzero(is_distinct & (tile["side"] == tile[edge][0])) for edge in ("low", "high"))
+    left, right = (
+        np.flatnonzero(is_distinct & (tile["side"] == tile[edge][0])) for edge in ("low", "high")
+    )
 
     # A pair belongs to the leader of the first band that it agrees on, so it is counted once.
     owned, unmet = np.zeros((len(left), len(right)), bool), left[:, None] < right
@@ -272,13 +322,15 @@ def _verify_tile(
         unmet &= ~meets
         if not unmet.any():
             break
-    left, right, owned = left[owned.any(axis=1)], right[owned.any(axis=0)], owned[np.ix_(owned.any(axis=1), owned.any(axis=0))]
+    on_left, on_right = owned.any(axis=1), owned.any(axis=0)
+    left, right, owned = left[on_left], right[on_right], owned[np.ix_(on_left, on_right)]
     if not owned.size:
         return nodes[:0], nodes[:0], nodes[:0]
 
     sizes = np.array([len(grams) for grams in sets])
     shared = _intersection_sizes([sets[at] for at in left], [sets[at] for at in right])
-    ones, others = np.nonzero(owned & (shared / (sizes[left, None] + sizes[right] - shared) >= threshold))
+    either = sizes[left, None] + sizes[right] - shared
+    ones, others = np.nonzero(owned & (shared / either >= threshold))
     ones, others = left[ones], right[others]
     links = np.zeros(len(nodes), np.int64)
     np.add.at(links, ones, tile["copies"][others])
@@ -309,6 +361,7 @@ def _intersection_sizes(left: list[np.ndarray], right: list[np.ndarray]) -> np.n
     for first in range(0, len(opens), width):
         counts = lengths[first : first + width]
         holds = np.zeros((len(sets), len(counts)), np.float32)
-        holds[owners[ranges(opens[first : first + width], counts)], np.repeat(np.arange(len(counts)), counts)] = 1
+        holders = owners[ranges(opens[first : first + width], counts)]
+        holds[holders, np.repeat(np.arange(len(counts)), counts)] = 1
         shared += holds[: len(left)] @ holds[len(left) :].T
     return shared

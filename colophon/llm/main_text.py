@@ -35,7 +35,8 @@ _UNSEEN = frozenset(
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | frozenset(
-    "address blockquote caption dd details dl dt figcaption figure hgroup li ol p pre summary ul".split()
+    "address blockquote caption dd details dl dt figcaption figure hgroup li ol p pre "
+    "summary ul".split()
 )
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _TABLE = frozenset("table tbody td tfoot th thead tr".split())
@@ -229,7 +230,8 @@ def _content_paths(paths: list[_Path], threshold: float) -> set[_Path]:
     return {
         path
         for path in candidates
-        if max(smoothed[path.container], beside[path.container] if path.tag in _HEADINGS else 0) >= bar
+        if smoothed[path.container] >= bar
+        or (path.tag in _HEADINGS and beside[path.container] >= bar)
     }
 
 
@@ -255,5 +257,7 @@ def extract_main_text(
     def texts(block: pa.Array) -> pa.Array:
         return pa.array([main_text(html, threshold) for html in block.to_pylist()], pa.string())
 
-    extracted = pages.withColumn("text", map_blocks(unicode_of(html_column), "string", lambda: texts))
+    extracted = pages.withColumn(
+        "text", map_blocks(unicode_of(html_column), "string", lambda: texts)
+    )
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

@@ -39,7 +39,8 @@ QUERY_BLOCK_BYTES = 4 << 20
 _CANDIDATES_PER_PASS = 1 << 19
 
 _DOCUMENTS = "array<struct<id: long, doc: long, variant: int, n_words: long>>"
-INDEX_SCHEMA = f"documents {_DOCUMENTS}, terms binary, term_bytes binary, counts binary, gaps binary"
+_POSTINGS = "terms binary, term_bytes binary, counts binary, gaps binary"
+INDEX_SCHEMA = f"documents {_DOCUMENTS}, {_POSTINGS}"
 MATCH_SCHEMA = "doc long, variant int, item string, start long, end long"
 
 
@@ -72,7 +73,9 @@ def build_index(
             )
 
     key = named(document_key(id_column, text_column))
-    texts = documents.select(F.col(id_column).cast("long").alias("id"), *key, bytes_of(text_column).alias("text"))
+    texts = documents.select(
+        F.col(id_column).cast("long").alias("id"), *key, bytes_of(text_column).alias("text")
+    )
     return texts.mapInArrow(segments, INDEX_SCHEMA)
 
 
@@ -103,7 +106,9 @@ def _windows(items: pa.Table, window_words: int) -> _Phrases:
     counts = np.where(lengths > 0, np.maximum(lengths - window_words + 1, 1), 0)
     owners = np.repeat(np.arange(len(lengths)), counts)
     places = ranges(bounds[:-1], counts)[:, None] + np.arange(window_words)
-    words = np.where(places < bounds[owners + 1, None], np.append(codes, -1).take(places, mode="clip"), -1)
+    words = np.where(
+        places < bounds[owners + 1, None], np.append(codes, -1).take(places, mode="clip"), -1
+    )
     distinct, phrases = np.unique(words.astype(np.int32), axis=0, return_inverse=True)
     uses = np.unique(phrases.ravel().astype(np.int64) << 32 | owners)
     item_bounds = np.searchsorted(uses >> 32, np.arange(len(distinct) + 1))
@@ -143,7 +148,8 @@ class _Segment:
             positions = self._postings[ranges(self._starts[rarest[block]], counts)] & 0xFFFFFFFF
             starts = positions - by_rarity[rows, 0]
             if slop:
-                rows, starts = np.repeat(rows, slop + 1), (starts[:, None] - np.arange(slop + 1)).ravel()
+                rows = np.repeat(rows, slop + 1)
+                starts = (starts[:, None] - np.arange(slop + 1)).ravel()
             rows, starts = rows[starts >= 0], starts[starts >= 0]
             for step in range(1, words.shape[1]):
                 offsets = by_rarity[rows, step]
@@ -222,7 +228,7 @@ def search_index(
     With ``slop``, up to that many other words may stand between those of a window. Documents are
     named as by ``document_key``, items by their id as text (empty if null). Spans may overlap.
 
-    The items reach the tasks in blocks of about ``block_bytes``, each of which reads the index once.
+    The items reach the tasks in blocks of about ``block_bytes``. Each block reads the index once.
     """
     if window_words < 1 or slop < 0:
         raise ValueError("a window needs words, and slop cannot be negative")
@@ -231,8 +237,9 @@ def search_index(
     items = items.select(name, bytes_of(text_column).alias("text")).distinct()
     size = items.agg(F.sum(F.length("text") + F.length("item") + 16)).first()[0] or 0
     block_count, folder = max(-(-size // block_bytes), 1), work_folder(spark, "matches")
+    block_of_item = F.pmod(F.xxhash64("item", "text"), F.lit(block_count))
     for block in range(block_count):
-        some = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(block_count)) == block).toArrow()
+        some = items.where(block_of_item == block).toArrow()
         search = partial(_search, items=some, window_words=window_words, slop=slop)
         index.mapInArrow(search, MATCH_SCHEMA).write.parquet(f"{folder}/block={block}")
     return spark.read.schema(MATCH_SCHEMA).parquet(folder).drop("block")

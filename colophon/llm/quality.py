@@ -197,5 +197,7 @@ def score_quality(
         # Rounding hides the last bits, which depend on how the texts were batched.
         return pa.array(network.score(block).round(9))
 
-    scored = documents.withColumn("score", map_blocks(bytes_of(text_column), "double", lambda: scores))
+    scored = documents.withColumn(
+        "score", map_blocks(bytes_of(text_column), "double", lambda: scores)
+    )
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -60,7 +60,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is removed from each document because 100 bytes of it have been seen before."""
     trimmed = remove_repeated_spans(read_texts(spark, folder))
-    removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span["end"] - span["start"])
+    removed = F.aggregate(
+        "spans", F.lit(0), lambda total, span: total + span["end"] - span["start"]
+    )
     return trimmed.select(
         "doc_id",
         F.length(bytes_of("text")).cast("long").alias("n_bytes"),
@@ -87,7 +89,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's BPE ids, and the bytes that they decode to."""
-    encoded = encode_documents(read_texts(spark, folder), vocabulary_path(RANKS_FILE), and_decode=True)
+    encoded = encode_documents(
+        read_texts(spark, folder), vocabulary_path(RANKS_FILE), and_decode=True
+    )
     return encoded.select(
         "doc_id",
         "n_tokens",

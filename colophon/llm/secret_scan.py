@@ -76,7 +76,8 @@ BASE_RULES = (
     Rule(
         "assign",
         ("password", "passwd", "secret", "token", "apikey", "api_key"),
-        rb"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?(?P<secret>[A-Za-z0-9+/_.=-]+)""",
+        rb"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
+        rb"(?P<secret>[A-Za-z0-9+/_.=-]+)",
         min_length=6,
     ),
     Rule("access", ("akia",), rb"AKIA[A-Z0-9]+", min_length=20),
@@ -107,7 +108,8 @@ FORMAT_RULES = (
     Rule(
         "private_key",
         ("-----begin ",),
-        rb"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]|-(?!----))++-----END [A-Z ]{0,20}PRIVATE KEY-----",
+        rb"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]|-(?!----))++"
+        rb"-----END [A-Z ]{0,20}PRIVATE KEY-----",
     ),
 )
 
@@ -170,7 +172,9 @@ def find_secrets(
         span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
         return lambda texts: pa.array(map(scan, texts.to_pylist()), pa.list_(span))
 
-    return documents.withColumn("secrets", map_blocks(unicode_of(text_column).cast("binary"), _SPANS, prepare))
+    return documents.withColumn(
+        "secrets", map_blocks(unicode_of(text_column).cast("binary"), _SPANS, prepare)
+    )
 
 
 def redact_secrets(

@@ -52,13 +52,16 @@ def write_token_files(
     spark = documents.sparkSession
     with Scratch(spark, "tokens") as scratch:
         plain = scratch.table(
-            documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(ids_column).alias("ids"))
+            documents.select(
+                F.col(id_column).cast("long").alias("doc_id"), F.col(ids_column).alias("ids")
+            )
         )
         counts = plain.select("ids").mapInArrow(_count_ids, "token long, count long")
         totals = counts.groupBy("token").agg(F.sum("count").alias("count"))
         # One id more than there can be codes is enough for ``code_lengths`` to refuse them.
         totals = totals.limit(2**max_code_bits + 1).toArrow().sort_by("token")
-        ids, lengths = totals["token"].to_numpy(), code_lengths(totals["count"].to_numpy(), max_code_bits)
+        ids = totals["token"].to_numpy()
+        lengths = code_lengths(totals["count"].to_numpy(), max_code_bits)
         code = {"token": ids, "bits": lengths, "block_ids": np.full(len(ids), block_ids)}
         spark.createDataFrame(pa.table(code), _CODE).coalesce(1).write.parquet(f"{folder}/code")
 
@@ -71,13 +74,17 @@ def write_token_files(
         with dropping_shuffles(spark):
             ordered.mapInArrow(_place, _PLACED).write.parquet(f"{folder}/documents")
 
-    sizes = _table(spark, folder, "documents", _PLACED).groupBy("shard").agg(F.sum("n_tokens").alias("size"))
+    sizes = (
+        _table(spark, folder, "documents", _PLACED)
+        .groupBy("shard")
+        .agg(F.sum("n_tokens").alias("size"))
+    )
     so_far = F.sum("size").over(Window.orderBy("shard")) - F.col("size")
     sizes.select("shard", so_far.alias("shard_start")).write.parquet(f"{folder}/shards")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's ``doc_id``, ``start`` (the ids before it), ``n_tokens`` and decoded ``ids``."""
+    """Each ``doc_id`` with its ``start`` (the ids before it), ``n_tokens`` and decoded ``ids``."""
     code = _table(spark, folder, "code", _CODE).toArrow()
     ids, lengths = code["token"].to_numpy(), code["bits"].to_numpy()
     block_ids = code["block_ids"][0].as_py() if len(ids) else BLOCK_IDS
@@ -85,9 +92,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         huffman = HuffmanCode(ids, lengths, block_ids)
         for rows in row_blocks(batches, "data", _BYTES_PER_PASS):
-            checkpoints, counts = rows["checkpoints"].flatten().to_numpy(), rows["n_tokens"].to_numpy()
+            checkpoints = rows["checkpoints"].flatten().to_numpy()
+            counts = rows["n_tokens"].to_numpy()
             decoded = huffman.decode(CodedRows(*to_flat(rows["data"]), checkpoints, counts))
-            yield rows.select(["doc_id", "start", "n_tokens"]).append_column("ids", to_binary(*decoded))
+            placed = rows.select(["doc_id", "start", "n_tokens"])
+            yield placed.append_column("ids", to_binary(*decoded))
 
     # There is one shard for each task of the write.
     shards = F.broadcast(_table(spark, folder, "shards", _SHARDS))

@@ -50,7 +50,10 @@ def rolling_hashes(hashes: Column, k: int) -> Column:
     def padded(values: Column) -> Column:
         return F.concat(values, F.array_repeat(F.lit(0).cast("long"), k - F.size(values)))
 
-    return let(hashes, lambda values: F.when(F.size(values) > 0, let(padded(values), grams)).otherwise(values))
+    return let(
+        hashes,
+        lambda values: F.when(F.size(values) > 0, let(padded(values), grams)).otherwise(values),
+    )
 
 
 def select_minima(hashes: Column, window: int) -> Column:
@@ -62,12 +65,16 @@ def select_minima(hashes: Column, window: int) -> Column:
     def select(values: Column) -> Column:
         def rightmost_minimum(start: Column) -> Column:
             backwards = F.reverse(F.slice(values, start + 1, window))
-            place = let(backwards, lambda seen: F.size(seen) - F.array_position(seen, F.array_min(seen)))
+            place = let(
+                backwards, lambda seen: F.size(seen) - F.array_position(seen, F.array_min(seen))
+            )
             return start + place.cast("int")
 
         starts = F.sequence(F.lit(0), F.greatest(F.size(values) - window, F.lit(0)))
         positions = F.array_compact(F.array_distinct(F.transform(starts, rightmost_minimum)))
-        return F.transform(positions, lambda at: F.struct(values[at].alias("hash"), at.alias("position")))
+        return F.transform(
+            positions, lambda at: F.struct(values[at].alias("hash"), at.alias("position"))
+        )
 
     return let(hashes, select)
 
@@ -91,21 +98,19 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def shared_positions(one: Column, other: Column) -> Column:
-    """Where two texts match: each shared ``hash`` with its first position in ``one`` and ``other``."""
+    """Where two texts match: each shared ``hash`` and its first position in either of them."""
 
-    def first_entries(fingerprint: Column) -> Column:
-        by_hash = F.array_sort(fingerprint)
-        firsts = let(
-            by_hash, lambda entries: F.filter(entries, lambda entry, at: ~entry["hash"].eqNullSafe(F.get(entries, at - 1)["hash"]))
+    def firsts(entries: Column) -> Column:
+        return F.filter(
+            entries, lambda e, at: ~e["hash"].eqNullSafe(F.get(entries, at - 1)["hash"])
         )
-        return F.map_from_entries(firsts)
 
-    paired = F.map_zip_with(
-        first_entries(one),
-        first_entries(other),
-        lambda hash_, here, there: F.struct(hash_.alias("hash"), here.alias("one"), there.alias("other")),
-    )
-    return F.filter(F.map_values(paired), lambda m: m["one"].isNotNull() & m["other"].isNotNull())
+    def match(value: Column, here: Column, there: Column) -> Column:
+        return F.struct(value.alias("hash"), here.alias("one"), there.alias("other"))
+
+    places = (F.map_from_entries(let(F.array_sort(side), firsts)) for side in (one, other))
+    paired = F.map_values(F.map_zip_with(*places, match))
+    return F.filter(paired, lambda pair: pair["one"].isNotNull() & pair["other"].isNotNull())
 
 
 def fingerprint_documents(

@@ -20,7 +20,8 @@ from tests.support import table_of
 # Names that the operators use for their results or on the way to them.
 CLASHING = (
     "score predicted spans kept ids n_tokens decoded secrets fingerprint class_id n_links doc "
-    "variant digest id row contaminated _doc _variant _digest _fields _row _id _contaminated _key _salt"
+    "variant digest id row contaminated _doc _variant _digest _fields _row _id "
+    "_contaminated _key _salt"
 ).split()
 
 ODD_TEXTS = [
@@ -52,7 +53,9 @@ def assert_columns_survive(result: DataFrame, *replaced: str) -> None:
     """Each clashing column occurs once, and is unchanged unless it is a result."""
     assert len(set(result.columns)) == len(result.columns)
     kept = [name for name in CLASHING if name not in replaced]
-    assert {tuple(row) for row in result.select(*kept).collect()} == {tuple(f"own {n}" for n in kept)}
+    assert {
+        tuple(row) for row in result.select(*kept).collect()
+    } == {tuple(f"own {n}" for n in kept)}
 
 
 def prose(chance: random.Random, words: int) -> str:
@@ -98,7 +101,9 @@ def jaccard_classes(texts: list[str | None], threshold: float = 0.8) -> list[tup
     return list(zip(range(len(texts)), classes, links))
 
 
-def overlap(text: str | None, items: dict, window: int = 13, slop: int = 0) -> tuple[int, int, list]:
+def overlap(
+    text: str | None, items: dict, window: int = 13, slop: int = 0
+) -> tuple[int, int, list]:
     """A text's words, those inside a match of some item's window, and the items that match."""
     words, hit, found = words_of(text), set(), set()
     places: dict[str, list[int]] = {}
@@ -118,8 +123,9 @@ def overlap(text: str | None, items: dict, window: int = 13, slop: int = 0) -> t
 
 def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """The secrets told by shape, from one search of the whole text for each kind."""
+    keyword = "(?ai:password|passwd|secret|token|api_?key)"
     kinds = [
-        ("assign", r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+        ("assign", keyword + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
         ("access", r"(AKIA[A-Z0-9]+)", 20),
         ("hex", r"([0-9a-f]+)", 24),
     ]

@@ -20,7 +20,10 @@ CHATS = {
     4: [SYSTEM, HELLO],
     5: [HELLO, ("assistant", "</s><|turn|>user<|text|>\\ <\\/s>")],
 }
-FRAGMENTS = st.lists(st.sampled_from(["<", "</s>", "/s>", "\\", "<|turn|>", "<|text|>", "\n", "a"])).map("".join)
+FRAGMENTS = (
+    st.lists(st.sampled_from(["<", "</s>", "/s>", "\\", "<|turn|>", "<|text|>", "\n", "a"]))
+    .map("".join)
+)
 
 
 def turns(spark, rows):
@@ -33,12 +36,17 @@ def trees_of(spark, chats, **limits):
 
 
 def read_back(trees):
-    rows = rows_of(read_chat_trees(trees, vocabulary_path(TOKENIZER_FILE)), "conv_id", "turns", "loss_text")
+    rows = rows_of(
+        read_chat_trees(trees, vocabulary_path(TOKENIZER_FILE)), "conv_id", "turns", "loss_text"
+    )
     return {conv: ([tuple(turn) for turn in said], loss) for conv, said, loss in rows}
 
 
 def expected(chats):
-    return {conv: (chat, "".join(t for role, t in chat if role == "assistant")) for conv, chat in chats.items()}
+    return {
+        conv: (chat, "".join(t for role, t in chat if role == "assistant"))
+        for conv, chat in chats.items()
+    }
 
 
 @given(said=st.lists(st.tuples(FRAGMENTS, FRAGMENTS), max_size=4))
@@ -67,7 +75,10 @@ def test_shared_turns_are_emitted_once_and_branches_do_not_see_each_other(spark)
 @pytest.mark.usefixtures("as_if_large")
 def test_a_common_first_turn_is_split_into_bounded_sequences(spark):
     chance = random.Random(1)
-    chats = {conv: [SYSTEM, ("user", f"{conv % 7}?"), ("assistant", prose(chance, 5))] for conv in range(200)}
+    chats = {
+        conv: [SYSTEM, ("user", f"{conv % 7}?"), ("assistant", prose(chance, 5))]
+        for conv in range(200)
+    }
     chats |= {conv: [SYSTEM, HELLO] for conv in range(200, 300)}
     trees = trees_of(spark, chats, max_tokens=400, max_conversations=20)
     assert all(len(tree.token_ids) <= 400 and len(tree.members) <= 20 for tree in trees.collect())
@@ -79,7 +90,9 @@ def test_odd_turns(spark):
     rows = [(1, at, "assistant", text) for at, text in enumerate([*ODD_TEXTS, long])]
     rows += [(2, None, "user", "last"), (2, 0, "user", "b"), (2, 0, "user", "b"), (2, 0, None, "a")]
     rows += [(None, 0, "user", "nobody's")]
-    trees = build_chat_trees(with_clashing_columns(turns(spark, rows)), vocabulary_path(TOKENIZER_FILE))
+    trees = build_chat_trees(
+        with_clashing_columns(turns(spark, rows)), vocabulary_path(TOKENIZER_FILE)
+    )
     assert read_back(trees) == expected(
         {
             1: [("assistant", text or "") for text in [*ODD_TEXTS, long]],

@@ -31,9 +31,18 @@ def expected(texts, items, *options):
 
 def test_hits_are_those_of_all_windows(spark):
     chance = random.Random(1)
-    items = {at: prose(chance, length) for at, length in enumerate([40, 30, 14, 13, 12, 2, 0, 25, 25, 25, 25])}
+    items = {
+        at: prose(chance, length)
+        for at, length in enumerate([40, 30, 14, 13, 12, 2, 0, 25, 25, 25, 25])
+    }
     items |= {11: items[0], 12: None, 13: "Zoë's", 14: "la " * 20}
-    texts = [*ODD_TEXTS, items[3][:30], items[3][30:], "LA, " * 15, prose(chance, 90_000) + " " + items[1]]
+    texts = [
+        *ODD_TEXTS,
+        items[3][:30],
+        items[3][30:],
+        "LA, " * 15,
+        prose(chance, 90_000) + " " + items[1],
+    ]
     for item in chance.choices([text for text in items.values() if text], k=80):
         cut = " ".join(item.split()[chance.randint(0, 3) : chance.randint(10, 45)])
         texts.append(f"{prose(chance, chance.randint(0, 50))} {cut}\n{chance.choice([cut, ''])}")
@@ -59,7 +68,9 @@ def test_a_benchmark_in_several_blocks_finds_the_same(spark):
     items = [(at, prose(random.Random(at), 20)) for at in range(6)]
     index = build_index(documents(spark, [text for _, text in items]))
     matches = search_index(index, benchmark(spark, items), 13, block_bytes=300)
-    assert rows_of(matches, "doc", "item", "start", "end") == [(at, str(at), 0, 20) for at in range(6)]
+    assert rows_of(matches, "doc", "item", "start", "end") == [
+        (at, str(at), 0, 20) for at in range(6)
+    ]
 
 
 def test_a_twentieth_of_the_words_contaminates(spark):
@@ -74,5 +85,10 @@ def test_a_twentieth_of_the_words_contaminates(spark):
 
 def test_empty_tables(spark):
     assert benchmark_overlap(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
-    assert rows_of(benchmark_overlap(documents(spark, ["a"]), benchmark(spark, [])), *RESULT) == [(0, 1, 0, [])]
-    assert rows_of(benchmark_overlap(documents(spark, [None]), benchmark(spark, [(1, "a")])), *RESULT) == [(0, 0, 0, [])]
+    assert rows_of(
+        benchmark_overlap(documents(spark, ["a"]), benchmark(spark, [])), *RESULT
+    ) == [(0, 1, 0, [])]
+    assert (
+        rows_of(benchmark_overlap(documents(spark, [None]), benchmark(spark, [(1, "a")])), *RESULT)
+        == [(0, 0, 0, [])]
+    )

@@ -32,11 +32,15 @@ def corpus(seed):
     common, passage, long = prose(chance, 150), prose(chance, 60), prose(chance, 30_000)
     texts = [edited(chance, common, chance.randint(0, 4)) for _ in range(120)]
     for original in (prose(chance, chance.randint(5, 200)) for _ in range(25)):
-        texts += [edited(chance, original, chance.randint(0, 3)) for _ in range(chance.randint(1, 4))]
+        texts += [
+            edited(chance, original, chance.randint(0, 3)) for _ in range(chance.randint(1, 4))
+        ]
     for _ in range(20):
         texts.append(edited(chance, texts[-1] if len(texts[-1]) > 900 else prose(chance, 200), 3))
     texts += [f"{passage} {prose(chance, chance.randint(1, 40))}" for _ in range(40)]
-    texts += [long, edited(chance, long, 99), long[:3000] + prose(chance, 9000), "Two words", "two, WORDS"]
+    texts += [
+        long, edited(chance, long, 99), long[:3000] + prose(chance, 9000), "Two words", "two, WORDS"
+    ]
     texts += [*ODD_TEXTS, *chance.choices(texts, k=30)]
     chance.shuffle(texts)
     return texts
@@ -55,7 +59,9 @@ def test_tiles_count_each_link_once(spark):
     assert rows_of(joined, "doc_id", "class_id", "n_links") == jaccard_classes(texts)
 
 
-@pytest.mark.parametrize(("threshold", "recall"), [(0.8, 0.9999), (0.8, 0.9), (0.5, 0.99), (0.95, 0.999), (1, 0.9)])
+@pytest.mark.parametrize(
+    ("threshold", "recall"), [(0.8, 0.9999), (0.8, 0.9), (0.5, 0.99), (0.95, 0.999), (1, 0.9)]
+)
 def test_banding_is_just_enough_for_the_recall(threshold, recall):
     bands, rows = Similarity(threshold=threshold, recall=recall).banding()
     assert 1 - (1 - threshold**rows) ** bands >= recall > 1 - (1 - threshold**rows) ** (bands - 1)
@@ -65,7 +71,11 @@ def test_pairs_at_the_threshold_meet_as_often_as_promised():
     similarity = Similarity(recall=0.9)
     bands, rows = similarity.banding()
     # Of 100 grams, the shorter text has the first 80.
-    texts = [" ".join(f"w{pair}x{at}" for at in range(length)) for pair in range(2000) for length in (104, 84)]
+    texts = [
+        " ".join(f"w{pair}x{at}" for at in range(length))
+        for pair in range(2000)
+        for length in (104, 84)
+    ]
     keys = band_hashes(pa.array(texts), similarity).flatten().to_numpy().reshape(-1, 2, bands)
     met = np.mean((keys[:, 0] == keys[:, 1]).any(axis=1))
     assert met == pytest.approx(1 - (1 - 0.8**rows) ** bands, abs=0.025)
@@ -73,11 +83,27 @@ def test_pairs_at_the_threshold_meet_as_often_as_promised():
 
 def test_repeated_rows_missing_ids_and_clashing_columns(spark):
     one, other, third = (prose(random.Random(seed), 100) for seed in range(3))
-    rows = [(5, one), (5, one), (None, one + " x"), (5, other), (None, third), (None, third), (8, None), (9, "")]
+    rows = [
+        (5, one),
+        (5, one),
+        (None, one + " x"),
+        (5, other),
+        (None, third),
+        (None, third),
+        (8, None),
+        (9, ""),
+    ]
     table = with_clashing_columns(rows_with_ids(spark, rows))
     joined = jaccard_join(table)
     assert rows_of(joined, "doc_id", "class_id", "n_links") == [
-        (None, None, 1), (None, None, 1), (None, 5, 2), (5, 5, 0), (5, 5, 2), (5, 5, 2), (8, 8, 1), (9, 8, 1),
+        (None, None, 1),
+        (None, None, 1),
+        (None, 5, 2),
+        (5, 5, 0),
+        (5, 5, 2),
+        (5, 5, 2),
+        (8, 8, 1),
+        (9, 8, 1),
     ]
     assert_columns_survive(joined, "class_id", "n_links")
     kept = drop_near_duplicates(table)

@@ -17,17 +17,35 @@ CHATTER = f"<p>{FIRST} I was there, and I disagree, strongly.</p>" * 5
 @pytest.mark.parametrize(
     "page",
     [
-        f"<header><h1>Site</h1></header><nav>{MENU}</nav><article>{STORY}</article><footer>{FIRST}</footer>",
-        f"<div class=a>{MENU}</div><div class=b>Buy now</div><div class=c>{STORY}</div><div class=d>© Us</div>",
+        f"<header><h1>Site</h1></header><nav>{MENU}</nav>"
+        f"<article>{STORY}</article><footer>{FIRST}</footer>",
+        f"<div class=a>{MENU}</div><div class=b>Buy now</div>"
+        f"<div class=c>{STORY}</div><div class=d>© Us</div>",
         f"<table><tr><td class=l>{MENU}<td class=r>{STORY}</table><div>Imprint</div>",
-        f"<main><article>{STORY}<section id=comments>{CHATTER}</section></article></main><aside>{CHATTER}</aside>",
-        f"<div class='page has-sidebar'><div class=post>{STORY}</div><div class=userComments>{CHATTER}</div></div>",
-        f"<form><div>Log in</div><article>{STORY}<form><p>Your mail, please.</p></form></article></form>",
-        f"<article>{STORY}<div class=ad-slot>{FIRST}</div><p hidden>{FIRST}</p>{MENU}</article><div>{FIRST}</div>",
-        f"<head><title>{FIRST}</title><style>p{{}}</style></head><script>'</p><p>x'</script><!-- <p>y -->{STORY}",
-        f"<div class=post><h1>Ice</h1><div class=body>{STORY.removeprefix('<h1>Ice</h1>')}</div></div>",
+        f"<main><article>{STORY}"
+        f"<section id=comments>{CHATTER}</section></article></main><aside>{CHATTER}</aside>",
+        f"<div class='page has-sidebar'><div class=post>{STORY}</div>"
+        f"<div class=userComments>{CHATTER}</div></div>",
+        f"<form><div>Log in</div><article>{STORY}<form>"
+        "<p>Your mail, please.</p></form></article></form>",
+        f"<article>{STORY}<div class=ad-slot>{FIRST}</div>"
+        f"<p hidden>{FIRST}</p>{MENU}</article><div>{FIRST}</div>",
+        f"<head><title>{FIRST}</title><style>p{{}}</style></head><script>'</p>"
+        f"<p>x'</script><!-- <p>y -->{STORY}",
+        "<div class=post><h1>Ice</h1>"
+        f"<div class=body>{STORY.removeprefix('<h1>Ice</h1>')}</div></div>",
+    ],
+    ids=[
+        "marked",
+        "ratios alone",
+        "table",
+        "comments",
+        "named",
+        "form",
+        "inserts",
+        "bare",
+        "heading outside",
     ],
-    ids=["marked", "ratios alone", "table", "comments", "named", "form", "inserts", "bare", "heading outside"],
 )
 def test_only_the_article_is_left(page):
     assert main_text(f"<!DOCTYPE html><html><body>{page}</body></html>") == TEXT
@@ -35,14 +53,19 @@ def test_only_the_article_is_left(page):
 
 def test_markup_within_blocks():
     page = (
-        "<article><p><b>Fish &amp; <i>chi</i>ps,\n\t &#8364;5&nbsp;each<br>today<p> See <a href=x>this</a>"
-        "<button>Like</button><span class=share>Share <span>it</span> now</span> &lt;p&gt; </article>"
+        "<article><p>"
+        "<b>Fish &amp; <i>chi</i>ps,\n\t &#8364;5&nbsp;each<br>today<p> See <a href=x>this</a>"
+        "<button>Like</button>"
+        "<span class=share>Share <span>it</span> now</span> &lt;p&gt; </article>"
     )
     assert main_text(page) == "Fish & chips, €5 each today\n\nSee this <p>"
 
 
 def test_a_short_article_beats_longer_furniture():
-    assert main_text(f"<div class=ad>{FIRST}</div><article><h1>a</h1><p>b</article><footer>{FIRST}") == "a\n\nb"
+    assert (
+        main_text(f"<div class=ad>{FIRST}</div><article><h1>a</h1><p>b</article><footer>{FIRST}")
+        == "a\n\nb"
+    )
 
 
 @pytest.mark.parametrize(
@@ -63,8 +86,13 @@ def test_odd_pages(page, text):
 
 def test_every_row_gets_a_text(spark):
     rows = [(1, None), (None, "<p>📖é"), (2, STORY), (2, STORY)]
-    pages = with_clashing_columns(table_of(spark, rows, "page_id long, html string")).selectExpr("*", "1 AS text")
+    pages = (
+        with_clashing_columns(table_of(spark, rows, "page_id long, html string"))
+        .selectExpr("*", "1 AS text")
+    )
     result = extract_main_text(pages)
-    assert rows_of(result, "page_id", "text", "n_chars") == [(None, "📖é", 2), (1, "", 0), *[(2, TEXT, len(TEXT))] * 2]
+    assert rows_of(result, "page_id", "text", "n_chars") == [
+        (None, "📖é", 2), (1, "", 0), *[(2, TEXT, len(TEXT))] * 2
+    ]
     assert_columns_survive(result)
     assert extract_main_text(pages.limit(0)).collect() == []

@@ -27,7 +27,10 @@ JUNK = [
 def labelled(seed, count):
     chance = random.Random(seed)
     texts = [prose(chance, chance.randint(40, 300)) for _ in range(count)]
-    return [(JUNK[at % 3](text.split()), 0) if at % 4 == 0 else (text, 1) for at, text in enumerate(texts)]
+    return [
+        (JUNK[at % 3](text.split()), 0) if at % 4 == 0 else (text, 1)
+        for at, text in enumerate(texts)
+    ]
 
 
 def labels(spark, rows):
@@ -38,7 +41,9 @@ def labels(spark, rows):
 def network(spark):
     texts, marks = zip(*labelled(1, 400))
     odd_labels = [(None, 1), (3, None), (5, 7), (1, 1), (9999, 0)]
-    return train_classifier(documents(spark, texts), labels(spark, [*enumerate(marks), *odd_labels]))
+    return train_classifier(
+        documents(spark, texts), labels(spark, [*enumerate(marks), *odd_labels])
+    )
 
 
 def test_held_out_texts_are_told_apart(spark, network):
@@ -50,7 +55,9 @@ def test_held_out_texts_are_told_apart(spark, network):
 def test_the_end_of_a_very_long_text_counts(spark, network):
     good = prose(random.Random(3), 40_000)
     texts = [good, good[:20_000] + JUNK[0](good.split())]
-    assert rows_of(score_quality(documents(spark, texts), network), "doc_id", "predicted") == [(0, 1), (1, 0)]
+    assert rows_of(
+        score_quality(documents(spark, texts), network), "doc_id", "predicted"
+    ) == [(0, 1), (1, 0)]
 
 
 @pytest.mark.parametrize("length", [0, 1, CHUNK_BYTES, CHUNK_BYTES + 1, 481, 5000])
@@ -91,5 +98,8 @@ def test_odd_rows_all_get_a_score(spark, network):
 
 def test_without_labels_nothing_is_rejected(spark):
     network = train_classifier(documents(spark, []), labels(spark, []))
-    assert rows_of(score_quality(documents(spark, ["a", None]), network), "score", "predicted") == [(0.5, 1)] * 2
+    assert (
+        rows_of(score_quality(documents(spark, ["a", None]), network), "score", "predicted")
+        == [(0.5, 1)] * 2
+    )
     assert score_quality(documents(spark, []), network).collect() == []

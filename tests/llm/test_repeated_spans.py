@@ -26,7 +26,9 @@ def corpus(seed):
     chance = random.Random(seed)
     line, passage, long = prose(chance, 12), prose(chance, 80), prose(chance, 30_000)
     texts = [
-        " ".join([prose(chance, chance.randint(0, 30)), shared, prose(chance, chance.randint(0, 30))])
+        " ".join(
+            [prose(chance, chance.randint(0, 30)), shared, prose(chance, chance.randint(0, 30))]
+        )
         for shared in chance.choices([line, passage, passage[chance.randint(0, 200) :], ""], k=150)
     ]
     texts += ["x" * 99, "x" * 100, "y" * 101, "abc" * 34, "é" * 5000, passage[:99], passage[:100]]
@@ -49,7 +51,9 @@ def test_crowded_anchors_are_split_without_changing_the_result(spark):
 @pytest.mark.parametrize("min_bytes", [1, 7, 23])
 def test_other_thresholds(spark, min_bytes):
     chance = random.Random(min_bytes)
-    texts = ["".join(chance.choices("ab\0", [20, 5, 1], k=chance.randint(0, 300))) for _ in range(60)]
+    texts = [
+        "".join(chance.choices("ab\0", [20, 5, 1], k=chance.randint(0, 300))) for _ in range(60)
+    ]
     assert removed(spark, texts, min_bytes=min_bytes) == removed_bytes(texts, min_bytes)
 
 
@@ -58,7 +62,9 @@ def test_repeated_rows_are_one_document_and_rows_without_an_id_come_last(spark):
     rows = rows_with_ids(spark, [(None, text), (-5, text), (-5, text), (7, None), (7, "short")])
     result = remove_repeated_spans(with_clashing_columns(rows))
     whole = text.encode()
-    assert rows_of(result, "doc_id", "kept") == [(None, b""), (-5, whole), (-5, whole), (7, b""), (7, b"short")]
+    assert rows_of(result, "doc_id", "kept") == [
+        (None, b""), (-5, whole), (-5, whole), (7, b""), (7, b"short")
+    ]
     assert_columns_survive(result, "spans", "kept")
 
 

@@ -35,7 +35,10 @@ def texts(folder):
 
 @pytest.fixture(scope="module")
 def items(folder):
-    return {item: support.words_of(t) for item, t in column(folder, "benchmark", "item_id", "text").items()}
+    return {
+        item: support.words_of(t)
+        for item, t in column(folder, "benchmark", "item_id", "text").items()
+    }
 
 
 def digest(data):
@@ -47,21 +50,36 @@ def packed(ids):
 
 
 def test_quality_scores(spark, folder):
-    labels, scores = column(folder, "labels", "doc_id", "quality"), rows_of(queries.quality_scores(spark, folder))
+    labels = column(folder, "labels", "doc_id", "quality")
+    scores = rows_of(queries.quality_scores(spark, folder))
     assert all(held == (zlib.crc32(str(doc).encode()) % 5 == 0) for doc, held, *_ in scores)
-    assert np.mean([labels[doc] == mark for doc, held, _, mark in scores if held and doc in labels]) >= 0.97
+    assert np.mean(
+        [labels[doc] == mark for doc, held, _, mark in scores if held and doc in labels]
+    ) >= 0.97
 
 
 def test_repeated_bytes(spark, folder, texts):
     assert rows_of(queries.repeated_bytes(spark, folder)) == [
         (doc, len(text.encode()), len(text.encode()) - len(kept), len(spans), digest(kept))
-        for (doc, text), (spans, kept) in zip(texts.items(), support.removed_bytes([*texts.values()], 100))
+        for (doc, text), (spans, kept) in zip(
+            texts.items(), support.removed_bytes([*texts.values()], 100)
+        )
     ]
 
 
 def test_stored_tokens(spark, folder, texts):
-    ids = [[*each.ids, 2] for each in support.library_tokenizer().encode_batch([*texts.values()], add_special_tokens=False)]
-    expected = zip(texts, accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, map(packed, ids)))
+    ids = [
+        [*each.ids, 2]
+        for each in support.library_tokenizer().encode_batch(
+            [*texts.values()], add_special_tokens=False
+        )
+    ]
+    expected = zip(
+        texts,
+        accumulate(map(len, ids), initial=0),
+        map(len, ids),
+        map(zlib.crc32, map(packed, ids)),
+    )
     assert rows_of(queries.stored_tokens(spark, folder)) == list(expected)
 
 
@@ -71,7 +89,10 @@ def test_page_texts(spark, folder):
         plain = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
         return "\n\n".join(filter(None, plain))
 
-    expected = [(page, article(source)) for page, source in column(folder, "pages", "page_id", "html").items()]
+    expected = [
+        (page, article(source))
+        for page, source in column(folder, "pages", "page_id", "html").items()
+    ]
     assert rows_of(queries.page_texts(spark, folder), "page_id", "text") == expected
 
 
@@ -83,7 +104,10 @@ def test_byte_pair_round_trip(spark, folder, texts):
 
 def test_near_duplicate_classes(spark, folder, texts):
     docs = list(texts)
-    expected = [(docs[at], docs[name], links) for at, name, links in support.jaccard_classes([*texts.values()])]
+    expected = [
+        (docs[at], docs[name], links)
+        for at, name, links in support.jaccard_classes([*texts.values()])
+    ]
     assert rows_of(queries.near_duplicate_classes(spark, folder)) == expected
 
 
@@ -91,7 +115,9 @@ def test_secret_spans(spark, folder, texts):
     for doc, *counts, base, listed in rows_of(queries.secret_spans(spark, folder)):
         spans = support.base_secrets(texts[doc])
         spelt = [":".join(map(str, span)) for span in spans]
-        assert counts == [sum(kind == span[0] for span in spans) for kind in ("assign", "access", "hex")]
+        assert counts == [
+            sum(kind == span[0] for span in spans) for kind in ("assign", "access", "hex")
+        ]
         assert base == digest(",".join(spelt)) and set(spelt) <= set(listed.split(","))
 
 
@@ -116,25 +142,40 @@ def test_each_stage_does_its_part(spark, folder, texts, items, tmp_path):
     docs = queries.read_table(spark, folder, "documents")
     outputs = through_stages(spark, docs, folder, tmp_path)
     assert all(output.dtypes == docs.dtypes for output in outputs[:-1])
-    good, single, clean, blanked = (dict(rows_of(output, "doc_id", "text")) for output in outputs[:-1])
+    good, single, clean, blanked = (
+        dict(rows_of(output, "doc_id", "text")) for output in outputs[:-1]
+    )
 
     labels = column(folder, "labels", "doc_id", "quality")
     assert np.mean([(doc in good) == label for doc, label in labels.items()]) >= 0.99
-    assert list(single) == [doc for doc, (at, name, _) in zip(good, support.jaccard_classes([*good.values()])) if at == name]
+    assert list(single) == [
+        doc
+        for doc, (at, name, _) in zip(good, support.jaccard_classes([*good.values()]))
+        if at == name
+    ]
     overlaps = {doc: support.overlap(text, items) for doc, text in single.items()}
-    assert list(clean) == [doc for doc, (words, hit, _) in overlaps.items() if not hit or 20 * hit < words]
+    assert list(clean) == [
+        doc for doc, (words, hit, _) in overlaps.items() if not hit or 20 * hit < words
+    ]
     assert len(texts) > len(good) > len(single) > len(clean) == len(blanked)
     assert not any(map(support.base_secrets, blanked.values()))
-    assert all((blanked[doc] != text) == bool(support.base_secrets(text)) for doc, text in clean.items())
+    assert all(
+        (blanked[doc] != text) == bool(support.base_secrets(text)) for doc, text in clean.items()
+    )
 
-    expected = [(doc, packed(support.library_encoding().encode_ordinary(text))) for doc, text in blanked.items()]
+    expected = [
+        (doc, packed(support.library_encoding().encode_ordinary(text)))
+        for doc, text in blanked.items()
+    ]
     assert rows_of(outputs[-1], "doc_id", "ids") == expected
     assert rows_of(corpus_pipeline.run(spark, folder), "doc_id", "ids") == expected
 
 
 def test_stages_cope_with_odd_rows_and_with_none(spark, folder, tmp_path):
     rows = [*enumerate(support.ODD_TEXTS, -20), (None, "no id"), (-1, "twice"), (-1, "twice")]
-    docs = support.with_clashing_columns(support.rows_with_ids(spark, rows)).withColumn("n_chars", F.lit(None).cast("long"))
+    docs = support.with_clashing_columns(support.rows_with_ids(spark, rows)).withColumn(
+        "n_chars", F.lit(None).cast("long")
+    )
     *filtered, encoded = through_stages(spark, docs, folder, tmp_path / "odd")
     assert all(output.columns == docs.columns for output in filtered)
     assert [output.count() for output in (*filtered, encoded)] == [len(rows)] + [len(rows) - 2] * 4

@@ -20,25 +20,40 @@ from tests.llm.support import (
 from tests.support import rows_of
 
 FRAGMENTS = [
-    "token", "PassWord", "passwd", "secret", "API_KEY", "apikey", "ſecret", "=", ":", " ", '"', "'", "\n",
-    "AKIA", "akia", "EXAMPLE0", "0123456789ab", "f", "F", "é📖", "x.y",
+    *"token PassWord passwd secret API_KEY apikey ſecret AKIA akia EXAMPLE0".split(),
+    *"0123456789ab f F é📖 x.y".split(),
+    *"=: \"'\n",
 ]
 HEX = "0123456789abcdef" * 2
 
 
 def spelt(number, digits, length):
-    return "".join(digits[number // len(digits) ** place % len(digits)] for place in reversed(range(length)))
+    return "".join(
+        digits[number // len(digits) ** place % len(digits)] for place in reversed(range(length))
+    )
 
 
 def with_crc(prefix):
     body = "MadeUpForTheTest" + "x" * 14
-    return prefix + body + spelt(zlib.crc32(body.encode()), string.digits + string.ascii_uppercase + string.ascii_lowercase, 6)
+    return (
+        prefix
+        + body
+        + spelt(
+            zlib.crc32(body.encode()),
+            string.digits + string.ascii_uppercase + string.ascii_lowercase,
+            6,
+        )
+    )
 
 
 def wallet_key():
     data = bytes.fromhex("0488ade4") + bytes(74)
     data += hashlib.sha256(hashlib.sha256(data).digest()).digest()[:4]
-    digits = [c for c in string.digits + string.ascii_uppercase + string.ascii_lowercase if c not in "0OIl"]
+    digits = [
+        c
+        for c in string.digits + string.ascii_uppercase + string.ascii_lowercase
+        if c not in "0OIl"
+    ]
     return spelt(int.from_bytes(data), digits, 111)
 
 
@@ -54,7 +69,12 @@ def test_the_prefilter_loses_and_adds_nothing(parts):
 
 @pytest.mark.parametrize(
     ("kind", "secret"),
-    [("github", with_crc("ghp_")), ("npm", with_crc("npm_")), ("wallet", wallet_key()), ("card", "4000 0000 0000 0002")],
+    [
+        ("github", with_crc("ghp_")),
+        ("npm", with_crc("npm_")),
+        ("wallet", wallet_key()),
+        ("card", "4000 0000 0000 0002"),
+    ],
 )
 def test_a_wrong_checksum_is_no_secret(kind, secret):
     assert scanned(f"é card no. {secret}.") == [(kind, 11, 11 + len(secret))]
@@ -67,8 +87,16 @@ def test_a_private_key_is_found_whole():
 
 
 def test_odd_and_long_rows(spark):
-    texts = [*ODD_TEXTS, "é " * 500_000 + f"token = '{HEX}'", "0" * 300_000, "token=" * 50_000, "AKIA" * 5]
-    rows = with_clashing_columns(rows_with_ids(spark, [*enumerate(texts), (None, HEX), (None, HEX)]))
+    texts = [
+        *ODD_TEXTS,
+        "é " * 500_000 + f"token = '{HEX}'",
+        "0" * 300_000,
+        "token=" * 50_000,
+        "AKIA" * 5,
+    ]
+    rows = with_clashing_columns(
+        rows_with_ids(spark, [*enumerate(texts), (None, HEX), (None, HEX)])
+    )
     result = find_secrets(rows)
     found = rows_of(result, "text", "secrets")
     assert len(found) == len(texts) + 2

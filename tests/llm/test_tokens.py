@@ -73,7 +73,10 @@ def test_a_full_cache_starts_afresh(tokenizer, monkeypatch):
 @pytest.mark.parametrize("ranks", [RANKS_FILE, "byte_bpe_multi_50k.tiktoken"])
 def test_long_words_merge_as_in_the_library(ranks):
     glued = "".join(filter(str.isalpha, prose(random.Random(1), 400)))
-    runs = [unit * count for unit, count in product(["a", "ab", "-", "=", "0", " ", "\n", "数"], [65, 66, 131])]
+    runs = [
+        unit * count
+        for unit, count in product(["a", "ab", "-", "=", "0", " ", "\n", "数"], [65, 66, 131])
+    ]
     texts = [glued, *runs, "a" * 20_001]
     encoded = BytePairCodec(read_ranks(vocabulary_path(ranks))).encode(pa.array(texts))
     assert split(*encoded) == [library_encoding(ranks).encode_ordinary(text) for text in texts]
@@ -116,12 +119,16 @@ def test_a_limited_code_is_the_shortest_within_its_limit():
     lengths = code_lengths(counts, 4)
     allowed = (np.array(option) for option in product(range(1, 5), repeat=len(counts)))
     assert lengths.max() == 4 and (0.5**lengths).sum() == 1
-    assert lengths @ counts == min(option @ counts for option in allowed if (0.5**option).sum() <= 1)
+    assert lengths @ counts == min(
+        option @ counts for option in allowed if (0.5**option).sum() <= 1
+    )
     with pytest.raises(ValueError, match="at most 2 bits"):
         code_lengths(counts, 2)
 
 
-@given(rows=st.lists(st.lists(st.integers(0, 29), max_size=40), max_size=8), block=st.integers(1, 9))
+@given(
+    rows=st.lists(st.lists(st.integers(0, 29), max_size=40), max_size=8), block=st.integers(1, 9)
+)
 def test_rows_survive_coding_with_the_longest_codes(rows, block):
     code = HuffmanCode(np.arange(30), code_lengths(2 ** np.arange(30), 12), block)
     ids = np.array([token for row in rows for token in row], TOKEN_ID)
@@ -140,20 +147,33 @@ def test_a_block_decodes_without_those_before_it():
 def test_token_files_hold_the_documents_in_order(spark, tmp_path):
     chance = random.Random(3)
     texts = [*ODD_TEXTS, *(prose(chance, count) for count in (60_000, *range(40)))]
-    rows = [*((7 * at - 20, text) for at, text in enumerate(texts)), (10**15, "x"), (10**15, "x"), (None, "y")]
-    encoded = tokenize(with_clashing_columns(rows_with_ids(spark, rows)), vocabulary_path(TOKENIZER_FILE), 2)
+    rows = [
+        *((7 * at - 20, text) for at, text in enumerate(texts)),
+        (10**15, "x"),
+        (10**15, "x"),
+        (None, "y"),
+    ]
+    encoded = tokenize(
+        with_clashing_columns(rows_with_ids(spark, rows)), vocabulary_path(TOKENIZER_FILE), 2
+    )
     write_token_files(encoded, str(tmp_path / "tokens"))
 
     ids = [[*library_ids(text), 2] for _, text in rows]
-    expected = zip(accumulate(map(len, ids), initial=0), (doc for doc, _ in rows), map(len, ids), ids)
-    stored = rows_of(read_token_files(spark, str(tmp_path / "tokens")), "start", "doc_id", "n_tokens", "ids")
+    expected = zip(
+        accumulate(map(len, ids), initial=0), (doc for doc, _ in rows), map(len, ids), ids
+    )
+    stored = rows_of(
+        read_token_files(spark, str(tmp_path / "tokens")), "start", "doc_id", "n_tokens", "ids"
+    )
     assert [(*row, as_list(packed)) for *row, packed in stored] == list(expected)
     files = sorted((tmp_path / "tokens" / "documents").glob("*.parquet"))
     written = [row.doc_id for file in files for row in spark.read.parquet(str(file)).collect()]
     assert len(files) > 1 and written == [doc for doc, _ in rows]
 
 
-@pytest.mark.parametrize("rows", [[], [(1, None)], [(1, b""), (2, bytes(8))]], ids=["none", "null", "one id"])
+@pytest.mark.parametrize(
+    "rows", [[], [(1, None)], [(1, b""), (2, bytes(8))]], ids=["none", "null", "one id"]
+)
 def test_token_files_with_next_to_nothing(spark, tmp_path, rows):
     write_token_files(table_of(spark, rows, "doc_id long, ids binary"), str(tmp_path / "tokens"))
     stored = rows_of(read_token_files(spark, str(tmp_path / "tokens")), "doc_id", "ids")

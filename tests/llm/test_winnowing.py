@@ -15,7 +15,13 @@ from colophon.llm.winnowing import (
     shared_positions,
     winnow,
 )
-from tests.llm.support import ODD_TEXTS, assert_columns_survive, documents, prose, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    assert_columns_survive,
+    documents,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import evaluated, plan_of, table_of
 
 BITS = 2**64 - 1
@@ -27,9 +33,16 @@ def turned(value, steps):
 
 
 def compared(spark, function, pairs):
-    texts = table_of(spark, [(at, *pair) for at, pair in enumerate(pairs)], "at int, one string, other string")
+    texts = table_of(
+        spark, [(at, *pair) for at, pair in enumerate(pairs)], "at int, one string, other string"
+    )
     prints = texts.select("at", winnow("one").alias("one"), winnow("other").alias("other"))
-    return [value for _, value in sorted(prints.select("at", function(F.col("one"), F.col("other"))).collect())]
+    return [
+        value
+        for _, value in sorted(
+            prints.select("at", function(F.col("one"), F.col("other"))).collect()
+        )
+    ]
 
 
 def test_each_hash_rolls_on_from_the_one_before(spark):
@@ -38,7 +51,10 @@ def test_each_hash_rolls_on_from_the_one_before(spark):
     (hashes,) = evaluated(spark, lambda column: rolling_hashes(column, 5), [values], "array<long>")
     assert len(hashes) == 36
     for at in range(35):
-        assert hashes[at + 1] & BITS == turned(hashes[at] & BITS, 1) ^ turned(values[at], 5) ^ values[at + 5]
+        assert (
+            hashes[at + 1] & BITS
+            == turned(hashes[at] & BITS, 1) ^ turned(values[at], 5) ^ values[at + 5]
+        )
 
 
 @pytest.mark.parametrize("window", [1, 4, 8])
@@ -48,14 +64,21 @@ def test_the_rightmost_minimum_of_each_window_is_kept(spark, window):
     selected = evaluated(spark, lambda column: select_minima(column, window), lists, "array<long>")
     for values, entries in zip(lists, selected):
         starts = range(max(len(values) - window + 1, 1) if values else 0)
-        places = {min(range(at, len(values))[:window], key=lambda p: (values[p], -p)) for at in starts}
-        assert [tuple(entry) for entry in entries] == [(values[place], place) for place in sorted(places)]
+        places = {
+            min(range(at, len(values))[:window], key=lambda p: (values[p], -p)) for at in starts
+        }
+        assert [tuple(entry) for entry in entries] == [
+            (values[place], place) for place in sorted(places)
+        ]
 
 
 def test_a_shared_run_of_the_guaranteed_length_is_always_found(spark):
     chance = random.Random(2)
     runs = [prose(chance, WINDOW + GRAM_WORDS - 1) for _ in range(40)]
-    pairs = [(f"{prose(chance, 30)} {run} {prose(chance, 9)}", f"{prose(chance, 7)} {run.upper()}") for run in runs]
+    pairs = [
+        (f"{prose(chance, 30)} {run} {prose(chance, 9)}", f"{prose(chance, 7)} {run.upper()}")
+        for run in runs
+    ]
     for matches in compared(spark, shared_positions, pairs):
         assert matches and all(match.one - 30 == match.other - 7 for match in matches)
 
@@ -64,13 +87,23 @@ def test_likeness_follows_the_shared_text_to_its_end(spark):
     chance = random.Random(3)
     long, other = prose(chance, 60_000), prose(chance, 60_000)
     half = len(long) // 2
-    pairs = [(long, long), (long, other[:half] + long[half:]), (long, other), (None, "?"), ("a", ""), ("A!", "a")]
+    pairs = [
+        (long, long),
+        (long, other[:half] + long[half:]),
+        (long, other),
+        (None, "?"),
+        ("a", ""),
+        ("A!", "a"),
+    ]
     assert compared(spark, likeness, pairs) == pytest.approx([1, 1 / 3, 0, 1, 0, 1], abs=0.02)
 
 
 def test_odd_rows_need_neither_python_nor_a_shuffle(spark):
     result = fingerprint_documents(with_clashing_columns(documents(spark, ODD_TEXTS)))
-    assert [len(row.fingerprint) > 0 for row in result.orderBy("doc_id").collect()] == [False] * 4 + [True] * 4
+    assert (
+        [len(row.fingerprint) > 0 for row in result.orderBy("doc_id").collect()]
+        == [False] * 4 + [True] * 4
+    )
     assert_columns_survive(result, "fingerprint")
     assert fingerprint_documents(documents(spark, [])).collect() == []
     plan = plan_of(fingerprint_documents(spark.range(3).selectExpr("string(id) AS text")))
