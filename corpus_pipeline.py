@@ -2,7 +2,7 @@
 
 Poor documents go, one of each group of near duplicates stays, documents that hold benchmark
 passages go, secrets are blanked out, and what is left is encoded. Each stage reads all that the one
-before it wrote, from Parquet in the cluster's shared folder, so a lost executor costs only its tasks.
+before it wrote, from Parquet in the shared folder, so a lost executor costs only its own tasks.
 
 All stages but the last return the columns that they were given. A null text is judged as the empty
 one and stays null. Repeated rows are near duplicates, and an empty table gives an empty result.
@@ -46,10 +46,12 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with their BPE ``ids`` and ``n_tokens``. Fails unless the ids decode to the text."""
+    """All documents with BPE ``ids`` and ``n_tokens``. Fails unless the ids decode to the text."""
     encoded = encode_documents(docs, vocabulary_path(RANKS_FILE), and_decode=True)
     is_intact = F.col("decoded") == unicode_of("text").cast("binary")
-    ids = F.when(is_intact, F.col("ids")).otherwise(F.raise_error("ids do not decode to their text"))
+    ids = (
+        F.when(is_intact, F.col("ids")).otherwise(F.raise_error("ids do not decode to their text"))
+    )
     return encoded.withColumn("ids", ids).drop("decoded")
 
 
@@ -63,7 +65,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. A stage's table goes once the next is written."""
+    """Apply the stages to the folder's ``documents``, keeping each table until the next is done."""
     *earlier, (last_name, last) = STAGES
     docs = read_texts(spark, sf_dir)
     with Scratch(spark, "stage") as scratch:
