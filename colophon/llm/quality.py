@@ -3,6 +3,9 @@
 A text is cut into overlapping chunks that cover all of it. Learned filters slide over each chunk
 and keep their strongest response. A hidden layer turns these into a verdict on the chunk, and the
 mean verdict becomes one probability, so a long text is judged by all its parts alike.
+
+A filter cannot tell that bytes repeat, whichever they are. So a byte that ends a repeat of nearby
+bytes reaches the filters as a symbol of its own, an *echo*.
 """
 
 from dataclasses import dataclass, fields
@@ -20,8 +23,11 @@ CHUNK_BYTES = 256
 OVERLAP_BYTES = 32
 FILTER_BYTES = 4
 
-# The symbol that fills the only chunk of a short text.
-_PADDING = 256
+# An echo ends eight bytes that also stand at most so many places before.
+ECHO_REACH = 24
+
+# The symbols beside the bytes. Padding fills the only chunk of a short text.
+_ECHO, _PADDING = 256, 257
 
 # So many chunks are convolved at a time that their responses stay in the processor's cache.
 _CHUNKS_PER_SLAB = 16
@@ -112,11 +118,25 @@ def cut_chunks(texts: pa.Array, most: int | None = None) -> tuple[np.ndarray, np
     last_starts = np.repeat(np.maximum(lengths - CHUNK_BYTES, 0), counts)
     starts = ranges(0, counts) * last_starts // np.repeat(np.maximum(counts - 1, 1), counts)
     windows = sliding_window_view(np.pad(flat, (0, CHUNK_BYTES)), CHUNK_BYTES)
-    chunks = windows[np.repeat(text_bounds[:-1], counts) + starts].astype(np.uint16)
+    chunks = _with_echoes(windows[np.repeat(text_bounds[:-1], counts) + starts])
     chunks[np.arange(CHUNK_BYTES) >= np.repeat(lengths, counts)[:, None]] = _PADDING
     return chunks, bounds_of(counts)
 
 
+def _with_echoes(chunks: np.ndarray) -> np.ndarray:
+    symbols = chunks.astype(np.uint16)
+    for at in range(0, len(chunks), 8 * _CHUNKS_PER_SLAB):
+        slab = chunks[at : at + 8 * _CHUNKS_PER_SLAB]
+        eights = (
+            np.ndarray((CHUNK_BYTES - 7, len(slab)), "u8", slab, strides=(1, CHUNK_BYTES)).copy()
+        )
+        echoes = np.zeros(eights.shape, bool)
+        for distance in range(1, ECHO_REACH + 1):
+            echoes[distance:] |= eights[distance:] == eights[:-distance]
+        symbols[at : at + len(slab), 7:][echoes.T] = _ECHO
+    return symbols
+
+
 def train_classifier(
     documents: DataFrame,
     labels: DataFrame,

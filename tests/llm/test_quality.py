@@ -69,6 +69,15 @@ def test_chunks_cover_every_run_of_bytes(length):
     assert all(any(text[at : at + 32] in chunk for chunk in own) for at in range(length))
 
 
+def test_only_nearby_repeats_within_a_text_are_echoes():
+    chunks, _ = cut_chunks(
+        pa.array(["so long so long so", "so long so", f"abcdefgh{'.,' * 9}abcdefgh"])
+    )
+    assert [
+        np.flatnonzero(chunk == 256).tolist() for chunk in chunks
+    ] == [[15, 16, 17], [], [*range(17, 26)]]
+
+
 def test_the_gradient_is_the_slope_of_the_loss(spark):
     texts, marks = zip(*labelled(4, 8))
     few = Training(steps=3, filters=4, hidden_units=3)
