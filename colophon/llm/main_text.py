@@ -59,7 +59,8 @@ _FURNITURE_WORDS = frozenset(
     "recommended related replies reply share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
-_LAYOUT_WORDS = frozenset("has no with without".split())
+# Words which show that a name describes the content, as in ``has-sidebar`` or ``tag-social``.
+_DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？،؟।]")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -195,10 +196,10 @@ def _is_hidden(values: dict[str, str | None]) -> bool:
 
 
 def _furniture_word(values: dict[str, str | None]) -> str:
-    """The word by which an element names itself as furniture. ``has-sidebar`` is no such name."""
+    """The word by which an element names itself as furniture, if any."""
     for name in " ".join(values.get(key) or "" for key in ("class", "id", "role")).split():
         words = [word.lower() for word in _NAME_WORDS.findall(name)]
-        if _LAYOUT_WORDS.isdisjoint(words):
+        if _DESCRIBING_WORDS.isdisjoint(words):
             for word in words:
                 if word in _FURNITURE_WORDS:
                     return word
