@@ -7,6 +7,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Self
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_checkpoints: WeakSet[DataFrame] = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's part of the folder that ``spark.checkpoint.dir`` names.
@@ -45,9 +48,12 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute the rows now and cut their lineage, unless they come straight from this function."""
+    if rows not in _checkpoints:
+        shared_folder(rows.sparkSession)
+        rows = rows.checkpoint()
+        _checkpoints.add(rows)
+    return rows
 
 
 def as_work_table(rows: DataFrame, label: str) -> DataFrame:

@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 import pytest
 
 from colophon.distributed.pagerank import pagerank
-from colophon.sources.workspace import Scratch, shared_folder
+from colophon.sources.workspace import Scratch, checkpointed, shared_folder
 
 
 def work_folders(spark, label):
@@ -23,6 +23,12 @@ def test_scratch_tables_go_when_released_or_when_the_block_fails(spark):
     assert work_folders(spark, "passing") == []
 
 
+def test_a_checkpoint_is_not_written_twice(spark):
+    once = checkpointed(spark.range(3))
+    assert checkpointed(once) is once
+    assert checkpointed(once.where("id > 0")).count() == 2
+
+
 def test_pagerank_keeps_none_of_its_rounds(spark):
     scores = pagerank(spark.range(20).selectExpr("id", "id + 1"))
     assert work_folders(spark, "scores") == [] and scores.count() == 21
