@@ -132,9 +132,9 @@ def test_screening_withdrawing_and_upkeep(spark, tables, table, tmp_path):
         **places,
     )
     loaded = dict(spark.read.parquet(str(verdicts)).select("drop_id", "loaded_count").collect())
-    run("withdraw", records=tables["records"], drop_ids=1, **places)
+    run("withdraw", records=tables["records"], drop_ids=2, **places)
     run("upkeep", **places)
-    assert spark.table(table).count() == sum(loaded.values()) - loaded[1] < sum(loaded.values())
+    assert spark.table(table).count() == sum(loaded.values()) - loaded[2] < sum(loaded.values())
     assert len(list((tmp_path / "books").glob("*.parquet"))) == 1
 
 

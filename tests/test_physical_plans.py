@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from colophon.functions.json_lines import END_MARK
 from colophon.operators.cleansing import build_books
 from colophon.plans import all_reports
 from colophon.sources.dump import read_dump
@@ -27,7 +28,7 @@ def test_the_load_parses_each_line_once_and_does_not_shuffle(spark, tmp_path):
     (tmp_path / "dump.json").write_text("{}")
     with settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
         plan = plan_of(build_books(read_dump(spark, str(tmp_path))))
-    assert plan.count("from_json(StructField(values") == 1
+    assert plan.count(f"from_json(StructField({END_MARK},ArrayType") == 1
     assert "Exchange" not in plan
     assert "Python" not in plan
 
