@@ -37,6 +37,9 @@ from colophon.sources.workspace import Scratch, as_work_table
 MIN_BYTES = 100
 PIECES_PER_ANCHOR = 2000
 
+# The lengths of the anchors that are tried in turn, as shares of a window.
+_ANCHOR_PERCENTS = (40, 85, 100)
+
 _DIGIT_BYTES = 5
 _SUFFIXES_PER_SORT = 1 << 17
 _PLACE_BITS = 16
@@ -44,6 +47,7 @@ _WINDOWS_PER_SCAN = 1 << 15
 _BYTES_PER_CUT = 1 << 18
 
 _RUN = "doc long, variant int, start int, end int"
+_PIECE = "doc long, variant int, start int, anchor long, bytes binary"
 _SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -63,29 +67,38 @@ def find_repeated_spans(
         raise ValueError(f"min_bytes must be from 1 to {_WINDOWS_PER_SCAN}")
     key = named(document_key(id_column, text_column))
     texts = documents.select(*key, bytes_of(text_column).alias("bytes"))
-    first_anchor, *longer_anchors = sorted({-(-min_bytes * share // 100) for share in (40, 85, 100)})
+    anchor_lengths = sorted({-(-min_bytes * percent // 100) for percent in _ANCHOR_PERCENTS})
 
     with Scratch(documents.sparkSession, "suffixes") as scratch:
-        recurring = scratch.table(_recurring_runs(texts, min_bytes, first_anchor))
-        pieces = scratch.table(_distinct(_pieces_of_runs(texts, recurring, min_bytes)))
+        # Where runs and pieces are cut depends on how rows were batched. They are shuffled only
+        # from stored tables, so that a task that is run again sends the same rows as before.
+        anchored = scratch.table(_anchored_runs(texts, min_bytes, anchor_lengths[0]))
+        recurring = scratch.table(_joined_runs(_recurring_runs(anchored), 1))
+        scratch.release(anchored)
+        unsettled = scratch.table(_stretches(texts, recurring, min_bytes))
         settled = []
-        for anchor_bytes in longer_anchors:
+        for anchor_bytes in anchor_lengths:
+            cut = partial(_cut_pieces, min_bytes=min_bytes, anchor_bytes=anchor_bytes)
+            pieces = scratch.table(_distinct(unsettled.mapInArrow(cut, _PIECE)))
+            scratch.release(unsettled)
             counts = pieces.groupBy("anchor").count()
             crowded = scratch.table(counts.where(F.col("count") > pieces_per_anchor).drop("count"))
-            if crowded.isEmpty():
+            if anchor_bytes == min_bytes or crowded.isEmpty():
                 break
             settled.append(join_lookup(pieces, crowded, ["anchor"], "left_anti"))
-            recut = partial(_cut_pieces, min_bytes=min_bytes, anchor_bytes=anchor_bytes)
-            unsettled = join_lookup(pieces, crowded, ["anchor"], "left_semi")
-            pieces = scratch.table(_distinct(unsettled.mapInArrow(recut, pieces.schema)))
+            unsettled = scratch.table(join_lookup(pieces, crowded, ["anchor"], "left_semi"))
 
-        firsts = (
+        firsts = scratch.table(
             reduce(lambda one, other: one.unionByName(other), settled, pieces)
             .repartition("anchor")
             .sortWithinPartitions("anchor", "doc", "variant", "start")
             .mapInArrow(partial(_first_occurrences, min_bytes=min_bytes), _RUN)
         )
-        return as_work_table(_spans(recurring, firsts, min_bytes), "spans")
+        candidates = recurring.select(
+            "doc", "variant", F.inline("spans"), F.lit(False).alias("is_first")
+        )
+        runs = candidates.unionByName(firsts.withColumn("is_first", F.lit(True)))
+        return as_work_table(_joined_runs(runs, min_bytes), "spans")
 
 
 def remove_repeated_spans(
@@ -112,44 +125,52 @@ def remove_repeated_spans(
 
 def _without(text: Column, spans: Column) -> Column:
     def gaps(data: Column) -> Column:
-        starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(data))
+        starts = F.array_prepend(spans["end"], 0)
+        ends = F.array_append(spans["start"], F.length(data))
         return F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
 
     return F.array_join(let(text, gaps), "").cast("binary")
 
 
-def _recurring_runs(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
-    """The runs of windows, from ``start`` up to ``end``, whose anchor occurs anywhere else."""
+def _anchored_runs(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
+    """The runs of windows, from ``start`` up to ``end``, and whether each ``recurs`` in its batch.
+
+    Only one run per batch keeps its ``anchor``, so a hot anchor is not a hot key.
+    """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, starts, ends, anchors = _anchor_runs(batch["bytes"], min_bytes, anchor_bytes)
-            # Within a batch, only an anchor's first run has to meet the other batches' runs.
-            _, first, group, counts = np.unique(anchors, True, True, True)
-            salts = np.arange(1, len(anchors) + 1, dtype=np.int32)
-            salts[first] = 0
-            found = {"anchor": anchors, "salt": salts, "recurs": counts[group] > 1}
+            _, heads, group, counts = np.unique(
+                anchors, return_index=True, return_inverse=True, return_counts=True
+            )
+            follows = heads[group] != np.arange(len(anchors))
+            found = {"anchor": pa.array(anchors, mask=follows), "recurs": counts[group] > 1}
             yield pa.record_batch(_runs(batch, rows, starts, ends) | found)
 
-    met = F.count("*").over(Window.partitionBy("anchor", "salt")) > 1
-    return (
-        texts.mapInArrow(runs, f"{_RUN}, anchor long, salt int, recurs boolean")
-        .withColumn("recurs", F.col("recurs") | met)
-        .where("recurs")
-        .drop("salt", "recurs")
-    )
+    return texts.mapInArrow(runs, f"{_RUN}, anchor long, recurs boolean")
 
 
-def _pieces_of_runs(texts: DataFrame, runs: DataFrame, min_bytes: int) -> DataFrame:
-    def piece(data: Column, run: Column) -> Column:
-        length = run["end"] - run["start"] + min_bytes - 1
-        return run.withField("bytes", F.substring(data, run["start"] + 1, length))
+def _recurring_runs(anchored: DataFrame) -> DataFrame:
+    """The runs whose anchor occurs anywhere else."""
+    is_head = F.col("anchor").isNotNull()
+    met = F.count("*").over(Window.partitionBy("anchor")) > 1
+    heads = anchored.where(is_head).withColumn("recurs", F.col("recurs") | met)
+    recurring = heads.unionByName(anchored.where(~is_head)).where("recurs")
+    return recurring.drop("anchor", "recurs").withColumn("is_first", F.lit(False))
 
-    listed = runs.groupBy("doc", "variant").agg(
-        F.collect_set(F.struct("start", "end", "anchor")).alias("runs")
-    )
-    pieces = let(F.col("bytes"), lambda data: F.transform("runs", lambda run: piece(data, run)))
-    return texts.join(listed, ["doc", "variant"]).select("doc", "variant", F.inline_outer(pieces))
+
+def _stretches(texts: DataFrame, recurring: DataFrame, min_bytes: int) -> DataFrame:
+    """The ``bytes`` of each span of windows, and their ``start``."""
+
+    def stretch(data: Column, span: Column) -> Column:
+        length = span["end"] - span["start"] + min_bytes - 1
+        cut = F.substring(data, span["start"] + 1, length)
+        return F.struct(span["start"].alias("start"), cut.alias("bytes"))
+
+    stretches = let(F.col("bytes"), lambda data: F.transform("spans", lambda s: stretch(data, s)))
+    joined = texts.join(recurring, ["doc", "variant"])
+    return joined.select("doc", "variant", F.inline_outer(stretches))
 
 
 def _distinct(pieces: DataFrame) -> DataFrame:
@@ -158,8 +179,8 @@ def _distinct(pieces: DataFrame) -> DataFrame:
     return pieces.groupBy("anchor", "bytes").agg(earliest).select("earliest.*", "anchor", "bytes")
 
 
-def _spans(recurring: DataFrame, firsts: DataFrame, min_bytes: int) -> DataFrame:
-    """The bytes covered by the windows that recur and are not first occurrences."""
+def _joined_runs(runs: DataFrame, reach: int) -> DataFrame:
+    """Each document's longest ``spans`` within ``reach`` of a window that is in no first run."""
 
     def covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, bounds in whole_groups(batches, ["doc", "variant"]):
@@ -174,18 +195,20 @@ def _spans(recurring: DataFrame, firsts: DataFrame, min_bytes: int) -> DataFrame
                 for kind in (~is_first, is_first)
             )
             repeated = in_recurring & ~in_first
-            starts, ends = edges[:-1][repeated], edges[1:][repeated] + min_bytes - 1
+            starts, ends = edges[:-1][repeated], edges[1:][repeated] + reach - 1
             opens = starts > np.concatenate([[-1], ends])[:-1]
             starts, ends = starts[opens], ends[np.roll(opens, -1)]
             groups, counts = np.unique(starts >> 32, return_counts=True)
             offsets = [edge.astype(np.int32) for edge in (starts, ends)]
-            spans = to_lists(pa.StructArray.from_arrays(offsets, ["start", "end"]), bounds_of(counts))
-            yield batch.select(["doc", "variant"]).take(bounds[groups]).append_column("spans", spans)
+            spans = to_lists(
+                pa.StructArray.from_arrays(offsets, ["start", "end"]), bounds_of(counts)
+            )
+            yield (
+                batch.select(["doc", "variant"]).take(bounds[groups]).append_column("spans", spans)
+            )
 
     return (
-        recurring.select(*firsts.columns, F.lit(False).alias("is_first"))
-        .unionByName(firsts.withColumn("is_first", F.lit(True)))
-        .repartition("doc", "variant")
+        runs.repartition("doc", "variant")
         .sortWithinPartitions("doc", "variant")
         .mapInArrow(covered, f"doc long, variant int, spans {_SPANS}")
     )
@@ -205,7 +228,9 @@ def _cut_pieces(
             yield pa.record_batch(new | {"anchor": anchors, "bytes": pieces}).drop_columns("end")
 
 
-def _first_occurrences(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+def _first_occurrences(
+    batches: Iterator[pa.RecordBatch], min_bytes: int
+) -> Iterator[pa.RecordBatch]:
     """Of pieces sorted by anchor and position, the runs of windows that nothing precedes."""
     for batch, bounds in whole_groups(batches, ["anchor"]):
         window_counts = byte_lengths(batch["bytes"]) - min_bytes + 1
@@ -246,7 +271,7 @@ def later_equal_suffixes(
 
 
 def _anchor_runs(texts: pa.Array, min_bytes: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
-    """Each run of windows that share one occurrence of an anchor: its row, start, end and anchor."""
+    """The row, start, end and anchor of each run of windows around one occurrence of an anchor."""
     flat, bounds = to_flat(texts)
     rows = np.flatnonzero(np.diff(bounds) >= min_bytes)
     if not len(rows):
@@ -282,7 +307,7 @@ def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
 
 
 def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
-    """For each ``width`` consecutive hashes, the place of the first that is lowest in its top bits."""
+    """For each ``width`` consecutive hashes, the place of the first with the lowest top bits."""
     bits = np.uint64(_PLACE_BITS)
     lowest, covered = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64), 1
     while covered < width:
