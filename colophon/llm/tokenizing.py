@@ -1,28 +1,48 @@
 """Byte-level tokenizing that does the work for each distinct stretch of text once per task.
 
-Byte-level BPE never merges across the matches of its split pattern. That pattern always starts a
-match at white space that follows a visible character, and at a space that precedes one. Texts are
-cut there, and since most of the *pieces* between recur, only new ones reach the encoder.
+Byte-level BPE never merges across the matches of its split pattern, and in some places a match
+starts whatever the rest of the text is. Texts are cut there, and since most of the *pieces* between
+recur, only new ones reach the encoder.
 """
 
+import codecs
 import json
 import os
+import re
+import string
 from collections.abc import Callable
+from itertools import count, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from colophon.llm.arrays import TOKEN_ID, bounds_of, ranges, to_binary, to_flat
 from colophon.llm.columns import BlockFunction, map_blocks, unicode_of, with_fields
 
-REMEMBERED_BYTES = 16 << 20
+# What a task may spend on remembering pieces, and what a piece takes beside its text and ids.
+REMEMBERED_BYTES = 80 << 20
+_BYTES_PER_PIECE = 120
 
-# Distinct pieces go to the tokenizers library in lists of this many, which it handles fastest.
-_PIECES_PER_CALL = 2000
+# A piece like this is one match of the split pattern, and can go straight to the library's model.
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+# Byte-level vocabularies spell a printable byte as itself, and number the others from U+0100.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = "".join(
+    chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
+
+# What each byte is to the split pattern, where that is certain.
+_BLANK, _LINE_FEED, _ALPHANUMERIC, _MARK = 1, 2, 4, 8
+_KIND_OF = (
+    {" ": _BLANK, "\n": _BLANK | _LINE_FEED}
+    | dict.fromkeys(string.ascii_letters + string.digits, _ALPHANUMERIC)
+    | dict.fromkeys(string.punctuation, _MARK)
+)
+_KINDS = bytes(_KIND_OF.get(chr(byte), 0) for byte in range(256))
 
 Ragged = tuple[np.ndarray, np.ndarray]
 
@@ -50,31 +70,37 @@ class PieceCache:
         return ids, bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
 
     def _slots(self, pieces: pa.Array) -> np.ndarray:
-        if self._known.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+        if self._spent > REMEMBERED_BYTES:
             self._forget()
-        slots = pc.index_in(pieces, value_set=self._known).fill_null(-1).to_numpy().copy()
-        is_new = slots < 0
-        if is_new.any():
-            new = pieces.filter(is_new)
-            ids, bounds = self._encode_pieces(new.cast(pa.string()).to_pylist())
-            slots[is_new] = len(self._known) + np.arange(len(new))
-            self._known = pa.concat_arrays([self._known, new])
+        spelt = pieces.cast(pa.string()).to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(self._known.get, spelt, repeat(-1)), np.int64, len(spelt))
+        if new := spelt[slots < 0].tolist():
+            ids, bounds = self._encode_pieces(new)
+            slots[slots < 0] = len(self._known) + np.arange(len(new))
+            self._known.update(zip(new, count(len(self._known))))
             self._bounds = np.concatenate([self._bounds, bounds[1:] + len(self._ids)])
             self._ids = np.concatenate([self._ids, ids.astype(TOKEN_ID)])
+            self._spent += sum(map(len, new)) + ids.nbytes + _BYTES_PER_PIECE * len(new)
         return slots
 
     def _forget(self) -> None:
-        self._known = pa.array([], pa.binary())
-        self._ids, self._bounds = np.empty(0, TOKEN_ID), np.zeros(1, np.int64)
+        self._known: dict[str, int] = {}
+        self._ids, self._bounds, self._spent = np.empty(0, TOKEN_ID), np.zeros(1, np.int64), 0
 
 
 def _piece_bounds(flat: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    space, visible = flat == ord(" "), (flat > ord(" ")) & (flat < 127)
+    """Only ASCII is looked at, since other characters may be white space, letters or neither."""
+    kinds = np.frombuffer(flat.tobytes().translate(_KINDS), np.uint8)
+    blank, line_feed, mark = (kinds & kind > 0 for kind in (_BLANK, _LINE_FEED, _MARK))
+    alphanumeric = kinds == _ALPHANUMERIC
+    visible = alphanumeric | mark
     cut = np.zeros(len(flat) + 1, bool)
-    cut[1:-1] = visible[:-1] & (space[1:] | (flat[1:] == ord("\n")))
-    # A space at the very end of a text precedes nothing, whatever the next text starts with.
+    cut[1:-1] = visible[:-1] & blank[1:] | alphanumeric[:-1] & mark[1:]
+    # The last blank before a visible character of the same text starts a match. If it is a line
+    # feed, it also ends it.
     visible[text_bounds[text_bounds < len(flat)]] = False
-    cut[:-2] |= space[:-1] & visible[1:]
+    cut[:-2] |= blank[:-1] & visible[1:]
+    cut[1:-1] |= line_feed[:-1] & visible[1:]
     cut[text_bounds] = True
     return np.flatnonzero(cut)
 
@@ -85,8 +111,8 @@ def read_tokenizer(path: str) -> str:
     parts = json.loads(definition)
     splitter = parts["pre_tokenizer"] or {}
     is_plain = splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
-    only_special = all(token["special"] for token in parts["added_tokens"])
-    if splitter.get("type") != "ByteLevel" or parts["normalizer"] or not (is_plain and only_special):
+    adds_words = not all(token["special"] for token in parts["added_tokens"])
+    if splitter.get("type") != "ByteLevel" or not is_plain or parts["normalizer"] or adds_words:
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
     return definition
 
@@ -100,24 +126,21 @@ class ByteLevelTokenizer:
         self._library.encode_special_tokens = True
         self._library.no_truncation()
         self._library.no_padding()
-        # A byte-level token is spelt with one character for each of its bytes.
-        vocabulary = self._library.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self.encode = PieceCache(self._encode_pieces).encode
 
     def decode(self, ids: np.ndarray) -> str:
         return self._library.decode(ids.tolist(), skip_special_tokens=False)
 
     def _encode_pieces(self, pieces: list[str]) -> Ragged:
-        found: list[int] = []
-        for start in range(0, len(pieces), _PIECES_PER_CALL):
-            some = [pieces[start : start + _PIECES_PER_CALL]]
-            (encoding,) = self._library.encode_batch_fast(some, True, add_special_tokens=False)
-            found += encoding.ids
-        ids = np.array(found, TOKEN_ID)
-        piece_bounds = bounds_of([len(piece.encode()) for piece in pieces])
-        return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), piece_bounds)
+        merge, found, bounds = self._library.model.tokenize, [], [0]
+        for piece in pieces:
+            if _LATIN_WORD.fullmatch(piece):
+                spelt, _ = codecs.charmap_decode(piece.encode(), "strict", _SPELLING)
+                found += [token.id for token in merge(spelt)]
+            else:
+                found += self._library.encode(piece, add_special_tokens=False).ids
+            bounds.append(len(found))
+        return np.array(found, TOKEN_ID), np.array(bounds)
 
 
 def tokenize(
