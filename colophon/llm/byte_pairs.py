@@ -15,7 +15,15 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from colophon.llm.arrays import TOKEN_ID, blocks, bounds_of, ranges, to_binary, to_flat
+from colophon.llm.arrays import (
+    TOKEN_ID,
+    blocks,
+    bounds_of,
+    byte_lengths,
+    ranges,
+    to_binary,
+    to_flat,
+)
 from colophon.llm.columns import BlockFunction, map_blocks, unicode_of, with_fields
 from colophon.llm.tokenizing import PieceCache, Ragged
 
@@ -24,73 +32,85 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 LONG_WORD_BYTES = 64
 
-_LETTERS_PER_QUERY = 1 << 18
+# What stands beyond either end of a word. All ranks must lie below it.
+_NO_TOKEN = 2**24 - 1
+
+_LETTERS_PER_QUERY = 1 << 19
 _IDS_PER_DECODE = 1 << 18
 
+# Two neighbouring tokens are looked up as one number. A token's id is its rank.
 LOAD_MERGES = """
 CREATE TABLE merges AS
-SELECT head.token AS head, tail.token AS tail, whole.token AS merged
+SELECT head.token::BIGINT << 32 | tail.token AS pair, whole.token AS merged
 FROM (SELECT token, hex, unnest(range(2, length(hex), 2)) AS cut FROM vocabulary) AS whole
 JOIN vocabulary AS head ON head.hex = whole.hex[:whole.cut]
 JOIN vocabulary AS tail ON tail.hex = whole.hex[whole.cut + 1:]
 """
 
-# A token's id is its rank, so ``merged`` orders the pairs. A word that is a token needs no merging.
-CONTRACT_PAIRS = """
-WITH RECURSIVE state(word, place, token, done) AS (
-    SELECT word, place, token, false FROM letters
+# A row also holds the tokens on either side, which saves joining the rows to each other. The best
+# pair's rank, place and the token before it are packed into one number, so ``min`` finds all three.
+CONTRACT_LEFTMOST_PAIR = """
+WITH RECURSIVE state(word, place, before, token, after, done) AS (
+    SELECT word, place, before, token, after, false FROM letters
     UNION ALL (
-        WITH pairs AS MATERIALIZED (
-            SELECT here.word, here.place, here.token, merges.merged
-            FROM state AS here
-            LEFT JOIN state AS next ON next.word = here.word AND next.place = here.place + 1
-            LEFT JOIN merges ON merges.head = here.token AND merges.tail = next.token
-            WHERE NOT here.done
+        WITH lowest AS (
+            SELECT word, min((merged::BIGINT << 39) | (place::BIGINT << 32) | before) AS packed
+            FROM state JOIN merges ON pair = (token::BIGINT << 32 | after)
+            WHERE NOT done GROUP BY word
         ),
-        {contraction}
+        best AS (
+            SELECT word, (packed >> 39)::INT AS merged, (packed >> 32 & 127)::INT AS head,
+                   (packed & 2147483647)::INT AS before_head
+            FROM lowest
+        )
+        SELECT word,
+               CASE WHEN place > head THEN place - 1 ELSE place END,
+               CASE place - head WHEN 1 THEN before_head WHEN 2 THEN merged ELSE before END,
+               CASE WHEN place - head = 1 THEN merged ELSE token END,
+               CASE WHEN place - head = -1 THEN merged ELSE after END,
+               head IS NULL
+        FROM state LEFT JOIN best USING (word)
+        WHERE NOT done AND place IS DISTINCT FROM head
     )
 )
 SELECT word, place, token FROM state WHERE done
 """
 
-LEFTMOST_PAIR = """
-best AS (
-    SELECT word, (min(merged::BIGINT << 32 | place) & 4294967295)::INT AS place
-    FROM pairs GROUP BY word
-)
-SELECT word,
-       CASE WHEN pairs.place > best.place THEN pairs.place - 1 ELSE pairs.place END,
-       CASE WHEN pairs.place = best.place THEN merged ELSE token END,
-       best.place IS NULL
-FROM pairs JOIN best USING (word)
-WHERE pairs.place IS DISTINCT FROM best.place + 1
-"""
-
 # One pair per round would take a long word as many rounds as it has bytes. In a trained vocabulary
 # the pair's repeats to the right are next in turn anyway, so they are contracted along with it.
-LEFTMOST_PAIR_AND_REPEATS = """
-lowest AS (
-    SELECT *, min(merged) OVER (PARTITION BY word) AS best FROM pairs
-),
-runs AS (
-    SELECT *, max(CASE WHEN merged = best THEN -1 ELSE place END) OVER so_far AS before_run
-    FROM lowest WINDOW so_far AS (PARTITION BY word ORDER BY place)
-),
-chosen AS (
-    SELECT *, (place - before_run) % 2 = 1 AND merged IS NOT NULL AS contracts,
-           lag(contracts, 1, false) OVER (PARTITION BY word ORDER BY place) AS absorbed
-    FROM runs
+CONTRACT_PAIR_AND_REPEATS = """
+WITH RECURSIVE state(word, place, token, done) AS (
+    SELECT word, place, token, false FROM letters
+    UNION ALL (
+        WITH neighbours AS (
+            SELECT *, token::BIGINT << 32 | lead(token) OVER in_word AS pair
+            FROM state WHERE NOT done WINDOW in_word AS (PARTITION BY word ORDER BY place)
+        ),
+        lowest AS (
+            SELECT *, min(merged) OVER (PARTITION BY word) AS best
+            FROM neighbours LEFT JOIN merges USING (pair)
+        ),
+        runs AS (
+            SELECT *, max(CASE WHEN merged = best THEN -1 ELSE place END) OVER in_word AS before_run
+            FROM lowest WINDOW in_word AS (PARTITION BY word ORDER BY place)
+        ),
+        chosen AS (
+            SELECT *, (place - before_run) % 2 = 1 AS contracts,
+                   lag(contracts, 1, false) OVER (PARTITION BY word ORDER BY place) AS absorbed
+            FROM runs
+        )
+        SELECT word,
+               (row_number() OVER (PARTITION BY word ORDER BY place) - 1)::INT,
+               CASE WHEN contracts THEN merged ELSE token END,
+               best IS NULL
+        FROM chosen WHERE NOT absorbed
+    )
 )
-SELECT word,
-       (row_number() OVER (PARTITION BY word ORDER BY place) - 1)::INT,
-       CASE WHEN contracts THEN merged ELSE token END,
-       best IS NULL
-FROM chosen WHERE NOT absorbed
+SELECT word, place, token FROM state WHERE done
 """
 
 JOIN_BYTES = """
-SELECT text, unhex(string_agg(hex, '' ORDER BY place)) AS bytes, count(hex) = count(*) AS known
-FROM ids LEFT JOIN vocabulary USING (token) GROUP BY text
+SELECT unhex(string_agg(hex, '' ORDER BY place)) FROM ids JOIN vocabulary USING (token)
 """
 
 
@@ -100,6 +120,8 @@ def read_ranks(path: str) -> pa.Table:
     tokens = [base64.b64decode(spelling) for spelling, _ in lines]
     if sum(len(token) == 1 for token in set(tokens)) != 256:
         raise ValueError(f"{path} lacks a rank for some single byte")
+    if max(int(rank) for _, rank in lines) >= _NO_TOKEN:
+        raise ValueError(f"{path} has a rank of {_NO_TOKEN} or more")
     return pa.table(
         {"token": pa.array([int(rank) for _, rank in lines], pa.int32()), "bytes": tokens}
     )
@@ -112,6 +134,9 @@ class BytePairCodec:
         self._spellings, self._tokens = ranks["bytes"].combine_chunks(), ranks["token"].to_numpy()
         singles = pa.array([bytes([byte]) for byte in range(256)])
         self._byte_tokens = self._tokens[pc.index_in(singles, value_set=self._spellings).to_numpy()]
+        # Ids without a token, and all beyond the highest, have no bytes.
+        self._token_lengths = np.zeros(self._tokens.max() + 2, np.int32)
+        self._token_lengths[self._tokens] = byte_lengths(self._spellings)
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._database.register("ranks", ranks)
@@ -123,18 +148,17 @@ class BytePairCodec:
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """The bytes of each row of ids. Fails on an id that the vocabulary lacks."""
-        decoded = [bytearray() for _ in bounds[1:]]
+        lengths = self._token_lengths.take(ids, mode="clip")
+        if not lengths.all():
+            raise ValueError("an id is not in the vocabulary")
+        decoded = bytearray()
         for start in range(0, len(ids), _IDS_PER_DECODE):
             some = ids[start : start + _IDS_PER_DECODE]
-            counts = np.diff(np.clip(bounds, start, start + len(some)))
-            texts = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
-            rows = {"text": texts, "place": np.arange(len(some), dtype=np.int32), "token": some}
-            self._database.register("ids", pa.table(rows))
-            for text, data, known in self._database.execute(JOIN_BYTES).fetchall():
-                if not known:
-                    raise ValueError("an id is not in the vocabulary")
-                decoded[text] += data
-        return pa.array(decoded, pa.binary())
+            places = np.arange(len(some), dtype=np.int32)
+            self._database.register("ids", pa.table({"place": places, "token": some.view("<i4")}))
+            [(joined,)] = self._database.execute(JOIN_BYTES).fetchall()
+            decoded += joined
+        return to_binary(np.frombuffer(decoded, np.uint8), bounds_of(lengths)[bounds])
 
     def _encode_pieces(self, pieces: list[str]) -> Ragged:
         matches = [self._split(piece) for piece in pieces]
@@ -154,17 +178,21 @@ class BytePairCodec:
         whole = np.flatnonzero(entries >= 0)
         found = [(whole, np.zeros_like(whole), self._tokens[entries[whole]])]
         is_long = lengths > LONG_WORD_BYTES
-        for kind, contraction in ((~is_long, LEFTMOST_PAIR), (is_long, LEFTMOST_PAIR_AND_REPEATS)):
+        queries = {CONTRACT_LEFTMOST_PAIR: ~is_long, CONTRACT_PAIR_AND_REPEATS: is_long}
+        for query, kind in queries.items():
             chosen = np.flatnonzero(kind & (entries < 0))
             for block in blocks(lengths[chosen], _LETTERS_PER_QUERY):
                 some, counts = chosen[block], lengths[chosen[block]]
+                tokens = self._byte_tokens[flat[ranges(bounds[some], counts)]]
+                places = ranges(0, counts).astype(np.int32)
                 letters = {
                     "word": np.repeat(some, counts).astype(np.int32),
-                    "place": ranges(0, counts).astype(np.int32),
-                    "token": self._byte_tokens[flat[ranges(bounds[some], counts)]],
+                    "place": places,
+                    "before": np.where(places == 0, _NO_TOKEN, np.roll(tokens, 1)),
+                    "token": tokens,
+                    "after": np.where(np.roll(places, -1) == 0, _NO_TOKEN, np.roll(tokens, -1)),
                 }
                 self._database.register("letters", pa.table(letters))
-                query = CONTRACT_PAIRS.format(contraction=contraction)
                 found.append(tuple(self._database.execute(query).fetchnumpy().values()))
 
         owners, places, tokens = map(np.concatenate, zip(*found))
