@@ -5,13 +5,17 @@ share a bucket, which is named after its smallest node, the *leader*. All bucket
 are verified together on full n-gram sets, so a group of near copies travels a few times and not
 once per band. A large group is cut into tiles of bounded size, which any task can take. Tiles
 return link counts and a spanning forest, never their pairs.
+
+Each node of a large group is first measured against the grams that most of the group holds. Those
+close enough to that *centre* are sure to be linked to each other. They form a *core*, whose links
+are counted without comparing its pairs, so a flood of close copies costs no more than its size.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from functools import partial, reduce
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -46,9 +50,12 @@ from colophon.sources.workspace import Scratch, as_work_table, checkpointed
 TILE_BYTES = 2 << 20
 
 _LEAST_TEXT_BYTES = 2048
+_VOTERS = 3
 _GRAMS_PER_PASS = 1 << 16
 _MATRIX_CELLS = 1 << 21
 
+_FOUND = "node long, root long, links long"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -96,6 +103,13 @@ def gram_hashes(texts: pa.Array, gram_words: int) -> tuple[np.ndarray, np.ndarra
     return grams[ranges(starts, counts)], bounds_of(counts)
 
 
+def gram_sets(texts: pa.Array, gram_words: int) -> list[np.ndarray]:
+    """The distinct hashes of each text's n-grams, ascending."""
+    grams, bounds = gram_hashes(texts, gram_words)
+    ordered = (np.sort(grams[start:end].view(np.int64)) for start, end in pairwise(bounds))
+    return [values[run_starts(values)] for values in ordered]
+
+
 def band_hashes(texts: pa.Array, similarity: Similarity) -> pa.Array:
     """For each text, a hash of each band of its MinHash signature. Without words it has none."""
     bands, rows = similarity.banding()
@@ -141,12 +155,16 @@ def jaccard_join(
     )
     with Scratch(documents.sparkSession, "jaccard") as scratch:
         nodes = scratch.table(_nodes(documents, similarity, id_column, text_column))
-        candidates = scratch.table(_candidates(nodes, bands))
+        members = scratch.table(_with_texts(_candidates(nodes, bands), texts))
         verify = partial(_verify_tiles, similarity=similarity)
-        found = scratch.table(
-            _tiles(candidates, texts, tile_bytes)
-            .mapInArrow(verify, "node long, root long, links long")
-        )
+        crowds = checkpointed(_crowds(members, tile_bytes))
+        if crowds.isEmpty():
+            found = _single_tiles(members).mapInArrow(verify, _FOUND)
+        else:
+            cores = checkpointed(_cores(members, crowds, similarity))
+            verified = _tiles(members, cores, tile_bytes).mapInArrow(verify, _FOUND)
+            found = verified.union(_core_links(cores))
+        found = scratch.table(found)
         classes = as_work_table(_classes(nodes, found), "classes")
 
     own_id = spare_name(documents, "id")
@@ -235,26 +253,131 @@ def _candidates(nodes: DataFrame, bands: int) -> DataFrame:
     )
 
 
-def _tiles(candidates: DataFrame, texts: DataFrame, tile_bytes: int) -> DataFrame:
-    """Each leader's nodes dealt into sides, with a tile for every two sides and each alone."""
-    leader = F.explode(F.array_remove(F.array_distinct("leaders"), -1)).alias("leader")
-    weight = F.sum(F.greatest("size", F.lit(_LEAST_TEXT_BYTES)))
-    sides = F.least(F.ceil(weight / tile_bytes), F.count("*")).cast("int").alias("sides")
-    large = candidates.select(leader, "size").groupBy("leader").agg(sides).where("sides > 1")
+def _with_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each candidate with its text, once, however often the row that holds it is repeated."""
+    weight = F.greatest("size", F.lit(_LEAST_TEXT_BYTES)).alias("weight")
+    joined = join_lookup(texts, candidates, ["doc", "digest"])
+    return joined.select("node", "copies", "leaders", "text", weight).dropDuplicates(["node"])
+
+
+def _by_leader(members: DataFrame) -> DataFrame:
+    """Each member once for every ``leader`` that it has."""
+    return members.withColumn("leader", F.explode(F.array_remove(F.array_distinct("leaders"), -1)))
+
+
+def _crowds(members: DataFrame, tile_bytes: int) -> DataFrame:
+    """The leaders whose nodes outgrow one side of a tile, with the ``total`` weight of each."""
+    totals = _by_leader(members).groupBy("leader").agg(F.sum("weight").alias("total"))
+    return totals.where(F.col("total") > tile_bytes)
 
-    members = join_lookup(texts, candidates, ["doc", "digest"]).select(
-        "node", "copies", "leaders", "text", leader
+
+def _cores(members: DataFrame, crowds: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes close to the centre of their largest crowd, whose leader names their ``core``.
+
+    Two texts share all of a centre C but the grams that either lacks, and together hold no more
+    than C and the grams that either adds. So their similarity reaches the threshold t if, for each,
+    ``lacked + t * added <= (1 - t) * |C| / 2``. This holds for any C, so the few texts that vote on
+    the centre decide only how much work is saved.
+    """
+    chosen = checkpointed(
+        join_lookup(_by_leader(members.select("node", "leaders")), crowds, ["leader"])
+        .groupBy("node")
+        .agg(F.max(F.struct("total", "leader"))["leader"].alias("core"))
     )
-    count = F.coalesce("sides", F.lit(1))
-    sided = join_lookup(members, large, ["leader"], "left").select(
-        *members.columns,
-        F.pmod(F.xxhash64("node"), count).cast("int").alias("side"),
-        F.explode(F.sequence(F.lit(0), count - 1)).alias("facing"),
+
+    def sets(texts: pa.Array) -> pa.Array:
+        return pa.array(gram_sets(texts, similarity.gram_words), pa.list_(pa.int64()))
+
+    grams = map_blocks("text", "array<long>", lambda: sets).alias("grams")
+    drawn = (F.min_by("node", F.xxhash64("node", F.lit(draw))) for draw in range(_VOTERS))
+    voters = chosen.groupBy("core").agg(F.array(*drawn).alias("nodes"))
+    votes = [F.col("votes")[at] for at in range(_VOTERS)]
+    held_twice = reduce(F.array_union, (F.array_intersect(*two) for two in combinations(votes, 2)))
+    centres = (
+        join_lookup(members, voters.select("core", F.explode("nodes").alias("node")), ["node"])
+        .select("core", grams)
+        .groupBy("core")
+        .agg(F.collect_list("grams").alias("votes"))
+        .select("core", held_twice.alias("centre"))
     )
-    tile = {"low": F.least("side", "facing"), "high": F.greatest("side", "facing")}
+
+    placed = join_lookup(members.select("node", "copies", "text"), chosen, ["node"])
+    shared = F.size(F.array_intersect("grams", "centre"))
+    lacked, added = F.size("centre") - shared, F.size("grams") - shared
+    threshold = similarity.threshold
+    return (
+        join_lookup(placed, centres, ["core"])
+        .select("node", "copies", "core", "centre", grams)
+        .where(lacked + threshold * added < (1 - threshold) * F.size("centre") / 2)
+        .select("node", "copies", "core")
+    )
+
+
+def _core_links(cores: DataFrame) -> DataFrame:
+    """The links within the cores, in the form in which tiles return theirs."""
+    totals = cores.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
     return (
-        sided.withColumns(tile)
-        .drop("facing")
+        join_lookup(cores, totals, ["core"])
+        .select("node", "root", (F.col("rows") - F.col("copies")).alias("links"))
+        .where("links > 0")
+    )
+
+
+def _single_tiles(members: DataFrame) -> DataFrame:
+    """One tile for all the nodes of each leader."""
+    alone = {"core": F.col("node"), "side": F.lit(0), "facing": F.lit(0)}
+    return _dealt(_by_leader(members).withColumns(alone))
+
+
+def _tiles(members: DataFrame, cores: DataFrame, tile_bytes: int) -> DataFrame:
+    """Each leader's nodes dealt into sides, with a tile for every two sides and each alone.
+
+    A crowd's largest core fills the ``inner`` sides. These meet the ``outer`` ones, not each other.
+    A node outside all cores is a core to itself.
+    """
+    cored = join_lookup(members, cores.select("node", "core"), ["node"], "left")
+    # Cores are numbered below zero here, as a leader need not be in the core that it names.
+    led = _by_leader(cored.withColumn("core", F.coalesce(-1 - F.col("core"), "node")))
+
+    def sides(weight: Column, count: Column) -> Column:
+        return F.least(F.ceil(weight / tile_bytes), count).cast("int")
+
+    part = F.struct(F.sum("weight").alias("weight"), F.count("*").alias("count"), "core")
+    main, total, count = F.col("main"), F.col("total"), F.col("count")
+    layouts = (
+        led.groupBy("leader", "core")
+        .agg(part.alias("part"))
+        .groupBy("leader")
+        .agg(
+            F.max("part").alias("main"),
+            F.sum("part.weight").alias("total"),
+            F.sum("part.count").alias("count"),
+        )
+        .where(total > tile_bytes)
+        .select(
+            "leader",
+            main["core"].alias("main"),
+            sides(main["weight"], main["count"]).alias("inner"),
+            sides(total - main["weight"], count - main["count"]).alias("outer"),
+        )
+    )
+
+    is_inner, draw = F.col("core") == main, F.xxhash64("node")
+    outer, inner = F.coalesce("outer", F.lit(1)), F.coalesce("inner", F.lit(0))
+    side = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    faced = F.when(is_inner, outer).otherwise(outer + inner)
+    return _dealt(
+        join_lookup(led, layouts, ["leader"], "left")
+        .withColumn("side", side.cast("int"))
+        .withColumn("facing", F.explode(F.when(faced > 0, F.sequence(F.lit(0), faced - 1))))
+    )
+
+
+def _dealt(sided: DataFrame) -> DataFrame:
+    """The rows of each tile together, sorted by side."""
+    tile = [F.least("side", "facing").alias("low"), F.greatest("side", "facing").alias("high")]
+    return (
+        sided.select("node", "copies", "core", "leaders", "text", "leader", "side", *tile)
         .repartition("leader", "low", "high")
         .sortWithinPartitions("leader", "low", "high", "side", "node")
     )
@@ -285,12 +408,10 @@ def _verify_tiles(
         sizes = np.add.reduceat(byte_lengths(batch["text"]).astype(np.int64), bounds[:-1])
         for block in blocks(sizes, BLOCK_BYTES):
             rows = batch[bounds[block.start] : bounds[block.stop]]
-            grams, gram_bounds = gram_hashes(rows["text"], similarity.gram_words)
-            ordered = (np.sort(grams[start:end]) for start, end in pairwise(gram_bounds))
-            sets = [values[run_starts(values)] for values in ordered]
+            sets = gram_sets(rows["text"], similarity.gram_words)
             columns = {
                 name: rows[name].to_numpy()
-                for name in ("node", "copies", "leader", "side", "low", "high")
+                for name in ("node", "copies", "core", "leader", "side", "low", "high")
             }
             columns["leaders"] = rows["leaders"].flatten().to_numpy().reshape(rows.num_rows, -1)
             tiles = pairwise(bounds[block.start : block.stop + 1] - bounds[block.start])
@@ -309,13 +430,13 @@ def _verify_tile(
     tile: dict[str, np.ndarray], sets: list[np.ndarray], threshold: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The nodes with links in this tile, a root that joins them up, and the rows they link to."""
-    nodes, is_distinct = tile["node"], run_starts(tile["node"])
-    left, right = (
-        np.flatnonzero(is_distinct & (tile["side"] == tile[edge][0])) for edge in ("low", "high")
-    )
+    nodes, cores = tile["node"], tile["core"]
+    left, right = (np.flatnonzero(tile["side"] == tile[edge][0]) for edge in ("low", "high"))
 
-    # A pair belongs to the leader of the first band that it agrees on, so it is counted once.
-    owned, unmet = np.zeros((len(left), len(right)), bool), left[:, None] < right
+    # A pair belongs to its core, or else to the leader of the first band that it agrees on, so it
+    # is counted once.
+    unmet = (left[:, None] < right) & (cores[left, None] != cores[right])
+    owned = np.zeros_like(unmet)
     for leaders in tile["leaders"].T[(tile["leaders"] >= 0).any(axis=0)]:
         meets = unmet & (leaders[left, None] == np.where(leaders[right] < 0, -2, leaders[right]))
         owned |= meets & (leaders[left, None] == tile["leader"][0])

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from colophon.llm.jaccard import Similarity, band_hashes, drop_near_duplicates, jaccard_join
 from tests.llm.support import (
@@ -59,6 +60,31 @@ def test_tiles_count_each_link_once(spark):
     assert rows_of(joined, "doc_id", "class_id", "n_links") == jaccard_classes(texts)
 
 
+@pytest.mark.parametrize("tile_bytes", [4096, 50_000])
+def test_cores_and_their_fringes_count_each_link_once(spark, tile_bytes):
+    chance = random.Random(3)
+    common = prose(chance, 300)
+    cousin = edited(chance, common, 6)
+    texts = [
+        edited(chance, original, chance.choice([1, 1, 2, 3, 4, 5, 9]))
+        for original in (common, cousin, prose(chance, 200))
+        for _ in range(40)
+    ]
+    texts += chance.choices(texts, k=20)
+    joined = jaccard_join(documents(spark, texts), tile_bytes=tile_bytes)
+    assert rows_of(joined, "doc_id", "class_id", "n_links") == jaccard_classes(texts)
+
+
+def test_a_flood_of_close_copies_is_not_compared_in_pairs(spark):
+    # With two texts on a side, these copies would fill 100 million tiles.
+    count, common = 30_000, prose(random.Random(4), 80)
+    flood = spark.range(count).select(
+        F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit(common), "id").alias("text")
+    )
+    joined = jaccard_join(flood, tile_bytes=4096).groupBy("class_id", "n_links").count()
+    assert rows_of(joined, "class_id", "n_links", "count") == [(0, count - 1, count)]
+
+
 @pytest.mark.parametrize(
     ("threshold", "recall"), [(0.8, 0.9999), (0.8, 0.9), (0.5, 0.99), (0.95, 0.999), (1, 0.9)]
 )
