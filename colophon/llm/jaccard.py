@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.distributed.components import connected_components
-from colophon.distributed.joins import join_lookup
+from colophon.distributed.joins import join_lookup, shuffle_partitions
 from colophon.llm.arrays import (
     blocks,
     bounds_of,
@@ -46,7 +46,7 @@ from colophon.llm.columns import (
 from colophon.llm.words import split_words
 from colophon.sources.workspace import Scratch, as_work_table, checkpointed
 
-# The text bytes on one side of a tile, where a text counts as at least ``_LEAST_TEXT_BYTES``.
+# The most text bytes on one side of a tile, where a text counts as at least ``_LEAST_TEXT_BYTES``.
 TILE_BYTES = 2 << 20
 
 _LEAST_TEXT_BYTES = 2048
@@ -158,12 +158,12 @@ def jaccard_join(
         members = scratch.table(_with_texts(_candidates(nodes, bands), texts))
         verify = partial(_verify_tiles, similarity=similarity)
         crowds = checkpointed(_crowds(members, tile_bytes))
-        if crowds.isEmpty():
-            found = _single_tiles(members).mapInArrow(verify, _FOUND)
-        else:
+        if crowded_bytes := crowds.agg(F.sum("total")).first()[0]:
             cores = checkpointed(_cores(members, crowds, similarity))
-            verified = _tiles(members, cores, tile_bytes).mapInArrow(verify, _FOUND)
-            found = verified.union(_core_links(cores))
+            tiles = _tiles(members, cores, tile_bytes, crowded_bytes)
+            found = tiles.mapInArrow(verify, _FOUND).union(_core_links(cores))
+        else:
+            found = _single_tiles(members).mapInArrow(verify, _FOUND)
         found = scratch.table(found)
         classes = as_work_table(_classes(nodes, found), "classes")
 
@@ -329,21 +329,25 @@ def _single_tiles(members: DataFrame) -> DataFrame:
     return _dealt(_by_leader(members).withColumns(alone))
 
 
-def _tiles(members: DataFrame, cores: DataFrame, tile_bytes: int) -> DataFrame:
+def _tiles(members: DataFrame, cores: DataFrame, tile_bytes: int, crowded_bytes: int) -> DataFrame:
     """Each leader's nodes dealt into sides, with a tile for every two sides and each alone.
 
     A crowd's largest core fills the ``inner`` sides. These meet the ``outer`` ones, not each other.
-    A node outside all cores is a core to itself.
+    A node outside all cores is a core to itself. Sides are cut smaller than ``tile_bytes`` where
+    tasks would otherwise stand idle: a crowd's share of ``crowded_bytes`` is its share of them.
     """
     cored = join_lookup(members, cores.select("node", "core"), ["node"], "left")
     # Cores are numbered below zero here, as a leader need not be in the core that it names.
     led = _by_leader(cored.withColumn("core", F.coalesce(-1 - F.col("core"), "node")))
 
-    def sides(weight: Column, count: Column) -> Column:
-        return F.least(F.ceil(weight / tile_bytes), count).cast("int")
+    main, total, count = F.col("main"), F.col("total"), F.col("count")
+    tasks = total / crowded_bytes * shuffle_partitions(members.sparkSession)
+    side_bytes = F.least(F.lit(tile_bytes), total / F.sqrt(2 * tasks))
+
+    def sides(weight: Column, nodes: Column) -> Column:
+        return F.least(F.ceil(weight / side_bytes), nodes).cast("int")
 
     part = F.struct(F.sum("weight").alias("weight"), F.count("*").alias("count"), "core")
-    main, total, count = F.col("main"), F.col("total"), F.col("count")
     layouts = (
         led.groupBy("leader", "core")
         .agg(part.alias("part"))
