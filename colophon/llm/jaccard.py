@@ -9,6 +9,7 @@ return link counts and a spanning forest, never their pairs.
 Each node of a large group is first measured against the grams that most of the group holds. Those
 close enough to that *centre* are sure to be linked to each other. They form a *core*, whose links
 are counted without comparing its pairs, so a flood of close copies costs no more than its size.
+Where only classes are wanted, a core need only be connected, and takes in looser copies too.
 """
 
 import math
@@ -146,6 +147,44 @@ def jaccard_join(
     are those of ``split_words``. Equal texts are always linked, and a text without words only to
     them; null is empty. Repeated rows count as copies. A class in which no row has an id has none.
     """
+    return _classify(documents, similarity, id_column, text_column, tile_bytes, count_links=True)
+
+
+def drop_near_duplicates(
+    documents: DataFrame,
+    similarity: Similarity = Similarity(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    tile_bytes: int = TILE_BYTES,
+) -> DataFrame:
+    """One row of each class of ``jaccard_join``: the one with the smallest id.
+
+    Of rows that tie on it, any one stays. Rows without an id stay unless their class has an id.
+    """
+    row = spare_name(documents, "row")
+    narrow = documents.select(
+        F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.struct("*").alias(row)
+    )
+    joined = _classify(narrow, similarity, "id", "text", tile_bytes, count_links=False)
+    firsts = joined.where(F.col("id").eqNullSafe(F.col("class_id")))
+    # Only rows with links can tie, so the others need no shuffle.
+    is_linked = F.col("n_links") > 0
+    class_key = F.coalesce(F.col("class_id").cast("string"), F.hex(_digest("text")))
+    chosen = (
+        firsts.where(is_linked).withColumn("class_key", class_key).dropDuplicates(["class_key"])
+    )
+    return firsts.where(~is_linked).select(f"{row}.*").union(chosen.select(f"{row}.*"))
+
+
+def _classify(
+    documents: DataFrame,
+    similarity: Similarity,
+    id_column: str,
+    text_column: str,
+    tile_bytes: int,
+    count_links: bool,
+) -> DataFrame:
+    """The rows of ``jaccard_join``. Without ``count_links``, ``n_links`` only tells 0 from more."""
     bands, _ = similarity.banding()
     key = {"digest": _digest(text_column)}
     texts = documents.select(
@@ -159,7 +198,7 @@ def jaccard_join(
         verify = partial(_verify_tiles, similarity=similarity)
         crowds = checkpointed(_crowds(members, tile_bytes))
         if crowded_bytes := crowds.agg(F.sum("total")).first()[0]:
-            cores = checkpointed(_cores(members, crowds, similarity))
+            cores = checkpointed(_cores(members, crowds, similarity, count_links))
             tiles = _tiles(members, cores, tile_bytes, crowded_bytes)
             found = tiles.mapInArrow(verify, _FOUND).union(_core_links(cores))
         else:
@@ -178,31 +217,6 @@ def jaccard_join(
     return joined.withColumns(defaults).drop(own_id)
 
 
-def drop_near_duplicates(
-    documents: DataFrame,
-    similarity: Similarity = Similarity(),
-    id_column: str = "doc_id",
-    text_column: str = "text",
-) -> DataFrame:
-    """One row of each class of ``jaccard_join``: the one with the smallest id.
-
-    Of rows that tie on it, any one stays. Rows without an id stay unless their class has an id.
-    """
-    row = spare_name(documents, "row")
-    narrow = documents.select(
-        F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.struct("*").alias(row)
-    )
-    joined = jaccard_join(narrow, similarity, "id", "text")
-    firsts = joined.where(F.col("id").eqNullSafe(F.col("class_id")))
-    # Only rows with links can tie, so the others need no shuffle.
-    is_linked = F.col("n_links") > 0
-    class_key = F.coalesce(F.col("class_id").cast("string"), F.hex(_digest("text")))
-    chosen = (
-        firsts.where(is_linked).withColumn("class_key", class_key).dropDuplicates(["class_key"])
-    )
-    return firsts.where(~is_linked).select(f"{row}.*").union(chosen.select(f"{row}.*"))
-
-
 def _digest(text_column: str) -> Column:
     return F.unhex(F.sha2(bytes_of(text_column), 256))
 
@@ -271,13 +285,18 @@ def _crowds(members: DataFrame, tile_bytes: int) -> DataFrame:
     return totals.where(F.col("total") > tile_bytes)
 
 
-def _cores(members: DataFrame, crowds: DataFrame, similarity: Similarity) -> DataFrame:
+def _cores(
+    members: DataFrame, crowds: DataFrame, similarity: Similarity, count_links: bool
+) -> DataFrame:
     """The nodes close to the centre of their largest crowd, whose leader names their ``core``.
 
     Two texts share all of a centre C but the grams that either lacks, and together hold no more
     than C and the grams that either adds. So their similarity reaches the threshold t if, for each,
     ``lacked + t * added <= (1 - t) * |C| / 2``. This holds for any C, so the few texts that vote on
     the centre decide only how much work is saved.
+
+    Without ``count_links``, a core is the node nearest to the centre and all that are similar to
+    it. They are one class through that *hub*, whether or not they are similar to each other.
     """
     chosen = checkpointed(
         join_lookup(_by_leader(members.select("node", "leaders")), crowds, ["leader"])
@@ -289,28 +308,37 @@ def _cores(members: DataFrame, crowds: DataFrame, similarity: Similarity) -> Dat
         return pa.array(gram_sets(texts, similarity.gram_words), pa.list_(pa.int64()))
 
     grams = map_blocks("text", "array<long>", lambda: sets).alias("grams")
+    placed = join_lookup(members.select("node", "copies", "text"), chosen, ["node"])
+
+    def grams_of(picked: DataFrame) -> DataFrame:
+        return join_lookup(members, picked, ["node"]).select("core", grams)
+
+    def beside(centres: DataFrame) -> DataFrame:
+        joined = join_lookup(placed, centres, ["core"])
+        return joined.select("node", "copies", "core", "centre", grams)
+
     drawn = (F.min_by("node", F.xxhash64("node", F.lit(draw))) for draw in range(_VOTERS))
     voters = chosen.groupBy("core").agg(F.array(*drawn).alias("nodes"))
     votes = [F.col("votes")[at] for at in range(_VOTERS)]
     held_twice = reduce(F.array_union, (F.array_intersect(*two) for two in combinations(votes, 2)))
     centres = (
-        join_lookup(members, voters.select("core", F.explode("nodes").alias("node")), ["node"])
-        .select("core", grams)
+        grams_of(voters.select("core", F.explode("nodes").alias("node")))
         .groupBy("core")
         .agg(F.collect_list("grams").alias("votes"))
         .select("core", held_twice.alias("centre"))
     )
 
-    placed = join_lookup(members.select("node", "copies", "text"), chosen, ["node"])
     shared = F.size(F.array_intersect("grams", "centre"))
     lacked, added = F.size("centre") - shared, F.size("grams") - shared
     threshold = similarity.threshold
-    return (
-        join_lookup(placed, centres, ["core"])
-        .select("node", "copies", "core", "centre", grams)
-        .where(lacked + threshold * added < (1 - threshold) * F.size("centre") / 2)
-        .select("node", "copies", "core")
-    )
+    if count_links:
+        belongs = lacked + threshold * added < (1 - threshold) * F.size("centre") / 2
+    else:
+        distances = beside(centres).select("core", "node", (lacked + added).alias("distance"))
+        nearest = F.min(F.struct("distance", "node"))["node"].alias("node")
+        centres = grams_of(distances.groupBy("core").agg(nearest)).toDF("core", "centre")
+        belongs = shared / (F.size("centre") + added) >= threshold
+    return beside(centres).where(belongs).select("node", "copies", "core")
 
 
 def _core_links(cores: DataFrame) -> DataFrame:

@@ -85,6 +85,25 @@ def test_a_flood_of_close_copies_is_not_compared_in_pairs(spark):
     assert rows_of(joined, "class_id", "n_links", "count") == [(0, count - 1, count)]
 
 
+def test_the_first_of_each_class_stays_when_groups_are_joined_through_hubs(spark):
+    texts = corpus(5)
+    kept = drop_near_duplicates(documents(spark, texts), tile_bytes=30_000)
+    firsts = {(class_id,) for _, class_id, _ in jaccard_classes(texts)}
+    assert rows_of(kept, "doc_id") == sorted(firsts)
+
+
+def test_a_flood_of_loose_copies_is_dropped_without_comparing_pairs(spark):
+    # Each copy is similar to the original but to few other copies. In pairs they would fill
+    # three million tiles.
+    words = prose(random.Random(6), 80).split()
+    copies = [
+        " ".join([*words[: 4 + at % 72], f"edit{at}", *words[5 + at % 72 :]]) for at in range(5000)
+    ]
+    table = documents(spark, [*copies, " ".join(words)])
+    first = table.agg(F.min("doc_id")).first()[0]
+    assert rows_of(drop_near_duplicates(table, tile_bytes=4096), "doc_id") == [(first,)]
+
+
 @pytest.mark.parametrize(
     ("threshold", "recall"), [(0.8, 0.9999), (0.8, 0.9), (0.5, 0.99), (0.95, 0.999), (1, 0.9)]
 )
