@@ -1,10 +1,12 @@
 """Joining many rows to a lookup without sending a hot key to one task."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from colophon.functions.values import column_named, spare_name
 from colophon.sources.workspace import checkpointed
 
 BROADCAST_SETTING = "spark.colophon.broadcastBytes"
@@ -19,6 +21,11 @@ SALTS_PER_TASK = 8
 # A stream cannot be counted ahead, so each of its keys is split this many ways.
 STREAM_SALTS = 32
 
+# A filter of keys is at most so many 64-bit words, which take under 48 MiB as a broadcast table.
+MAX_FILTER_WORDS = 1 << 20
+_KEYS_PER_FILTER_WORD = 2
+_BITS_PER_KEY = 4
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
@@ -53,31 +60,60 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that splits each key in ``rows`` over as many tasks as its share calls for.
 
-    Only the lookup rows of hot keys are copied.
+    Only the lookup rows of hot keys are copied. The other columns may have any names and types.
     """
+    key, salts, salt = (spare_name(rows, wish, lookup) for wish in ("key", "salts", "salt"))
     if rows.isStreaming:
-        left, right = (side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (rows, lookup))
+        left, right = (side.withColumn(salts, F.lit(STREAM_SALTS)) for side in (rows, lookup))
     else:
-        hot = F.broadcast(_hot_keys(rows, keys))
+        hot = F.broadcast(_hot_keys(rows, keys).toDF(key, salts))
         left, right = (
-            side.withColumn("_key", F.xxhash64(*keys))
-            .join(hot, "_key", "left")
-            .withColumn("_salts", F.coalesce("_salts", F.lit(1)))
-            .drop("_key")
+            side.withColumn(key, _key_hash(rows, keys))
+            .join(hot, key, "left")
+            .withColumn(salts, F.coalesce(salts, F.lit(1)))
+            .drop(key)
             for side in (rows, lookup)
         )
-    # The partition id parts exact copies. Unlike a random number, it is the same in a retry.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("_salts")).cast("int")
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    left = left.withColumn("_salt", salt).drop("_salts")
-    right = right.withColumn("_salt", every_salt).drop("_salts")
-    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    # The partition id parts exact copies. Unlike a random number, it is the same in a retry. A row
+    # is hashed as text, because maps and variants have no hash of their own.
+    drawn = F.pmod(F.xxhash64(F.spark_partition_id(), F.struct("*").cast("string")), F.col(salts))
+    own_salt = F.when(F.col(salts) > 1, drawn.cast("int")).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.col(salts) - 1))
+    left = left.withColumn(salt, own_salt).drop(salts)
+    right = right.withColumn(salt, every_salt).drop(salts)
+    return left.join(right.hint("merge"), [*keys, salt], how).drop(salt)
+
+
+def possibly_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All the rows whose keys are among those of ``wanted``, and a few others, without a shuffle.
+
+    The keys go into a Bloom filter of bounded size. Up to two million keys it lets about one other
+    row in a thousand through, and beyond that a growing share. ``wanted`` is read twice.
+    """
+    word_count = min(wanted.count() // _KEYS_PER_FILTER_WORD + 1, MAX_FILTER_WORDS)
+    word, bits = (spare_name(rows, wish) for wish in ("word", "bits"))
+    hashed = _key_hash(rows, keys)
+    own_word = F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % word_count
+    places = (F.shiftrightunsigned(hashed, 6 * at).bitwiseAND(63) for at in range(_BITS_PER_KEY))
+    one = F.lit(1).cast("long")
+    own_bits = reduce(
+        lambda some, more: some.bitwiseOR(more),
+        (F.call_function("shiftleft", one, place.cast("int")) for place in places),
+    )
+    words = wanted.groupBy(own_word.alias(word)).agg(F.bit_or(own_bits).alias(bits))
+    is_marked = (F.col(word) == own_word) & (F.col(bits).bitwiseAND(own_bits) == own_bits)
+    return rows.join(F.broadcast(words), is_marked, "left_semi")
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys in the types that they have in ``rows``, so that both sides agree."""
+    return F.xxhash64(*(column_named(key).try_cast(rows.schema[key].dataType) for key in keys))
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hashes of the keys that need several salts. They are fewer than the salts there are."""
     all_salts = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    counts = rows.groupBy(F.xxhash64(*keys).alias("_key")).count()
+    counts = rows.select(_key_hash(rows, keys).alias("key")).groupBy("key").count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     salts = F.ceil(share * all_salts).cast("int")
-    return checkpointed(counts.select("_key", salts.alias("_salts")).where(F.col("_salts") > 1))
+    return checkpointed(counts.select("key", salts.alias("salts")).where(F.col("salts") > 1))

@@ -2,11 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
 
+def column_named(name: str) -> Column:
+    """The column of just this name, whatever dots or backticks are in it."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def spare_name(rows: DataFrame, wish: str, *others: DataFrame) -> str:
+    """A name for a passing column that no column of the rows, or of the others, has."""
+    taken = {column.lower() for table in (rows, *others) for column in table.columns}
+    name = f"_{wish}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def is_filled(field: StructField) -> Column:
     """Whether a field is neither null, the empty string nor an empty list. A space is filled."""
     value = F.col(field.name)

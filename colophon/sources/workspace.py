@@ -74,10 +74,10 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         self.release(*(table for table, _ in self._tables))
 
-    def table(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows now, as Parquet."""
+    def table(self, rows: DataFrame, folders_by: str | None = None) -> DataFrame:
+        """Compute the rows now, as Parquet, with a subfolder for each value of ``folders_by``."""
         folder = work_folder(self._spark, self._label)
-        self._tables.append((_written(rows, folder), folder))
+        self._tables.append((_written(rows, folder, folders_by), folder))
         return self._tables[-1][0]
 
     def release(self, *tables: DataFrame) -> None:
@@ -90,7 +90,12 @@ class Scratch:
 
 @contextmanager
 def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Free the shuffle files of each write in the block as soon as that write ends."""
+    """Free the shuffle files of each write in the block as soon as that write ends.
+
+    Spark offers this only as a session setting, so it is on for the length of the block. A query
+    that another thread starts meanwhile frees its shuffle files too, and computes them again if it
+    is run a second time. No result changes.
+    """
     before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
@@ -99,8 +104,8 @@ def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
+def _written(rows: DataFrame, folder: str, folders_by: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     with dropping_shuffles(spark):
-        rows.write.parquet(f"{folder}/rows")
+        rows.write.parquet(f"{folder}/rows", partitionBy=folders_by)
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")

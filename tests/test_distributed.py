@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from colophon.distributed import components
-from colophon.distributed.joins import join_lookup, salted_join
+from colophon.distributed.joins import join_lookup, possibly_among, salted_join
+from colophon.distributed.numbering import number_in_order
 from colophon.distributed.pagerank import pagerank
 from colophon.distributed.pairs import count_pairs
+from colophon.sources.workspace import Scratch
 from tests.support import in_order, plan_of, rows_of, settings, table_of
 
 
@@ -47,6 +49,45 @@ def test_a_large_lookup_spreads_the_hot_key(skewed, lookup):
     assert max(row["count"] for row in tasks.collect()) < 10_000 * 0.6
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_salting_copes_with_any_other_columns(skewed, lookup, how):
+    rows = skewed.selectExpr(
+        "int(key) AS `the.key`",
+        "map('a', key) AS tags",
+        "parse_json('[1]') AS loose",
+        "null AS nothing",
+        "'own' AS `meta.url`",
+        "'own' AS `tick``ed`",
+        *(f"'own' AS {name}" for name in ("_key", "_SALT", "_salts", "count")),
+    )
+    wide = lookup.selectExpr("key AS `the.key`", "value AS _salt_", "map(1, value) AS _key_")
+
+    def spelt(joined):
+        return rows_of(joined.select(F.to_json(F.struct("*"))))
+
+    salted = salted_join(rows, wide, ["the.key"], how)
+    assert spelt(salted) == spelt(rows.join(wide, ["the.key"], how))
+
+
+def test_a_filter_of_keys_loses_no_row_and_admits_few_others(spark):
+    rows = spark.range(50_000).selectExpr("string(id) AS key", "id AS _word")
+    wanted = spark.range(0, 50_000, 25).selectExpr("string(id) AS key")
+    passed = {number for _, number in possibly_among(rows, wanted, ["key"]).collect()}
+    assert set(range(0, 50_000, 25)) <= passed and len(passed) < 2000 + 250
+    assert possibly_among(rows, wanted.limit(0), ["key"]).count() == 0
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_rows_are_numbered_in_order_by_many_tasks(spark, skewed):
+    with Scratch(spark, "numbers") as scratch:
+        numbered = number_in_order(skewed, ["key"], "number", scratch)
+        expected = [(number, key) for number, (key,) in enumerate(rows_of(skewed))]
+        assert rows_of(numbered, "number", "key") == expected
+        files = numbered.groupBy(F.input_file_name()).count().collect()
+        assert max(file["count"] for file in files) < 20_000 / 4
+        assert number_in_order(skewed.limit(0), ["key"], "number", scratch).collect() == []
+
+
 @pytest.mark.parametrize("tile_side", [1, 3, 128])
 def test_pairs_equal_all_combinations(spark, tile_side):
     chance = random.Random(1)
