@@ -9,6 +9,8 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+import zstandard
 
 # Token ids in binary columns are little-endian unsigned 32-bit integers.
 TOKEN_ID = np.dtype("<u4")
@@ -102,3 +104,19 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values *= np.uint64(0x9E3779B97F4A7C15)
     values ^= values >> np.uint64(32)
     return values
+
+
+def hashes_of(values: Sequence[bytes]) -> np.ndarray:
+    """An unsigned 64-bit hash of each value."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
+
+
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with their first bytes together, then their second, and so on, compressed."""
+    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def unpack_numbers(packed: pa.Scalar) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(4, -1)
+    return np.stack(planes, axis=1).view("<u4").ravel()

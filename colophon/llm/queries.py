@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colophon.llm.byte_pairs import encode_documents
+from colophon.llm.collocations import mine_collocations
 from colophon.llm.columns import bytes_of
 from colophon.llm.contamination import benchmark_overlap
 from colophon.llm.jaccard import jaccard_join
 from colophon.llm.main_text import extract_main_text
 from colophon.llm.quality import ByteNetwork, score_quality, train_classifier
+from colophon.llm.quality_rules import BASE_THRESHOLDS, apply_quality_rules
 from colophon.llm.repeated_spans import remove_repeated_spans
 from colophon.llm.secret_scan import BASE_RULES, find_secrets
 from colophon.llm.token_files import read_token_files, write_token_files
@@ -135,3 +137,26 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's strongest collocations: ``a`` occurrences, of parts with ``l`` and ``r``."""
+    return mine_collocations(read_texts(spark, folder)).selectExpr(
+        "lang", "rank", "phrase", "count AS a", "left_count AS l", "right_count AS r", "n", "score"
+    )
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts of words, symbols and repeats, and the quality rules that it fails."""
+    base_rules = F.lit([threshold.name for threshold in BASE_THRESHOLDS])
+    return apply_quality_rules(read_texts(spark, folder)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        F.arrays_overlap("failed", base_rules).alias("base_failed"),
+        "kept",
+        F.array_join("failed", ",").alias("failed_rules"),
+    )

@@ -1,7 +1,6 @@
 """Cutting texts into words, for the operators that compare word sequences.
 
-A word is a longest run of ASCII letters, ASCII digits and non-ASCII characters. A to Z are
-lower-cased, and nothing else is changed.
+A to Z are lower-cased, and nothing else is changed.
 """
 
 from typing import NamedTuple
@@ -17,6 +16,11 @@ _IN_WORD = bytes(
     for byte in range(256)
 )
 
+# The marks and line breaks that end a piece, and the same table for the words of a piece.
+_PIECE_ENDS = b".,;:!?\n\v\f\r"
+_IN_PIECE_WORD = bytes(ord(" ") if byte in _PIECE_ENDS + b"\t" else byte for byte in range(256))
+_ENDS_PIECE = bytes(byte in _PIECE_ENDS for byte in range(256))
+
 
 class Words(NamedTuple):
     """The words of some texts, as indexes into the list of their distinct ``terms``."""
@@ -27,14 +31,36 @@ class Words(NamedTuple):
 
 
 def split_words(texts: pa.Array) -> Words:
-    """The words of each text. A null text has none."""
+    """The longest runs of ASCII letters, ASCII digits and non-ASCII characters. Null has none."""
     flat, text_bounds = to_flat(texts)
     folded = np.frombuffer(flat.tobytes().translate(_IN_WORD), np.uint8)
-    inside = folded != 0
-    joined = np.zeros(len(flat) + 1, bool)
+    return _runs(folded, folded != 0, text_bounds)[0]
+
+
+def split_pieces(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The words of each text, and for each word whether it opens a piece. Null has none.
+
+    Line breaks and ``. , ; : ! ?`` part the pieces of a text, and spaces and tabs their words.
+    """
+    flat, text_bounds = to_flat(texts)
+    lowered = flat.tobytes().lower()
+    folded = np.frombuffer(lowered.translate(_IN_PIECE_WORD), np.uint8)
+    words, starts = _runs(folded, folded != ord(" "), text_bounds)
+    marks = np.flatnonzero(np.frombuffer(lowered.translate(_ENDS_PIECE), bool))
+    opens = np.zeros(len(starts) + 1, bool)
+    opens[np.searchsorted(starts, marks)] = opens[words.bounds] = True
+    return words, opens[:-1]
+
+
+def _runs(
+    folded: np.ndarray, inside: np.ndarray, text_bounds: np.ndarray
+) -> tuple[Words, np.ndarray]:
+    """The runs of bytes that are ``inside`` a word, and where each starts."""
+    joined = np.zeros(len(folded) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[text_bounds] = False
     starts = np.flatnonzero(inside & ~joined[:-1])
     ends = np.flatnonzero(inside & ~joined[1:]) + 1
     words = to_binary(folded[inside], bounds_of(ends - starts)).dictionary_encode()
-    return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(starts, text_bounds))
+    bounds = np.searchsorted(starts, text_bounds)
+    return Words(words.dictionary, words.indices.to_numpy(), bounds), starts

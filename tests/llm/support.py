@@ -21,7 +21,7 @@ from tests.support import table_of
 CLASHING = (
     "score predicted spans kept ids n_tokens decoded secrets fingerprint class_id n_links doc "
     "variant digest id row contaminated _doc _variant _digest _fields _row _id "
-    "_contaminated _key _salt"
+    "_contaminated _key _salt _salts meta.url count"
 ).split()
 
 ODD_TEXTS = [
@@ -46,16 +46,17 @@ def rows_with_ids(spark: SparkSession, rows: Iterable[tuple[int | None, str | No
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", *(f"'own {name}' AS {name}" for name in CLASHING))
+    """The rows with the clashing names, and with a map, which Spark can neither hash nor sort."""
+    own = (f"'own {name}' AS `{name}`" for name in CLASHING)
+    return rows.selectExpr("*", *own, "map('own', 1) AS tags")
 
 
 def assert_columns_survive(result: DataFrame, *replaced: str) -> None:
     """Each clashing column occurs once, and is unchanged unless it is a result."""
     assert len(set(result.columns)) == len(result.columns)
     kept = [name for name in CLASHING if name not in replaced]
-    assert {
-        tuple(row) for row in result.select(*kept).collect()
-    } == {tuple(f"own {n}" for n in kept)}
+    found = result.select(*(f"`{name}`" for name in kept), "tags.own").collect()
+    assert set(map(tuple, found)) == {(*(f"own {name}" for name in kept), 1)}
 
 
 def prose(chance: random.Random, words: int) -> str:

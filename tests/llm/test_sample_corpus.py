@@ -15,6 +15,8 @@ import corpus_pipeline
 from colophon.llm import queries
 from colophon.llm.arrays import TOKEN_ID
 from tests.llm import support
+from tests.llm.test_collocations import collocations_by_hand
+from tests.llm.test_quality_rules import counts_by_hand
 from tests.support import rows_of
 
 
@@ -129,6 +131,23 @@ def test_benchmark_hits(spark, folder, texts, items):
     ]
 
 
+def test_top_collocations(spark, folder, texts):
+    langs = column(folder, "documents", "doc_id", "lang")
+    expected = collocations_by_hand([*zip(langs.values(), texts.values())])
+    assert rows_of(queries.top_collocations(spark, folder)) == expected
+
+
+def test_rule_verdicts(spark, folder, texts):
+    labels, agrees = column(folder, "labels", "doc_id", "quality"), []
+    for doc, *counts, base_failed, kept, _ in rows_of(queries.rule_verdicts(spark, folder)):
+        assert tuple(counts) == counts_by_hand(texts[doc])
+        assert base_failed == (counts[0] < 50 or 100 * counts[-1] > 50 * counts[0])
+        assert not (base_failed and kept)
+        if doc in labels and not base_failed:
+            agrees.append(kept == labels[doc])
+    assert np.mean(agrees) >= 0.99
+
+
 def through_stages(spark, docs, folder, tmp_path):
     """Each stage's output, written and read again."""
     outputs = []
