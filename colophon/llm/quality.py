@@ -8,7 +8,11 @@ A filter cannot tell that bytes repeat, whichever they are. So a byte that ends
 bytes reaches the filters as a symbol of its own, an *echo*.
 """
 
+import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, fields
+from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +20,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colophon.llm.arrays import bounds_of, ranges, to_binary, to_flat
+from colophon.llm.arrays import blocks, bounds_of, ranges, to_flat
 from colophon.llm.columns import bytes_of, map_blocks
+from colophon.sources.workspace import Scratch
 
 CHUNK_BYTES = 256
 OVERLAP_BYTES = 32
@@ -37,12 +42,13 @@ _CHUNKS_PER_SLAB = 16
 class Training:
     """How the network is fitted. The sample is at most ``max_documents`` labelled documents.
 
-    Each gives at most ``max_chunks`` chunks, spread evenly from its start to its end, so the
-    sample takes no more than 512 bytes times their product. Scoring has no such bounds.
+    Every byte of each is trained on, in as many whole passes as it takes to make ``steps`` steps.
+    The sample stays in a work table. The driver holds ``block_bytes`` of it at a time, or one text
+    that is longer.
     """
 
     max_documents: int = 8000
-    max_chunks: int = 8
+    block_bytes: int = 16 << 20
     filters: int = 32
     hidden_units: int = 24
     steps: int = 500
@@ -52,6 +58,19 @@ class Training:
     seed: int = 0
 
 
+class Examples(NamedTuple):
+    """Some documents as their chunks, the bounds of those and their labels."""
+
+    chunks: np.ndarray
+    bounds: np.ndarray
+    labels: np.ndarray
+
+    def take(self, documents: np.ndarray) -> "Examples":
+        counts = np.diff(self.bounds)[documents]
+        rows = ranges(self.bounds[documents], counts)
+        return Examples(self.chunks[rows], bounds_of(counts), self.labels[documents])
+
+
 @dataclass
 class ByteNetwork:
     """The weights. ``filters[offset, byte]`` is what that byte adds to each filter's response."""
@@ -72,19 +91,19 @@ class ByteNetwork:
     def gradient(self, chunks: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> "ByteNetwork":
         """The gradient of the mean cross-entropy of some documents, given as their chunks."""
         slabs = range(0, len(chunks), _CHUNKS_PER_SLAB)
-        peaks = [self._responses(chunks[at : at + _CHUNKS_PER_SLAB]).argmax(axis=0) for at in slabs]
-        # Only the bytes under a filter's strongest response take part: (offset, chunk, filter).
-        offsets = np.arange(FILTER_BYTES)[:, None, None]
-        seen = chunks[np.arange(len(chunks))[:, None], np.concatenate(peaks) + offsets]
-        places = (offsets, seen, np.arange(self.filters.shape[2]))
-        pooled = self.filters[places].sum(axis=0)
+        found = (self._peaks(chunks[at : at + _CHUNKS_PER_SLAB]) for at in slabs)
+        pooled, peaks = map(np.concatenate, zip(*found))
         scores, units = self._combine(pooled, bounds)
 
         errors, counts = (scores - labels) / len(labels), np.diff(bounds)
         chunk_errors = np.repeat(errors / counts, counts)
         unit_errors = chunk_errors[:, None] * self.output * (1 - units**2)
-        filters = np.zeros(self.filters.shape)
-        np.add.at(filters, places, np.broadcast_to(unit_errors @ self.hidden.T, seen.shape))
+        # Only the bytes under a filter's strongest response take part.
+        filters, pooled_errors = np.zeros(self.filters.shape), unit_errors @ self.hidden.T
+        for offset, slopes in enumerate(filters):
+            seen = np.take_along_axis(chunks, peaks + offset, axis=1).astype(np.intp)
+            cells = seen * slopes.shape[1] + np.arange(slopes.shape[1])
+            slopes.flat = np.bincount(cells.ravel(), pooled_errors.ravel(), slopes.size)
         return ByteNetwork(
             filters=filters,
             hidden=pooled.T @ unit_errors,
@@ -104,17 +123,23 @@ class ByteNetwork:
             responses += self.filters[offset].take(symbols[offset : offset + positions], axis=0)
         return responses
 
+    def _peaks(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each filter's strongest response to each chunk, and the last position that gives it."""
+        responses = self._responses(chunks)
+        pooled, positions = responses.max(axis=0), np.arange(len(responses), dtype=np.uint8)
+        return pooled, ((responses == pooled) * positions[:, None, None]).max(axis=0)
+
     def _combine(self, pooled: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         units = np.tanh(pooled.astype(np.float64) @ self.hidden + self.hidden_bias)
         logits = np.add.reduceat(units @ self.output, bounds[:-1]) / np.diff(bounds)
         return 0.5 + 0.5 * np.tanh((logits + self.output_bias) / 2), units
 
 
-def cut_chunks(texts: pa.Array, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+def cut_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each text's chunks as rows of symbols, and their bounds. An empty text has one chunk."""
     flat, text_bounds = to_flat(texts)
     lengths = np.diff(text_bounds)
-    counts = np.clip(-((OVERLAP_BYTES - lengths) // (CHUNK_BYTES - OVERLAP_BYTES)), 1, most)
+    counts = np.maximum(-((OVERLAP_BYTES - lengths) // (CHUNK_BYTES - OVERLAP_BYTES)), 1)
     last_starts = np.repeat(np.maximum(lengths - CHUNK_BYTES, 0), counts)
     starts = ranges(0, counts) * last_starts // np.repeat(np.maximum(counts - 1, 1), counts)
     windows = sliding_window_view(np.pad(flat, (0, CHUNK_BYTES)), CHUNK_BYTES)
@@ -148,39 +173,57 @@ def train_classifier(
     """Fit the network to a repeatable sample of the labelled documents. It sees only their texts.
 
     Labels other than 0 and 1, and rows without an id, are ignored. A document labelled twice
-    counts once, with the mean label. Without any label, every text will score 0.5.
+    counts once, with the mean label, and of texts that share an id the first in byte order counts.
+    Without any label, as with an empty table, every text will score 0.5.
     """
     texts = documents.select(F.col(id_column).alias("id"), bytes_of(text_column).alias("text"))
+    draw = F.xxhash64("id", F.lit(training.seed))
     chosen = (
         labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
         .where(F.col("label").isin(0, 1))
         .groupBy("id")
         .agg(F.avg("label").alias("label"))
         .join(texts, "id", "left_semi")
-        .orderBy(F.xxhash64("id", F.lit(training.seed)), "id")
+        .orderBy(draw, "id")
         .limit(training.max_documents)
     )
-
-    def sampled_chunks(block: pa.Array) -> pa.Array:
-        chunks, bounds = cut_chunks(block, training.max_chunks)
-        return to_binary(chunks.ravel(), bounds * CHUNK_BYTES)
-
     sample = (
         texts.join(F.broadcast(chosen), "id")
-        .select("id", "label", map_blocks("text", "binary", lambda: sampled_chunks).alias("chunks"))
         .groupBy("id", "label")
-        .agg(F.min("chunks").alias("chunks"))
-        .toArrow()
-        .sort_by("id")
+        .agg(F.min("text").alias("text"))
+        .select(draw.alias("draw"), "label", "text", F.length("text").alias("size"))
     )
-    symbols, bounds = to_flat(sample["chunks"].combine_chunks(), np.uint16)
-    chunks = symbols.reshape(-1, CHUNK_BYTES)
-    return _fit(chunks, bounds // CHUNK_BYTES, sample["label"].to_numpy(), training)
+    with Scratch(documents.sparkSession, "sample") as scratch:
+        sample = scratch.table(sample)
+        draws, sizes = sample.select("draw", "size").toArrow().sort_by("draw").columns
 
+        @lru_cache(maxsize=1)
+        def fetch(start: int, stop: int) -> Examples:
+            is_wanted = F.col("draw").between(draws[start].as_py(), draws[stop - 1].as_py())
+            rows = sample.where(is_wanted).toArrow().sort_by("draw")
+            return Examples(*cut_chunks(rows["text"].combine_chunks()), rows["label"].to_numpy())
 
-def _fit(
-    chunks: np.ndarray, bounds: np.ndarray, labels: np.ndarray, training: Training
-) -> ByteNetwork:
+        cuts = [(cut.start, cut.stop) for cut in blocks(sizes.to_numpy(), training.block_bytes)]
+        return _fit(*_batches(cuts, fetch, training), training)
+
+
+def _batches(
+    cuts: list[tuple[int, int]], fetch: Callable[[int, int], Examples], training: Training
+) -> tuple[Iterator[Examples], int]:
+    """The batches of whole passes over the sample's blocks, and their number."""
+    random = np.random.default_rng(training.seed)
+    counts = [math.ceil((stop - start) / training.batch_documents) for start, stop in cuts]
+    passes = math.ceil(training.steps / sum(counts)) if cuts else 0
+
+    def shuffled() -> Iterator[Examples]:
+        for (start, stop), count in [*zip(cuts, counts)] * passes:
+            block = fetch(start, stop)
+            yield from map(block.take, np.array_split(random.permutation(stop - start), count))
+
+    return shuffled(), passes * sum(counts)
+
+
+def _fit(batches: Iterable[Examples], steps: int, training: Training) -> ByteNetwork:
     """Adam with decoupled weight decay and a rate that falls to zero."""
     random = np.random.default_rng(training.seed)
     network = ByteNetwork(
@@ -191,12 +234,9 @@ def _fit(
         output_bias=np.zeros(1),
     )
     moments = [np.zeros((2, *weights.shape)) for weights in network.weights()]
-    for step in range(1, training.steps + 1 if len(labels) else 1):
-        batch = random.integers(len(labels), size=training.batch_documents)
-        counts = np.diff(bounds)[batch]
-        rows = ranges(bounds[batch], counts)
-        gradient = network.gradient(chunks[rows], bounds_of(counts), labels[batch])
-        rate = training.learning_rate * (1 - (step - 1) / training.steps)
+    for step, batch in enumerate(batches, 1):
+        gradient = network.gradient(*batch)
+        rate = training.learning_rate * (1 - (step - 1) / steps)
         for weights, slope, (mean, square) in zip(network.weights(), gradient.weights(), moments):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
@@ -211,6 +251,7 @@ def score_quality(
     """Add ``score``, the probability of label 1, and ``predicted``: 1 from ``threshold`` up.
 
     Every byte of a text counts. A null text scores as the empty one, and equal texts score alike.
+    An empty table gives no rows.
     """
 
     def scores(block: pa.Array) -> pa.Array:

@@ -1,12 +1,20 @@
 """The byte-level classifier. The prose and the junk are made up for the tests."""
 
+import math
 import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from colophon.llm.quality import CHUNK_BYTES, Training, cut_chunks, score_quality, train_classifier
+from colophon.llm.quality import (
+    CHUNK_BYTES,
+    ByteNetwork,
+    Training,
+    cut_chunks,
+    score_quality,
+    train_classifier,
+)
 from tests.llm.support import (
     ODD_TEXTS,
     assert_columns_survive,
@@ -60,6 +68,52 @@ def test_the_end_of_a_very_long_text_counts(spark, network):
     ) == [(0, 1), (1, 0)]
 
 
+def score_by_hand(network, data):
+    count = max(math.ceil((len(data) - 32) / 224), 1)
+    verdicts = []
+    for number in range(count):
+        start = number * max(len(data) - 256, 0) // max(count - 1, 1)
+        chunk = data[start : start + 256]
+        symbols = [*chunk, *[257] * (256 - len(chunk))]
+        for at in range(len(chunk) - 7):
+            if chunk[at : at + 8] in chunk[max(at - 24, 0) : at + 7]:
+                symbols[at + 7] = 256
+        responses = [
+            sum(network.filters[offset, symbols[at + offset]] for offset in range(4))
+            for at in range(253)
+        ]
+        units = np.tanh(np.max(responses, axis=0) @ network.hidden + network.hidden_bias)
+        verdicts.append(units @ network.output)
+    return 1 / (1 + math.exp(-np.mean(verdicts) - network.output_bias[0]))
+
+
+def test_scores_equal_a_plain_forward_pass(spark, network):
+    good, junk = prose(random.Random(5), 300), JUNK[1](prose(random.Random(6), 300).split())
+    texts = [*ODD_TEXTS, "ho " * 200, *(good[:cut] + junk[cut:] for cut in range(0, 1800, 150))]
+    scores = rows_of(score_quality(documents(spark, texts), network), "doc_id", "score")
+    expected = [score_by_hand(network, (text or "").encode()) for text in texts]
+    assert [score for _, score in scores] == pytest.approx(expected, abs=1e-6)
+
+
+def test_every_byte_is_trained_on_though_the_sample_comes_in_blocks(spark, monkeypatch):
+    seen, gradient = [], ByteNetwork.gradient
+
+    def noting(network, chunks, bounds, marks):
+        seen.append([bytes(chunk[chunk < 256].tolist()) for chunk in chunks])
+        return gradient(network, chunks, bounds, marks)
+
+    monkeypatch.setattr(ByteNetwork, "gradient", noting)
+    texts = [random.Random(size).randbytes(size).hex() for size in (30_000, *range(900, 940))]
+    marks = labels(spark, [(at, at % 2) for at in range(len(texts))])
+    train_classifier(documents(spark, texts), marks, Training(steps=1, block_bytes=20_000))
+
+    def runs(pieces):
+        return {piece[at : at + 16] for piece in pieces for at in range(len(piece) - 15)}
+
+    assert runs(chunk for batch in seen for chunk in batch) == runs(map(str.encode, texts))
+    assert sorted(map(len, seen))[-2] * 200 < 20_000
+
+
 @pytest.mark.parametrize("length", [0, 1, CHUNK_BYTES, CHUNK_BYTES + 1, 481, 5000])
 def test_chunks_cover_every_run_of_bytes(length):
     text = random.Random(length).randbytes(length)
