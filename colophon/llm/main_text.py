@@ -1,248 +1,283 @@
 """Extracting the main text of web pages by the ratios of their tag paths.
 
-A page is read as blocks of text, each at the end of a path of tags from the root. Prose piles up
-long, punctuated blocks on a few paths, while menus and notices leave short or linked ones. So each
-path's text and punctuation ratios are fused into a score, scores are smoothed over neighbouring
-paths, which brings in the headings and lists of an article, and the paths near the best are kept.
+Text length and punctuation are added up for each path of tags from the root, which gives its two
+*ratios* per text node. Prose has high ratios; menus, buttons and notices have low ones. The paths
+of paragraphs, headings and lists within one layout element form a *flow*.
+
+1. The *peak* is the flow with the most prose, where that under the headline counts for more.
+2. Each path's ratios are smoothed towards those of its flow, which brings in headings and lists.
+3. The two smoothed ratios are fused into their geometric mean.
+4. A path is kept if this score, weighted by its names and its nearness to the peak, reaches a
+   share of the peak's. Names that the peak lies under itself weigh nothing.
 """
 
 import math
 import re
-from collections import Counter
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from itertools import takewhile
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colophon.llm.columns import map_blocks, unicode_of
+from colophon.llm.html_nodes import (
+    BOXES,
+    FURNITURE_WEIGHT,
+    HEADINGS,
+    PROSE,
+    TABLE,
+    Block,
+    Element,
+    Node,
+    Page,
+)
 
 THRESHOLD = 0.35
 
-# The share of a container's score that reaches the next container inside it.
-_NESTING_DECAY = 0.3
-# The weight of text outside the article on a page that marks one.
-_OUTSIDE_ARTICLE = 0.02
-# A block is an entry of a menu if more than this share of it is linked.
+# The share of a path's smoothed ratios that its flow gives, and that the peak gives a box within.
+_FLOW_SHARE, _BOX_SHARE = 0.8, 0.05
+# The weight of paths beside the peak but under its headline, and of those further away.
+_NEAR, _FAR = 0.7, 0.02
+# In seeking the peak: the weights of text outside prose tags, of the flows in the headline's story,
+# and of the headline's own flow.
+_BARE, _IN_STORY, _AT_HEADLINE = 0.25, 8, 3
+# A text node ends in a link if more than this share of it is linked.
 _MOSTLY_LINKS = 0.6
-
-# HTML element names, by the part that they play here.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset(
-    "audio button canvas datalist iframe noscript object script select style svg template "
-    "textarea title video".split()
-)
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PROSE = _HEADINGS | frozenset(
-    "address blockquote caption dd details dl dt figcaption figure hgroup li ol p pre "
-    "summary ul".split()
-)
-_FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-_TABLE = frozenset("table tbody td tfoot th thead tr".split())
-_LAYOUT = frozenset("article body center div fieldset html legend main section".split())
-_BLOCKS = _PROSE | _FURNITURE | _TABLE | _LAYOUT
-# The open elements that a start tag ends, beside a paragraph.
-_ENDED_BY = {
-    "li": {"li"},
-    "dd": {"dd", "dt"},
-    "dt": {"dd", "dt"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
-}
-# Words in a class, id or role that name page furniture.
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr header "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply share sharing sidebar signup social sponsor sponsored "
-    "subscribe toolbar widget".split()
-)
-# Words which show that a name describes the content, as in ``has-sidebar`` or ``tag-social``.
-_DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+# A sentence has so many characters and some punctuation.
+_SENTENCE_CHARACTERS = 40
 
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？،؟।]")
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+
+
+class Ratios(NamedTuple):
+    """Unlinked characters and punctuation marks per text node."""
+
+    text: float = 0
+    punctuation: float = 0
+
+    def towards(self, other: "Ratios", share: float) -> "Ratios":
+        return Ratios(*((1 - share) * own + share * theirs for own, theirs in zip(self, other)))
+
+    def fused(self) -> float:
+        return math.sqrt(self.text * (1 + self.punctuation))
 
 
 @dataclass(eq=False)
-class _Path:
-    """A path from the root, with totals over the blocks that end it."""
-
-    tag: str
-    parent: "_Path | None" = None
-    in_article: bool = False
-    furniture: str = ""
-    unseen: bool = False
-    children: dict[tuple, "_Path"] = field(default_factory=dict)
-    blocks: int = 0
+class TagPath(Node):
+    """A path from the root, with the number of its ``elements`` and totals over its text nodes."""
+
+    children: dict[tuple, "TagPath"] = field(default_factory=dict)
+    elements: int = 0
+    places: list[int] = field(default_factory=list)
     characters: int = 0
-    linked: int = 0
     punctuation: int = 0
-
-    @property
-    def container(self) -> "_Path":
-        """The nearest element that lays text out and is not itself a part of running prose."""
-        return self._container or self
-
-    def fused_ratios(self) -> float:
-        """The geometric mean of unlinked text and punctuation per block, more for many blocks."""
-        text_ratio = (self.characters - self.linked) / self.blocks
-        punctuation_ratio = 1 + self.punctuation / self.blocks
-        return self.blocks**0.75 * math.sqrt(text_ratio * punctuation_ratio)
+    sentences: int = 0
 
     def __post_init__(self) -> None:
-        is_prose = self.tag in _PROSE or self.parent and self.parent.in_article and self.in_article
-        self._container = self.parent.container if is_prose else None
-
-
-class _PageReader(HTMLParser):
-    """Reads a page into ``blocks`` of (path, text), mending unclosed elements as browsers do."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self.paths = [_Path("")]
-        self.blocks: list[tuple[_Path, str]] = []
-        self._open, self._open_tags = [self.paths[0]], Counter()
-        self._text: list[str] = []
-        self._linked, self._in_link = 0, False
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _VOID:
-            self._line_break(tag)
-        elif tag in _BLOCKS:
-            self._end_block()
-            while self._open[-1].tag == "p" or self._open[-1].tag in _ENDED_BY.get(tag, ()):
-                self._leave()
-            self._enter(tag, dict(attrs))
-        else:
-            values = dict(attrs)
-            self._in_link |= tag == "a" and "href" in values
-            # Inline elements join a path only to hide their text.
-            hides = tag in _UNSEEN or attrs and (_is_hidden(values) or _furniture_word(values))
-            if hides or self._open_tags[tag]:
-                self._enter(tag, values, unseen=True)
-
-    def handle_endtag(self, tag: str) -> None:
-        self._in_link &= tag != "a"
-        if tag in _BLOCKS:
-            self._end_block()
-        if self._open_tags[tag] and tag not in ("body", "html"):
-            while self._leave() != tag:
-                pass
-
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].unseen:
-            self._text.append(data)
-            self._linked += len(data.strip()) if self._in_link else 0
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip ``<![...>`` as a comment. Some versions of the base class raise on unknown ones."""
-        return self.parse_bogus_comment(i)
-
-    def close(self) -> None:
-        super().close()
-        self._end_block()
-
-    def _line_break(self, tag: str) -> None:
-        if tag == "hr":
-            self._end_block()
-        elif tag == "br":
-            self.handle_data(" ")
-
-    def _enter(self, tag: str, values: dict[str, str | None], unseen: bool = False) -> None:
-        parent = self._open[-1]
-        is_main = tag == "main" or values.get("role") == "main"
-        is_article = tag == "article" or values.get("itemprop") == "articleBody"
-        own = "" if is_main or tag in ("body", "html") else _furniture_word(values)
-        own = own or (tag if tag in _FURNITURE else "")
-        if own == "header" and parent.in_article:
-            own = ""
-        # Some sites wrap the whole page in a form.
-        inherited = "" if is_main or is_article and parent.furniture == "form" else parent.furniture
-        unseen = unseen or parent.unseen or _is_hidden(values)
-        step = (tag, values.get("class"), own, is_article, is_main, unseen)
+        self.flow: TagPath = self.parent.flow if self.parent and self.tag not in BOXES else self
+
+    def ratios(self) -> Ratios:
+        return Ratios(self.characters / len(self.places), self.punctuation / len(self.places))
+
+
+class TagPaths:
+    """A page's ``paths``, parents first, its ``flows``, and its ``blocks`` as (path, text) runs."""
+
+    def __init__(self, html: str) -> None:
+        page = Page(html)
+        headline, self.headline_place = _headline(page)
+        self.paths = [TagPath("")]
+        self._of = {page.elements[0]: self.paths[0]}
+        spine = set(headline.upwards()) if headline else set()
+        for element in page.elements[1:]:
+            # Of layout elements without a class, only the headline tells one from the others.
+            is_apart = element in spine and not element.classes and element.tag not in PROSE
+            step = (element.tag, element.weight, element.classes, is_apart)
+            self._of[element] = self._child(self._of[element.parent], step)
+            self._of[element].elements += 1
+        self.headline = self._of.get(headline)
+        self.blocks = [self._count(block, place) for place, block in enumerate(page.blocks)]
+        self.flows: dict[TagPath, list[TagPath]] = {}
+        for path in self.paths:
+            if path.places:
+                self.flows.setdefault(path.flow, []).append(path)
+
+    def weights(self, forgiven: Collection[TagPath]) -> dict[TagPath, float]:
+        """For each path, the product of the weights along it but for the forgiven ones."""
+        found = {}
+        for path in self.paths:
+            found[path] = found.get(path.parent, 1) * (1 if path in forgiven else path.weight)
+        return found
+
+    def below(self, top: TagPath | None) -> set[TagPath]:
+        found = {top} - {None}
+        for path in self.paths:
+            if path.parent in found:
+                found.add(path)
+        return found
+
+    def has_body(self, flow: TagPath) -> bool:
+        """Whether a flow has two sentences or more for each of its elements."""
+        return sum(path.sentences for path in self.flows[flow]) >= 2 * max(flow.elements, 1)
+
+    def _child(self, parent: TagPath, step: tuple) -> TagPath:
         if step not in parent.children:
-            in_article = parent.in_article or is_article
-            parent.children[step] = _Path(tag, parent, in_article, inherited or own, unseen)
+            parent.children[step] = TagPath(step[0], parent, step[1])
             self.paths.append(parent.children[step])
-        self._open.append(parent.children[step])
-        self._open_tags[tag] += 1
-
-    def _leave(self) -> str:
-        tag = self._open.pop().tag
-        self._open_tags[tag] -= 1
-        return tag
-
-    def _end_block(self) -> None:
-        if self._text and not (self._open[-1].unseen and self._open[-1].tag in _BLOCKS):
-            text = " ".join("".join(self._text).split())
-            path = next(path for path in reversed(self._open) if not path.unseen)
-            is_prose = path.tag == "p" or path.tag in _HEADINGS and path.in_article
-            if text and (is_prose or self._linked <= _MOSTLY_LINKS * len(text)):
-                self.blocks.append((path, text))
-                path.blocks += 1
-                path.characters += len(text)
-                path.linked += min(self._linked, len(text))
-                path.punctuation += len(_PUNCTUATION.findall(text))
-            self._text, self._linked = [], 0
-
-
-def _is_hidden(values: dict[str, str | None]) -> bool:
-    styled = _HIDING_STYLE.search(values.get("style") or "")
-    return "hidden" in values or values.get("aria-hidden") == "true" or bool(styled)
-
-
-def _furniture_word(values: dict[str, str | None]) -> str:
-    """The word by which an element names itself as furniture, if any."""
-    for name in " ".join(values.get(key) or "" for key in ("class", "id", "role")).split():
-        words = [word.lower() for word in _NAME_WORDS.findall(name)]
-        if _DESCRIBING_WORDS.isdisjoint(words):
-            for word in words:
-                if word in _FURNITURE_WORDS:
-                    return word
-    return ""
-
-
-def _content_paths(paths: list[_Path], threshold: float) -> set[_Path]:
-    """The paths whose smoothed score is near the best. ``paths`` lists parents before children."""
-    candidates = [path for path in paths if path.blocks and not path.furniture]
-    has_article = any(path.in_article for path in candidates)
-    pooled: Counter[_Path] = Counter()
-    for path in candidates:
-        weight = _OUTSIDE_ARTICLE if has_article and not path.in_article else 1
-        pooled[path.container] += weight * path.fused_ratios()
-
-    # A container lends part of its score to those inside it, and all of it to its tables.
-    smoothed = pooled.copy()
-    for path in paths[1:]:
-        if path.container is path:
-            share = 1 if path.tag in _TABLE else _NESTING_DECAY
-            smoothed[path] = max(pooled[path], share * smoothed[path.parent.container])
-    # A heading may stand just outside the container of its text.
-    beside: Counter[_Path] = Counter()
-    for container, score in pooled.items():
-        if container.parent and container.parent.tag not in ("", "body", "html"):
-            beside[container.parent.container] = max(beside[container.parent.container], score)
-
-    bar = threshold * max(pooled.values(), default=0)
-    return {
-        path
-        for path in candidates
-        if smoothed[path.container] >= bar
-        or (path.tag in _HEADINGS and beside[path.container] >= bar)
-    }
+        return parent.children[step]
+
+    def _count(self, block: Block, place: int) -> list[tuple[TagPath, str]]:
+        pieces: dict[Element, list[str]] = {}
+        for element, text in block.runs:
+            pieces.setdefault(element, []).append(text)
+        ends = {element: self._of[element] for element in pieces}
+        for element, texts in pieces.items():
+            if text := _tidy(texts):
+                if block.linked > _MOSTLY_LINKS * len(text):
+                    ends[element] = self._child(ends[element], ("a", 1))
+                path, marks = ends[element], len(_PUNCTUATION.findall(text))
+                unlinked = max(len(text) - block.linked, 0)
+                path.places.append(place)
+                path.characters += unlinked
+                path.punctuation += marks
+                if marks and unlinked >= _SENTENCE_CHARACTERS and path.tag not in HEADINGS:
+                    path.sentences += 1
+        return [(ends[element], text) for element, text in block.runs]
+
+
+def _tidy(texts: Iterable[str]) -> str:
+    return " ".join("".join(texts).split())
+
+
+def _headline(page: Page) -> tuple[Element | None, int]:
+    """The first highest heading, and its place. One in the title gains, one in furniture loses."""
+    weights = {}
+    for element in page.elements:
+        weights[element] = weights.get(element.parent, 1) * math.sqrt(element.weight)
+    claims = {}
+    for place, block in enumerate(page.blocks):
+        if block.runs and (element := block.runs[0][0]).tag in ("h1", "h2"):
+            if text := _tidy(text for _, text in block.runs):
+                rank = (3 if element.tag == "h1" else 1) * (4 if text in page.title else 1)
+                claims[element, place] = rank * weights[element]
+    return max(claims, key=claims.get, default=(None, 0))
+
+
+def _flow_ratios(members: list[TagPath], weights: dict[TagPath, float]) -> Ratios:
+    """The mean ratios of a flow's paths, weighted by their text."""
+    mean, total = Ratios(), 0
+    for path in members:
+        if mass := weights[path] * path.characters:
+            total += mass
+            mean = mean.towards(path.ratios(), mass / total)
+    return mean
+
+
+def _above(paths: Iterable[TagPath]) -> set[TagPath]:
+    found = set()
+    for path in paths:
+        found |= {*takewhile(lambda step: step not in found, path.upwards())}
+    return found
+
+
+def _peak(page: TagPaths) -> TagPath | None:
+    """The flow with the most prose. A page of nothing but scraps in furniture has none."""
+    bodies = [flow for flow in page.flows if page.has_body(flow)]
+    anchor = page.headline or min(bodies, key=lambda flow: flow.tag != "article", default=None)
+    spine = list(anchor.upwards()) if anchor else []
+    with_sentences = _above(path for path in page.paths if path.sentences)
+    weights = page.weights(forgiven=with_sentences.intersection(spine))
+
+    # The story is what surrounds the headline, as far out as it takes to find a body of text.
+    with_bodies, is_main = _above(bodies), anchor and anchor.tag == "h1"
+    ends = (path for path in spine if path in with_bodies or is_main and path.tag == "article")
+    story = page.below(next(ends, None))
+
+    def prose(flow: TagPath) -> float:
+        total = sum(
+            weights[path] * len(path.places) * path.ratios().fused() * _share_in_peak(path)
+            for path in page.flows[flow]
+            if weights[path] > FURNITURE_WEIGHT or flow in with_bodies
+        )
+        total *= _IN_STORY if flow in story else 1
+        if anchor and flow is anchor.flow and (is_main or flow in with_bodies):
+            total *= _AT_HEADLINE
+        return total / math.sqrt(max(flow.elements, 1))
+
+    best = max(page.flows, key=prose, default=None)
+    return best if best and prose(best) else None
+
+
+def _share_in_peak(path: TagPath) -> float:
+    return 1 if path.tag in PROSE and path.tag not in HEADINGS else _BARE
+
+
+def _nearness(page: TagPaths, peak: TagPath, weights: dict[TagPath, float]) -> dict[TagPath, float]:
+    """Each flow's: 1 within the peak, less within its article or under its headline, or little."""
+    places = [place for path in page.flows[peak] for place in path.places]
+    first, last, spine, headline = min(places), max(places), [*peak.upwards()], page.headline
+    scope = next((path for path in spine if path.tag == "article"), peak)
+    shared = set(spine)
+    if headline and weights[headline] > FURNITURE_WEIGHT and page.headline_place <= first:
+        apart = [*takewhile(lambda path: path not in shared, headline.upwards())]
+        if not any(path.tag == "article" for path in apart):
+            scope = max(scope, apart[-1].parent if apart else headline, key=spine.index)
+    within, near = page.below(peak), page.below(scope)
+
+    # Short texts in a list of like boxes after the story are what readers have added.
+    listed = set()
+    for path in page.paths[1:]:
+        is_entry = path.elements >= 3 * path.parent.elements and path.tag in ("article", "div")
+        if path.parent in listed or is_entry and path.parent not in shared:
+            listed.add(path)
+
+    def nearness(flow: TagPath) -> float:
+        is_late = all(path.places[0] > last for path in page.flows[flow])
+        if flow not in near or flow in listed and is_late and not page.has_body(flow):
+            return _FAR
+        return 1 if flow in within else _NEAR
+
+    return {flow: nearness(flow) for flow in page.flows}
+
+
+def score_paths(page: TagPaths) -> dict[TagPath, float]:
+    """The weighted, smoothed and fused ratios of each path with text, as a share of the peak's."""
+    if not (peak := _peak(page)):
+        return {}
+    weights = page.weights(forgiven={*peak.upwards()})
+    nearness, at_peak = _nearness(page, peak, weights), _flow_ratios(page.flows[peak], weights)
+    scores = {}
+    for flow, members in page.flows.items():
+        in_flow, is_within = _flow_ratios(members, weights), nearness[flow] == 1
+        for path in members:
+            # A link that fills a paragraph or a heading is prose. In a list it is a menu.
+            is_link = path.tag == "a"
+            tag = path.parent.tag if is_link else path.tag
+            smoothed = path.ratios()
+            if not is_link or tag == "p" or tag in HEADINGS:
+                smoothed = smoothed.towards(in_flow, _FLOW_SHARE)
+                # Tables, figures and headings are often wrapped in boxes of their own.
+                is_structure = tag in TABLE or tag in PROSE and tag != "p"
+                if is_within and is_structure or page.headline in (path, path.parent):
+                    smoothed = smoothed.towards(at_peak, _FLOW_SHARE)
+                elif is_within:
+                    smoothed = smoothed.towards(at_peak, _BOX_SHARE)
+            scores[path] = weights[path] * nearness[flow] * smoothed.fused() / at_peak.fused()
+    return scores
 
 
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
-    """The blocks on the content paths of one page, in page order, parted by an empty line."""
-    page = _PageReader()
-    page.feed(html)
-    page.close()
-    content = _content_paths(page.paths, threshold)
-    return "\n\n".join(text for path, text in page.blocks if path in content)
+    """The text on a page's content paths, in page order, with an empty line between blocks."""
+    page = TagPaths(html)
+    scores = score_paths(page)
+    blocks = (
+        _tidy(text for path, text in runs if scores.get(path, 0) >= threshold or text.isspace())
+        for runs in page.blocks
+    )
+    return "\n\n".join(filter(None, blocks))
 
 
 def extract_main_text(
@@ -250,9 +285,10 @@ def extract_main_text(
 ) -> DataFrame:
     """Add each page's main ``text`` and its number of code points, ``n_chars``.
 
-    A path is kept if its smoothed score is at least ``threshold`` times the page's best. Character
-    references are decoded, and white space within a block becomes one space. A null page, or one
-    that is all furniture, gives the empty text. Each row is read on its own, and read whole.
+    A path is kept if its score is at least ``threshold`` times the peak's. Character references
+    are decoded, and white space within a block becomes one space. A null page, or one that is all
+    furniture, gives the empty text. Of flows that tie for the peak, the first is taken. Each row is
+    read whole and on its own, so repeated rows give equal texts and an empty table gives no rows.
     """
 
     def texts(block: pa.Array) -> pa.Array:

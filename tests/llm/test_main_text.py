@@ -1,8 +1,15 @@
 """Extracting main text. The pages are made up for the tests."""
 
+import random
+import re
+from collections import defaultdict
+from xml.etree import ElementTree
+
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from colophon.llm.main_text import extract_main_text, main_text
+from colophon.llm.main_text import Ratios, TagPath, TagPaths, extract_main_text, main_text
 from tests.llm.support import assert_columns_survive, with_clashing_columns
 from tests.support import rows_of, table_of
 
@@ -51,6 +58,112 @@ def test_only_the_article_is_left(page):
     assert main_text(f"<!DOCTYPE html><html><body>{page}</body></html>") == TEXT
 
 
+BODY = STORY.removeprefix("<h1>Ice</h1>")
+REPLIES = f"<div class=x><div class=y>Ann</div><p>{FIRST} Well said.</p></div>" * 5
+IMPRINT = "<div><p>© The Harbour Post, 1999. All rights reserved, everywhere.</p></div>"
+
+
+@pytest.mark.parametrize("story", [STORY, BODY], ids=["headline", "no headline"])
+@pytest.mark.parametrize(
+    "frame",
+    [
+        "<div class=content-sidebar-wrap><div>{}</div>"
+        + f"<div class=sidebar>{CHATTER}</div></div>",
+        "<div class='page fixed-header'><article>{}</article></div>",
+        "<div class='container sidebar-right'>{}</div>" + IMPRINT,
+        "<article class='post comments-open'>{}</article>" + IMPRINT,
+        "<form><div class=post>{}</div></form>" + IMPRINT,
+        f"<article><h2>Next</h2><p>{SECOND}</p></article>" + "<div>{}</div>",
+        "<div class=a>{}</div>" + f"<div class=b><article><p>{FIRST} True!</p></article></div>",
+        "<div class=a>{}</div><div class=b>" + CHATTER + "</div>",
+        "<article>{}</article><div>" + REPLIES + "</div>",
+        "<article>{}<div>" + REPLIES + "</div></article>",
+        "<article><div class=a>Buy now</div>{}<div class=b><p>Accept all</p></div></article>",
+    ],
+    ids=[
+        "wrapper named after its sidebar",
+        "wrapper named after its header",
+        "wrapper named like a sidebar",
+        "article named after its comments",
+        "page-wide form",
+        "teaser as article",
+        "comment as article",
+        "unnamed comments",
+        "unnamed replies",
+        "unnamed replies within",
+        "unnamed notices within",
+    ],
+)
+def test_names_neither_hide_the_article_nor_are_needed_to_find_it(frame, story):
+    expected = TEXT if story == STORY else TEXT.removeprefix("Ice\n\n")
+    assert main_text(f"<html><body>{frame.format(story)}</body></html>") == expected
+
+
+@pytest.mark.parametrize(
+    ("part", "text"),
+    [
+        ("<h2 id=social-impact>Impact</h2>", "Impact"),
+        (f"<section id=related-work><h2>Work</h2><p>{FIRST}</p></section>", f"Work\n\n{FIRST}"),
+        ("<p>See <a class=related-link href=x>the report</a> now.</p>", "See the report now."),
+        ("<div><pre>x = 1 <span class=comment># one</span></pre></div>", "x = 1 # one"),
+        ("<div><table><tr><td>1<td>2</table></div>", "1\n\n2"),
+        (f"<div class=callout><p>{SECOND}</p></div>", SECOND),
+        (f"<div><h2>Part</h2><p>{FIRST}</p></div>" * 3, "\n\n".join(["Part", FIRST] * 3)),
+    ],
+    ids=["heading", "section", "link", "code", "table", "callout", "chapters"],
+)
+def test_no_part_of_the_article_is_lost(part, text):
+    assert main_text(f"<article>{STORY}{part}</article>") == f"{TEXT}\n\n{text}"
+
+
+def test_ratios_equal_those_of_a_plain_walk():
+    chance = random.Random(1)
+
+    def grown(depth):
+        tag = chance.choice(["div", "section", "blockquote"])
+        if depth and chance.random() < 0.8:
+            inner = "".join(grown(depth - 1) for _ in range(chance.randint(1, 4)))
+        else:
+            inner = " ".join(chance.choices(FIRST.split(), k=chance.randint(1, 9)))
+        return f"<{tag}>{inner}</{tag}>"
+
+    def walk(element, path):
+        if element.text:
+            nodes[element.tag, *path].append((len(element.text), *map(element.text.count, ".,")))
+        for child in element:
+            walk(child, (element.tag, *path))
+
+    page, nodes = f"<main>{grown(4)}{grown(4)}</main>", defaultdict(list)
+    walk(ElementTree.fromstring(page), ("",))
+    means = {path: np.mean(counts, axis=0) for path, counts in nodes.items()}
+    assert {
+        tuple(step.tag for step in path.upwards()): path.ratios()
+        for path in TagPaths(page).paths
+        if path.places
+    } == {path: pytest.approx((mean[0], mean[1] + mean[2])) for path, mean in means.items()}
+
+
+@pytest.fixture(scope="module")
+def nameless_pages(data_dir):
+    """Sample pages without telling names and with a notice in the article, and their texts."""
+    pages = pq.read_table(data_dir / "sf0.01" / "pages.parquet")["html"].to_pylist()
+
+    def nameless(page):
+        page = page.replace("</h1>", "</h1><div>Buy now</div>")
+        return re.sub(r'<(/?)(nav|article|footer|div class="ad")>', r"<\1div>", page)
+
+    return [(nameless(page), main_text(page)) for page in pages]
+
+
+def test_the_ratios_alone_find_the_articles_of_the_sample(nameless_pages):
+    assert [page for page, text in nameless_pages if main_text(page) != text] == []
+
+
+def test_constant_ratios_find_none_of_them(nameless_pages, monkeypatch):
+    monkeypatch.setattr(TagPath, "ratios", lambda _: Ratios(1, 1))
+    assert not any(main_text(page) == text for page, text in nameless_pages)
+
+
 def test_markup_within_blocks():
     page = (
         "<article><p>"
