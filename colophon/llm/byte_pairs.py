@@ -3,6 +3,9 @@
 A word is a row for each of its tokens. A recursive query joins neighbouring rows to the table of
 merges and contracts each word's leftmost pair of the lowest rank, until no word has a pair left.
 Decoding joins ids to their bytes and aggregates them in order. A task encodes a word only once.
+
+A word takes as many rounds as it has merges. So a long one goes through the same query as many
+short windows side by side, whose results are then joined exactly (see ``long_words``).
 """
 
 import base64
@@ -25,13 +28,12 @@ from colophon.llm.arrays import (
     to_flat,
 )
 from colophon.llm.columns import BlockFunction, map_blocks, unicode_of, with_fields
+from colophon.llm.long_words import WINDOW_BYTES, cut_long_words
 from colophon.llm.tokenizing import PieceCache, Ragged
 
 # The split pattern of the byte-level vocabularies. Each match is a word.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-LONG_WORD_BYTES = 64
-
 # What stands beyond either end of a word. All ranks must lie below it.
 _NO_TOKEN = 2**24 - 1
 
@@ -47,21 +49,21 @@ JOIN vocabulary AS head ON head.hex = whole.hex[:whole.cut]
 JOIN vocabulary AS tail ON tail.hex = whole.hex[whole.cut + 1:]
 """
 
-# A row also holds the tokens on either side, which saves joining the rows to each other. The best
-# pair's rank, place and the token before it are packed into one number, so ``min`` finds all three.
+# A row also holds the tokens on either side, which saves joining the rows to each other. A pair's
+# rank and place are packed into one number, so ``min`` finds the leftmost of the lowest rank.
 CONTRACT_LEFTMOST_PAIR = """
 WITH RECURSIVE state(word, place, before, token, after, done) AS (
     SELECT word, place, before, token, after, false FROM letters
     UNION ALL (
-        WITH lowest AS (
-            SELECT word, min((merged::BIGINT << 39) | (place::BIGINT << 32) | before) AS packed
+        WITH pairs AS (
+            SELECT word, before, merged::BIGINT << 32 | place AS packed
             FROM state JOIN merges ON pair = (token::BIGINT << 32 | after)
-            WHERE NOT done GROUP BY word
+            WHERE NOT done
         ),
         best AS (
-            SELECT word, (packed >> 39)::INT AS merged, (packed >> 32 & 127)::INT AS head,
-                   (packed & 2147483647)::INT AS before_head
-            FROM lowest
+            SELECT word, (min(packed) >> 32)::INT AS merged,
+                   (min(packed) & 2147483647)::INT AS head, arg_min(before, packed) AS before_head
+            FROM pairs GROUP BY word
         )
         SELECT word,
                CASE WHEN place > head THEN place - 1 ELSE place END,
@@ -76,39 +78,6 @@ WITH RECURSIVE state(word, place, before, token, after, done) AS (
 SELECT word, place, token FROM state WHERE done
 """
 
-# One pair per round would take a long word as many rounds as it has bytes. In a trained vocabulary
-# the pair's repeats to the right are next in turn anyway, so they are contracted along with it.
-CONTRACT_PAIR_AND_REPEATS = """
-WITH RECURSIVE state(word, place, token, done) AS (
-    SELECT word, place, token, false FROM letters
-    UNION ALL (
-        WITH neighbours AS (
-            SELECT *, token::BIGINT << 32 | lead(token) OVER in_word AS pair
-            FROM state WHERE NOT done WINDOW in_word AS (PARTITION BY word ORDER BY place)
-        ),
-        lowest AS (
-            SELECT *, min(merged) OVER (PARTITION BY word) AS best
-            FROM neighbours LEFT JOIN merges USING (pair)
-        ),
-        runs AS (
-            SELECT *, max(CASE WHEN merged = best THEN -1 ELSE place END) OVER in_word AS before_run
-            FROM lowest WINDOW in_word AS (PARTITION BY word ORDER BY place)
-        ),
-        chosen AS (
-            SELECT *, (place - before_run) % 2 = 1 AS contracts,
-                   lag(contracts, 1, false) OVER (PARTITION BY word ORDER BY place) AS absorbed
-            FROM runs
-        )
-        SELECT word,
-               (row_number() OVER (PARTITION BY word ORDER BY place) - 1)::INT,
-               CASE WHEN contracts THEN merged ELSE token END,
-               best IS NULL
-        FROM chosen WHERE NOT absorbed
-    )
-)
-SELECT word, place, token FROM state WHERE done
-"""
-
 JOIN_BYTES = """
 SELECT unhex(string_agg(hex, '' ORDER BY place)) FROM ids JOIN vocabulary USING (token)
 """
@@ -130,7 +99,8 @@ def read_ranks(path: str) -> pa.Table:
 class BytePairCodec:
     """One task's encoder and decoder, on an in-process DuckDB with one thread."""
 
-    def __init__(self, ranks: pa.Table) -> None:
+    def __init__(self, ranks: pa.Table, window_bytes: int = WINDOW_BYTES) -> None:
+        self._window_bytes = window_bytes
         self._spellings, self._tokens = ranks["bytes"].combine_chunks(), ranks["token"].to_numpy()
         singles = pa.array([bytes([byte]) for byte in range(256)])
         self._byte_tokens = self._tokens[pc.index_in(singles, value_set=self._spellings).to_numpy()]
@@ -172,28 +142,42 @@ class BytePairCodec:
         return ids[ranges(bounds[codes], lengths)], piece_bounds
 
     def _encode_words(self, words: pa.Array) -> Ragged:
-        flat, bounds = to_flat(words)
-        lengths = np.diff(bounds)
+        """A word that is in the vocabulary is that token, whether or not merges lead to it."""
         entries = pc.index_in(words, value_set=self._spellings).fill_null(-1).to_numpy()
-        whole = np.flatnonzero(entries >= 0)
-        found = [(whole, np.zeros_like(whole), self._tokens[entries[whole]])]
-        is_long = lengths > LONG_WORD_BYTES
-        queries = {CONTRACT_LEFTMOST_PAIR: ~is_long, CONTRACT_PAIR_AND_REPEATS: is_long}
-        for query, kind in queries.items():
-            chosen = np.flatnonzero(kind & (entries < 0))
-            for block in blocks(lengths[chosen], _LETTERS_PER_QUERY):
-                some, counts = chosen[block], lengths[chosen[block]]
-                tokens = self._byte_tokens[flat[ranges(bounds[some], counts)]]
-                places = ranges(0, counts).astype(np.int32)
-                letters = {
-                    "word": np.repeat(some, counts).astype(np.int32),
-                    "place": places,
-                    "before": np.where(places == 0, _NO_TOKEN, np.roll(tokens, 1)),
-                    "token": tokens,
-                    "after": np.where(np.roll(places, -1) == 0, _NO_TOKEN, np.roll(tokens, -1)),
-                }
-                self._database.register("letters", pa.table(letters))
-                found.append(tuple(self._database.execute(query).fetchnumpy().values()))
+        is_long = byte_lengths(words) > self._window_bytes
+        kinds = {
+            self._look_up: entries >= 0,
+            self._contract: (entries < 0) & ~is_long,
+            self._contract_in_windows: (entries < 0) & is_long,
+        }
+        found = [(kind, *way(words.filter(kind))) for way, kind in kinds.items() if kind.any()]
+        counts = np.zeros(len(words), np.int64)
+        for kind, _, bounds in found:
+            counts[kind] = np.diff(bounds)
+        ids, id_bounds = np.empty(counts.sum(), TOKEN_ID), bounds_of(counts)
+        for kind, tokens, _ in found:
+            ids[ranges(id_bounds[:-1][kind], counts[kind])] = tokens
+        return ids, id_bounds
+
+    def _look_up(self, tokens: pa.Array) -> Ragged:
+        entries = pc.index_in(tokens, value_set=self._spellings).to_numpy()
+        return self._tokens[entries], np.arange(len(tokens) + 1)
+
+    def _contract(self, words: pa.Array) -> Ragged:
+        flat, bounds = to_flat(words)
+        lengths, found = np.diff(bounds), []
+        for block in blocks(lengths, _LETTERS_PER_QUERY):
+            tokens = self._byte_tokens[flat[bounds[block.start] : bounds[block.stop]]]
+            places = ranges(0, lengths[block]).astype(np.int32)
+            letters = {
+                "word": np.repeat(np.arange(len(words), dtype=np.int32)[block], lengths[block]),
+                "place": places,
+                "before": np.where(places == 0, _NO_TOKEN, np.roll(tokens, 1)),
+                "token": tokens,
+                "after": np.where(np.roll(places, -1) == 0, _NO_TOKEN, np.roll(tokens, -1)),
+            }
+            self._database.register("letters", pa.table(letters))
+            found.append(self._database.execute(CONTRACT_LEFTMOST_PAIR).fetchnumpy().values())
 
         owners, places, tokens = map(np.concatenate, zip(*found))
         id_bounds = bounds_of(np.bincount(owners, minlength=len(words)))
@@ -201,6 +185,17 @@ class BytePairCodec:
         ids[id_bounds[owners] + places] = tokens
         return ids, id_bounds
 
+    def _contract_in_windows(self, words: pa.Array) -> Ragged:
+        def cuts_of(windows: list[bytes]) -> list[list[int]]:
+            ids, bounds = self._contract(pa.array(windows, pa.binary()))
+            lengths = np.split(self._token_lengths[ids], bounds[1:-1])
+            return [bounds_of(window).tolist() for window in lengths]
+
+        cuts = cut_long_words(words.to_pylist(), cuts_of, self._window_bytes)
+        lengths = [np.diff(word) for word in cuts]
+        ids, _ = self._look_up(to_binary(to_flat(words)[0], bounds_of(np.concatenate(lengths))))
+        return ids, bounds_of([*map(len, lengths)])
+
 
 def encode_documents(
     documents: DataFrame, ranks_path: str, and_decode: bool = False, text_column: str = "text"
@@ -208,7 +203,8 @@ def encode_documents(
     """Add ``ids`` (little-endian unsigned 32-bit integers) and their number, ``n_tokens``.
 
     There are no special tokens. With ``and_decode``, the ids are also decoded in the same pass,
-    to the bytes ``decoded``. A null text is empty and has no ids. Each row is encoded on its own.
+    to the bytes ``decoded``. A null text is empty and has no ids. Each row is encoded whole and on
+    its own, so repeated rows get equal ids and an empty table gives no rows.
     """
     ranks = read_ranks(ranks_path)
 

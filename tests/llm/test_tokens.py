@@ -7,12 +7,19 @@ from itertools import accumulate, pairwise, product
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from colophon.llm import tokenizing
 from colophon.llm.arrays import TOKEN_ID, bounds_of
-from colophon.llm.byte_pairs import BytePairCodec, decode_documents, encode_documents, read_ranks
+from colophon.llm.byte_pairs import (
+    SPLIT_PATTERN,
+    BytePairCodec,
+    decode_documents,
+    encode_documents,
+    read_ranks,
+)
 from colophon.llm.huffman import HuffmanCode, code_lengths
 from colophon.llm.queries import RANKS_FILE, TOKENIZER_FILE
 from colophon.llm.token_files import read_token_files, write_token_files
@@ -82,6 +89,50 @@ def test_long_words_merge_as_in_the_library(ranks):
     assert split(*encoded) == [library_encoding(ranks).encode_ordinary(text) for text in texts]
 
 
+def assert_merges_as_in_the_library(merged, texts, **options):
+    tokens = [*(bytes([byte]) for byte in range(256)), *map(str.encode, merged)]
+    ranks = pa.table({"token": pa.array(range(len(tokens)), pa.int32()), "bytes": tokens})
+    library = tiktoken.Encoding(
+        "own",
+        pat_str=SPLIT_PATTERN,
+        mergeable_ranks={token: rank for rank, token in enumerate(tokens)},
+        special_tokens={},
+    )
+    encoded = BytePairCodec(ranks, **options).encode(pa.array(texts))
+    assert split(*encoded) == [library.encode_ordinary(text) for text in texts]
+
+
+def test_a_merge_may_bring_about_a_pair_of_lower_rank():
+    assert_merges_as_in_the_library(["aba", "ab"], ["ab" * count for count in (32, 33, 500)])
+
+
+@given(
+    merged=st.lists(st.text("abc", min_size=2, max_size=4), max_size=30, unique=True),
+    runs=st.lists(st.tuples(st.text("abc", min_size=1), st.integers(1, 12)), min_size=1),
+    window_bytes=st.sampled_from([4, 9, 64]),
+)
+@settings(deadline=None, max_examples=60)
+def test_any_ranks_merge_words_of_any_length_as_in_the_library(merged, runs, window_bytes):
+    word = "".join(unit * count for unit, count in runs)
+    texts = [word, word[1:] * 2, "".join(merged) * 3]
+    assert_merges_as_in_the_library(merged, texts, window_bytes=window_bytes)
+
+
+def test_the_last_letter_may_decide_how_the_first_ones_merge():
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    from_the_right = [letters[at : at + 2] for at in reversed(range(25))]
+    assert_merges_as_in_the_library(from_the_right, [letters, letters[:-1]], window_bytes=5)
+
+
+def test_a_very_long_word_takes_few_queries(codec, monkeypatch):
+    queries, contract = [], codec._contract
+    monkeypatch.setattr(codec, "_contract", lambda words: queries.append(1) or contract(words))
+    letters = "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz", k=20_000))
+    texts = [letters, "x" + "a" * 50_000 + letters + "abc" * 20_000, "!" + "-" * 20_000]
+    expected = [library_encoding().encode_ordinary(text) for text in texts]
+    assert split(*codec.encode(pa.array(texts))) == expected and len(queries) < 25
+
+
 def test_documents_encode_and_decode(spark):
     texts = [*ODD_TEXTS, prose(random.Random(2), 120_000)]
     rows = with_clashing_columns(rows_with_ids(spark, [*enumerate(texts), (None, "a"), (4, "a")]))
