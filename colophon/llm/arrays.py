@@ -83,6 +83,12 @@ def row_blocks(
             yield batch[block]
 
 
+def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
+    """The rows one by one, for tables in which each is a large block of its own."""
+    for batch in batches:
+        yield from (dict(zip(batch.schema.names, row)) for row in zip(*batch.columns))
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.distributed.joins import join_lookup
-from colophon.llm.columns import document_key, spare_name, with_results
+from colophon.functions.values import spare_name
+from colophon.llm.columns import document_key, with_results
 from colophon.llm.phrase_index import build_index, search_index
 from colophon.sources.workspace import Scratch, as_work_table
 
@@ -52,7 +53,8 @@ def benchmark_overlap(
     """``index_overlap`` for documents that have no index yet. There is one row for each of theirs.
 
     A null text has no words, and an item without words matches nothing. Repeated rows, and rows
-    without an id, are each judged by their own text. Items that share an id count as one.
+    without an id, are each judged by their own text. Items that share an id count as one. An empty
+    table of documents gives no rows, and with an empty benchmark nothing is hit.
     """
     with Scratch(documents.sparkSession, "index") as scratch:
         index = scratch.table(build_index(documents, id_column, text_column))

@@ -15,26 +15,30 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colophon.llm.arrays import (
     blocks,
     bounds_of,
+    hashes_of,
+    pack_numbers,
     ranges,
     row_blocks,
     run_starts,
+    single_rows,
     to_binary,
     to_flat,
     to_lists,
+    unpack_numbers,
 )
 from colophon.llm.columns import bytes_of, document_key, named, text_of
+from colophon.llm.phrase_routing import route_passages
 from colophon.llm.words import split_words
-from colophon.sources.workspace import work_folder
+from colophon.sources.workspace import Scratch, as_work_table
 
 SEGMENT_BYTES = 2 << 20
-QUERY_BLOCK_BYTES = 4 << 20
+QUERY_BLOCK_BYTES = 1 << 19
 
 _CANDIDATES_PER_PASS = 1 << 19
 
@@ -62,13 +66,14 @@ def build_index(
             postings = np.sort(codes.astype(np.int64) << 32 | np.arange(len(codes)))
             listed = rows.drop_columns("text").append_column("n_words", pa.array(np.diff(bounds)))
             spelling, term_bounds = to_flat(terms)
+            gaps = np.diff(postings.astype(np.uint32), prepend=np.uint32(0))
             yield pa.record_batch(
                 {
                     "documents": to_lists(listed.to_struct_array(), [0, rows.num_rows]),
                     "terms": [spelling.tobytes()],
-                    "term_bytes": [_pack(np.diff(term_bounds))],
-                    "counts": [_pack(np.bincount(codes, minlength=len(terms)))],
-                    "gaps": [_pack(np.diff(postings.astype(np.uint32), prepend=np.uint32(0)))],
+                    "term_bytes": [pack_numbers(np.diff(term_bounds))],
+                    "counts": [pack_numbers(np.bincount(codes, minlength=len(terms)))],
+                    "gaps": [pack_numbers(gaps)],
                 }
             )
 
@@ -79,17 +84,6 @@ def build_index(
     return texts.mapInArrow(segments, INDEX_SCHEMA)
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """32-bit numbers with their first bytes together, then their second, and so on, compressed."""
-    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T
-    return zstandard.compress(planes.tobytes(), 1)
-
-
-def _unpack(packed: pa.Scalar) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel()
-
-
 class _Phrases(NamedTuple):
     """Distinct phrases as rows of indexes into ``terms``, padded with -1, and the items of each."""
 
@@ -110,9 +104,10 @@ def _windows(items: pa.Table, window_words: int) -> _Phrases:
         places < bounds[owners + 1, None], np.append(codes, -1).take(places, mode="clip"), -1
     )
     distinct, phrases = np.unique(words.astype(np.int32), axis=0, return_inverse=True)
-    uses = np.unique(phrases.ravel().astype(np.int64) << 32 | owners)
+    names = items["item"].combine_chunks().dictionary_encode()
+    uses = np.unique(phrases.ravel().astype(np.int64) << 32 | names.indices.to_numpy()[owners])
     item_bounds = np.searchsorted(uses >> 32, np.arange(len(distinct) + 1))
-    return _Phrases(terms, distinct, items["item"].combine_chunks(), uses & 0xFFFFFFFF, item_bounds)
+    return _Phrases(terms, distinct, names.dictionary, uses & 0xFFFFFFFF, item_bounds)
 
 
 class _Segment:
@@ -122,13 +117,20 @@ class _Segment:
         self.documents = row["documents"].values
         self.bounds = bounds_of(self.documents.field("n_words").to_numpy())
         spelling = np.frombuffer(row["terms"].as_buffer(), np.uint8)
-        self._terms = to_binary(spelling, bounds_of(_unpack(row["term_bytes"])))
-        self._counts = _unpack(row["counts"]).astype(np.int64)
+        self._terms = to_binary(spelling, bounds_of(unpack_numbers(row["term_bytes"])))
+        self._counts = unpack_numbers(row["counts"]).astype(np.int64)
         self._starts = bounds_of(self._counts)
-        positions = np.cumsum(_unpack(row["gaps"]), dtype=np.uint32)
+        positions = np.cumsum(unpack_numbers(row["gaps"]), dtype=np.uint32)
         postings = np.repeat(np.arange(len(self._counts)) << 32, self._counts) | positions
         self._postings = np.append(postings, np.iinfo(np.int64).max)
 
+    def word_hashes(self) -> np.ndarray:
+        """A hash of the term at each position."""
+        hashes = np.empty(len(self._postings) - 1, np.uint64)
+        term_hashes = hashes_of(self._terms.to_pylist())
+        hashes[self._postings[:-1] & 0xFFFFFFFF] = np.repeat(term_hashes, self._counts)
+        return hashes
+
     def search(self, phrases: _Phrases, slop: int) -> Iterator[tuple[np.ndarray, ...]]:
         """Arrays of the phrase, the first position and the end of each match."""
         local = pc.index_in(self._terms, value_set=phrases.terms).fill_null(-1).to_numpy()
@@ -177,19 +179,20 @@ class _Segment:
 
 
 def _search(
-    batches: Iterator[pa.RecordBatch], items: pa.Table, window_words: int, slop: int
+    batches: Iterator[pa.RecordBatch], for_all: _Phrases | None, window_words: int, slop: int
 ) -> Iterator[pa.RecordBatch]:
-    phrases = None
-    for batch in batches:
-        phrases = phrases or _windows(items, window_words)
-        for row in zip(*batch.columns):
-            segment = _Segment(dict(zip(batch.schema.names, row)))
-            for found, starts, ends in segment.search(phrases, slop):
-                uses = np.diff(phrases.item_bounds)[found]
-                for block in blocks(uses, _CANDIDATES_PER_PASS):
-                    owners = phrases.items[ranges(phrases.item_bounds[found[block]], uses[block])]
-                    spans = (np.repeat(edge[block], uses[block]) for edge in (starts, ends))
-                    yield _match_batch(segment, phrases.item_names, owners, *spans)
+    """The matches in each segment of the phrases ``for_all``, or else of its own ``passages``."""
+    for row in single_rows(batches):
+        segment = _Segment(row)
+        phrases = for_all or _windows(
+            pa.Table.from_struct_array(row["passages"].values), window_words
+        )
+        for found, starts, ends in segment.search(phrases, slop):
+            uses = np.diff(phrases.item_bounds)[found]
+            for block in blocks(uses, _CANDIDATES_PER_PASS):
+                owners = phrases.items[ranges(phrases.item_bounds[found[block]], uses[block])]
+                spans = (np.repeat(edge[block], uses[block]) for edge in (starts, ends))
+                yield _match_batch(segment, phrases.item_names, owners, *spans)
 
 
 def _match_batch(
@@ -228,18 +231,24 @@ def search_index(
     With ``slop``, up to that many other words may stand between those of a window. Documents are
     named as by ``document_key``, items by their id as text (empty if null). Spans may overlap.
 
-    The items reach the tasks in blocks of about ``block_bytes``. Each block reads the index once.
+    The index is searched once, however many the items. Up to ``block_bytes`` of them, their windows
+    are built once and go to every segment. More never reach the driver, but are routed to the
+    segments in which they can match, which takes one more scan.
     """
     if window_words < 1 or slop < 0:
         raise ValueError("a window needs words, and slop cannot be negative")
-    spark = index.sparkSession
     name = text_of(F.col(id_column).cast("string")).alias("item")
     items = items.select(name, bytes_of(text_column).alias("text")).distinct()
     size = items.agg(F.sum(F.length("text") + F.length("item") + 16)).first()[0] or 0
-    block_count, folder = max(-(-size // block_bytes), 1), work_folder(spark, "matches")
-    block_of_item = F.pmod(F.xxhash64("item", "text"), F.lit(block_count))
-    for block in range(block_count):
-        some = items.where(block_of_item == block).toArrow()
-        search = partial(_search, items=some, window_words=window_words, slop=slop)
-        index.mapInArrow(search, MATCH_SCHEMA).write.parquet(f"{folder}/block={block}")
-    return spark.read.schema(MATCH_SCHEMA).parquet(folder).drop("block")
+    with Scratch(index.sparkSession, "routes") as scratch:
+        for_all = _windows(items.toArrow(), window_words) if size <= block_bytes else None
+        if for_all is None:
+            index = route_passages(
+                index, _word_hashes, items, window_words, slop, block_bytes, scratch
+            )
+        search = partial(_search, for_all=for_all, window_words=window_words, slop=slop)
+        return as_work_table(index.mapInArrow(search, MATCH_SCHEMA), "matches")
+
+
+def _word_hashes(row: dict[str, pa.Scalar]) -> np.ndarray:
+    return _Segment(row).word_hashes()

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from colophon.llm import phrase_index
 from colophon.llm.contamination import benchmark_overlap, drop_contaminated, index_overlap
 from colophon.llm.phrase_index import build_index, search_index
 from tests.llm.support import (
@@ -73,7 +74,47 @@ def test_a_benchmark_in_several_blocks_finds_the_same(spark):
     ]
 
 
-def test_a_twentieth_of_the_words_contaminates(spark):
+@pytest.mark.parametrize(("window", "slop"), [(13, 0), (13, 2), (3, 4)])
+def test_routed_passages_hit_what_all_windows_hit(spark, window, slop):
+    chance = random.Random(slop)
+    items = {at: prose(chance, at) for at in range(45)} | {45: None, 46: "la " * 30}
+    texts = [*ODD_TEXTS, "la " * 14]
+    for item in chance.choices([text for text in items.values() if text], k=120):
+        words = item.split()[chance.randint(0, 3) : chance.randint(10, 45)]
+        for _ in range(chance.randint(0, 4)):
+            words.insert(chance.randint(0, len(words)), "gap")
+        texts.append(" ".join(words))
+    index = build_index(documents(spark, texts), segment_bytes=2000)
+    matches = search_index(index, benchmark(spark, items.items()), window, slop, block_bytes=1000)
+    hit, found = ([set() for _ in texts] for _ in range(2))
+    for doc, item, start, end in rows_of(matches, "doc", "item", "start", "end"):
+        hit[doc].update(range(start, end))
+        found[doc].add(item)
+    assert [*zip(map(len, hit), map(sorted, found))] == [
+        row[2:] for row in expected(texts, items, window, slop)
+    ]
+
+
+def test_a_large_benchmark_is_searched_once_and_only_where_it_can_match(spark, monkeypatch):
+    sent, route = [], phrase_index.route_passages
+
+    def noting(*args):
+        routed = route(*args)
+        sent.append(routed.selectExpr("inline(passages)").select("item").collect())
+        return routed
+
+    monkeypatch.setattr(phrase_index, "route_passages", noting)
+    items = [(at, prose(random.Random(at), 18)) for at in range(12_000)]
+    index = build_index(documents(spark, [text for _, text in items[:50]]), segment_bytes=500)
+    matches = search_index(index, benchmark(spark, items), 13)
+    assert rows_of(matches, "doc", "item") == [(at, str(at)) for at in range(50)]
+    assert [len(passages) for passages in sent] == [50]
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_a_twentieth_of_the_words_contaminates(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
     item = prose(random.Random(2), 13)
     enough, too_little = item + " x" * 247, item + " x" * 248
     rows = [(1, enough), (1, enough), (1, too_little), (None, item), (None, "clean"), (2, None)]
