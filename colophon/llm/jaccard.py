@@ -6,9 +6,12 @@ are verified together on full n-gram sets, so a group of near copies travels a f
 once per band. A large group is cut into tiles of bounded size, which any task can take. Tiles
 return link counts and a spanning forest, never their pairs.
 
-Each node of a large group is first measured against the grams that most of the group holds. Those
-close enough to that *centre* are sure to be linked to each other. They form a *core*, whose links
-are counted without comparing its pairs, so a flood of close copies costs no more than its size.
+A group too large for one tile, a *crowd*, is first parted by an exact filter on its rarest grams
+(see ``prefix_filter``), so texts that merely share a template are never compared.
+
+Each node of a crowd that remains is measured against the grams that most of it holds. Those close
+enough to that *centre* are sure to be linked to each other. They form a *core*, whose links are
+counted without comparing its pairs, so a flood of close copies costs no more than its size.
 Where only classes are wanted, a core need only be connected, and takes in looser copies too.
 """
 
@@ -20,30 +23,25 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.distributed.components import connected_components
 from colophon.distributed.joins import join_lookup, shuffle_partitions
+from colophon.functions.values import spare_name
 from colophon.llm.arrays import (
     blocks,
     bounds_of,
     byte_lengths,
+    hashes_of,
     ranges,
     run_starts,
     scramble,
     to_lists,
     whole_groups,
 )
-from colophon.llm.columns import (
-    BLOCK_BYTES,
-    bytes_of,
-    id_or_last,
-    map_blocks,
-    spare_name,
-    with_results,
-)
+from colophon.llm.columns import BLOCK_BYTES, bytes_of, id_or_last, map_blocks, with_results
+from colophon.llm.prefix_filter import similarity_cells
 from colophon.llm.words import split_words
 from colophon.sources.workspace import Scratch, as_work_table, checkpointed
 
@@ -88,9 +86,7 @@ class Similarity:
 def gram_hashes(texts: pa.Array, gram_words: int) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every n-gram of each text, and their bounds. A shorter text is one gram."""
     terms, codes, bounds = split_words(texts)
-    term_hashes = np.fromiter(
-        map(xxhash.xxh3_64_intdigest, terms.to_pylist()), np.uint64, len(terms)
-    )
+    term_hashes = hashes_of(terms.to_pylist())
     # Zeros after each text keep grams from running into the next one.
     lengths, gap = np.diff(bounds), gram_words - 1
     starts = bounds[:-1] + gap * np.arange(len(lengths))
@@ -146,6 +142,7 @@ def jaccard_join(
     A class is the rows connected by links, and is named after the smallest integer id in it. Words
     are those of ``split_words``. Equal texts are always linked, and a text without words only to
     them; null is empty. Repeated rows count as copies. A class in which no row has an id has none.
+    An empty table gives no rows.
     """
     return _classify(documents, similarity, id_column, text_column, tile_bytes, count_links=True)
 
@@ -159,21 +156,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each class of ``jaccard_join``: the one with the smallest id.
 
-    Of rows that tie on it, any one stays. Rows without an id stay unless their class has an id.
+    A missing id comes last. Of rows that tie on the id, the first by text stays, and then the first
+    by all its columns as JSON. The rows may have any other columns. An empty table stays empty.
     """
-    row = spare_name(documents, "row")
     narrow = documents.select(
-        F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.struct("*").alias(row)
+        F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.struct("*").alias("row")
     )
     joined = _classify(narrow, similarity, "id", "text", tile_bytes, count_links=False)
     firsts = joined.where(F.col("id").eqNullSafe(F.col("class_id")))
     # Only rows with links can tie, so the others need no shuffle.
     is_linked = F.col("n_links") > 0
-    class_key = F.coalesce(F.col("class_id").cast("string"), F.hex(_digest("text")))
-    chosen = (
-        firsts.where(is_linked).withColumn("class_key", class_key).dropDuplicates(["class_key"])
-    )
-    return firsts.where(~is_linked).select(f"{row}.*").union(chosen.select(f"{row}.*"))
+    first = F.min_by("row", F.struct("text", F.to_json("row"))).alias("row")
+    chosen = firsts.where(is_linked).groupBy("component").agg(first)
+    return firsts.where(~is_linked).select("row.*").union(chosen.select("row.*"))
 
 
 def _classify(
@@ -184,7 +179,11 @@ def _classify(
     tile_bytes: int,
     count_links: bool,
 ) -> DataFrame:
-    """The rows of ``jaccard_join``. Without ``count_links``, ``n_links`` only tells 0 from more."""
+    """The rows of ``jaccard_join``.
+
+    Without ``count_links``, ``n_links`` only tells 0 from more, and linked rows get a ``component``
+    that tells their class from one with the same smallest id.
+    """
     bands, _ = similarity.banding()
     key = {"digest": _digest(text_column)}
     texts = documents.select(
@@ -197,6 +196,10 @@ def _classify(
         members = scratch.table(_with_texts(_candidates(nodes, bands), texts))
         verify = partial(_verify_tiles, similarity=similarity)
         crowds = checkpointed(_crowds(members, tile_bytes))
+        if not crowds.isEmpty():
+            whole, members = members, scratch.table(_parted(members, crowds, similarity, scratch))
+            scratch.release(whole)
+            crowds = checkpointed(_crowds(members, tile_bytes))
         if crowded_bytes := crowds.agg(F.sum("total")).first()[0]:
             cores = checkpointed(_cores(members, crowds, similarity, count_links))
             tiles = _tiles(members, cores, tile_bytes, crowded_bytes)
@@ -207,6 +210,7 @@ def _classify(
         classes = as_work_table(_classes(nodes, found), "classes")
 
     own_id = spare_name(documents, "id")
+    classes = classes.drop("component") if count_links else classes
     joined = with_results(
         documents.withColumn(own_id, F.col(id_column).cast("long")), key, classes, join_lookup
     )
@@ -285,6 +289,41 @@ def _crowds(members: DataFrame, tile_bytes: int) -> DataFrame:
     return totals.where(F.col("total") > tile_bytes)
 
 
+def _parted(
+    members: DataFrame, crowds: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """The members with a leader for each cell of a crowd. One without a cell leaves its crowds."""
+    crowded = checkpointed(
+        join_lookup(_by_leader(members.select("node", "leaders")), crowds, ["leader"])
+        .groupBy("node")
+        .agg(F.collect_list("leader").alias("crowds"))
+    )
+    grams = _grams(similarity).alias("values")
+    sets = join_lookup(members, crowded, ["node"]).select("node", grams)
+    placed = crowded.join(similarity_cells(sets, similarity.threshold, scratch), "node", "left")
+
+    def renamed(leader: Column) -> Column:
+        drawn = F.shiftrightunsigned(F.xxhash64(leader, "cell"), 1)
+        of_cell = F.when(F.col("cell").isNull(), -1).otherwise(drawn)
+        return F.when(F.array_contains("crowds", leader), of_cell).otherwise(leader)
+
+    return (
+        join_lookup(members, placed, ["node"], "left")
+        .withColumn("leaders", F.transform("leaders", renamed))
+        .where(F.array_max("leaders") >= 0)
+        .select(*members.columns)
+    )
+
+
+def _grams(similarity: Similarity) -> Column:
+    """The distinct n-gram hashes of a member's text."""
+
+    def sets(texts: pa.Array) -> pa.Array:
+        return pa.array(gram_sets(texts, similarity.gram_words), pa.list_(pa.int64()))
+
+    return map_blocks("text", "array<long>", lambda: sets)
+
+
 def _cores(
     members: DataFrame, crowds: DataFrame, similarity: Similarity, count_links: bool
 ) -> DataFrame:
@@ -303,11 +342,7 @@ def _cores(
         .groupBy("node")
         .agg(F.max(F.struct("total", "leader"))["leader"].alias("core"))
     )
-
-    def sets(texts: pa.Array) -> pa.Array:
-        return pa.array(gram_sets(texts, similarity.gram_words), pa.list_(pa.int64()))
-
-    grams = map_blocks("text", "array<long>", lambda: sets).alias("grams")
+    grams = _grams(similarity).alias("grams")
     placed = join_lookup(members.select("node", "copies", "text"), chosen, ["node"])
 
     def grams_of(picked: DataFrame) -> DataFrame:
@@ -429,7 +464,7 @@ def _classes(nodes: DataFrame, found: DataFrame) -> DataFrame:
     names = members.groupBy("component").agg(F.min("id").alias("class_id"))
     n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
     return join_lookup(members, names, ["component"]).select(
-        "digest", "class_id", n_links.alias("n_links")
+        "digest", "component", "class_id", n_links.alias("n_links")
     )
 
 

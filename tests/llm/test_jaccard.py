@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from colophon.llm import jaccard
 from colophon.llm.jaccard import Similarity, band_hashes, drop_near_duplicates, jaccard_join
 from tests.llm.support import (
     ODD_TEXTS,
@@ -17,7 +18,7 @@ from tests.llm.support import (
     rows_with_ids,
     with_clashing_columns,
 )
-from tests.support import rows_of
+from tests.support import rows_of, table_of
 
 
 def edited(chance, text, edits):
@@ -85,6 +86,33 @@ def test_a_flood_of_close_copies_is_not_compared_in_pairs(spark):
     assert rows_of(joined, "class_id", "n_links", "count") == [(0, count - 1, count)]
 
 
+def test_links_among_texts_on_one_template_are_those_of_all_pairs(spark):
+    chance = random.Random(7)
+    template = prose(chance, 124)
+    texts = [f"{template} {prose(chance, chance.randint(0, 45))}" for _ in range(200)]
+    texts += [edited(chance, text, chance.randint(1, 4)) for text in chance.choices(texts, k=60)]
+    joined = jaccard_join(documents(spark, texts), tile_bytes=20_000)
+    assert rows_of(joined, "doc_id", "class_id", "n_links") == jaccard_classes(texts)
+
+
+def test_texts_that_only_share_a_template_are_not_verified(spark, monkeypatch):
+    # Any two have a similarity of 0.6 to 0.7, but for a hundred that repeat another's own part.
+    verified, dealt = [], jaccard._dealt
+    monkeypatch.setattr(
+        jaccard, "_dealt", lambda rows: verified.append(rows.count()) or dealt(rows)
+    )
+    template = prose(random.Random(8), 64)
+    texts = [
+        " ".join([template, *(f"w{doc}x{at}" for at in range(13 + doc % 8))])
+        for doc in range(20_000)
+    ]
+    joined = jaccard_join(documents(spark, [*texts, *(f"{text} end" for text in texts[:100])]))
+    assert rows_of(joined.where("n_links > 0"), "doc_id", "class_id", "n_links") == [
+        (doc, doc % 20_000, 1) for doc in [*range(100), *range(20_000, 20_100)]
+    ]
+    assert verified[0] <= 200 * Similarity().banding()[0]
+
+
 def test_the_first_of_each_class_stays_when_groups_are_joined_through_hubs(spark):
     texts = corpus(5)
     kept = drop_near_duplicates(documents(spark, texts), tile_bytes=30_000)
@@ -126,7 +154,10 @@ def test_pairs_at_the_threshold_meet_as_often_as_promised():
     assert met == pytest.approx(1 - (1 - 0.8**rows) ** bands, abs=0.025)
 
 
-def test_repeated_rows_missing_ids_and_clashing_columns(spark):
+@pytest.mark.parametrize("large", [False, True])
+def test_repeated_rows_missing_ids_and_clashing_columns(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
     one, other, third = (prose(random.Random(seed), 100) for seed in range(3))
     rows = [
         (5, one),
@@ -157,5 +188,13 @@ def test_repeated_rows_missing_ids_and_clashing_columns(spark):
     assert kept.count() == 4
 
 
+def test_rows_that_tie_on_the_id_go_by_text_and_then_by_their_other_columns(spark):
+    one, other, third = (prose(random.Random(seed), 100) for seed in range(3))
+    stays = [(None, third, "a"), *sorted([(1, one, "b"), (1, other, "a")])]
+    goes = [(1, f"{one} x", "a"), (1, one, "c"), (2, other, "a"), (None, f"{third} x", "a")]
+    table = table_of(spark, [*goes, *stays], "doc_id long, text string, source string")
+    assert rows_of(drop_near_duplicates(table)) == stays
+
+
 def test_no_documents(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
