@@ -5,14 +5,16 @@ passages go, secrets are blanked out, and what is left is encoded. Each stage re
 before it wrote, from Parquet in the shared folder, so a lost executor costs only its own tasks.
 
 All stages but the last return the columns that they were given. A null text is judged as the empty
-one and stays null. Repeated rows are near duplicates, and an empty table gives an empty result.
+one and stays null. Repeated rows are near duplicates, and of those that share the smallest id the
+first by text and then by the other columns stays. An empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from colophon.functions.values import spare_name
 from colophon.llm.byte_pairs import encode_documents
-from colophon.llm.columns import spare_name, unicode_of
+from colophon.llm.columns import unicode_of
 from colophon.llm.contamination import drop_contaminated
 from colophon.llm.jaccard import drop_near_duplicates
 from colophon.llm.quality import score_quality
@@ -41,8 +43,14 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with a placeholder for each secret and ``n_chars`` counted anew."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """All documents, with a placeholder for each secret. An ``n_chars`` follows a changed text."""
+    if "n_chars" not in docs.columns:
+        return redact_secrets(docs)
+    original = spare_name(docs, "original")
+    blanked = redact_secrets(docs.withColumn(original, F.col("text")))
+    counted = F.length("text").cast(docs.schema["n_chars"].dataType)
+    n_chars = F.when(F.col("text") != F.col(original), counted).otherwise(F.col("n_chars"))
+    return blanked.withColumn("n_chars", n_chars).drop(original)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
