@@ -77,7 +77,7 @@ class Counting:
 
 
 class PhraseCounts(NamedTuple):
-    """The frequent ``phrases`` (lang, phrase, count), the ``totals`` (lang, n) and the scans made."""
+    """Frequent ``phrases`` (lang, phrase, count), ``totals`` (lang, n) and the scans made."""
 
     phrases: DataFrame
     totals: DataFrame
@@ -213,7 +213,7 @@ def _tally_active(
 
 
 def _distinct_rows(first: np.ndarray, *others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each distinct row of some 32-bit columns, the index of one occurrence and their number."""
+    """For each distinct row of some 32-bit columns, where one occurrence is and their number."""
     names = first
     for column in others:
         paired = pa.array(names.astype(np.int64) << 32 | column)

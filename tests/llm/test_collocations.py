@@ -60,11 +60,9 @@ def table(spark, rows):
 def babble(seed):
     chance = random.Random(seed)
     words = ["a ", "A\t", "b ", "c  ", "É ", "📖 ", "\x00 ", "x-y ", ". ", "\r", "one fine old day "]
+    langs, shares = ["en", "en", "en", None, "und", "", "a\nb"], [9, 3, 5, 3, 2, 2, 1, 1, 1, 1, 1]
     rows = [
-        (
-            chance.choice(["en", "en", "en", None, "und", "", "a\nb"]),
-            "".join(chance.choices(words, [9, 3, 5, 3, 2, 2, 1, 1, 1, 1, 1], k=chance.randint(0, 60))),
-        )
+        (chance.choice(langs), "".join(chance.choices(words, shares, k=chance.randint(0, 60))))
         for _ in range(150)
     ]
     return [*rows, *rows[:9], *(("odd", text) for text in ODD_TEXTS), ("fr", "la " * 50_000)]

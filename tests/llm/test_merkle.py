@@ -75,7 +75,7 @@ def corpus(sizes):
 def odd_rows():
     rows = corpus({"en": 70, None: 3, "": 1, "😀": 2, "ｚ": 16, "de": 17, "fr": 1})
     twin = (7000, "a", "en", 1, "twin")
-    return [*rows, twin, twin, (7000, "b", "de", 2, "x" * 3_000_000), (None, None, None, None, None)]
+    return [*rows, twin, twin, (7000, "b", "de", 2, "x" * 3_000_000), (None,) * 5]
 
 
 @pytest.fixture(scope="module")

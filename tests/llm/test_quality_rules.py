@@ -82,7 +82,10 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark):
 
 
 def test_a_table_of_ones_own(spark):
-    table = [Threshold("long", "words", high=2), Threshold("bare", "stop_word_share", 0.5, 1, ["x"])]
+    table = [
+        Threshold("long", "words", high=2),
+        Threshold("bare", "stop_word_share", low=0.5, high=1, langs=["x"]),
+    ]
     rows = [(1, "ka b", "x"), (2, "a b", "x"), (3, "a b c", "y"), (4, "a", None), (5, None, "x")]
     given = table_of(spark, rows, "id long, body string, tongue string")
     result = apply_quality_rules(given, table, ["ka"], "body", "tongue")

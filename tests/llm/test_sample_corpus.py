@@ -190,7 +190,7 @@ def test_each_stage_does_its_part(spark, folder, texts, items, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, folder), "doc_id", "ids") == expected
 
 
-def test_stages_cope_with_odd_rows_and_with_none(spark, folder, tmp_path):
+def test_stages_cope_with_odd_rows_and_with_none(spark, folder, tmp_path, request):
     rows = [*enumerate(support.ODD_TEXTS, -20), (None, "no id"), (-1, "twice"), (-1, "twice")]
     docs = support.with_clashing_columns(support.rows_with_ids(spark, rows)).withColumn(
         "n_chars", F.lit(None).cast("long")
@@ -200,3 +200,16 @@ def test_stages_cope_with_odd_rows_and_with_none(spark, folder, tmp_path):
     assert [output.count() for output in (*filtered, encoded)] == [len(rows)] + [len(rows) - 2] * 4
     support.assert_columns_survive(encoded, "ids", "n_tokens", "decoded")
     assert through_stages(spark, docs.limit(0), folder, tmp_path / "none")[-1].collect() == []
+
+    request.getfixturevalue("as_if_large")
+    salted = through_stages(spark, docs, folder, tmp_path / "salted")
+    assert [*map(rows_of, salted)] == [*map(rows_of, (*filtered, encoded))]
+
+
+def test_blanking_secrets_adds_no_column_and_recounts_only_changed_texts(spark, folder):
+    # The password is made up for the test.
+    docs = support.documents(spark, ["password=made-up-for-this-test", "clean"])
+    assert corpus_pipeline.blank_secrets(spark, docs, folder).columns == docs.columns
+    blanked = corpus_pipeline.blank_secrets(spark, docs.withColumn("n_chars", F.lit(-1)), folder)
+    (_, text, n_chars), clean = rows_of(blanked)
+    assert n_chars == len(text) and clean == (1, "clean", -1)
