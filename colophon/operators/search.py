@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.distributed.joins import fits_broadcast, join_lookup
-from colophon.distributed.ranking import first_per_group
-from colophon.functions.text import character_runs, words
+from colophon.functions.text import character_runs
 from colophon.sources.workspace import as_work_table, checkpointed
 
 # Up to this many phrases, it is cheapest to try each one on each title.
@@ -14,10 +13,6 @@ SHORT_LIST = 256
 # In a longer list each phrase is looked up by one run of characters, of the first length that fits.
 ANCHOR_LENGTHS = (16, 8, 4, 2, 1)
 
-# The usual BM25 constants: how fast repeats of a word stop counting, and how much length does.
-BM25_K1 = 1.2
-BM25_B = 0.75
-
 
 def title_matches(books: DataFrame, phrases: DataFrame) -> DataFrame:
     """Each book once for each phrase in its title, with that ``phrase_id``.
@@ -107,93 +102,3 @@ def _anchors(needles: DataFrame) -> DataFrame:
         .agg(F.min_by("anchor", F.struct(F.coalesce("count", F.lit(1)), "anchor")).alias("anchor"))
     )
     return distinct.join(rarest, "number").select("needle", length.alias("length"), "anchor")
-
-
-def ranked_title_search(books: DataFrame, phrases: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` distinct titles that fit each phrase best by BM25, whatever the order of words.
-
-    Only the words that some phrase asks for are indexed. Scores that agree to nine decimals go
-    by title.
-
-    List a phrase's words from rare to common, and call the list from any word on a *tail*. A title
-    scores the same on the phrase as on the tail that starts with its own rarest word, and no title
-    scores less on the phrase than on a tail. So the phrase's best are among the best of its tails.
-    Phrases share their common tails, and each is scored once, on the titles with its first word.
-    """
-    terms = phrases.select(
-        "phrase_id", F.explode(F.array_distinct(words(F.col("phrase")))).alias("word")
-    )
-    titles, holders = index_titles(books, terms.select("word").distinct())
-    tails = phrase_tails(terms, holders)
-    order = [F.round("score", 9).desc(), F.col("title")]
-    best_of_tails = first_per_group(score_tails(tails, titles), ["tail"], order, k).drop("place")
-    scores = (
-        join_lookup(tails, best_of_tails, ["tail"])
-        .groupBy("phrase_id", "title")
-        .agg(F.max("score").alias("score"))
-    )
-    return first_per_group(scores, ["phrase_id"], order, k).select(
-        "phrase_id", "place", "title", "score"
-    )
-
-
-def index_titles(books: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The titles with the ``weights`` of their asked words, and each such word's ``holders``."""
-    numbered = (
-        books.select("title")
-        .dropna()
-        .distinct()
-        .withColumn("number", F.monotonically_increasing_id())
-    )
-    titles = as_work_table(numbered.withColumn("words", words(F.col("title"))), "titles")
-    title_count, mean_length = titles.agg(F.count("*"), F.avg(F.size("words"))).first()
-    occurrences = titles.select(
-        "number", F.size("words").alias("length"), F.explode("words").alias("word")
-    )
-    postings = as_work_table(
-        join_lookup(occurrences, asked, ["word"], "left_semi")
-        .groupBy("number", "length", "word")
-        .agg(F.count("*").alias("frequency")),
-        "postings",
-    )
-    holders = checkpointed(postings.groupBy("word").agg(F.count("*").alias("holders")))
-    weights = (
-        join_lookup(postings, holders, ["word"])
-        .groupBy("number")
-        .agg(F.collect_list(F.struct("word", _bm25(title_count, mean_length))).alias("weights"))
-    )
-    weighted = titles.join(weights, "number").select(
-        "number", "title", F.map_from_entries("weights").alias("weights")
-    )
-    return as_work_table(weighted, "weights"), holders
-
-
-def phrase_tails(terms: DataFrame, holders: DataFrame) -> DataFrame:
-    """Each ``tail`` of each phrase, without the words that no title has."""
-    by_rarity = F.array_sort(F.collect_list(F.struct("holders", "word")))["word"]
-    listed = (
-        join_lookup(terms, holders, ["word"]).groupBy("phrase_id").agg(by_rarity.alias("words"))
-    )
-    tails = F.transform("words", lambda _, at: F.slice("words", at + 1, F.size("words")))
-    return checkpointed(listed.select("phrase_id", F.explode(tails).alias("tail")))
-
-
-def score_tails(tails: DataFrame, titles: DataFrame) -> DataFrame:
-    """The ``score`` of each distinct tail on each title that holds its first word."""
-    distinct = tails.select("tail").distinct().withColumn("word", F.col("tail")[0])
-    postings = titles.select("number", F.explode(F.map_keys("weights")).alias("word"))
-    score = F.aggregate(
-        "tail",
-        F.lit(0.0),
-        lambda total, word: total + F.coalesce(F.col("weights")[word], F.lit(0.0)),
-    )
-    pairs = join_lookup(postings, distinct, ["word"]).join(titles, "number")
-    return pairs.select("tail", "title", score.alias("score"))
-
-
-def _bm25(title_count: int, mean_length: float | None) -> Column:
-    """What one word adds to a title's score."""
-    holders, frequency = F.col("holders"), F.col("frequency")
-    rarity = F.log(1 + (title_count - holders + 0.5) / (holders + 0.5))
-    length_penalty = BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / F.lit(mean_length))
-    return rarity * (BM25_K1 + 1) * frequency / (frequency + length_penalty)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from colophon.operators import search
+from colophon.operators import ranked_search, search
 from colophon.sources.catalogue import Catalogue
 
 
@@ -15,4 +15,4 @@ def phrase_search_counts(spark: SparkSession, folder: str) -> DataFrame:
 def ranked_title_search(spark: SparkSession, folder: str) -> DataFrame:
     """The ten titles that fit the words of each phrase best."""
     catalogue = Catalogue(spark, folder)
-    return search.ranked_title_search(catalogue.books(), catalogue.phrases())
+    return ranked_search.ranked_title_search(catalogue.books(), catalogue.phrases())

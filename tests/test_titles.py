@@ -8,9 +8,9 @@ from itertools import combinations
 import pytest
 
 from colophon.operators.editions import near_duplicate_titles
-from colophon.operators import search
-from colophon.operators.search import SHORT_LIST, ranked_title_search, title_matches
-from tests.support import books, in_order, phrases, rows_of, shuffled_bytes, table_of
+from colophon.operators.ranked_search import TitleSearch, ranked_title_search
+from colophon.operators.search import SHORT_LIST, title_matches
+from tests.support import books, in_order, phrases, rows_of, shuffled_bytes
 
 LETTERS = "abAÉé 📖\n%"
 
@@ -55,13 +55,25 @@ def test_a_long_list_shuffles_bytes_in_line_with_the_titles(spark):
 
 def test_a_word_that_all_phrases_share_is_scored_once(spark):
     shelf = books(spark, [{"title": f"the tale w{number}"} for number in range(2000)])
-    terms = [(number, word) for number in range(300) for word in ("the", "tale", f"w{number}")]
-    terms = table_of(spark, terms, "phrase_id long, word string")
-    titles, holders = search.index_titles(shelf, terms.select("word").distinct())
-    assert search.score_tails(search.phrase_tails(terms, holders), titles).count() == 2 * 2000 + 300
+    search = TitleSearch(shelf, phrases(spark, [f"the tale w{number}" for number in range(300)]))
+    assert search.score_complete().count() == 300
+    assert search.score_promising().count() == 2 * 2000 + 300
 
 
-def test_ranking_equals_scoring_every_title_for_every_phrase(spark):
+def test_bounds_spare_most_titles_when_all_words_are_common(spark):
+    chance, common = random.Random(4), [f"w{number}" for number in range(30)]
+    titles = [chance.choices(common, k=8) for _ in range(2000)]
+    asked = [chance.sample(common, 3) for _ in range(300)]
+    shelf = books(spark, [{"title": " ".join(title)} for title in titles])
+    search = TitleSearch(shelf, phrases(spark, map(" ".join, asked)))
+    sharing_a_word = sum(not {*phrase}.isdisjoint(title) for phrase in asked for title in titles)
+    assert search.score_complete().count() + search.score_promising().count() < sharing_a_word / 15
+
+
+@pytest.mark.parametrize(("longest_phrase", "large"), [(5, False), (25, True)])
+def test_ranking_equals_scoring_every_title_for_every_phrase(spark, request, longest_phrase, large):
+    if large:
+        request.getfixturevalue("as_if_large")
     chance = random.Random(5)
 
     def some_words(most):
@@ -70,7 +82,7 @@ def test_ranking_equals_scoring_every_title_for_every_phrase(spark):
         )
 
     titles = sorted({" ".join(some_words(6)) for _ in range(300)})
-    asked = [some_words(5) for _ in range(40)]
+    asked = [some_words(longest_phrase) for _ in range(40)]
     holders = Counter(word for title in titles for word in set(title.split()))
     mean_length = sum(len(title.split()) for title in titles) / len(titles)
 
