@@ -12,7 +12,9 @@ from colophon import schema
 from colophon.functions import rules
 from colophon.functions.timetable import Timetable
 from colophon.jobs import (
+    backfill,
     compaction,
+    drop_stores,
     history,
     load,
     quarantine,
@@ -27,7 +29,12 @@ from colophon.jobs.ledgered_table import LedgeredTable
 from colophon.operators import sketches
 from colophon.operators.questions import DEFAULT_PHRASE, QUESTIONS, in_reading_order
 from colophon.plans import all_reports
-from colophon.sources.books_table import attach_books_table, query_books, table_location
+from colophon.sources.books_table import (
+    add_columns,
+    attach_books_table,
+    query_books,
+    table_location,
+)
 from colophon.sources.catalogue import read_table
 from colophon.sources.dump import read_dump
 from colophon.streaming import feeds, totals
@@ -52,6 +59,9 @@ _OPTION_HELP = {
     "checkpoint": "folder in which the stream notes how far it has come",
     "state": "folder for the ledger of loaded drops",
     "holding": "folder for the records of the drops that are held back",
+    "side": "folder for the rows that are taken out of the table",
+    "fields": "names and types, such as 'subjects array<string>, in_print boolean'",
+    "retired": "folder, outside the store, for the files that are no longer needed",
     "dump-name": "name by which a retry recognises these records",
 }
 
@@ -124,9 +134,17 @@ def build_parser() -> ArgumentParser:
     command = _add(commands, _withdraw, "records", *ledgered, cleanses=True)
     command.add_argument("--drop-ids", type=int, nargs="+", required=True)
 
-    command = _add(commands, _upkeep, *ledgered)
-    command.add_argument("--small-file-bytes", type=int, default=upkeep.SMALL_FILE_BYTES)
-    command.add_argument("--target-file-bytes", type=int, default=upkeep.TARGET_FILE_BYTES)
+    command = _add(commands, _backfill, "records", *ledgered, "side")
+    limits = {"type": int, "nargs": 3, "metavar": ("PAGE_THRESHOLD", "FIRST_YEAR", "LAST_YEAR")}
+    command.add_argument("--old-limits", default=(), help="by default, the usual ones", **limits)
+    command.add_argument("--new-limits", required=True, **limits)
+
+    _add_optional_location(_add(commands, _widen, "table", "fields"))
+    _add_file_sizes(_add(commands, _upkeep, *ledgered))
+    _add_file_sizes(_add(commands, _update_stores, "records", "target"))
+    command = _add(commands, _store_upkeep, "target", "retired")
+    command.add_argument("--kind", choices=list(upkeep.STORE_KINDS), required=True)
+    _add_file_sizes(command)
 
     _add(commands, _merge_history, "records", "target")
     _add(commands, _as_of, "target", prints=True).add_argument("--drop-id", type=int, required=True)
@@ -184,6 +202,11 @@ def _add_optional_location(parser: ArgumentParser) -> None:
     parser.add_argument("--location", help="the table's folder, if no metastore knows it")
 
 
+def _add_file_sizes(parser: ArgumentParser) -> None:
+    parser.add_argument("--small-file-bytes", type=int, default=upkeep.SMALL_FILE_BYTES)
+    parser.add_argument("--target-file-bytes", type=int, default=upkeep.TARGET_FILE_BYTES)
+
+
 def _add_timetable(parser: ArgumentParser) -> None:
     usual = Timetable()
     parser.add_argument("--first-run", type=datetime.fromisoformat, default=usual.first_run)
@@ -200,6 +223,10 @@ def _timetable(options: Namespace) -> Timetable:
     return Timetable(options.first_run, timedelta(hours=options.interval_hours))
 
 
+def _file_sizes(options: Namespace) -> tuple[int, int]:
+    return options.small_file_bytes, options.target_file_bytes
+
+
 def _known_table(spark: SparkSession, options: Namespace) -> str:
     """The table's name, after declaring it over its files if their location was given."""
     if options.location:
@@ -222,7 +249,8 @@ def _ledgered(spark: SparkSession, options: Namespace) -> LedgeredTable:
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Cleanse dump files and append their books to the table."""
     job = load.merge_records if options.merge else load.load_records
-    job(read_dump(spark, options.dump), options.table, options.location, _rules(options))
+    place = (options.table, options.location)
+    job(load.read_dump_for(spark, options.dump, *place), *place, _rules(options))
 
 
 def _answer(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -282,8 +310,34 @@ def _withdraw(spark: SparkSession, options: Namespace) -> None:
 def _upkeep(spark: SparkSession, options: Namespace) -> None:
     """Combine the table's small files, fold its ledger and retire what is superseded."""
     _known_table(spark, options)
-    table = _ledgered(spark, options)
-    upkeep.maintain_table(table, options.small_file_bytes, options.target_file_bytes)
+    print(upkeep.maintain_table(_ledgered(spark, options), *_file_sizes(options)))
+
+
+def _backfill(spark: SparkSession, options: Namespace) -> None:
+    """Add the books that changed limits admit, and set aside the rows that they reject."""
+    _known_table(spark, options)
+    table, records = _ledgered(spark, options), _records(spark, options)
+    old, new = backfill.Limits(*options.old_limits), backfill.Limits(*options.new_limits)
+    backfill.backfill_table(table, records, old, new, options.side)
+
+
+def _widen(spark: SparkSession, options: Namespace) -> None:
+    """Add further dump fields to the table as columns, which later loads fill."""
+    add_columns(spark, _known_table(spark, options), options.fields)
+
+
+def _update_stores(spark: SparkSession, options: Namespace) -> None:
+    """Add new drops to the first drops, history, summaries and totals, and keep those fit."""
+    drop_stores.update_stores(_records(spark, options), options.target)
+    reports = upkeep.maintain_stores(spark, options.target, *_file_sizes(options))
+    for name, retired in reports.items():
+        print(f"{name}: {retired}")
+
+
+def _store_upkeep(spark: SparkSession, options: Namespace) -> None:
+    """Fold the small files of one job's target, and retire those that it no longer needs."""
+    places = (options.target, options.kind, options.retired)
+    print(upkeep.maintain_store(spark, *places, *_file_sizes(options)))
 
 
 def _merge_history(spark: SparkSession, options: Namespace) -> None:

@@ -4,7 +4,7 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from colophon.sources.books_table import create_database_of
+from colophon.sources.books_table import create_database_of, note_added_columns
 from colophon.sources.storage import Storage
 
 
@@ -20,3 +20,4 @@ def compact_books_table(spark: SparkSession, table: str, new_table: str, locatio
     # Rebalancing gives a small year one file and spreads a large year over many tasks.
     books = spark.table(table).distinct().hint("rebalance", "publish_year")
     books.write.saveAsTable(new_table, format="parquet", partitionBy="publish_year", path=folder)
+    note_added_columns(spark, new_table)

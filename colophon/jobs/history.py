@@ -9,39 +9,49 @@ merges may come in any order. Versions are the runs of leaders with equal conten
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from colophon.distributed.joins import possibly_among
 from colophon.operators.repeats import latest_revisions
 from colophon.schema import RAW, RECORDS
 from colophon.sources.snapshots import SnapshotTable
 from colophon.sources.workspace import Scratch
 
-# The table is rewritten in one piece once it consists of this many.
+# The table's small parts are folded into one when there are this many. Large ones stay as they are.
 MAX_PARTS = 16
 
 _RANKED_BY = ("record_key", "drop_id", "latest_revision", "record_id")
 
 
 def merge_history(records: DataFrame, folder: str, max_parts: int = MAX_PARTS) -> None:
-    """Add the records that lead. Of the stored ones, only keys, drops and ranks are read.
+    """Add the records that lead. What is shuffled and written is in proportion to ``records``.
 
     Records without a key are left out. Merging the same records again changes nothing, and
     neither does a merge that stopped, which can be run again.
     """
     table = SnapshotTable(records.sparkSession, folder, RECORDS)
-    # A key has one row per drop from here on, however often it was sent.
-    offered = (
-        records.dropna(subset="record_key")
-        .groupBy("record_key", "drop_id")
-        .agg(F.max_by(F.struct(*RECORDS.names), _rank()).alias("record"))
-        .select("record.*")
-    )
-    stored = table.read().select(*_RANKED_BY).withColumn("is_new", F.lit(False))
-    both = offered.withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
     with Scratch(records.sparkSession, "history") as scratch:
-        new = scratch.table(_leaders(both, "is_new").where("is_new").drop("is_new"))
+        new = scratch.table(new_leaders(records, table.read()))
         if not new.isEmpty():
             table.append(new)
     if len(table.snapshot.parts) >= max_parts:
-        table.replace(_leaders(table.read()))
+        table.fold_small_parts(leaders, min_parts=max_parts)
+
+
+def new_leaders(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """The records that lead and are not yet stored.
+
+    Of the stored rows only keys, drops and ranks are scanned, and only those of the records' keys
+    go on to the shuffle.
+    """
+    keyed = records.dropna(subset="record_key")
+    # A key has one row per drop from here on, however often it was sent.
+    offered = (
+        keyed.groupBy("record_key", "drop_id")
+        .agg(F.max_by(F.struct(*RECORDS.names), _rank()).alias("record"))
+        .select("record.*", F.lit(True).alias("is_new"))
+    )
+    rivals = possibly_among(stored.select(*_RANKED_BY), keyed, ["record_key"])
+    both = offered.unionByName(rivals.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+    return leaders(both, "is_new").where("is_new").drop("is_new")
 
 
 def record_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +62,7 @@ def record_versions(spark: SparkSession, folder: str) -> DataFrame:
     in_time = Window.partitionBy("record_key").orderBy("drop_id")
     content = F.struct(*RAW.names)
     return (
-        _leaders(SnapshotTable(spark, folder, RECORDS).read())
+        leaders(SnapshotTable(spark, folder, RECORDS).read())
         .withColumn("is_change", ~content.eqNullSafe(F.lag(content).over(in_time)))
         .where("is_change")
         .select(
@@ -73,11 +83,7 @@ def records_as_of(spark: SparkSession, folder: str, drop_id: int) -> DataFrame:
     return latest_revisions(known)
 
 
-def _rank() -> Column:
-    return F.struct("latest_revision", "record_id")
-
-
-def _leaders(records: DataFrame, *tie_breaks: str) -> DataFrame:
+def leaders(records: DataFrame, *tie_breaks: str) -> DataFrame:
     """The records that outrank all others of their key up to and including their own drop."""
     order = (F.col("drop_id"), _rank().desc(), *tie_breaks)
     before = (
@@ -85,3 +91,7 @@ def _leaders(records: DataFrame, *tie_breaks: str) -> DataFrame:
     )
     leads = F.coalesce(_rank() > F.max(_rank()).over(before), F.lit(True))
     return records.withColumn("leads", leads).where("leads").drop("leads")
+
+
+def _rank() -> Column:
+    return F.struct("latest_revision", "record_id")

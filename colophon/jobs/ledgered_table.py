@@ -14,22 +14,30 @@ table during step 3, or after a stop in it, sees part of the change.
 import json
 import re
 from collections.abc import Sequence
+from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from colophon.distributed.joins import join_lookup
 from colophon.functions.rules import Rules
-from colophon.operators.cleansing import build_books
+from colophon.operators.cleansing import build_wide_books
 from colophon.schema import BOOKS
-from colophon.sources.books_table import create_books_table, discover_partitions, partition_columns
+from colophon.sources.books_table import (
+    added_columns,
+    create_books_table,
+    discover_partitions,
+    partition_columns,
+)
 from colophon.sources.snapshots import SnapshotTable
 from colophon.sources.storage import Storage
 
 LEDGER = (
     "drop_id bigint, file_name string, run_at timestamp_ntz, record_count bigint, "
-    "book_count bigint, resent_count bigint, verdict string"
+    "book_count bigint, resent_count bigint, verdict string, filled_columns array<string>"
 )
 LOADED = "loaded"
 WITHDRAWN = "withdrawn"
@@ -64,6 +72,7 @@ class LedgeredTable:
         self.state_folder = state_folder
         self.storage = Storage(spark, location)
         self.partition_columns = partition_columns(spark, table)
+        self.added_columns = added_columns(spark, table)
         self.ledger = open_ledger(spark, state_folder)
         self._move_files()
 
@@ -71,13 +80,28 @@ class LedgeredTable:
     def retired(self) -> str:
         return f"{self.state_folder}/retired"
 
+    @property
+    def first_drops(self) -> str:
+        return f"{self.state_folder}/first_drops"
+
     def new_staging(self) -> str:
         """A folder for the next change. What is written to its ``books`` goes to the table."""
         return f"{self.state_folder}/staging/{uuid4().hex}"
 
+    def books_of(
+        self, records: DataFrame, rules: Rules | None, keep: Sequence[str] = ()
+    ) -> DataFrame:
+        """The records' books in all the columns of this table."""
+        return build_wide_books(records, self.added_columns, rules, keep)
+
+    def with_filled(self, entries: DataFrame, records: DataFrame) -> DataFrame:
+        """Ledger entries with the added columns that these records fill, for a later withdrawal."""
+        filled = [name for name in self.added_columns.names if name in records.columns]
+        return entries.withColumn("filled_columns", F.lit(filled).cast("array<string>"))
+
     def stage_drops(self, staging: str, records: DataFrame, rules: Rules | None) -> DataFrame:
         """Write the records' books, and count each drop's from the files' footers."""
-        books = build_books(records, rules, keep=["drop_id"])
+        books = self.books_of(records, rules, keep=["drop_id"])
         books.write.partitionBy("drop_id", *self.partition_columns).parquet(f"{staging}/books")
         staged = self.spark.read.schema(books.schema).parquet(f"{staging}/books")
         return staged.groupBy("drop_id").agg(F.count("*").alias("book_count"))
@@ -85,7 +109,15 @@ class LedgeredTable:
     def read_files(self, files: Sequence[str]) -> DataFrame:
         """The books in some of the table's files, which are named by their paths within it."""
         paths = [f"{self.location}/{file}" for file in files]
-        return self.spark.read.schema(BOOKS).option("basePath", self.location).parquet(*paths)
+        shape = StructType([*BOOKS, *self.added_columns])
+        reader = self.spark.read.schema(shape).option("basePath", self.location)
+        return reader.parquet(*paths).select(*shape.names)
+
+    def files_at(self, addresses: DataFrame) -> list[str]:
+        """The paths within the table of the distinct files in a column of ``file_path``."""
+        root = f"{self.storage.qualified(self.location)}/"
+        paths = (unquote(address) for (address,) in addresses.distinct().collect())
+        return [self.storage.qualified(path).removeprefix(root) for path in paths]
 
     def commit(
         self,
@@ -93,10 +125,11 @@ class LedgeredTable:
         entries: DataFrame | None = None,
         outgoing: Sequence[str] = (),
         holding_folder: str | None = None,
+        **notes: Any,
     ) -> None:
         """Make a change: the staged books come in, ``outgoing`` files leave, ``entries`` are noted.
 
-        What was staged as ``held`` goes to ``holding_folder``.
+        What was staged as ``held`` goes to ``holding_folder``. The ledger keeps the ``notes``.
         """
         plan = {"outgoing": list(outgoing), "holding_folder": holding_folder}
         self.storage.create_text(f"{staging}/plan.json", json.dumps(plan))
@@ -105,9 +138,9 @@ class LedgeredTable:
             noted = noted.unionByName(entries, allowMissingColumns=True)
         change = staging.rpartition("/")[2]
         if len(self.ledger.snapshot.parts) + 1 >= MAX_LEDGER_PARTS:
-            self.ledger.replace(self.ledger.read().union(noted).repartition(1), change)
+            self.ledger.replace(self.ledger.read().union(noted).repartition(1), change, **notes)
         else:
-            self.ledger.append(noted.repartition(1), change)
+            self.ledger.append(noted.repartition(1), change, **notes)
         self._move_files()
 
     def _move_files(self) -> None:

@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from colophon.functions.rules import Rules
-from colophon.operators.cleansing import build_books
+from colophon.operators.cleansing import build_books, build_wide_books
 from colophon.operators.questions import (
     DEFAULT_PHRASE,
     QUESTION_COLUMNS,
@@ -14,7 +15,8 @@ from colophon.operators.questions import (
     check_questions,
 )
 from colophon.operators.repeats import missing_books
-from colophon.sources.books_table import append_books, create_books_table
+from colophon.schema import RAW
+from colophon.sources.books_table import added_columns, append_books, create_books_table
 from colophon.sources.dump import read_dump
 from colophon.sources.workspace import as_work_table
 
@@ -23,16 +25,25 @@ def load_records(records: DataFrame, table: str, location: str, rules: Rules | N
     """Append the books among the records to the table, which is created if it is missing.
 
     Stored rows are left alone and nothing is deduplicated, so a second run adds the books again.
+    Columns that were added to the table are filled from the records' fields of the same names.
     """
     create_books_table(records.sparkSession, table, location)
-    append_books(build_books(records, rules), table)
+    added = added_columns(records.sparkSession, table)
+    append_books(build_wide_books(records, added, rules), table, added.names)
+
+
+def read_dump_for(spark: SparkSession, path: str, table: str, location: str) -> DataFrame:
+    """The records in dump files, with the fields for the table's added columns as well."""
+    create_books_table(spark, table, location)
+    further = [field for field in added_columns(spark, table) if field.name not in RAW.names]
+    return read_dump(spark, path, StructType([*RAW, *further]))
 
 
 def load_dump(
     spark: SparkSession, path: str, table: str, location: str, rules: Rules | None = None
 ) -> None:
     """``load_records`` for the dump files at ``path``: one pass over them, without a shuffle."""
-    load_records(read_dump(spark, path), table, location, rules)
+    load_records(read_dump_for(spark, path, table, location), table, location, rules)
 
 
 def merge_records(
@@ -40,15 +51,16 @@ def merge_records(
 ) -> DataFrame:
     """Append only the books that the table lacks, each once, and return them.
 
-    A second run, or a drop that was sent again, adds nothing.
+    A second run, or a drop that was sent again, adds nothing. Added columns are not compared.
     """
     spark = records.sparkSession
     create_books_table(spark, table, location)
-    missing = missing_books(build_books(records, rules), spark.table(table))
+    added = added_columns(spark, table)
+    missing = missing_books(build_wide_books(records, added, rules), spark.table(table))
     # Set down before the table changes, as afterwards none of them would be missing.
     new_books = as_work_table(missing, "new-books")
     if not new_books.isEmpty():
-        append_books(new_books, table)
+        append_books(new_books, table, added.names)
     return new_books
 
 

@@ -50,7 +50,8 @@ def load_drops(
     book_counts = table.stage_drops(staging, arrived, rules)
     record_counts = arrived.groupBy("drop_id").agg(F.count("*").alias("record_count"))
     entries = new.join(record_counts, "drop_id", "left").join(book_counts, "drop_id", "left")
-    table.commit(staging, entries.fillna(0).withColumn("verdict", F.lit(LOADED)))
+    entries = entries.fillna(0).withColumn("verdict", F.lit(LOADED))
+    table.commit(staging, table.with_filled(entries, records))
 
 
 def loaded_drops(spark: SparkSession, state_folder: str) -> DataFrame:

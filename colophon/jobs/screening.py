@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from colophon.distributed.joins import join_lookup
 from colophon.functions.rules import Rules, book_rules
+from colophon.jobs.drop_stores import FIRST_DROPS, drop_ids
 from colophon.jobs.ledgered_table import LOADED, WITHDRAWN, LedgeredTable, open_ledger, records_of
 from colophon.operators.cleansing import passes_all, with_publish_year
 from colophon.sources.workspace import checkpointed
@@ -30,15 +31,19 @@ def load_sound_drops(
     ``min_yield_ratio`` times those of all such drops together. The records of these go to
     ``holding_folder``, unchanged and with the ``verdict``. The books of all other drops are loaded.
 
-    ``records`` must hold the earlier drops too. Only their keys are read.
+    Drops must be offered whole. Earlier ones need not be offered again: their counts are in the
+    ledger, and each key's first drop is stored beside it.
     """
     rules = book_rules() if rules is None else rules
     judged = table.ledger.read().where(F.col("verdict") != WITHDRAWN)
-    new = checkpointed(records.select("drop_id").distinct().join(judged, "drop_id", "left_anti"))
+    offered = checkpointed(records.select("drop_id").distinct())
+    FIRST_DROPS.update(records, table.first_drops, drop_ids(offered))
+    new = checkpointed(offered.join(judged, "drop_id", "left_anti"))
     if new.isEmpty():
         return
+    arrived = records_of(records, new)
     counts = (
-        with_publish_year(records_of(records, new))
+        with_publish_year(arrived)
         .groupBy("drop_id")
         .agg(
             F.count("*").alias("record_count"),
@@ -47,7 +52,7 @@ def load_sound_drops(
     )
     verdicts = checkpointed(
         counts.unionByName(judged.select(*counts.columns))
-        .join(_resent_counts(records), "drop_id", "left")
+        .join(_resent_counts(arrived, table.first_drops), "drop_id", "left")
         .fillna(0)
         .withColumn("verdict", _verdict(max_resent_share, min_yield_ratio))
         .join(new, "drop_id", "left_semi")
@@ -58,7 +63,7 @@ def load_sound_drops(
     held = verdicts.where(~is_sound).select("drop_id", "verdict")
     held_records = join_lookup(records_of(records, held), held, ["drop_id"])
     held_records.select(*records.columns, "verdict").write.parquet(f"{staging}/held")
-    table.commit(staging, verdicts, holding_folder=holding_folder)
+    table.commit(staging, table.with_filled(verdicts, records), holding_folder=holding_folder)
 
 
 def drop_verdicts(spark: SparkSession, state_folder: str) -> DataFrame:
@@ -73,15 +78,15 @@ def drop_verdicts(spark: SparkSession, state_folder: str) -> DataFrame:
     )
 
 
-def _resent_counts(records: DataFrame) -> DataFrame:
+def _resent_counts(records: DataFrame, first_drops: str) -> DataFrame:
     """Records are counted per key and drop first, so even a hot key has one row for each drop."""
-    first_drop = F.min("drop_id").over(Window.partitionBy("record_key"))
+    keyed = records.dropna(subset="record_key")
+    firsts = FIRST_DROPS.read(records.sparkSession, first_drops, keyed.select("record_key"))
     return (
-        records.dropna(subset="record_key")
-        .groupBy("record_key", "drop_id")
+        keyed.groupBy("record_key", "drop_id")
         .count()
-        .withColumn("is_resent", F.col("drop_id") > first_drop)
-        .where("is_resent")
+        .join(firsts.withColumnRenamed("drop_id", "first_drop"), "record_key")
+        .where(F.col("drop_id") > F.col("first_drop"))
         .groupBy("drop_id")
         .agg(F.sum("count").alias("resent_count"))
     )

@@ -1,39 +1,122 @@
-"""Keeping a table that is loaded twice a day fit to run for years."""
+"""Keeping a table that is loaded twice a day, and the stores beside it, fit to run for years.
+
+Upkeep deletes nothing. What is no longer needed goes to a ``retired`` folder, which its owner may
+empty at any time, and every upkeep reports how much lies there.
+"""
 
 import math
 from collections import Counter
+from collections.abc import Callable
+from typing import NamedTuple
+from uuid import uuid4
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from colophon.jobs.drop_stores import STORES
 from colophon.jobs.ledgered_table import LedgeredTable
+from colophon.jobs.summaries import AUTHOR_SUMMARY
+from colophon.schema import RECORDS
+from colophon.sources.snapshots import SMALL_FILE_BYTES, TARGET_FILE_BYTES, SnapshotTable
+from colophon.sources.storage import Storage, Usage
+from colophon.streaming.totals import AUTHOR_COUNTS, EDIT_WINDOWS, YEARLY_REPORT, highest_figures
+
+
+class Retired(NamedTuple):
+    """What one upkeep found superseded, and all that still takes up disk in ``retired``."""
+
+    superseded_files: int
+    superseded_bytes: int
+    files_on_disk: int
+    bytes_on_disk: int
+
+    @classmethod
+    def between(cls, before: Usage, after: Usage) -> "Retired":
+        return cls(after.files - before.files, after.bytes - before.bytes, *after)
+
+    def __str__(self) -> str:
+        return "retired {} files of {} bytes; {} files of {} bytes await removal".format(*self)
 
-SMALL_FILE_BYTES = 32 * 1024**2
-TARGET_FILE_BYTES = 256 * 1024**2
+
+class StoreKind(NamedTuple):
+    """The columns of a store, how its parts ``merge``, and how many first parts must stay apart."""
+
+    schema: StructType | str
+    merge: Callable[[DataFrame], DataFrame] = lambda parts: parts
+    spared_parts: int = 0
+
+
+STORE_KINDS = {name: StoreKind(store.schema, store.merge) for name, store in STORES.items()} | {
+    "author_counts": StoreKind(AUTHOR_COUNTS, highest_figures),
+    "edit_windows": StoreKind(EDIT_WINDOWS, highest_figures),
+    "yearly_report": StoreKind(YEARLY_REPORT),
+    "author_summary": StoreKind(AUTHOR_SUMMARY),
+    "current_records": StoreKind(RECORDS, spared_parts=1),
+}
 
 
 def maintain_table(
     table: LedgeredTable,
     small_file_bytes: int = SMALL_FILE_BYTES,
     target_file_bytes: int = TARGET_FILE_BYTES,
-) -> None:
+) -> Retired:
     """Combine the small files, fold the ledger into one file and retire all that is superseded.
 
     No row changes and copies stay. Large files are not read. The leftovers of stopped runs are
     retired as well. A stop at any point is made good by the next job that opens the table.
     """
-    _combine_small_files(table, small_file_bytes, target_file_bytes)
-    ledger, storage = table.ledger, table.storage
+    ledger, storage, sizes = table.ledger, table.storage, (small_file_bytes, target_file_bytes)
+    before = storage.usage(table.retired)
+    _combine_small_files(table, *sizes)
     if len(ledger.snapshot.parts) > 1:
         ledger.replace(ledger.read().repartition(1))
     ledger.retire_superseded(f"{table.retired}/ledger")
+    maintain_store(table.spark, table.first_drops, "first_drops", table.retired, *sizes)
     # The last change has been completed, so no staging folder is needed any more.
     staging = f"{table.state_folder}/staging"
-    storage.move_all(
-        {
-            f"{staging}/{name}": f"{table.retired}/staging/{name}"
-            for name in storage.visible_names(staging)
-        }
-    )
+    leftovers = [f"{staging}/{name}" for name in storage.visible_names(staging)]
+    leftovers += storage.unfinished(table.location)
+    storage.move_all({path: f"{table.retired}/staging/{uuid4().hex}" for path in leftovers})
+    return Retired.between(before, storage.usage(table.retired))
+
+
+def maintain_store(
+    spark: SparkSession,
+    folder: str,
+    kind: str,
+    retired: str,
+    small_file_bytes: int = SMALL_FILE_BYTES,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+) -> Retired:
+    """Fold a store's small parts, and move its superseded files and leftovers to ``retired``.
+
+    ``kind`` is one of ``STORE_KINDS``; a store with other columns is refused. What the store reads
+    as, and which drops or batches it remembers, does not change, wherever the upkeep may stop.
+    """
+    schema, merge, spared_parts = STORE_KINDS[kind]
+    table, storage = SnapshotTable(spark, folder, schema), Storage(spark, retired)
+    for part in table.snapshot.parts[:1]:
+        if {*spark.read.parquet(f"{folder}/parts/{part}").columns} != {*table.read([]).columns}:
+            raise ValueError(f"{folder} is not a store of the kind {kind}")
+    before = storage.usage(retired)
+    table.fold_small_parts(merge, small_file_bytes, target_file_bytes, spared_parts=spared_parts)
+    table.retire_superseded(retired)
+    return Retired.between(before, storage.usage(retired))
+
+
+def maintain_stores(
+    spark: SparkSession,
+    folder: str,
+    small_file_bytes: int = SMALL_FILE_BYTES,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+) -> dict[str, Retired]:
+    """``maintain_store`` for the four stores of ``update_stores``, with ``retired`` beside them."""
+    sizes = (small_file_bytes, target_file_bytes)
+    return {
+        name: maintain_store(spark, f"{folder}/{name}", name, f"{folder}/retired/{name}", *sizes)
+        for name in STORES
+    }
 
 
 def _combine_small_files(

@@ -5,15 +5,14 @@ copies of each leave the table. Only files that give up a row are rewritten.
 """
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from colophon.distributed.joins import join_lookup
+from colophon.distributed.joins import join_lookup, possibly_among
 from colophon.functions.rules import Rules
+from colophon.functions.values import row_digest
 from colophon.jobs.ledgered_table import LOADED, WITHDRAWN, LedgeredTable, records_of
-from colophon.operators.cleansing import build_books
 from colophon.schema import BOOKS
 from colophon.sources.workspace import Scratch, checkpointed
 
@@ -24,8 +23,8 @@ def withdraw_drops(
     """Remove the books that these drops added, and note in the ledger that they were withdrawn.
 
     A drop that was never loaded, or is withdrawn already, changes nothing, and a withdrawn drop is
-    not loaded again. ``records`` and ``rules`` must be those of the load: if they give other books
-    than the ledger and the table hold, the withdrawal is refused.
+    not loaded again. ``records`` and ``rules`` must be those of the load, with the limits of the
+    last backfill: if they give other books than the ledger and the table hold, it is refused.
     """
     named = table.ledger.read().where(F.col("drop_id").isin(list(drop_ids)))
     loaded, gone = (named.where(F.col("verdict") == verdict) for verdict in (LOADED, WITHDRAWN))
@@ -34,23 +33,30 @@ def withdraw_drops(
         return
     staging, expected = table.new_staging(), entries.agg(F.sum("book_count")).first()[0]
     with Scratch(table.spark, "withdrawn") as scratch:
-        books = scratch.table(build_books(records_of(records, entries), rules))
+        books = scratch.table(_as_loaded(table, records, entries, rules))
         shares = scratch.table(_shares_of_files(table, books))
+        # The ledger's counts are those of the load, which a backfill has overtaken.
+        expected = books.count() if "limits" in table.ledger.snapshot.notes else expected
         if not expected == books.count() == (shares.agg(F.sum("taken")).first()[0] or 0):
             raise ValueError(
                 f"these records and rules do not give the {expected} books that were loaded"
             )
-        root = f"{table.storage.qualified(table.location)}/"
-        paths = [unquote(row.file) for row in shares.select("file").distinct().collect()]
-        files = [table.storage.qualified(path).removeprefix(root) for path in paths]
-        if files:
-            left = table.read_files(files).select(*BOOKS.names).exceptAll(books)
+        if files := table.files_at(shares.select("file")):
+            left = table.read_files(files).exceptAll(books)
             left.write.partitionBy(table.partition_columns).parquet(f"{staging}/books")
     table.commit(staging, entries.withColumn("verdict", F.lit(WITHDRAWN)), outgoing=files)
 
 
-def _digest() -> Column:
-    return F.unhex(F.sha2(F.to_json(F.struct(*BOOKS.names)), 256)).alias("digest")
+def _as_loaded(
+    table: LedgeredTable, records: DataFrame, entries: DataFrame, rules: Rules | None
+) -> DataFrame:
+    """The drops' books. A column that was added to the table after a drop's load is null."""
+    books = table.books_of(records_of(records, entries), rules, keep=["drop_id"])
+    added = table.added_columns.names
+    if added:
+        books = join_lookup(books, entries.select("drop_id", "filled_columns"), ["drop_id"])
+    filled = (F.when(F.array_contains("filled_columns", n), F.col(n)).alias(n) for n in added)
+    return books.select(*BOOKS.names, *filled)
 
 
 def _shares_of_files(table: LedgeredTable, books: DataFrame) -> DataFrame:
@@ -58,10 +64,12 @@ def _shares_of_files(table: LedgeredTable, books: DataFrame) -> DataFrame:
 
     Files that hold the most withdrawn books give first, which spares those with a chance copy.
     """
-    wanted = books.groupBy(_digest()).agg(F.count("*").alias("wanted"))
-    stored = (
-        table.spark.table(table.name).select(_digest(), F.col("_metadata.file_path").alias("file"))
-    )
+    digest = row_digest(books.columns).alias("digest")
+    wanted = books.groupBy(digest).agg(F.count("*").alias("wanted"))
+    # Only rows that look like a withdrawn book are worth a digest.
+    located = table.spark.table(table.name).select("*", "_metadata")
+    alike = possibly_among(located, books, ["title", "author_id", "number_of_pages"])
+    stored = alike.select(digest, F.col("_metadata.file_path").alias("file"))
     held = checkpointed(
         join_lookup(stored, wanted, ["digest"]).groupBy("digest", "wanted", "file").count()
     )

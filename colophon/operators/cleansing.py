@@ -6,6 +6,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from colophon.functions.dates import parse_year
 from colophon.functions.keys import keys_of, main_author_id
@@ -78,3 +79,16 @@ def build_books(
         "author_id": main_author_id(F.col("authors")),
     }
     return accepted_records(records, rules).withColumns(derived).select(*keep, *BOOKS.names)
+
+
+def build_wide_books(
+    records: DataFrame, added: StructType, rules: Rules | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """``build_books`` with the ``added`` fields copied, or null where the records lack one."""
+    values = {
+        field.name: F.col(field.name) if field.name in records.columns else F.lit(None)
+        for field in added
+    }
+    typed = {name: value.try_cast(added[name].dataType) for name, value in values.items()}
+    books = build_books(records.withColumns(typed), rules, [*keep, *added.names])
+    return books.select(*keep, *BOOKS.names, *added.names)

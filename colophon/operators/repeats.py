@@ -115,7 +115,7 @@ def load_preview(records: DataFrame, stored: DataFrame, rules: Rules | None = No
 def missing_books(books: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct books that equal no stored row. Of the stored rows only digests shuffle."""
     digest = row_digest(BOOKS.names).alias("digest")
-    candidates = books.select(digest, *BOOKS.names).dropDuplicates(["digest"])
+    candidates = books.select(digest, *books.columns).dropDuplicates(["digest"])
     return candidates.join(stored.select(digest).distinct(), "digest", "left_anti").drop("digest")
 
 

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colophon.jobs import (
+    backfill,
     compaction,
+    drop_stores,
     history,
     load,
     revisions,
@@ -25,6 +27,10 @@ from colophon.sources.workspace import work_folder
 # The drops that the trial of a withdrawal takes back.
 FAULTY_DROPS = (14, 23)
 
+# The limits that the trial of a backfill changes to, and the fields that that of a widening adds.
+CHANGED_LIMITS = backfill.Limits(page_threshold=48, first_year=1900, last_year=2023)
+FURTHER_FIELDS = "record_key string, subjects array<string>, in_print boolean"
+
 
 def _copy_stored_books(catalogue: Catalogue, trial: Trial) -> None:
     books_table.create_books_table(catalogue.spark, trial.table, trial.location)
@@ -35,6 +41,13 @@ def _ledgered(spark: SparkSession, trial: Trial) -> LedgeredTable:
     return LedgeredTable(spark, trial.table, trial.location, trial.state)
 
 
+def _in_runs(records: DataFrame, count: int) -> list[DataFrame]:
+    """All the records, as so many runs of consecutive drops."""
+    ids = drop_stores.drop_ids(records)
+    shares = (ids[at * len(ids) // count : (at + 1) * len(ids) // count] for at in range(count))
+    return [records.where(F.col("drop_id").isin(share)) for share in shares]
+
+
 def read_dump(spark: SparkSession, folder: str) -> DataFrame:
     """The records in the dump files, with authors and languages as plain keys."""
     return with_plain_keys(dump.read_dump(spark, landed_dump(Catalogue(spark, folder))))
@@ -89,10 +102,13 @@ def scheduled_load_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hold_suspect_drops(spark: SparkSession, folder: str) -> DataFrame:
-    """Which drops are loaded into a new table, and which are held back and why."""
+    """Which drops are loaded into a new table, and which are held back and why.
+
+    There are two runs, and the second is given none of the first one's records.
+    """
     with trial_database(spark) as trial:
-        records = Catalogue(spark, folder).records()
-        screening.load_sound_drops(_ledgered(spark, trial), records, f"{trial.folder}/held")
+        for arrived in _in_runs(Catalogue(spark, folder).records(), 2):
+            screening.load_sound_drops(_ledgered(spark, trial), arrived, f"{trial.folder}/held")
         return screening.drop_verdicts(spark, trial.state)
 
 
@@ -125,6 +141,39 @@ def withdraw_loaded_drops(spark: SparkSession, folder: str) -> DataFrame:
         return spark.table(trial.table)
 
 
+def backfill_changed_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The books table after the delivered books were loaded, and the limits were then changed."""
+    catalogue = Catalogue(spark, folder)
+    records = catalogue.records()
+    with trial_database(spark) as trial:
+        _copy_stored_books(catalogue, trial)
+        load.load_records(records, trial.table, trial.location)
+        table, side_folder = _ledgered(spark, trial), f"{trial.folder}/set-aside"
+        backfill.backfill_table(table, records, backfill.Limits(), CHANGED_LIMITS, side_folder)
+        return spark.table(trial.table)
+
+
+def widen_stored_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The books table after it gained three more of the dump's fields and the dump was loaded."""
+    catalogue = Catalogue(spark, folder)
+    with trial_database(spark) as trial:
+        _copy_stored_books(catalogue, trial)
+        books_table.add_columns(spark, trial.table, FURTHER_FIELDS)
+        load.load_dump(spark, landed_dump(catalogue), trial.table, trial.location)
+        return spark.table(trial.table)
+
+
+def maintain_derived_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """What the four stores hold after three runs out of order, upkeep, and all drops once more."""
+    records, stores = Catalogue(spark, folder).records(), work_folder(spark, "stores")
+    early, middle, late = _in_runs(records, 3)
+    for arrived in (middle, early, late):
+        drop_stores.update_stores(arrived, stores)
+        upkeep.maintain_stores(spark, stores)
+    drop_stores.update_stores(records, stores)
+    return drop_stores.store_amounts(spark, stores)
+
+
 def record_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each record, after the first drop was merged in behind all the others."""
     records = Catalogue(spark, folder).records()

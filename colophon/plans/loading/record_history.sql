@@ -1,24 +1,5 @@
-WITH moments AS (
-    SELECT DISTINCT record_key, drop_id AS moment FROM dump_records WHERE record_key IS NOT NULL
-), standing AS (
-    SELECT *, to_json([
-               to_json(title), to_json(genres), to_json(authors), to_json(copyright_date),
-               to_json(languages), to_json(latest_revision), to_json(url), to_json(number_of_pages),
-               to_json(publish_date), to_json(publish_country), to_json(series),
-               to_json(publishers), to_json(isbn_10), to_json(isbn_13), to_json(name),
-               to_json(personal_name)
-           ])::VARCHAR AS content
-    FROM moments JOIN dump_records USING (record_key)
-    WHERE drop_id <= moment
-    QUALIFY row_number() OVER (
-        PARTITION BY record_key, moment ORDER BY latest_revision DESC NULLS LAST, record_id DESC
-    ) = 1
-), changes AS (
-    SELECT * FROM standing
-    QUALIFY content IS DISTINCT FROM lag(content) OVER (PARTITION BY record_key ORDER BY moment)
-)
 SELECT record_key, CAST(row_number() OVER in_time AS INTEGER) AS version, moment AS from_drop_id,
        lead(moment) OVER in_time AS to_drop_id, record_id, latest_revision, title, number_of_pages,
        publish_date
-FROM changes
+FROM ${version_starts}
 WINDOW in_time AS (PARTITION BY record_key ORDER BY moment)

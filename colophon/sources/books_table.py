@@ -1,15 +1,21 @@
 """The books table: an external Parquet table in the session's catalog."""
 
 import json
+import re
+from collections.abc import Sequence
 from random import SystemRandom
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from colophon.schema import BOOKS
+from colophon.schema import BOOKS, RAW
 from colophon.sources.storage import Storage
 
 _ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
 
+# The subfolder of a table that lists its added columns, for sessions without a metastore.
+_ADDED_COLUMNS = "_added_columns"
+
 
 def create_books_table(spark: SparkSession, table: str, location: str) -> None:
     """Create the table over ``location``, and its database, unless they exist.
@@ -18,13 +24,17 @@ def create_books_table(spark: SparkSession, table: str, location: str) -> None:
     lies elsewhere is refused, so that a load never goes to a place it was not told about.
     """
     location = Storage(spark, location).qualified(location)
+    noted = _noted_columns(spark, location)
     if spark.catalog.tableExists(table):
         existing = table_location(spark, table)
         if existing != location:
             raise ValueError(f"{table} already exists at {existing}, not at {location}")
+        if noted:
+            add_columns(spark, table, noted)
         return
     create_database_of(spark, table)
-    spark.catalog.createTable(table, path=location, source="parquet", schema=BOOKS)
+    shape = StructType([*BOOKS, *noted])
+    spark.catalog.createTable(table, path=location, source="parquet", schema=shape)
     discover_partitions(spark, table)
 
 
@@ -42,9 +52,53 @@ def create_database_of(spark: SparkSession, table: str) -> None:
         spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
 
 
-def append_books(books: DataFrame, table: str) -> None:
+def add_columns(spark: SparkSession, table: str, fields: StructType | str) -> None:
+    """Widen a filled table by some dump fields, such as ``"subjects array<string>"``.
+
+    No file is rewritten, and the old rows read as null in the new columns. A field that the table
+    has already changes nothing. One that it or the dump has with another type refuses them all.
+    """
+    fields = StructType.fromDDL(fields) if isinstance(fields, str) else fields
+    present = {field.name.lower(): field for field in spark.table(table).schema}
+    known = {field.name: field for field in RAW} | present
+    for field in fields:
+        if not re.fullmatch(r"[A-Za-z]\w*", field.name) or field.name.lower() == "drop_id":
+            raise ValueError(f"{field.name!r} cannot be the name of a column")
+        kind = known.get(field.name.lower(), field).dataType.simpleString()
+        if kind != field.dataType.simpleString():
+            raise ValueError(f"{field.name} is {kind}, not {field.dataType.simpleString()}")
+    if new := [field for field in fields if field.name.lower() not in present]:
+        columns = StructType(new).toNullable().toDDL()
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({columns})", {"name": table})
+    note_added_columns(spark, table)
+
+
+def added_columns(spark: SparkSession, table: str) -> StructType:
+    """The table's columns beyond the 14 of a book."""
+    fields = spark.table(table).schema
+    return StructType([field for field in fields if field.name not in BOOKS.names])
+
+
+def note_added_columns(spark: SparkSession, table: str) -> None:
+    """List the added columns beside the files, so that a table declared over those has them too."""
+    location, added = table_location(spark, table), added_columns(spark, table)
+    if len(added) > len(_noted_columns(spark, location)):
+        path = f"{location}/{_ADDED_COLUMNS}/{len(added):05d}.json"
+        Storage(spark, location).create_text(path, added.json())
+
+
+def _noted_columns(spark: SparkSession, location: str) -> StructType:
+    storage, folder = Storage(spark, location), f"{location}/{_ADDED_COLUMNS}"
+    if not (names := storage.visible_names(folder)):
+        return StructType()
+    return StructType.fromJson(json.loads(storage.read_text(f"{folder}/{names[-1]}")))
+
+
+def append_books(books: DataFrame, table: str, added: Sequence[str] = ()) -> None:
     """Add all rows to the table as new files. Columns are matched by name, not by position.
 
+    Of the table's added columns, those named in ``added`` are filled, and the others are null.
+
     A load that was killed leaves files behind, which Hadoop publishes with the next write that has
     the same attempt number. That is 0 for all writes, unless each brings its own.
     """
@@ -53,7 +107,7 @@ def append_books(books: DataFrame, table: str) -> None:
     spark.sql(
         f"INSERT INTO IDENTIFIER(:table) WITH ({own_attempt}) BY NAME SELECT * FROM {{books}}",
         {"table": table},
-        books=books.select(*BOOKS.names),
+        books=books.select(*BOOKS.names, *added),
     )
 
 

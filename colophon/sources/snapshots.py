@@ -1,8 +1,10 @@
 """A Parquet folder whose content changes all at once or not at all."""
 
 import json
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +12,18 @@ from pyspark.sql.types import StructType
 
 from colophon.sources.storage import Storage
 
+SMALL_FILE_BYTES = 32 * 1024**2
+TARGET_FILE_BYTES = 256 * 1024**2
+
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One state of the table: the folders that hold it and the changes that led to it."""
+    """One state of the table: its folders, the changes that led to it and what jobs have noted."""
 
     number: int = 0
     parts: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
+    notes: dict[str, Any] = field(default_factory=dict)
 
 
 class SnapshotTable:
@@ -53,13 +59,36 @@ class SnapshotTable:
         folders = [f"{self._folder}/parts/{part}" for part in parts]
         return self._spark.read.schema(self._schema).parquet(*folders)
 
-    def append(self, rows: DataFrame, change: str | None = None) -> None:
-        """Add rows to the table."""
-        self._commit([*self.snapshot.parts, self._write_part(rows)], change)
+    def append(self, rows: DataFrame, change: str | None = None, **notes: Any) -> None:
+        """Add rows to the table, and set the ``notes`` in the same step."""
+        self._commit([*self.snapshot.parts, self._write_part(rows)], change, **notes)
 
-    def replace(self, rows: DataFrame, change: str | None = None) -> None:
+    def replace(self, rows: DataFrame, change: str | None = None, **notes: Any) -> None:
         """Make these rows, which may derive from ``read()``, the table's whole content."""
-        self._commit([self._write_part(rows)], change)
+        self._commit([self._write_part(rows)], change, **notes)
+
+    def fold_small_parts(
+        self,
+        merge: Callable[[DataFrame], DataFrame],
+        small_file_bytes: int = SMALL_FILE_BYTES,
+        target_file_bytes: int = TARGET_FILE_BYTES,
+        min_parts: int = 1,
+        spared_parts: int = 0,
+    ) -> None:
+        """Replace the parts of small files, if there are ``min_parts``, by one of their ``merge``.
+
+        The other parts are not read, and neither are the first ``spared_parts``.
+        """
+        small, sizes = [], []
+        for part in self.snapshot.parts[spared_parts:]:
+            own = self._storage.data_files(f"{self._folder}/parts/{part}").values()
+            if sum(own) <= small_file_bytes * len(own):
+                small.append(part)
+                sizes += own
+        file_count = max(math.ceil(sum(sizes) / target_file_bytes), 1)
+        if len(small) >= min_parts and len(sizes) > file_count:
+            folded = self._write_part(merge(self.read(small)).coalesce(file_count))
+            self._commit([*(part for part in self.snapshot.parts if part not in small), folded])
 
     def superseded_folders(self) -> list[str]:
         """The subfolders that the table no longer uses. Remove them while no job is running."""
@@ -67,11 +96,11 @@ class SnapshotTable:
         return [f"{self._folder}/parts/{part}" for part in parts if part not in self.snapshot.parts]
 
     def retire_superseded(self, retired: str) -> None:
-        """Move the unused subfolders and the older snapshot files into the folder ``retired``."""
-        folder = f"{self._folder}/snapshots"
+        """Move the unused subfolders and snapshot files to a new subfolder of ``retired``."""
+        folder, target = f"{self._folder}/snapshots", f"{retired}/{uuid4().hex}"
         older = [f"{folder}/{name}" for name in self._storage.visible_names(folder)[:-1]]
-        unused = [*self.superseded_folders(), *older]
-        self._storage.move_all({path: f"{retired}/{path.rpartition('/')[2]}" for path in unused})
+        unused = [*self.superseded_folders(), *older, *self._storage.unfinished(folder)]
+        self._storage.move_all({path: f"{target}/{path.rpartition('/')[2]}" for path in unused})
 
     def _latest_snapshot(self) -> Snapshot:
         names = self._storage.visible_names(f"{self._folder}/snapshots")
@@ -85,9 +114,10 @@ class SnapshotTable:
         rows.write.parquet(f"{self._folder}/parts/{part}")
         return part
 
-    def _commit(self, parts: list[str], change: str | None) -> None:
+    def _commit(self, parts: list[str], change: str | None = None, **notes: Any) -> None:
         changes = self.snapshot.changes if change is None else [*self.snapshot.changes, change]
-        snapshot = Snapshot(self.snapshot.number + 1, parts, changes[self._remembered])
+        notes = self.snapshot.notes | notes
+        snapshot = Snapshot(self.snapshot.number + 1, parts, changes[self._remembered], notes)
         path = f"{self._folder}/snapshots/{snapshot.number:010d}.json"
         self._storage.create_text(path, json.dumps(asdict(snapshot)))
         self.snapshot = snapshot

@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,14 @@ from pyspark.sql import SparkSession
 # On an object store a move is a copy, so many are under way at once.
 CONCURRENT_MOVES = 16
 
+# How this module, Hadoop and Spark name what they are still writing.
+_UNFINISHED = ("_draft-", "_temporary", ".spark-staging-")
+
+
+class Usage(NamedTuple):
+    files: int
+    bytes: int
+
 
 class Storage:
     """The file system that holds a path, reached with the session's Hadoop settings."""
@@ -31,10 +40,18 @@ class Storage:
 
     def visible_names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without those that Spark's readers skip."""
-        if not self.exists(folder):
-            return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return [name for name in self._names(folder) if not name.startswith(("_", "."))]
+
+    def unfinished(self, folder: str) -> list[str]:
+        """The paths in a folder at which a write was begun and never published."""
+        return [f"{folder}/{name}" for name in self._names(folder) if name.startswith(_UNFINISHED)]
+
+    def usage(self, path: str) -> Usage:
+        """The files at or below a path, hidden or not, and their bytes."""
+        if not self.exists(path):
+            return Usage(0, 0)
+        summary = self._files.getContentSummary(self._path(path))
+        return Usage(summary.getFileCount(), summary.getLength())
 
     def data_files(self, folder: str) -> dict[str, int]:
         """The size of each file below a folder that Spark's readers see, by its path within it."""
@@ -99,6 +116,10 @@ class Storage:
         self._files.deleteOnExit(self._path(folder))
         return folder
 
+    def _names(self, folder: str) -> list[str]:
+        entries = self._files.listStatus(self._path(folder)) if self.exists(folder) else ()
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def _require_free(self, path: str) -> None:
         if self.exists(path):
             raise FileExistsError(f"{path} already exists")

@@ -70,13 +70,14 @@ def _publish_changes(
     catch_up(totals.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
 
 
-def _newest_counts(table: SnapshotTable) -> DataFrame:
+def highest_figures(parts: DataFrame) -> DataFrame:
     """All figures only grow, so the highest is the newest, and a replayed batch does no harm."""
-    rows = table.read()
-    if len(table.snapshot.parts) <= 1:
-        return rows
-    key, *figures = rows.columns
-    return rows.groupBy(key).agg(*(F.max(name).alias(name) for name in figures))
+    key, *figures = parts.columns
+    return parts.groupBy(key).agg(*(F.max(name).alias(name) for name in figures))
+
+
+def _newest_counts(table: SnapshotTable) -> DataFrame:
+    return highest_figures(table.read()) if len(table.snapshot.parts) > 1 else table.read()
 
 
 def update_yearly_report(

@@ -138,6 +138,26 @@ def test_screening_withdrawing_and_upkeep(spark, tables, table, tmp_path):
     assert len(list((tmp_path / "books").glob("*.parquet"))) == 1
 
 
+def test_widening_and_backfilling(spark, dump, tables, table, tmp_path):
+    place = {"table": table, "location": tmp_path / "books"}
+    run("load", dump=dump, **place)
+    run("widen", fields="publish_date string", **place)
+    run("load", dump=dump, **place)
+    folders = {"state": tmp_path / "state", "side": tmp_path / "side"}
+    limits = ("--new-limits", "300", "1950", "2022")
+    run("backfill", *limits, records=tables["records"], **folders, **place)
+    assert rows_of(spark.table(table), "publish_date") == [(None,), ("1999",)]
+    assert spark.read.parquet(str(tmp_path / "side")).count() == 2
+
+
+def test_stores_are_updated_and_kept_fit(tables, tmp_path, capsys):
+    run("update-stores", records=tables["records"], target=tmp_path / "stores")
+    assert len(capsys.readouterr().out.splitlines()) == 4
+    history = tmp_path / "stores" / "history"
+    run("store-upkeep", kind="history", target=history, retired=tmp_path / "retired")
+    assert "retired 0 files" in capsys.readouterr().out
+
+
 def test_summary_and_report(tables, table, tmp_path, capsys):
     run(
         "refresh-summary",

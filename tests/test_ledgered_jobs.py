@@ -91,6 +91,18 @@ def test_the_ledger_stays_small_over_many_runs(spark, opened, tmp_path):
     assert len(titles(opened())) == opened().ledger.read().count() == MAX_LEDGER_PARTS + 2
 
 
+def test_upkeep_reports_what_it_retires_and_what_still_takes_up_disk(spark, opened, tmp_path):
+    load(opened(), records(spark, [record(drop_id=1), record(drop_id=2)]))
+    leftover = tmp_path / "the books%" / "_temporary"
+    leftover.mkdir()
+    (leftover / "unfinished").write_text("of a killed load")
+    first, second = upkeep.maintain_table(opened()), upkeep.maintain_table(opened())
+    retired = [path for path in (tmp_path / "state" / "retired").rglob("[!.]*") if path.is_file()]
+    on_disk = (len(retired), sum(path.stat().st_size for path in retired))
+    assert first == (*on_disk, *on_disk) and second == (0, 0, *on_disk)
+    assert not leftover.exists() and "unfinished" in {path.name for path in retired}
+
+
 @pytest.mark.parametrize("stop", [*STOPS, 6, 8])
 def test_stopped_upkeep_loses_nothing_and_spares_large_files(spark, opened, stop):
     delivered = records(spark, [record(drop_id=number) for number in (1, 1, 2, 3)])
