@@ -1,8 +1,9 @@
 """Formatting conversations for training, with the turns that they share emitted once.
 
 Conversations that begin alike form a prefix tree with a turn at each node. Sorting them by their
-turns lists that tree depth first, so a task builds it from a stream, and a first turn that a third
-of all conversations share is spread over tasks like any range of keys.
+turns lists that tree depth first, so a task builds it from a stream. A large tree is dealt to the
+tasks in *runs* of that list, so a third of all conversations may share their first turn. Where it
+is cut depends on the conversations and the limits alone, never on the number of tasks.
 """
 
 import re
@@ -16,13 +17,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from colophon.distributed.joins import join_lookup
+from colophon.distributed.numbering import number_in_order
 from colophon.llm.arrays import blocks, bounds_of, to_lists
 from colophon.llm.columns import unicode_of
 from colophon.llm.tokenizing import ByteLevelTokenizer, read_tokenizer
+from colophon.sources.workspace import Scratch, as_work_table
 
 MAX_TOKENS = 16_384
 MAX_CONVERSATIONS = 4096
 
+# A run holds so many bytes of distinct turns for each token of a sequence: about four sequences.
+_RUN_BYTES_PER_TOKEN = 16
+
 _TURNS_PER_PASS = 2000
 _TOKENS_PER_BATCH = 1 << 20
 
@@ -147,27 +154,32 @@ def build_chat_trees(
     counts the ``conversations`` through it, to weight its loss by. ``members`` names the node at
     which each conversation ends.
 
-    A tree that would exceed ``max_tokens`` or ``max_conversations``, or that straddles two tasks,
-    goes on in a new sequence, which repeats the shared turns. A longer conversation is not cut.
+    A tree that would exceed ``max_tokens`` or ``max_conversations``, or that reaches the end of a
+    run, goes on in a new sequence, which repeats the shared turns. No conversation is ever cut.
 
     A null role or text is empty. Every row is a turn: rows without a number come last, and ties
-    go by role and text. Rows without a ``conv_id`` are one conversation.
+    go by role and text. Rows without a ``conv_id`` are one conversation. No rows give no trees.
     """
     definition = read_tokenizer(tokenizer_path)
     said = F.struct(unicode_of("role").alias("role"), unicode_of("text").alias("text"))
     placed = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", said.alias("said"))
+    # Within a struct, null ids are equal.
+    key = F.struct(F.col("conv_id").cast("long").alias("conv_id"))
+    turns = turns.select(key.alias("key"), placed.alias("placed"))
     path = F.transform("turns", lambda turn: F.xxhash64(turn))
     conversations = (
-        turns.groupBy(F.col("conv_id").cast("long").alias("conv_id"))
-        .agg(F.array_sort(F.collect_list(placed))["said"].alias("turns"))
-        .repartitionByRange(path, "conv_id")
-        .sortWithinPartitions(path, "conv_id")
+        turns.groupBy("key")
+        .agg(F.array_sort(F.collect_list("placed"))["said"].alias("turns"))
+        .join(_runs(turns, _RUN_BYTES_PER_TOKEN * max_tokens, max_conversations), "key")
+        .select("run", "key.conv_id", "turns")
+        .repartitionByRange("run")
+        .sortWithinPartitions("run", path, "conv_id")
     )
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tree]:
-        tree = _Tree()
-        for conv_id, encoded in _encoded_conversations(batches, definition, template):
-            shared = tree.shared_turns(encoded)
+        tree, last_run = _Tree(), None
+        for run, conv_id, encoded in _encoded_conversations(batches, definition, template):
+            shared, last_run = tree.shared_turns(encoded) if run == last_run else 0, run
             growth = sum(len(turn.ids) for turn in encoded[shared:])
             overflows = growth and tree.size + growth > max_tokens
             if tree.members and (not shared or overflows or len(tree.members) >= max_conversations):
@@ -191,9 +203,29 @@ def build_chat_trees(
     return conversations.mapInArrow(emit, TREE_SCHEMA)
 
 
+def _runs(turns: DataFrame, run_bytes: int, max_conversations: int) -> DataFrame:
+    """Each conversation's ``run``: where its even share of a tree begins in the sorted list."""
+    said = F.col("placed.said")
+    size = F.octet_length(said["role"]) + F.octet_length(said["text"]) + 1
+    node = F.struct(F.xxhash64(said).alias("hash"), size.alias("size"))
+    nodes = F.array_sort(F.collect_list(F.col("placed").withField("said", node)))["said"]
+    with Scratch(turns.sparkSession, "outlines") as scratch:
+        outlines = scratch.table(turns.groupBy("key").agg(nodes.alias("nodes")))
+        listed = number_in_order(outlines, ["nodes", "key"], "number", scratch)
+        listed = listed.withColumn("root", F.col("nodes")[0]["hash"])
+        sizes = listed.select("root", F.inline("nodes")).distinct().groupBy("root").sum("size")
+        trees = listed.groupBy("root").agg(F.min("number").alias("first"), F.count("*").alias("n"))
+        run_count = F.ceil(F.col("sum(size)") / run_bytes)
+        length = F.least(F.ceil(F.col("n") / run_count), F.lit(max_conversations))
+        trees = trees.join(sizes, "root").select("root", "first", length.alias("length"))
+        run = F.col("number") - (F.col("number") - F.col("first")) % F.col("length")
+        runs = join_lookup(listed, trees, ["root"]).select("key", run.alias("run"))
+        return as_work_table(runs, "runs")
+
+
 def _encoded_conversations(
     batches: Iterator[pa.RecordBatch], definition: str, template: Template
-) -> Iterator[tuple[int | None, list[_Turn]]]:
+) -> Iterator[tuple[int, int | None, list[_Turn]]]:
     tokenizer = None
     for batch in batches:
         turn_counts = batch["turns"].value_lengths().to_numpy()
@@ -212,8 +244,9 @@ def _encoded_conversations(
                 )
                 turns.append(_Turn((role, text), ids[head:end].astype(np.int32), trained))
             limits = pairwise(bounds_of(turn_counts[block]))
-            for conv_id, (first, last) in zip(batch["conv_id"][block].to_pylist(), limits):
-                yield conv_id, turns[first:last]
+            runs, conv_ids = (batch[name][block].to_pylist() for name in ("run", "conv_id"))
+            for run, conv_id, (first, last) in zip(runs, conv_ids, limits):
+                yield run, conv_id, turns[first:last]
 
 
 def _tree_batch(trees: list[_Tree]) -> pa.RecordBatch:

@@ -1,6 +1,7 @@
 """Prefix trees of conversations. All chat turns are made up for the tests."""
 
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import given
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from colophon.llm.chat_trees import Template, build_chat_trees, read_chat_trees
 from colophon.llm.queries import TOKENIZER_FILE
 from colophon.llm.tokenizing import vocabulary_path
-from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, library_tokenizer, prose, with_clashing_columns
 from tests.support import rows_of, settings, table_of
 
 SYSTEM, HELLO = ("system", "Be brief."), ("user", "Hello?")
@@ -85,6 +86,52 @@ def test_a_common_first_turn_is_split_into_bounded_sequences(spark):
     assert read_back(trees) == expected(chats)
 
 
+def branching_chats(count):
+    chance = random.Random(3)
+    return {
+        conv: [
+            (("user", "assistant")[at % 2], chance.choice(["Yes.", "No, not today.", "Perhaps?"]))
+            for at in range(chance.randint(1, 6))
+        ]
+        for conv in range(count)
+    }
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_trees_equal_a_plain_trie(spark):
+    def ids_of(turn):
+        parts = library_tokenizer().encode_batch(Template().parts(*turn), add_special_tokens=False)
+        return tuple(token for part in parts for token in part.ids)
+
+    chats, trie = branching_chats(80), Counter()
+    for chat in chats.values():
+        said = [ids_of(turn) for turn in chat]
+        trie.update((sum(said[:depth], ()), own) for depth, own in enumerate(said))
+
+    found = []
+    for tree in trees_of(spark, chats).collect():
+        for node in tree.nodes:
+            seen = tuple(t for start, end in node.ancestors for t in tree.token_ids[start:end])
+            own = slice(node.start, node.end)
+            assert tree.position_ids[own] == [*range(len(seen), len(seen) + own.stop - own.start)]
+            found.append(((seen, tuple(tree.token_ids[own])), node.conversations))
+    assert sorted(found) == sorted(trie.items())
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_trees_do_not_depend_on_the_number_of_tasks(spark):
+    chats = {
+        conv: [SYSTEM, *chat, ("user", f"That was chat number {conv}.")]
+        for conv, chat in branching_chats(300).items()
+    }
+
+    def built(tasks):
+        with settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+            return rows_of(trees_of(spark, chats, max_tokens=200))
+
+    assert built(1) == built(7)
+
+
 def test_odd_turns(spark):
     long = prose(random.Random(2), 30_000)
     rows = [(1, at, "assistant", text) for at, text in enumerate([*ODD_TEXTS, long])]
