@@ -115,7 +115,8 @@ def remove_repeated_spans(
     documents and are judged on the input. ``kept`` is binary, as a span may end within a character.
 
     A null text is empty. Rows with the same id and text are one document and get the same result.
-    Different texts under one id are ordered by a hash, and rows without an id come last.
+    Different texts under one id are ordered by a hash, and rows without an id come last. An empty
+    table gives no rows.
     """
     found = find_repeated_spans(documents, min_bytes, id_column, text_column, pieces_per_anchor)
     marked = with_results(documents, document_key(id_column, text_column), found)

@@ -164,7 +164,8 @@ def find_secrets(
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each, in code points, end exclusive.
 
     Matches of one kind are leftmost and do not overlap; those of different kinds may. A null text
-    is empty and has none. Each row is scanned on its own, and scanned whole.
+    is empty and has none. Each row is scanned on its own, and scanned whole, so repeated rows
+    get equal spans and an empty table gives no rows.
     """
 
     def prepare() -> BlockFunction:

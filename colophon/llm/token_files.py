@@ -47,7 +47,7 @@ def write_token_files(
 
     The code comes from the counts of all ids, of which ``2 ** max_code_bits`` may differ. Null ids
     are an empty document. Every row is written: rows that share a document id are ordered by their
-    coded bytes, and rows without one come last.
+    coded bytes, and rows without one come last. An empty table gives a folder that reads as one.
     """
     spark = documents.sparkSession
     with Scratch(spark, "tokens") as scratch:

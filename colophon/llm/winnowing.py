@@ -120,5 +120,8 @@ def fingerprint_documents(
     text_column: str = "text",
     result_column: str = "fingerprint",
 ) -> DataFrame:
-    """Add each whole text's fingerprint (see ``winnow``). Nothing is shuffled."""
+    """Add each whole text's fingerprint (see ``winnow``). Nothing is shuffled.
+
+    Each row is read on its own, so repeated rows get equal fingerprints and no rows give none.
+    """
     return documents.withColumn(result_column, winnow(text_column, k, window))

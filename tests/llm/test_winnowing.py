@@ -1,8 +1,12 @@
 """Winnowing, against a loop over the windows."""
 
 import random
+from functools import reduce
+from operator import xor
 
 import pytest
+import regex
+import xxhash
 from pyspark.sql import functions as F
 
 from colophon.llm.winnowing import (
@@ -32,6 +36,25 @@ def turned(value, steps):
     return (value << bits | value >> 64 - bits) & BITS
 
 
+def fingerprint_by_hand(text):
+    words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
+    # Spark seeds its hash with 42, and compares hashes as signed numbers.
+    values = [xxhash.xxh64_intdigest(word.encode(), 42) for word in words]
+    grams = [
+        reduce(xor, (turned(value, 4 - at) for at, value in enumerate(values[start : start + 5])))
+        for start in range(max(len(values) - 4, 1) if values else 0)
+    ]
+    grams = [gram - (gram >> 63 << 64) for gram in grams]
+    starts = range(max(len(grams) - 7, 1) if grams else 0)
+    places = {min(range(at, len(grams))[:8], key=lambda p: (grams[p], -p)) for at in starts}
+    return [(grams[place], place) for place in sorted(places)]
+
+
+def likeness_by_hand(*texts):
+    one, other = ({value for value, _ in fingerprint_by_hand(text)} for text in texts)
+    return len(one & other) / len(one | other) if one | other else 1
+
+
 def compared(spark, function, pairs):
     texts = table_of(
         spark, [(at, *pair) for at, pair in enumerate(pairs)], "at int, one string, other string"
@@ -72,6 +95,16 @@ def test_the_rightmost_minimum_of_each_window_is_kept(spark, window):
         ]
 
 
+def test_fingerprints_and_likeness_equal_those_by_hand(spark):
+    chance = random.Random(4)
+    texts = [*ODD_TEXTS, "ho " * 40, *(prose(chance, count) for count in (*range(15), 900))]
+    texts += [texts[-1], texts[-1][:3000] + prose(chance, 300)]
+    prints = fingerprint_documents(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [[*map(tuple, row.fingerprint)] for row in prints] == [*map(fingerprint_by_hand, texts)]
+    pairs = [*zip(texts, texts[1:])]
+    assert compared(spark, likeness, pairs) == [likeness_by_hand(*pair) for pair in pairs]
+
+
 def test_a_shared_run_of_the_guaranteed_length_is_always_found(spark):
     chance = random.Random(2)
     runs = [prose(chance, WINDOW + GRAM_WORDS - 1) for _ in range(40)]
