@@ -19,8 +19,9 @@ PROSE = HEADINGS | frozenset(
     "summary ul".split()
 )
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-BOXES = TABLE | _FURNITURE | frozenset("article body center div fieldset html legend main".split())
-_BLOCKS = PROSE | BOXES
+_LAYOUT = frozenset("article body center div fieldset html legend main".split())
+_BOXES = TABLE | _FURNITURE | _LAYOUT
+_BLOCKS = PROSE | _BOXES
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template "
@@ -36,8 +37,8 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words in a class, id or role: for inserts in running text, for other furniture, for content, and
-# for mere shapes and positions.
+# Words in a class, id or role: for inserts in running text, for other furniture, for an article,
+# for its text, and for mere shapes and positions.
 _INSERT_WORDS = frozenset("ad ads advert advertisement advertising adverts share sharing".split())
 _FURNITURE_WORDS = _INSERT_WORDS | frozenset(
     "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
@@ -45,10 +46,11 @@ _FURNITURE_WORDS = _INSERT_WORDS | frozenset(
     "pager pagination popup promo recommended related replies reply sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
-_CONTENT_WORDS = frozenset("article entry post story".split())
-_SHAPE_WORDS = frozenset(
-    "area articles bar block body bottom box buttons container content inner item left links list "
-    "main outer page posts reader right section site slot stories text top user wrapper".split()
+_STORY_WORDS = frozenset("article entry post story".split())
+_BODY_WORDS = frozenset("body content text".split())
+_SHAPE_WORDS = _BODY_WORDS | frozenset(
+    "area articles bar block bottom box buttons container inner item left links list main outer "
+    "page posts reader right section site slot stories top user wrapper".split()
 )
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -57,11 +59,19 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 @dataclass(eq=False)
 class Node:
-    """A tag below its parent, with the ``weight`` that its names give to the text in it."""
+    """A tag below its parent, with the ``weight`` that its names give to the text in it.
+
+    Its ``role`` is ``story`` if it is named as a whole article, and ``body`` if as the text of one.
+    Its ``flow`` is the nearest node from it upwards that lays text out, such as a ``div``.
+    """
 
     tag: str
     parent: Self | None = None
     weight: float = 1
+    role: str = ""
+
+    def __post_init__(self) -> None:
+        self.flow: Self = self.parent.flow if self.parent and self.tag not in _BOXES else self
 
     def upwards(self) -> Iterator[Self]:
         node = self
@@ -75,7 +85,7 @@ class Element(Node):
     """A block element, or an inline one that is hidden or named as an insert."""
 
     classes: str = ""
-    in_content: bool = False
+    in_story: bool = False
     unseen: bool = False
 
 
@@ -139,19 +149,17 @@ class Page(HTMLParser):
         """A heading's names are anchors made of its text, and those of the page describe it all."""
         if tag in HEADINGS or tag in ("body", "html", "main"):
             return 1
-        if tag == "header" and self._open.in_content:
+        if tag == "header" and self._open.in_story:
             return 1
         if tag in _FURNITURE or tag == "article" and self._open_tags[tag]:
             return FURNITURE_WEIGHT
         return min(map(_weight_of_name, _names(values)), default=1)
 
     def _enter(self, tag: str, values: dict[str, str], weight: float) -> None:
-        parent = self._open
-        is_content = tag in ("article", "main") or not _CONTENT_WORDS.isdisjoint(_names(values))
+        parent, role = self._open, _role(tag, _names(values))
+        in_story = parent.in_story or role == "story" or tag == "main"
         unseen = parent.unseen or tag in _UNSEEN or _is_hidden(values)
-        self._open = Element(
-            tag, parent, weight, values.get("class", ""), parent.in_content or is_content, unseen
-        )
+        self._open = Element(tag, parent, weight, role, values.get("class", ""), in_story, unseen)
         self.elements.append(self._open)
         self._open_tags[tag] += 1
 
@@ -171,15 +179,26 @@ def _is_hidden(values: dict[str, str]) -> bool:
 
 
 def _names(values: dict[str, str]) -> list[str]:
-    return [name for key in ("class", "id", "role") for name in values.get(key, "").split()]
+    return " ".join(values.get(key, "") for key in ("class", "id", "itemprop", "role")).split()
+
+
+def _words(name: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORDS.findall(name)}
+
+
+def _role(tag: str, names: list[str]) -> str:
+    if tag == "article" or not _STORY_WORDS.isdisjoint(names):
+        return "story"
+    is_body = (w & _BODY_WORDS and w <= _BODY_WORDS | _STORY_WORDS for w in map(_words, names))
+    return "body" if any(is_body) else ""
 
 
 def _weight_of_name(name: str) -> float:
     """``comment-list`` is furniture. ``comments-open`` and ``related-work`` may be anything."""
-    words = {word.lower() for word in _NAME_WORDS.findall(name)}
+    words = _words(name)
     if words.isdisjoint(_FURNITURE_WORDS):
         return 1
     others = words - _FURNITURE_WORDS - _SHAPE_WORDS
     # The comments of a post are furniture, but its header is not.
-    is_certain = others <= (set() if "header" in words else _CONTENT_WORDS)
+    is_certain = others <= (set() if "header" in words else _STORY_WORDS)
     return FURNITURE_WEIGHT if is_certain else DOUBTFUL_WEIGHT

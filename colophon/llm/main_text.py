@@ -1,8 +1,7 @@
 """Extracting the main text of web pages by the ratios of their tag paths.
 
-Text length and punctuation are added up for each path of tags from the root, which gives its two
-*ratios* per text node. Prose has high ratios; menus, buttons and notices have low ones. The paths
-of paragraphs, headings and lists within one layout element form a *flow*.
+Each path of tags from the root has two ratios: text and punctuation per text node (see
+``tag_paths``). Prose has high ratios; menus, buttons and notices have low ones.
 
 1. The *peak* is the flow with the most prose, where that under the headline counts for more.
 2. Each path's ratios are smoothed towards those of its flow, which brings in headings and lists.
@@ -12,246 +11,42 @@ of paragraphs, headings and lists within one layout element form a *flow*.
 """
 
 import math
-import re
-from collections.abc import Collection, Iterable
-from dataclasses import dataclass, field
 from itertools import takewhile
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colophon.llm.columns import map_blocks, unicode_of
-from colophon.llm.html_nodes import (
-    BOXES,
-    FURNITURE_WEIGHT,
-    HEADINGS,
-    PROSE,
-    TABLE,
-    Block,
-    Element,
-    Node,
-    Page,
-)
+from colophon.llm.html_nodes import FURNITURE_WEIGHT, HEADINGS, PROSE, TABLE
+from colophon.llm.tag_paths import Ratios, TagPath, TagPaths, tidy
 
 THRESHOLD = 0.35
 
 # The share of a path's smoothed ratios that its flow gives, and that the peak gives a box within.
 _FLOW_SHARE, _BOX_SHARE = 0.8, 0.05
-# The weight of paths beside the peak but under its headline, and of those further away.
+# The weight of paths beside the peak but in its story, and of those further away.
 _NEAR, _FAR = 0.7, 0.02
-# In seeking the peak: the weights of text outside prose tags, of the flows in the headline's story,
-# and of the headline's own flow.
-_BARE, _IN_STORY, _AT_HEADLINE = 0.25, 8, 3
-# A text node ends in a link if more than this share of it is linked.
-_MOSTLY_LINKS = 0.6
-# A sentence has so many characters and some punctuation.
-_SENTENCE_CHARACTERS = 40
-
-_PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？،؟।]")
-
-
-class Ratios(NamedTuple):
-    """Unlinked characters and punctuation marks per text node."""
-
-    text: float = 0
-    punctuation: float = 0
-
-    def towards(self, other: "Ratios", share: float) -> "Ratios":
-        return Ratios(*((1 - share) * own + share * theirs for own, theirs in zip(self, other)))
-
-    def fused(self) -> float:
-        return math.sqrt(self.text * (1 + self.punctuation))
-
-
-@dataclass(eq=False)
-class TagPath(Node):
-    """A path from the root, with the number of its ``elements`` and totals over its text nodes."""
-
-    children: dict[tuple, "TagPath"] = field(default_factory=dict)
-    elements: int = 0
-    places: list[int] = field(default_factory=list)
-    characters: int = 0
-    punctuation: int = 0
-    sentences: int = 0
-
-    def __post_init__(self) -> None:
-        self.flow: TagPath = self.parent.flow if self.parent and self.tag not in BOXES else self
-
-    def ratios(self) -> Ratios:
-        return Ratios(self.characters / len(self.places), self.punctuation / len(self.places))
-
-
-class TagPaths:
-    """A page's ``paths``, parents first, its ``flows``, and its ``blocks`` as (path, text) runs."""
-
-    def __init__(self, html: str) -> None:
-        page = Page(html)
-        headline, self.headline_place = _headline(page)
-        self.paths = [TagPath("")]
-        self._of = {page.elements[0]: self.paths[0]}
-        spine = set(headline.upwards()) if headline else set()
-        for element in page.elements[1:]:
-            # Of layout elements without a class, only the headline tells one from the others.
-            is_apart = element in spine and not element.classes and element.tag not in PROSE
-            step = (element.tag, element.weight, element.classes, is_apart)
-            self._of[element] = self._child(self._of[element.parent], step)
-            self._of[element].elements += 1
-        self.headline = self._of.get(headline)
-        self.blocks = [self._count(block, place) for place, block in enumerate(page.blocks)]
-        self.flows: dict[TagPath, list[TagPath]] = {}
-        for path in self.paths:
-            if path.places:
-                self.flows.setdefault(path.flow, []).append(path)
-
-    def weights(self, forgiven: Collection[TagPath]) -> dict[TagPath, float]:
-        """For each path, the product of the weights along it but for the forgiven ones."""
-        found = {}
-        for path in self.paths:
-            found[path] = found.get(path.parent, 1) * (1 if path in forgiven else path.weight)
-        return found
-
-    def below(self, top: TagPath | None) -> set[TagPath]:
-        found = {top} - {None}
-        for path in self.paths:
-            if path.parent in found:
-                found.add(path)
-        return found
-
-    def has_body(self, flow: TagPath) -> bool:
-        """Whether a flow has two sentences or more for each of its elements."""
-        return sum(path.sentences for path in self.flows[flow]) >= 2 * max(flow.elements, 1)
-
-    def _child(self, parent: TagPath, step: tuple) -> TagPath:
-        if step not in parent.children:
-            parent.children[step] = TagPath(step[0], parent, step[1])
-            self.paths.append(parent.children[step])
-        return parent.children[step]
-
-    def _count(self, block: Block, place: int) -> list[tuple[TagPath, str]]:
-        pieces: dict[Element, list[str]] = {}
-        for element, text in block.runs:
-            pieces.setdefault(element, []).append(text)
-        ends = {element: self._of[element] for element in pieces}
-        for element, texts in pieces.items():
-            if text := _tidy(texts):
-                if block.linked > _MOSTLY_LINKS * len(text):
-                    ends[element] = self._child(ends[element], ("a", 1))
-                path, marks = ends[element], len(_PUNCTUATION.findall(text))
-                unlinked = max(len(text) - block.linked, 0)
-                path.places.append(place)
-                path.characters += unlinked
-                path.punctuation += marks
-                if marks and unlinked >= _SENTENCE_CHARACTERS and path.tag not in HEADINGS:
-                    path.sentences += 1
-        return [(ends[element], text) for element, text in block.runs]
-
-
-def _tidy(texts: Iterable[str]) -> str:
-    return " ".join("".join(texts).split())
-
-
-def _headline(page: Page) -> tuple[Element | None, int]:
-    """The first highest heading, and its place. One in the title gains, one in furniture loses."""
-    weights = {}
-    for element in page.elements:
-        weights[element] = weights.get(element.parent, 1) * math.sqrt(element.weight)
-    claims = {}
-    for place, block in enumerate(page.blocks):
-        if block.runs and (element := block.runs[0][0]).tag in ("h1", "h2"):
-            if text := _tidy(text for _, text in block.runs):
-                rank = (3 if element.tag == "h1" else 1) * (4 if text in page.title else 1)
-                claims[element, place] = rank * weights[element]
-    return max(claims, key=claims.get, default=(None, 0))
-
-
-def _flow_ratios(members: list[TagPath], weights: dict[TagPath, float]) -> Ratios:
-    """The mean ratios of a flow's paths, weighted by their text."""
-    mean, total = Ratios(), 0
-    for path in members:
-        if mass := weights[path] * path.characters:
-            total += mass
-            mean = mean.towards(path.ratios(), mass / total)
-    return mean
-
-
-def _above(paths: Iterable[TagPath]) -> set[TagPath]:
-    found = set()
-    for path in paths:
-        found |= {*takewhile(lambda step: step not in found, path.upwards())}
-    return found
-
-
-def _peak(page: TagPaths) -> TagPath | None:
-    """The flow with the most prose. A page of nothing but scraps in furniture has none."""
-    bodies = [flow for flow in page.flows if page.has_body(flow)]
-    anchor = page.headline or min(bodies, key=lambda flow: flow.tag != "article", default=None)
-    spine = list(anchor.upwards()) if anchor else []
-    with_sentences = _above(path for path in page.paths if path.sentences)
-    weights = page.weights(forgiven=with_sentences.intersection(spine))
-
-    # The story is what surrounds the headline, as far out as it takes to find a body of text.
-    with_bodies, is_main = _above(bodies), anchor and anchor.tag == "h1"
-    ends = (path for path in spine if path in with_bodies or is_main and path.tag == "article")
-    story = page.below(next(ends, None))
-
-    def prose(flow: TagPath) -> float:
-        total = sum(
-            weights[path] * len(path.places) * path.ratios().fused() * _share_in_peak(path)
-            for path in page.flows[flow]
-            if weights[path] > FURNITURE_WEIGHT or flow in with_bodies
-        )
-        total *= _IN_STORY if flow in story else 1
-        if anchor and flow is anchor.flow and (is_main or flow in with_bodies):
-            total *= _AT_HEADLINE
-        return total / math.sqrt(max(flow.elements, 1))
 
-    best = max(page.flows, key=prose, default=None)
-    return best if best and prose(best) else None
+# In seeking the peak: what headings and text outside prose tags count for, beside paragraphs.
+_HEADING, _BARE = 0.02, 0.25
+# What a flow gains if it is named as content, if it is in the headline's story, and if it has it.
+_NAMED, _IN_STORY, _AT_HEADLINE = 3, 8, 3
+# Sentences at a headline are a mere lead-in if another flow has so many times their prose.
+_DWARFED = 5
 
+Weights = dict[TagPath, float]
 
-def _share_in_peak(path: TagPath) -> float:
-    return 1 if path.tag in PROSE and path.tag not in HEADINGS else _BARE
 
-
-def _nearness(page: TagPaths, peak: TagPath, weights: dict[TagPath, float]) -> dict[TagPath, float]:
-    """Each flow's: 1 within the peak, less within its article or under its headline, or little."""
-    places = [place for path in page.flows[peak] for place in path.places]
-    first, last, spine, headline = min(places), max(places), [*peak.upwards()], page.headline
-    scope = next((path for path in spine if path.tag == "article"), peak)
-    shared = set(spine)
-    if headline and weights[headline] > FURNITURE_WEIGHT and page.headline_place <= first:
-        apart = [*takewhile(lambda path: path not in shared, headline.upwards())]
-        if not any(path.tag == "article" for path in apart):
-            scope = max(scope, apart[-1].parent if apart else headline, key=spine.index)
-    within, near = page.below(peak), page.below(scope)
-
-    # Short texts in a list of like boxes after the story are what readers have added.
-    listed = set()
-    for path in page.paths[1:]:
-        is_entry = path.elements >= 3 * path.parent.elements and path.tag in ("article", "div")
-        if path.parent in listed or is_entry and path.parent not in shared:
-            listed.add(path)
-
-    def nearness(flow: TagPath) -> float:
-        is_late = all(path.places[0] > last for path in page.flows[flow])
-        if flow not in near or flow in listed and is_late and not page.has_body(flow):
-            return _FAR
-        return 1 if flow in within else _NEAR
-
-    return {flow: nearness(flow) for flow in page.flows}
-
-
-def score_paths(page: TagPaths) -> dict[TagPath, float]:
+def score_paths(page: TagPaths) -> Weights:
     """The weighted, smoothed and fused ratios of each path with text, as a share of the peak's."""
     if not (peak := _peak(page)):
         return {}
     weights = page.weights(forgiven={*peak.upwards()})
-    nearness, at_peak = _nearness(page, peak, weights), _flow_ratios(page.flows[peak], weights)
-    scores = {}
+    nearness, scores = _nearness(page, peak.flow, weights), {}
+    at_peak = _flow_ratios(page.flows[peak.flow], weights)
     for flow, members in page.flows.items():
-        in_flow, is_within = _flow_ratios(members, weights), nearness[flow] == 1
+        in_flow, is_near = _flow_ratios(members, weights), nearness[flow] > _FAR
         for path in members:
             # A link that fills a paragraph or a heading is prose. In a list it is a menu.
             is_link = path.tag == "a"
@@ -261,9 +56,9 @@ def score_paths(page: TagPaths) -> dict[TagPath, float]:
                 smoothed = smoothed.towards(in_flow, _FLOW_SHARE)
                 # Tables, figures and headings are often wrapped in boxes of their own.
                 is_structure = tag in TABLE or tag in PROSE and tag != "p"
-                if is_within and is_structure or page.headline in (path, path.parent):
+                if is_near and is_structure or page.headline in (path, path.parent):
                     smoothed = smoothed.towards(at_peak, _FLOW_SHARE)
-                elif is_within:
+                elif is_near:
                     smoothed = smoothed.towards(at_peak, _BOX_SHARE)
             scores[path] = weights[path] * nearness[flow] * smoothed.fused() / at_peak.fused()
     return scores
@@ -274,7 +69,7 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     page = TagPaths(html)
     scores = score_paths(page)
     blocks = (
-        _tidy(text for path, text in runs if scores.get(path, 0) >= threshold or text.isspace())
+        tidy(text for path, text in runs if scores.get(path, 0) >= threshold or text.isspace())
         for runs in page.blocks
     )
     return "\n\n".join(filter(None, blocks))
@@ -298,3 +93,94 @@ def extract_main_text(
         "text", map_blocks(unicode_of(html_column), "string", lambda: texts)
     )
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _flow_ratios(members: list[TagPath], weights: Weights) -> Ratios:
+    """The mean ratios of a flow's paths, weighted by their text."""
+    mean, total = Ratios(), 0
+    for path in members:
+        if mass := weights[path] * path.characters:
+            total += mass
+            mean = mean.towards(path.ratios(), mass / total)
+    return mean
+
+
+def _prose(page: TagPaths, anchor: TagPath | None) -> Weights:
+    """How much prose each path has. Furniture counts for little, and scraps in it for nothing.
+
+    An element that holds both the anchor and a sentence is no furniture, unless it is a header.
+    """
+    with_sentences = page.above(path for path in page.paths if path.sentences)
+    wrappers = with_sentences & page.above([anchor] if anchor else [])
+    weights, found = page.weights(forgiven={p for p in wrappers if p.tag != "header"}), {}
+    for flow, members in page.flows.items():
+        least = 0 if page.has_body(flow) else FURNITURE_WEIGHT
+        # Prose that is spread over many like elements is a listing rather than a text.
+        gain = (_NAMED if flow.role == "body" else 1) / math.sqrt(max(flow.elements, 1))
+        for path in members:
+            share = _HEADING if path.tag in HEADINGS else 1 if path.tag in PROSE else _BARE
+            weight = weights[path] if weights[path] > least else 0
+            found[path] = gain * share * weight * len(path.places) * path.ratios().fused()
+    return found
+
+
+def _peak(page: TagPaths) -> TagPath | None:
+    """The main path of the flow with the most prose. A page of scraps in furniture has none."""
+    bodies = [flow for flow in page.flows if page.has_body(flow)]
+    anchor = page.headline
+    if bodies and not anchor:
+        first = min(bodies, key=lambda flow: flow.tag != "article")
+        anchor = max(page.flows[first], key=lambda path: path.sentences)
+    of_path = _prose(page, anchor).get
+    prose = {flow: sum(map(of_path, members)) for flow, members in page.flows.items()}
+    if not (most := max(prose.values(), default=0)):
+        return None
+    if anchor:
+        # The story reaches as far out from the headline as it takes to find a body of text.
+        is_main = anchor.tag == "h1"
+        ends = page.above(flow for flow in bodies if _DWARFED * prose[flow] >= most)
+        outwards = (p for p in anchor.upwards() if p in ends or is_main and p.tag == "article")
+        for flow in page.below(next(outwards, None)) & prose.keys():
+            prose[flow] *= _IN_STORY
+        if is_main or anchor.flow in ends:
+            prose[anchor.flow] *= _AT_HEADLINE
+    return max(page.flows[max(prose, key=prose.get)], key=of_path)
+
+
+def _nearness(page: TagPaths, peak: TagPath, weights: Weights) -> Weights:
+    """Each flow's: 1 within the peak, less within its story, and little elsewhere.
+
+    The story is the element around the peak that is marked as one, and all that leads up to it
+    from the headline. If none is marked, it is the smallest element with the peak and the headline.
+    """
+    places = [place for path in page.flows[peak] for place in path.places]
+    first, last, spine, headline = min(places), max(places), {*peak.upwards()}, page.headline
+    marked = next((path for path in peak.upwards() if path.role == "story"), None)
+    within, in_story, with_headline = page.below(peak), page.below(marked), set()
+    if headline and weights[headline] > FURNITURE_WEIGHT and page.headline_place <= first:
+        apart = [*takewhile(lambda path: path not in spine, headline.upwards())]
+        if apart and not any(path.tag == "article" for path in apart):
+            with_headline = page.below(apart[-1].parent)
+    replies = _listed(page, spine) if page.has_body(peak) else set()
+
+    def nearness(flow: TagPath) -> float:
+        is_late = all(path.places[0] > last for path in page.flows[flow])
+        if is_late and flow in replies:
+            return _FAR
+        if flow in within:
+            return 1
+        is_early = all(path.places[-1] < page.headline_place for path in page.flows[flow])
+        leads_up = flow in with_headline and not is_early and not (is_late and marked)
+        return _NEAR if flow in in_story or leads_up else _FAR
+
+    return {flow: nearness(flow) for flow in page.flows}
+
+
+def _listed(page: TagPaths, spine: set[TagPath]) -> set[TagPath]:
+    """The paths in a list of like boxes without headings, in which readers' comments are shown."""
+    titled, found = page.above(path for path in page.paths if path.tag in ("h2", "h3")), set()
+    for path in page.paths[1:]:
+        is_entry = path.tag in ("article", "div") and path.elements >= 3 * path.parent.flow.elements
+        if path.parent in found or is_entry and path.parent not in spine and path not in titled:
+            found.add(path)
+    return found

@@ -71,6 +71,7 @@ IMPRINT = "<div><p>© The Harbour Post, 1999. All rights reserved, everywhere.</
         + f"<div class=sidebar>{CHATTER}</div></div>",
         "<div class='page fixed-header'><article>{}</article></div>",
         "<div class='container sidebar-right'>{}</div>" + IMPRINT,
+        "<div class=a><section class=sidebar-right>{}</section></div>" + IMPRINT,
         "<article class='post comments-open'>{}</article>" + IMPRINT,
         "<form><div class=post>{}</div></form>" + IMPRINT,
         f"<article><h2>Next</h2><p>{SECOND}</p></article>" + "<div>{}</div>",
@@ -78,12 +79,15 @@ IMPRINT = "<div><p>© The Harbour Post, 1999. All rights reserved, everywhere.</
         "<div class=a>{}</div><div class=b>" + CHATTER + "</div>",
         "<article>{}</article><div>" + REPLIES + "</div>",
         "<article>{}<div>" + REPLIES + "</div></article>",
+        "<div>{}<ol>" + f"<li><div><b>Ann</b><p>{FIRST}</p></div>" * 4 + "</ol></div>",
+        f"<header><h1>Site</h1><p>{FIRST}</p></header>" + "<div class=a>{}</div>" + IMPRINT,
         "<article><div class=a>Buy now</div>{}<div class=b><p>Accept all</p></div></article>",
     ],
     ids=[
         "wrapper named after its sidebar",
         "wrapper named after its header",
         "wrapper named like a sidebar",
+        "section named like a sidebar",
         "article named after its comments",
         "page-wide form",
         "teaser as article",
@@ -91,6 +95,8 @@ IMPRINT = "<div><p>© The Harbour Post, 1999. All rights reserved, everywhere.</
         "unnamed comments",
         "unnamed replies",
         "unnamed replies within",
+        "numbered replies within",
+        "site name with a motto",
         "unnamed notices within",
     ],
 )
@@ -116,6 +122,48 @@ def test_no_part_of_the_article_is_lost(part, text):
     assert main_text(f"<article>{STORY}{part}</article>") == f"{TEXT}\n\n{text}"
 
 
+LEAD = f"<h1>Ice</h1><p>{FIRST}</p>"
+PARAGRAPH = f"<p>{SECOND}</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article><div>{LEAD}</div><div>{f'<div>{PARAGRAPH}</div>' * 4}</div></article>",
+        f"<div class=a>{LEAD}{PARAGRAPH}</div><div class=b>{PARAGRAPH * 12}</div>",
+        f"<div class=a>{LEAD}{PARAGRAPH}</div><div class=story-body>{PARAGRAPH * 4}</div>",
+        f"<div class=post><div class=a>{LEAD}{PARAGRAPH}</div><div>{PARAGRAPH * 2}</div></div>",
+        f"<article>{STORY}<div>{f'<div><h2>Tip</h2>{PARAGRAPH}</div>' * 5}</div></article>",
+        f"<main><section>{STORY}</section><section><h2>More</h2>{PARAGRAPH}</section></main>",
+        f"<div><h1>Ice</h1><div class='container sidebar-right'>{BODY}</div></div>",
+        f"<article><h1>Ice</h1><article>{BODY}</article></article>",
+        f"<article><header><h1><a href=x>Ice</a></h1></header><div>{BODY}</div></article>",
+        f"<article><h1>Ice</h1><figure><figcaption>Port</figure><div>{BODY}</div></article>",
+        f"<article><div class=a>{STORY}</div><h2>More</h2><div class=b>{BODY}</div></article>",
+        f"<table><tr><td><h1>Ice</h1>{FIRST} {SECOND} {FIRST} {SECOND}</table>",
+        "<div><h1>冰</h1><p>一月，港口结冰了。</p><p>三月，船回来了。</p></div>",
+    ],
+    ids=[
+        "a box for each paragraph",
+        "long body after a lead",
+        "named body after a lead",
+        "two parts of a post",
+        "list of tips",
+        "sections",
+        "body named like a sidebar",
+        "nested articles",
+        "linked headline",
+        "figure before the body",
+        "heading between boxes",
+        "bare text",
+        "short sentences",
+    ],
+)
+def test_articles_of_many_shapes_are_kept_whole(page):
+    whole = "\n\n".join(filter(None, re.split("<[^>]*>", page)))
+    assert main_text(f"<body><div>{MENU}</div>{page}<div>Imprint</div></body>") == whole
+
+
 def test_ratios_equal_those_of_a_plain_walk():
     chance = random.Random(1)
 
@@ -197,6 +245,17 @@ def test_odd_pages(page, text):
     assert main_text(page) == text
 
 
+def test_any_soup_of_tags_gives_only_text_of_its_own():
+    tags = "div p h1 h2 article section td li form header script".split()
+    tags += ["a href=x", "span class=ad", "div class=comments", "b hidden"]
+    pieces = [f"<{slash}{tag}>" for tag in tags for slash in ("", "/")]
+    pieces += [" ", " x ", f" {FIRST} "] * 4
+    chance = random.Random(2)
+    for _ in range(2000):
+        text = main_text("".join(chance.choices(pieces, k=chance.randint(0, 40))))
+        assert set(text.split()) <= {"x", *FIRST.split()} and text == text.strip()
+
+
 def test_every_row_gets_a_text(spark):
     rows = [(1, None), (None, "<p>📖é"), (2, STORY), (2, STORY)]
     pages = (
