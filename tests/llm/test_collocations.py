@@ -1,58 +1,16 @@
 """Phrase counts and collocations, against counting every phrase. All texts are made up."""
 
 import random
-import re
-from collections import Counter
 
 import pytest
 
 from colophon.llm.collocations import exact_score, mine_collocations
 from colophon.llm.phrase_counts import Counting, count_phrases
+from tests.llm.by_hand import collocations_by_hand, phrase_counts_by_hand
 from tests.llm.support import ODD_TEXTS, with_clashing_columns
 from tests.support import rows_of, table_of
 
 
-def counts_by_hand(rows, min_count):
-    counts, totals = Counter(), Counter()
-    for lang, text in rows:
-        lang = "und" if lang is None else lang
-        totals[lang] += 0
-        lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
-        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lowered):
-            words = re.findall(r"[^\x20\x09]+", piece)
-            totals[lang] += len(words)
-            for length in range(1, 6):
-                counts.update(zip([lang] * len(words), *(words[at:] for at in range(length))))
-    return {phrase: count for phrase, count in counts.items() if count >= min_count}, totals
-
-
-def collocations_by_hand(rows, min_count=100, per_lang=2000, percent=100):
-    counts, totals = counts_by_hand(rows, min_count)
-    contained = {
-        inner
-        for (lang, *words), count in counts.items()
-        for start in range(len(words))
-        for end in range(start + 1, len(words) + bool(start))
-        if 100 * count >= percent * counts[inner := (lang, *words[start:end])]
-    }
-    found = {lang: [] for lang in totals}
-    for (lang, *words), count in counts.items():
-        if len(words) > 1 and (lang, *words) not in contained:
-            cuts = [
-                (counts[lang, *words[:cut]], counts[lang, *words[cut:]])
-                for cut in range(1, len(words))
-            ]
-            scores = [1000 * count * totals[lang] // (left * right) for left, right in cuts]
-            left, right = cuts[scores.index(min(scores))]
-            found[lang].append((" ".join(words), count, left, right, totals[lang], min(scores)))
-    return [
-        (lang, rank, *row)
-        for lang in sorted(found)
-        for rank, row in enumerate(sorted(found[lang], key=lambda r: (-r[5], -r[1], r[0])), 1)
-        if rank <= per_lang
-    ]
-
-
 def table(spark, rows):
     return table_of(spark, rows, "lang string, text string")
 
@@ -75,7 +33,7 @@ def babble(seed):
 )
 def test_every_frequent_phrase_is_counted_exactly(spark, counting):
     rows = babble(1)
-    counts, totals = counts_by_hand(rows, counting.min_count)
+    counts, totals = phrase_counts_by_hand(rows, counting.min_count)
     found = count_phrases(table(spark, rows).repartition(2), counting)
     assert rows_of(found.totals) == sorted(totals.items())
     assert rows_of(found.phrases) == sorted(

@@ -1,58 +1,18 @@
 """The Merkle manifest, against building the trees in plain Python."""
 
 import random
-from hashlib import sha256
-from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from colophon.llm.merkle import Layout, build_manifest, proof_digest, verify_rows
+from tests.llm.by_hand import digest, folded_by_hand, leaf_by_hand, manifest_by_hand
 from tests.llm.support import ODD_TEXTS, with_clashing_columns
 from tests.support import in_order, rows_of, table_of
 
 COLUMNS = "doc_id long, source string, lang string, n_chars long, text string"
 
 
-def digest(*parts):
-    return sha256("".join(parts).encode()).hexdigest()
-
-
-def leaf_by_hand(row):
-    return digest(*("-" if v is None else f"{len(str(v).encode())}:{v}" for v in row))
-
-
-def tree_by_hand(nodes):
-    """The root, and for each leaf the (left, right) siblings on every level."""
-    proofs, level = [[] for _ in nodes], 0
-    while len(nodes) > 1:
-        for leaf, proof in enumerate(proofs):
-            own = leaf >> level
-            first = own - own % 2
-            proof.append(("".join(nodes[first:own]), "".join(nodes[own + 1 : first + 2])))
-        nodes, level = [digest(*nodes[at : at + 2]) for at in range(0, len(nodes), 2)], level + 1
-    return nodes[0], proofs
-
-
-def manifest_by_hand(rows):
-    """Each entry's id, leaf, subroot, root and proof."""
-    leaves = in_order((row[2], row[0], leaf_by_hand(row)) for row in rows)
-    groups = [list(group) for _, group in groupby(leaves, lambda leaf: leaf[0])]
-    trees = [tree_by_hand([leaf for *_, leaf in group]) for group in groups]
-    root, top_proofs = tree_by_hand([subroot for subroot, _ in trees])
-    return [
-        (doc, leaf, subroot, root, proof + top_proof)
-        for group, (subroot, proofs), top_proof in zip(groups, trees, top_proofs)
-        for (_, doc, leaf), proof in zip(group, proofs)
-    ]
-
-
-def folded_by_hand(leaf, proof):
-    for left, right in proof:
-        leaf = digest(left, leaf, right)
-    return leaf
-
-
 def assert_manifest_of(rows, manifest):
     shown = manifest.withColumn("proof", proof_digest(F.col("siblings")))
     assert rows_of(shown, "entry", "id", "leaf", "subroot", "root", "proof", "on_left") == [

@@ -2,12 +2,12 @@
 
 import random
 import re
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from colophon.llm.quality_rules import Threshold, apply_quality_rules, rejections_per_rule
+from tests.llm.by_hand import text_counts_by_hand
 from tests.llm.support import (
     ODD_TEXTS,
     assert_columns_survive,
@@ -20,17 +20,6 @@ from tests.support import plan_of, rows_of, table_of
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def counts_by_hand(text):
-    text = text or ""
-    words = re.findall(r"[^\x20\x09-\x0D]+", text)
-    lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
-    windows = [tuple(words[at : at + 3]) for at in range(len(words) - 2)]
-    seen = Counter(windows)
-    repeated = {at + i for at, window in enumerate(windows) if seen[window] > 1 for i in range(3)}
-    symbols = sum(character in "#*$%&|<>" for character in text)
-    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
-
-
 def english(seed, count=120):
     words = prose(random.Random(seed), count).split()
     return [word if at % 4 else "the" for at, word in enumerate(words)]
@@ -51,7 +40,7 @@ def test_counts_equal_those_by_hand(spark):
         prose(chance, 300_000),
         "ho " * 200_000,
     ]
-    expected = [(at, *counts_by_hand(text)) for at, text in enumerate(texts)]
+    expected = [(at, *text_counts_by_hand(text)) for at, text in enumerate(texts)]
     assert rows_of(judged(spark, texts), "doc_id", *COUNTS) == expected
 
 

@@ -15,8 +15,7 @@ import corpus_pipeline
 from colophon.llm import queries
 from colophon.llm.arrays import TOKEN_ID
 from tests.llm import support
-from tests.llm.test_collocations import collocations_by_hand
-from tests.llm.test_quality_rules import counts_by_hand
+from tests.llm.by_hand import collocations_by_hand, text_counts_by_hand
 from tests.support import rows_of
 
 
@@ -140,7 +139,7 @@ def test_top_collocations(spark, folder, texts):
 def test_rule_verdicts(spark, folder, texts):
     labels, agrees = column(folder, "labels", "doc_id", "quality"), []
     for doc, *counts, base_failed, kept, _ in rows_of(queries.rule_verdicts(spark, folder)):
-        assert tuple(counts) == counts_by_hand(texts[doc])
+        assert tuple(counts) == text_counts_by_hand(texts[doc])
         assert base_failed == (counts[0] < 50 or 100 * counts[-1] > 50 * counts[0])
         assert not (base_failed and kept)
         if doc in labels and not base_failed:

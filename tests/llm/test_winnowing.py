@@ -1,12 +1,8 @@
 """Winnowing, against a loop over the windows."""
 
 import random
-from functools import reduce
-from operator import xor
 
 import pytest
-import regex
-import xxhash
 from pyspark.sql import functions as F
 
 from colophon.llm.winnowing import (
@@ -19,6 +15,7 @@ from colophon.llm.winnowing import (
     shared_positions,
     winnow,
 )
+from tests.llm.by_hand import BITS, fingerprint_by_hand, likeness_by_hand, turned
 from tests.llm.support import (
     ODD_TEXTS,
     assert_columns_survive,
@@ -28,32 +25,6 @@ from tests.llm.support import (
 )
 from tests.support import evaluated, plan_of, table_of
 
-BITS = 2**64 - 1
-
-
-def turned(value, steps):
-    bits = steps * 11 % 64
-    return (value << bits | value >> 64 - bits) & BITS
-
-
-def fingerprint_by_hand(text):
-    words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-    # Spark seeds its hash with 42, and compares hashes as signed numbers.
-    values = [xxhash.xxh64_intdigest(word.encode(), 42) for word in words]
-    grams = [
-        reduce(xor, (turned(value, 4 - at) for at, value in enumerate(values[start : start + 5])))
-        for start in range(max(len(values) - 4, 1) if values else 0)
-    ]
-    grams = [gram - (gram >> 63 << 64) for gram in grams]
-    starts = range(max(len(grams) - 7, 1) if grams else 0)
-    places = {min(range(at, len(grams))[:8], key=lambda p: (grams[p], -p)) for at in starts}
-    return [(grams[place], place) for place in sorted(places)]
-
-
-def likeness_by_hand(*texts):
-    one, other = ({value for value, _ in fingerprint_by_hand(text)} for text in texts)
-    return len(one & other) / len(one | other) if one | other else 1
-
 
 def compared(spark, function, pairs):
     texts = table_of(
