@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from colophon.distributed.joins import join_lookup
 from colophon.functions.rules import Rules
+from colophon.jobs.drop_stores import drop_ids
 from colophon.operators.cleansing import build_wide_books
 from colophon.schema import BOOKS
 from colophon.sources.books_table import (
@@ -52,13 +52,8 @@ def open_ledger(spark: SparkSession, state_folder: str) -> SnapshotTable:
 
 
 def records_of(records: DataFrame, drops: DataFrame) -> DataFrame:
-    """The records of some drops. Their range reaches the scan, which skips all other files."""
-    first, last = drops.agg(F.min("drop_id"), F.max("drop_id")).first()
-    near = records.where(F.col("drop_id").between(F.lit(first), F.lit(last)))
-    return (
-        join_lookup(near, drops.select("drop_id"), ["drop_id"], "left_semi")
-        .select(*records.columns)
-    )
+    """The records of some drops. Their ids reach the scan, which skips all other files."""
+    return records.where(F.col("drop_id").isin(drop_ids(drops)))
 
 
 class LedgeredTable:
