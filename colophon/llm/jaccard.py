@@ -441,11 +441,11 @@ def _tiles(members: DataFrame, cores: DataFrame, tile_bytes: int, crowded_bytes:
 
 
 def _dealt(sided: DataFrame) -> DataFrame:
-    """The rows of each tile together, sorted by side."""
+    """The rows of each tile together, sorted by side. Ranges give all tasks about as many rows."""
     tile = [F.least("side", "facing").alias("low"), F.greatest("side", "facing").alias("high")]
     return (
         sided.select("node", "copies", "core", "leaders", "text", "leader", "side", *tile)
-        .repartition("leader", "low", "high")
+        .repartitionByRange(F.xxhash64("leader", "low", "high"))
         .sortWithinPartitions("leader", "low", "high", "side", "node")
     )
 
