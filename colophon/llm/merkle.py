@@ -119,19 +119,24 @@ def proof_digest(siblings: Column) -> Column:
     return F.sha2(F.array_join(F.transform(siblings, _hex), ""), 256)
 
 
-def verify_rows(rows: DataFrame, manifest: DataFrame, layout: Layout = Layout()) -> DataFrame:
+def verify_rows(
+    rows: DataFrame, manifest: DataFrame, layout: Layout = Layout(), root: str | None = None
+) -> DataFrame:
     """For each distinct row: its manifest entry, its ``folded_root`` and if it is ``verified``.
 
-    The row's leaf is computed anew and folded along the entry's proof. Its entry is the first with
-    that leaf, or else the first with its id, be that null. A row that has neither is not verified,
-    and has nulls beside its ``id``. Repeated rows are checked once and counted in ``copies``. No
-    rows give no result.
+    The row's leaf is computed anew and folded along the entry's proof. That must give the ``root``,
+    by default the manifest's own; pass a published one if the manifest itself is in doubt.
+
+    A row's entry is the first with its leaf, or else the first with its id, be that null. A row
+    that has neither is not verified, and has nulls beside its ``id``. Repeated rows are checked
+    once and counted in ``copies``. No rows give no result.
     """
     own = rows.select(column_named(layout.id_column).alias("id"), layout.leaf().alias("claimed"))
     # Within a struct, null ids are equal.
     key = F.struct("id").alias("key")
     by_leaf = manifest.groupBy(F.col("leaf").alias("claimed")).agg(F.min("entry").alias("exact"))
     by_id = manifest.groupBy(key).agg(F.min("entry").alias("first"))
+    trusted = F.col("root") if root is None else F.lit(root)
     with Scratch(rows.sparkSession, "claims") as scratch:
         claims = scratch.table(own.groupBy("id", "claimed").count().withColumn("key", key))
         claims = scratch.table(
@@ -143,11 +148,16 @@ def verify_rows(rows: DataFrame, manifest: DataFrame, layout: Layout = Layout())
         checked = (
             salted_join(claims, manifest.drop("id"), ["entry"], "left")
             .select(*manifest.columns, F.col("count").alias("copies"), folded.alias("folded_root"))
-            .withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
+            .withColumn("verified", F.coalesce(F.col("folded_root") == trusted, F.lit(False)))
         )
         return as_work_table(checked, "verified")
 
 
+def missing_entries(manifest: DataFrame, checked: DataFrame) -> DataFrame:
+    """The entries for which ``verify_rows`` verified no row: those rows were changed or lost."""
+    return manifest.join(checked.where("verified").select("entry"), "entry", "left_anti")
+
+
 def _hex(digest: str | Column) -> Column:
     return F.lower(F.hex(digest))
 

@@ -65,7 +65,7 @@ def route_passages(
     offer = partial(_held_runs, hashes=word_hashes, lengths=lengths, wanted=np.packbits(wanted))
 
     index = index.withColumn("segment", F.xxhash64("documents"))
-    held = scratch.table(index.mapInArrow(offer, "segment long, run long"))
+    held = scratch.table(index.mapInArrow(offer, "segment long, run long").distinct())
     met = scratch.table(join_lookup(held, runs.drop("words"), ["run"]))
     size = F.sum(F.length("text") + F.octet_length("item"))
     counts = met.groupBy("segment").agg(F.ceil(size / block_bytes).alias("blocks"))

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from colophon.llm.merkle import Layout, build_manifest, proof_digest, verify_rows
+from colophon.llm.merkle import Layout, build_manifest, missing_entries, proof_digest, verify_rows
 from tests.llm.by_hand import digest, folded_by_hand, leaf_by_hand, manifest_by_hand
 from tests.llm.support import ODD_TEXTS, with_clashing_columns
 from tests.support import in_order, rows_of, table_of
@@ -73,6 +73,13 @@ def test_only_unchanged_rows_are_verified(spark, odd_rows, manifest):
     )
 
 
+def test_lost_rows_are_missed_and_another_root_verifies_none(spark, odd_rows, manifest):
+    table = table_of(spark, odd_rows[2:], COLUMNS)
+    lost = missing_entries(manifest, verify_rows(table, manifest))
+    assert rows_of(lost, "id") == sorted(row[:1] for row in odd_rows[:2])
+    assert verify_rows(table, manifest, root=digest("other")).where("verified").isEmpty()
+
+
 def test_a_lone_row_is_the_root_under_any_layout(spark):
     layout = Layout(["file.name", "size"], group_column="size", id_column="file.name")
     table = table_of(spark, [("é", 12)], "`file.name` string, size int")
