@@ -155,7 +155,10 @@ def verify_rows(
 
 def missing_entries(manifest: DataFrame, checked: DataFrame) -> DataFrame:
     """The entries for which ``verify_rows`` verified no row: those rows were changed or lost."""
-    return manifest.join(checked.where("verified").select("entry"), "entry", "left_anti")
+    # The entries of repeated rows follow each other.
+    until = (F.col("entry") + F.col("copies")).alias("until")
+    found = join_lookup(manifest, checked.where("verified").select("leaf", until), ["leaf"], "left")
+    return found.where("until IS NULL OR entry >= until").select(*manifest.columns)
 
 
 def _hex(digest: str | Column) -> Column:
