@@ -5,7 +5,7 @@ empty at any time, and every upkeep reports how much lies there.
 """
 
 import math
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable
 from typing import NamedTuple
 from uuid import uuid4
@@ -18,7 +18,8 @@ from colophon.jobs.drop_stores import STORES
 from colophon.jobs.ledgered_table import LedgeredTable
 from colophon.jobs.summaries import AUTHOR_SUMMARY
 from colophon.schema import RECORDS
-from colophon.sources.snapshots import SMALL_FILE_BYTES, TARGET_FILE_BYTES, SnapshotTable
+from colophon.sources.small_files import SMALL_FILE_BYTES, TARGET_FILE_BYTES, worth_combining
+from colophon.sources.snapshots import SnapshotTable
 from colophon.sources.storage import Storage, Usage
 from colophon.streaming.totals import AUTHOR_COUNTS, EDIT_WINDOWS, YEARLY_REPORT, highest_figures
 
@@ -123,9 +124,11 @@ def _combine_small_files(
     table: LedgeredTable, small_file_bytes: int, target_file_bytes: int
 ) -> None:
     sizes = table.storage.data_files(table.location)
-    folders = {file: file.rpartition("/")[0] for file in sizes if sizes[file] < small_file_bytes}
-    per_folder = Counter(folders.values())
-    small = [file for file, folder in folders.items() if per_folder[folder] > 1]
+    folders = defaultdict(dict)
+    for file, size in sizes.items():
+        if size < small_file_bytes:
+            folders[file.rpartition("/")[0]][file] = size
+    small = [file for folder in folders.values() for file in worth_combining(folder)]
     if not small:
         return
     books, staging = table.read_files(small), table.new_staging()

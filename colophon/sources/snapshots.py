@@ -10,11 +10,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from colophon.sources.small_files import SMALL_FILE_BYTES, TARGET_FILE_BYTES, worth_combining
 from colophon.sources.storage import Storage
 
-SMALL_FILE_BYTES = 32 * 1024**2
-TARGET_FILE_BYTES = 256 * 1024**2
-
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -79,12 +77,13 @@ class SnapshotTable:
 
         The other parts are not read, and neither are the first ``spared_parts``.
         """
-        small, sizes = [], []
+        files = {}
         for part in self.snapshot.parts[spared_parts:]:
-            own = self._storage.data_files(f"{self._folder}/parts/{part}").values()
-            if sum(own) <= small_file_bytes * len(own):
-                small.append(part)
-                sizes += own
+            own = self._storage.data_files(f"{self._folder}/parts/{part}")
+            if sum(own.values()) < small_file_bytes * len(own):
+                files |= {(part, name): size for name, size in own.items()}
+        small = sorted({part for part, _ in worth_combining(files)})
+        sizes = [size for (part, _), size in files.items() if part in small]
         file_count = max(math.ceil(sum(sizes) / target_file_bytes), 1)
         if len(small) >= min_parts and len(sizes) > file_count:
             folded = self._write_part(merge(self.read(small)).coalesce(file_count))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from colophon.jobs import drop_stores, history, revisions, screening, upkeep
 from colophon.jobs.ledgered_table import LedgeredTable
 from colophon.schema import RECORDS
+from colophon.sources.small_files import SMALL_FILE_BYTES, worth_combining
 from colophon.sources.snapshots import SnapshotTable
 from colophon.sources.storage import Storage
 from colophon.streaming import totals
@@ -97,6 +98,18 @@ def test_large_parts_are_never_rewritten(spark, tmp_path):
         upkeep.maintain_store(spark, folder, "totals", retired)
 
 
+def test_ten_years_of_runs_keep_few_small_files_and_rewrite_little():
+    files, rewritten, drop_bytes, runs = {}, 0, 100_000, 7300
+    for run in range(runs):
+        files[run] = drop_bytes
+        small = {name: size for name, size in files.items() if size < SMALL_FILE_BYTES}
+        assert len(small) <= 5
+        if combined := sum(files.pop(name) for name in worth_combining(small)):
+            files[run, "combined"] = combined
+            rewritten += combined
+    assert rewritten < 20 * runs * drop_bytes
+
+
 def test_a_stream_goes_on_after_the_upkeep_of_its_totals(spark, tmp_path):
     landing, target, checkpoint = (str(tmp_path / name) for name in ("in", "out", "checkpoint"))
     for _ in range(3):
