@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.distributed.joins import join_lookup, salted_join
-from colophon.distributed.ranking import first_per_group
+from colophon.distributed.numbering import number_in_order
 from colophon.llm.phrase_counts import Counting, PhraseCounts, count_phrases
+from colophon.sources.workspace import Scratch, as_work_table
 
 PER_LANG = 2000
 CONTAINED_PERCENT = 100
@@ -28,9 +29,18 @@ def mine_collocations(
     scored = score_collocations(
         count_phrases(documents, counting, text_column, lang_column), contained_percent
     )
-    order = [F.desc("score"), F.desc("count"), F.col("phrase")]
-    ranked = first_per_group(scored, ["lang"], order, per_lang)
-    return ranked.withColumn("rank", F.col("place").cast("long")).drop("place")
+    descending = {"minus_score": -F.col("score"), "minus_count": -F.col("count")}
+    with Scratch(documents.sparkSession, "collocations") as scratch:
+        # A window would rank each language in one task.
+        scored = scratch.table(scored.withColumns(descending))
+        listed = number_in_order(scored, ["lang", *descending, "phrase"], "number", scratch)
+        firsts = listed.groupBy("lang").agg(F.min("number").alias("first"))
+        ranked = (
+            join_lookup(listed, firsts, ["lang"])
+            .withColumn("rank", F.col("number") - F.col("first") + 1)
+            .where(F.col("rank") <= per_lang)
+        )
+        return as_work_table(ranked.drop("number", "first", *descending), "collocations")
 
 
 def score_collocations(
