@@ -26,7 +26,8 @@ def upsert_revisions(
     table = SnapshotTable(records.sparkSession, folder, RECORDS)
     records = records.select(*RECORDS.names)
     if not table.snapshot.parts:
-        table.replace(latest_revisions(records))
+        # The note tells upkeep that this is no history, which has the same columns.
+        table.replace(latest_revisions(records), kind="current_records")
         return
 
     base, pending = _base_and_pending(table)

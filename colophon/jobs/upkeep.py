@@ -92,13 +92,14 @@ def maintain_store(
 ) -> Retired:
     """Fold a store's small parts, and move its superseded files and leftovers to ``retired``.
 
-    ``kind`` is one of ``STORE_KINDS``; a store with other columns is refused. What the store reads
+    ``kind`` is one of ``STORE_KINDS``; a store of another kind is refused. What the store reads
     as, and which drops or batches it remembers, does not change, wherever the upkeep may stop.
     """
     schema, merge, spared_parts = STORE_KINDS[kind]
     table, storage = SnapshotTable(spark, folder, schema), Storage(spark, retired)
     for part in table.snapshot.parts[:1]:
-        if {*spark.read.parquet(f"{folder}/parts/{part}").columns} != {*table.read([]).columns}:
+        columns = set(spark.read.parquet(f"{folder}/parts/{part}").columns)
+        if columns != set(table.read([]).columns) or table.snapshot.notes.get("kind", kind) != kind:
             raise ValueError(f"{folder} is not a store of the kind {kind}")
     before = storage.usage(retired)
     table.fold_small_parts(merge, small_file_bytes, target_file_bytes, spared_parts=spared_parts)

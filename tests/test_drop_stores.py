@@ -124,6 +124,8 @@ def test_upkeep_keeps_pending_revisions_above_the_base(spark, tmp_path):
     folder = str(tmp_path / "current")
     for number, count in ((1, 100), (2, 2), (3, 1)):
         revisions.upsert_revisions(large_drop(spark, number, 0, count), folder)
+    with pytest.raises(ValueError, match="not a store of the kind history"):
+        upkeep.maintain_store(spark, folder, "history", str(tmp_path / "retired"))
     upkeep.maintain_store(spark, folder, "current_records", str(tmp_path / "retired"))
     assert len(SnapshotTable(spark, folder, RECORDS).snapshot.parts) == 2
     current = revisions.current_records(spark, folder).groupBy("drop_id").count()
