@@ -7,8 +7,14 @@ before it wrote, from Parquet in the shared folder, so a lost executor costs onl
 All stages but the last return the columns that they were given. A null text is judged as the empty
 one and stays null. Repeated rows are near duplicates, and of those that share the smallest id the
 first by text and then by the other columns stays. An empty table gives an empty result.
+
+Unless the caller has chosen a size, the stages set the session's Arrow batches to 4 MB. Batches of
+Spark's usual size hold some 100 MB of memory outside the heap for each running task.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +29,25 @@ from colophon.llm.secret_scan import redact_secrets
 from colophon.llm.tokenizing import vocabulary_path
 from colophon.sources.workspace import Scratch, as_work_table
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """The setting outlasts the call, as a stage's rows are computed only when written."""
+
+    @wraps(stage)
+    def with_setting(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if spark.conf.get(BATCH_SETTING, None) is None:
+            spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return with_setting
+
 
+@in_small_batches
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the classifier, fitted to the folder's labels, does not reject."""
     row = spare_name(docs, "row")
@@ -32,16 +56,19 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return scored.where(F.col("predicted") == 1).select(f"{row}.*")
 
 
+@in_small_batches
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, the document with the smallest id."""
     return drop_near_duplicates(docs)
 
 
+@in_small_batches
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents of which less than a twentieth is taken from the folder's benchmark."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@in_small_batches
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with a placeholder for each secret. An ``n_chars`` follows a changed text."""
     if "n_chars" not in docs.columns:
@@ -53,6 +80,7 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return blanked.withColumn("n_chars", n_chars).drop(original)
 
 
+@in_small_batches
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents with BPE ``ids`` and ``n_tokens``. Fails unless the ids decode to the text."""
     encoded = encode_documents(docs, vocabulary_path(RANKS_FILE), and_decode=True)
