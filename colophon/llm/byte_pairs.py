@@ -37,7 +37,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # What stands beyond either end of a word. All ranks must lie below it.
 _NO_TOKEN = 2**24 - 1
 
-_LETTERS_PER_QUERY = 1 << 19
+# These keep a task, with its database and its cache, to about 150 MB.
+_BLOCK_BYTES = 1 << 20
+_CACHE_SHARE = 0.4
+_LETTERS_PER_QUERY = 1 << 17
 _IDS_PER_DECODE = 1 << 18
 
 # Two neighbouring tokens are looked up as one number. A token's id is its rank.
@@ -114,7 +117,7 @@ class BytePairCodec:
             "CREATE TABLE vocabulary AS SELECT token, hex(bytes) AS hex FROM ranks"
         )
         self._database.execute(LOAD_MERGES)
-        self.encode = PieceCache(self._encode_pieces).encode
+        self.encode = PieceCache(self._encode_pieces, _CACHE_SHARE).encode
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """The bytes of each row of ids. Fails on an id that the vocabulary lacks."""
@@ -221,7 +224,7 @@ def encode_documents(
         return encode
 
     shape = "ids binary, n_tokens long" + (", decoded binary" if and_decode else "")
-    return with_fields(documents, map_blocks(unicode_of(text_column), shape, prepare))
+    return with_fields(documents, map_blocks(unicode_of(text_column), shape, prepare, _BLOCK_BYTES))
 
 
 def decode_documents(documents: DataFrame, ranks_path: str, ids_column: str = "ids") -> DataFrame:

@@ -53,10 +53,13 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 
 class PieceCache:
-    """Encodes texts through ``encode_pieces``, which maps strings to flat ids and their bounds."""
+    """Encodes texts through ``encode_pieces``, which maps strings to flat ids and their bounds.
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Ragged]) -> None:
-        self._encode_pieces = encode_pieces
+    An encoder that needs memory of its own leaves the cache only a ``share`` of the usual bytes.
+    """
+
+    def __init__(self, encode_pieces: Callable[[list[str]], Ragged], share: float = 1) -> None:
+        self._encode_pieces, self._share = encode_pieces, share
         self._forget()
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -70,7 +73,7 @@ class PieceCache:
         return ids, bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
 
     def _slots(self, pieces: pa.Array) -> np.ndarray:
-        if self._spent > REMEMBERED_BYTES:
+        if self._spent > self._share * REMEMBERED_BYTES:
             self._forget()
         spelt = pieces.cast(pa.string()).to_numpy(zero_copy_only=False)
         slots = np.fromiter(map(self._known.get, spelt, repeat(-1)), np.int64, len(spelt))
