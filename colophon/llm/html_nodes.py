@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import Self
@@ -27,6 +27,9 @@ _UNSEEN = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template "
     "textarea title video".split()
 )
+_PAGE_WIDE = frozenset("body html main".split())
+# A start tag ends open inline elements, but none beyond the nearest of these.
+_SCOPES = _BLOCKS | _UNSEEN
 # The open elements that a start tag ends, beside a paragraph.
 _ENDED_BY = {
     "li": {"li"},
@@ -37,14 +40,29 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words in a class, id or role: for inserts in running text, for other furniture, for an article,
-# for its text, and for mere shapes and positions.
-_INSERT_WORDS = frozenset("ad ads advert advertisement advertising adverts share sharing".split())
-_FURNITURE_WORDS = _INSERT_WORDS | frozenset(
-    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
-    "cookies dialog footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo recommended related replies reply sidebar signup social sponsor "
-    "sponsored subscribe toolbar widget".split()
+# The types of an input that takes text. A box with one is a form, up to so many characters.
+_TEXT_FIELDS = frozenset("email password search tel text url".split())
+_FORM_CHARACTERS = 160
+
+# Classes by which style sheets show a text to screen readers alone.
+_SPOKEN_CLASSES = frozenset("screen-reader-text sr-only visually-hidden visuallyhidden".split())
+
+# Words in a class, id or role: for adverts, for inserts in running text, for furniture that has no
+# other reading, for all furniture, for an element's relation to some, for an article, for its
+# text, and for mere shapes and positions.
+_ADVERT_WORDS = frozenset("ad ads advert advertisement advertising adverts".split())
+_INSERT_WORDS = _ADVERT_WORDS | {"share", "sharing"}
+_TELLING_WORDS = _ADVERT_WORDS | frozenset(
+    "breadcrumb breadcrumbs comment comments consent cookie cookies copyright gdpr modal "
+    "newsletter pager pagination popup promo replies signup sponsor sponsored subscribe".split()
+)
+_FURNITURE_WORDS = _INSERT_WORDS | _TELLING_WORDS | frozenset(
+    "alert banner complementary contentinfo dialog footer header masthead menu nav navbar "
+    "navigation notice recommended related reply sidebar social toolbar widget".split()
+)
+_RELATION_WORDS = frozenset(
+    "above after allowed before below between category closed disabled enabled free has inside no "
+    "open tag with without".split()
 )
 _STORY_WORDS = frozenset("article entry post story".split())
 _BODY_WORDS = frozenset("body content text".split())
@@ -54,7 +72,8 @@ _SHAPE_WORDS = _BODY_WORDS | frozenset(
 )
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_HOME_PAGE = re.compile(r"/|(?:https?:)?//[^/]+/?")
 
 
 @dataclass(eq=False)
@@ -82,53 +101,77 @@ class Node:
 
 @dataclass(eq=False)
 class Element(Node):
-    """A block element, or an inline one that is hidden or named as an insert."""
+    """A block element, or an inline one that is hidden or named as an insert.
+
+    Its ``scope`` is the nearest element from it upwards that is not inline, and its ``start`` the
+    number of characters before it.
+    """
 
     classes: str = ""
     in_story: bool = False
     unseen: bool = False
+    start: int = 0
+    has_field: bool = False
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        self.scope: Self = self.parent.scope if self.parent and self.tag not in _SCOPES else self
 
 
 @dataclass(eq=False)
 class Block:
-    """The text between two block tags, as runs on their elements, and how much of it is linked."""
+    """The text between two block tags as runs on their elements, its links and their length."""
 
     runs: list[tuple[Element, str]] = field(default_factory=list)
+    links: int = 0
     linked: int = 0
 
 
 class Page(HTMLParser):
-    """A page's ``title``, ``elements`` and ``blocks``, in order. Tags end as browsers end them."""
+    """A page's ``title``, ``elements`` and ``blocks``, in order. Tags end as browsers end them.
+
+    A link that is left open ends with the element around it. The elements whose numbers are
+    ``shown`` count as visible whatever their attributes say. ``characters`` counts all seen text.
+    """
 
-    def __init__(self, html: str) -> None:
+    def __init__(self, html: str, shown: Container[int] = ()) -> None:
         super().__init__()
-        self.title = ""
+        self.title, self.characters = "", 0
         self.elements = [Element("")]
         self.blocks = [Block()]
-        self._open, self._open_tags, self._in_link = self.elements[0], Counter(), False
+        self._open, self._open_tags, self._shown = self.elements[0], Counter(), shown
+        self._around_link: Element | None = None
+        self._last_headline = -1
         self.feed(html)
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         values = {name: value or "" for name, value in attrs}
+        if tag == "a" and "href" in values:
+            self._start_link(values["href"])
+        elif tag == "textarea" or tag == "input" and values.get("type", "text") in _TEXT_FIELDS:
+            self._open.has_field = True
+
         if tag == "br":
             self.handle_data(" ")
         elif tag == "hr":
             self._end_block()
         elif tag in _BLOCKS:
             self._end_block()
-            while self._open.tag == "p" or self._open.tag in _ENDED_BY.get(tag, ()):
+            while self._open.scope.tag == "p" or self._open.scope.tag in _ENDED_BY.get(tag, ()):
                 self._leave()
             self._enter(tag, values, self._weight(tag, values))
         elif tag not in _VOID:
-            self._in_link |= tag == "a" and "href" in values
             is_insert = not _INSERT_WORDS.isdisjoint(values.get("class", "").split())
             if is_insert or tag in _UNSEEN or _is_hidden(values) or self._open_tags[tag]:
                 self._enter(tag, values, FURNITURE_WEIGHT if is_insert else 1)
 
     def handle_endtag(self, tag: str) -> None:
-        self._in_link &= tag != "a"
-        if tag in _BLOCKS:
+        if tag == "a":
+            self._around_link = None
+        elif tag == "br":
+            self.handle_data(" ")
+        elif tag in _BLOCKS:
             self._end_block()
         if self._open_tags[tag] and tag not in ("body", "html"):
             while self._leave() != tag:
@@ -138,44 +181,92 @@ class Page(HTMLParser):
         if self._open.tag == "title":
             self.title = self.title or " ".join(data.split())
         elif not self._open.unseen:
+            length = len(data.strip())
+            self.characters += length
             self.blocks[-1].runs.append((self._open, data))
-            self.blocks[-1].linked += len(data.strip()) if self._in_link else 0
+            self.blocks[-1].linked += length if self._around_link else 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...>`` as a comment. Some versions of the base class raise on unknown ones."""
         return self.parse_bogus_comment(i)
 
+    def _start_link(self, target: str) -> None:
+        """A heading outside any story that links to the home page is the site's name."""
+        around = self._around_link = self._open
+        self.blocks[-1].links += not around.unseen
+        if around.tag in HEADINGS and not around.in_story and _HOME_PAGE.fullmatch(target):
+            around.weight = FURNITURE_WEIGHT
+
     def _weight(self, tag: str, values: dict[str, str]) -> float:
         """A heading's names are anchors made of its text, and those of the page describe it all."""
-        if tag in HEADINGS or tag in ("body", "html", "main"):
+        if tag in HEADINGS or tag in _PAGE_WIDE:
+            return 1
+        # The header of a story or a section and the footer of a quotation are part of the text.
+        may_have_header = self._open.in_story or self._open.tag == "section"
+        if tag == "header" and may_have_header:
             return 1
-        if tag == "header" and self._open.in_story:
+        if tag == "footer" and self._open.tag == "blockquote":
             return 1
         if tag in _FURNITURE or tag == "article" and self._open_tags[tag]:
             return FURNITURE_WEIGHT
-        return min(map(_weight_of_name, _names(values)), default=1)
+        if not (names := _names(values)):
+            return 1
+        if any(map(_is_telling, values.get("class", "").split())) and not _role(tag, names):
+            return FURNITURE_WEIGHT
+        harmless = {"header"} if self._open.in_story else set()
+        return min(_weight_of_name(_words(name) - harmless) for name in names)
 
     def _enter(self, tag: str, values: dict[str, str], weight: float) -> None:
         parent, role = self._open, _role(tag, _names(values))
         in_story = parent.in_story or role == "story" or tag == "main"
-        unseen = parent.unseen or tag in _UNSEEN or _is_hidden(values)
-        self._open = Element(tag, parent, weight, role, values.get("class", ""), in_story, unseen)
+        is_shown = tag in _PAGE_WIDE or len(self.elements) in self._shown
+        unseen = parent.unseen or tag in _UNSEEN or _is_hidden(values) and not is_shown
+        classes = values.get("class", "")
+        self._open = Element(tag, parent, weight, role, classes, in_story, unseen, self.characters)
         self.elements.append(self._open)
+        if tag == "h1":
+            self._last_headline = self.characters
         self._open_tags[tag] += 1
 
     def _leave(self) -> str:
-        tag, self._open = self._open.tag, self._open.parent
-        self._open_tags[tag] -= 1
-        return tag
+        left, self._open = self._open, self._open.parent
+        if left is self._around_link:
+            self._around_link = None
+        if left.has_field and self._is_form(left):
+            self._open.has_field = True
+            if left.tag in ("div", "fieldset"):
+                left.weight = FURNITURE_WEIGHT
+        self._open_tags[left.tag] -= 1
+        return left.tag
+
+    def _is_form(self, left: Element) -> bool:
+        """Whether an element with a field, which has just ended, holds no article or headline."""
+        is_short = self.characters - left.start <= _FORM_CHARACTERS
+        return is_short and not left.role and left.start > self._last_headline
 
     def _end_block(self) -> None:
         if self.blocks[-1].runs:
             self.blocks.append(Block())
 
 
+def read_page(html: str) -> Page:
+    """The page as its scripts would leave it: they show what hides its ``h1`` and most text."""
+    page = Page(html)
+    headlines = [element for element in page.elements if element.tag == "h1"]
+    if not headlines or not all(headline.parent.unseen for headline in headlines):
+        return page
+    wrappers = {*headlines[0].parent.upwards()}
+    whole = Page(html, {at for at, element in enumerate(page.elements) if element in wrappers})
+    return whole if whole.characters > 2 * page.characters else page
+
+
 def _is_hidden(values: dict[str, str]) -> bool:
-    styled = "style" in values and _HIDING_STYLE.search(values["style"])
-    return "hidden" in values or values.get("aria-hidden") == "true" or bool(styled)
+    return bool(values) and (
+        values.get("hidden", "until-found") != "until-found"
+        or values.get("aria-hidden") == "true"
+        or not _SPOKEN_CLASSES.isdisjoint(values.get("class", "").split())
+        or bool(_HIDING_STYLE.search(values.get("style", "")))
+    )
 
 
 def _names(values: dict[str, str]) -> list[str]:
@@ -193,9 +284,14 @@ def _role(tag: str, names: list[str]) -> str:
     return "body" if any(is_body) else ""
 
 
-def _weight_of_name(name: str) -> float:
+def _is_telling(class_name: str) -> bool:
+    """``inline-ad`` is, and ``has-ads`` is not. An id never is, as it may be made of a heading."""
+    words = _words(class_name)
+    return not words.isdisjoint(_TELLING_WORDS) and words.isdisjoint(_RELATION_WORDS)
+
+
+def _weight_of_name(words: set[str]) -> float:
     """``comment-list`` is furniture. ``comments-open`` and ``related-work`` may be anything."""
-    words = _words(name)
     if words.isdisjoint(_FURNITURE_WORDS):
         return 1
     others = words - _FURNITURE_WORDS - _SHAPE_WORDS

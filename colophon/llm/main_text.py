@@ -8,9 +8,11 @@ Each path of tags from the root has two ratios: text and punctuation per text no
 3. The two smoothed ratios are fused into their geometric mean.
 4. A path is kept if this score, weighted by its names and its nearness to the peak, reaches a
    share of the peak's. Names that the peak lies under itself weigh nothing.
+5. A heading scores no more than the best of what it heads, so it goes with a menu or with comments.
 """
 
 import math
+from collections import Counter
 from itertools import takewhile
 
 import pyarrow as pa
@@ -42,26 +44,26 @@ def score_paths(page: TagPaths) -> Weights:
     """The weighted, smoothed and fused ratios of each path with text, as a share of the peak's."""
     if not (peak := _peak(page)):
         return {}
-    weights = page.weights(forgiven={*peak.upwards()})
+    own_headline = [page.headline] if page.headline and page.headline.flow is peak.flow else []
+    weights = page.weights(forgiven={*peak.upwards(), *own_headline})
     nearness, scores = _nearness(page, peak.flow, weights), {}
     at_peak = _flow_ratios(page.flows[peak.flow], weights)
     for flow, members in page.flows.items():
         in_flow, is_near = _flow_ratios(members, weights), nearness[flow] > _FAR
+        is_cell = flow.tag in TABLE and peak.flow.tag not in TABLE
         for path in members:
-            # A link that fills a paragraph or a heading is prose. In a list it is a menu.
-            is_link = path.tag == "a"
-            tag = path.parent.tag if is_link else path.tag
+            tag = path.parent.tag if path.tag == "a" else path.tag
             smoothed = path.ratios()
-            if not is_link or tag == "p" or tag in HEADINGS:
+            if not _is_navigation(path):
                 smoothed = smoothed.towards(in_flow, _FLOW_SHARE)
                 # Tables, figures and headings are often wrapped in boxes of their own.
-                is_structure = tag in TABLE or tag in PROSE and tag != "p"
+                is_structure = is_cell or tag in TABLE or tag in PROSE and tag != "p"
                 if is_near and is_structure or page.headline in (path, path.parent):
                     smoothed = smoothed.towards(at_peak, _FLOW_SHARE)
                 elif is_near:
                     smoothed = smoothed.towards(at_peak, _BOX_SHARE)
             scores[path] = weights[path] * nearness[flow] * smoothed.fused() / at_peak.fused()
-    return scores
+    return scores | _heading_scores(page, scores, peak)
 
 
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
@@ -95,6 +97,31 @@ def extract_main_text(
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def _is_navigation(path: TagPath) -> bool:
+    """A link that fills a paragraph or a heading is prose. Those that fill most items are not."""
+    if path.tag != "a":
+        return path.tag == "menu"
+    holder = path.parent
+    is_prose = holder.tag == "p" or holder.tag in HEADINGS
+    return not is_prose and len(path.places) > len(holder.places)
+
+
+def _heading_scores(page: TagPaths, scores: Weights, peak: TagPath) -> Weights:
+    """The scores of the headings that share an element with several text nodes each."""
+    best, nodes = Counter(), Counter()
+    for path in reversed(page.paths):
+        if path.tag not in HEADINGS:
+            best[path.parent] = max(best[path.parent], best[path], scores.get(path, 0))
+            nodes[path.parent] += nodes[path] + len(path.places)
+    spine = page.above(filter(None, [peak, page.headline]))
+    headings = (path for path in scores if path.tag in HEADINGS and path.parent not in spine)
+    return {
+        path: min(scores[path], best[path.parent])
+        for path in headings
+        if nodes[path.parent] >= 2 * len(path.places)
+    }
+
+
 def _flow_ratios(members: list[TagPath], weights: Weights) -> Ratios:
     """The mean ratios of a flow's paths, weighted by their text."""
     mean, total = Ratios(), 0
@@ -151,13 +178,15 @@ def _nearness(page: TagPaths, peak: TagPath, weights: Weights) -> Weights:
     """Each flow's: 1 within the peak, less within its story, and little elsewhere.
 
     The story is the element around the peak that is marked as one, and all that leads up to it
-    from the headline. If none is marked, it is the smallest element with the peak and the headline.
+    from the headline. If none is marked, it is the smallest element with the peak and the headline,
+    from that headline on.
     """
     places = [place for path in page.flows[peak] for place in path.places]
     first, last, spine, headline = min(places), max(places), {*peak.upwards()}, page.headline
     marked = next((path for path in peak.upwards() if path.role == "story"), None)
     within, in_story, with_headline = page.below(peak), page.below(marked), set()
-    if headline and weights[headline] > FURNITURE_WEIGHT and page.headline_place <= first:
+    is_headed = headline and weights[headline] > FURNITURE_WEIGHT and page.headline_place <= first
+    if is_headed:
         apart = [*takewhile(lambda path: path not in spine, headline.upwards())]
         if apart and not any(path.tag == "article" for path in apart):
             with_headline = page.below(apart[-1].parent)
@@ -165,11 +194,13 @@ def _nearness(page: TagPaths, peak: TagPath, weights: Weights) -> Weights:
 
     def nearness(flow: TagPath) -> float:
         is_late = all(path.places[0] > last for path in page.flows[flow])
+        is_early = all(path.places[-1] < page.headline_place for path in page.flows[flow])
         if is_late and flow in replies:
             return _FAR
+        if is_early and is_headed and headline.tag == "h1" and not marked:
+            return _FAR
         if flow in within:
             return 1
-        is_early = all(path.places[-1] < page.headline_place for path in page.flows[flow])
         leads_up = flow in with_headline and not is_early and not (is_late and marked)
         return _NEAR if flow in in_story or leads_up else _FAR
 
@@ -177,10 +208,17 @@ def _nearness(page: TagPaths, peak: TagPath, weights: Weights) -> Weights:
 
 
 def _listed(page: TagPaths, spine: set[TagPath]) -> set[TagPath]:
-    """The paths in a list of like boxes without headings, in which readers' comments are shown."""
+    """The paths in a list of like boxes without headings, in which readers' comments are shown.
+
+    Three boxes make a list. So do two that are signed: they have a bare scrap and a sentence.
+    """
     titled, found = page.above(path for path in page.paths if path.tag in ("h2", "h3")), set()
+    scraps = (path for path in page.paths if path.places and not path.sentences)
+    signed = page.above(path for path in scraps if path.tag in ("article", "div", "header"))
+    signed &= page.above(path for path in page.paths if path.sentences)
     for path in page.paths[1:]:
-        is_entry = path.tag in ("article", "div") and path.elements >= 3 * path.parent.flow.elements
+        least = (2 if path in signed else 3) * path.parent.flow.elements
+        is_entry = path.tag in ("article", "div") and path.elements >= least
         if path.parent in found or is_entry and path.parent not in spine and path not in titled:
             found.add(path)
     return found

@@ -5,18 +5,24 @@ The paths of the paragraphs, headings and lists within one layout element form a
 
 import math
 import re
+from collections import Counter
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass, field
 from itertools import takewhile
 from typing import NamedTuple
 
-from colophon.llm.html_nodes import HEADINGS, PROSE, Block, Element, Node, Page
+from colophon.llm.html_nodes import HEADINGS, PROSE, Block, Element, Node, Page, read_page
 
 # A text node ends in a link if more than this share of it is linked.
 _MOSTLY_LINKS = 0.6
+# It ends in a menu if it has so many links, and beside each at most so many characters.
+_MENU_LINKS, _SEPARATOR_CHARACTERS = 3, 3
 # A sentence has so many characters and some punctuation.
 _SENTENCE_CHARACTERS = 40
 
+# HTML elements whose text is often put in a box of its own, for the sake of its style.
+_CELLS = frozenset("dd dt figcaption li td th".split())
+
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？،؟।]")
 
 
@@ -55,12 +61,16 @@ class TagPaths:
     """A page's ``paths``, parents first, its ``flows``, and its ``blocks`` as (path, text) runs."""
 
     def __init__(self, html: str) -> None:
-        page = Page(html)
+        page = read_page(html)
         headline, self.headline_place = _headline(page)
         self.paths = [TagPath("")]
         self._of = {page.elements[0]: self.paths[0]}
         spine = set(headline.upwards()) if headline else set()
+        children = Counter(element.parent for element in page.elements)
         for element in page.elements[1:]:
+            if _is_lining(element, children):
+                self._of[element] = self._of[element.parent]
+                continue
             # Of layout elements without a class, only the headline tells one from the others.
             is_apart = element in spine and not element.classes and element.tag not in PROSE
             step = (element.tag, element.weight, element.role, element.classes, is_apart)
@@ -114,7 +124,8 @@ class TagPaths:
         for element, texts in pieces.items():
             if text := tidy(texts):
                 if block.linked > _MOSTLY_LINKS * len(text):
-                    ends[element] = self._child(ends[element], ("a",))
+                    step = ("menu",) if _is_menu(block, text) else ("a",)
+                    ends[element] = self._child(ends[element], step)
                 path, marks = ends[element], len(_PUNCTUATION.findall(text))
                 unlinked = max(len(text) - block.linked, 0)
                 path.places.append(place)
@@ -130,6 +141,20 @@ def tidy(texts: Iterable[str]) -> str:
     return " ".join("".join(texts).split())
 
 
+def _is_lining(element: Element, children: Counter[Element]) -> bool:
+    """Whether it merely boxes a line of code, a quotation's source, or all the text of a cell."""
+    parent = element.parent
+    if element.tag not in ("div", "footer") or element.weight < 1 or children[element]:
+        return False
+    fills_cell = parent.tag in _CELLS and children[parent] == 1 and not element.classes
+    return fills_cell or parent.tag in ("blockquote", "pre")
+
+
+def _is_menu(block: Block, text: str) -> bool:
+    unlinked = len(text) - block.linked
+    return block.links >= _MENU_LINKS and unlinked <= _SEPARATOR_CHARACTERS * block.links
+
+
 def _headline(page: Page) -> tuple[Element | None, int]:
     """The first highest heading, and its place. One in the title gains, one in furniture loses."""
     weights = {}

@@ -164,6 +164,76 @@ def test_articles_of_many_shapes_are_kept_whole(page):
     assert main_text(f"<body><div>{MENU}</div>{page}<div>Imprint</div></body>") == whole
 
 
+NOTICE = "<p>We use cookies, to measure traffic and to show adverts. By going on, you agree.</p>"
+SIGNED = f"<div class=x><b>Ann</b><p>{FIRST} Well said.</p></div>"
+
+FURNISHED = {
+    "menu links left open": "<nav><ul><li><a href=/a>A<li><a href=/b>B</ul></nav><div>{}</div>",
+    "hidden behind a dialog": "<div aria-hidden=true>{}</div>" + f"<dialog>{NOTICE}</dialog>",
+    "hidden until loaded": "<div style='visibility: hidden'>{}" + f"<div hidden>{CHATTER}</div>",
+    "hidden body": "<body style='display:none'>{}</body>",
+    "hidden second headline": f"<div hidden><h1>Log in</h1>{CHATTER}</div>" + "<div>{}</div>",
+    "heading of a menu": "<article>{}" + f"<div><h3>More stories</h3>{MENU}</div></article>",
+    "heading of a section of links": "<article>{}" + f"<section><h2>Next</h2>{MENU}</section>",
+    "heading of a column": "<div><div class=a>{}</div>" + f"<div class=b><h3>Top</h3>{MENU}</div>",
+    "two signed comments": "<div>{}" + f"<div><h3>Comments</h3>{SIGNED * 2}</div></div>",
+    "longer name for comments": "<article>{}" + f"<div class=c-comments__thread>{CHATTER}</div>",
+    "longer name for an advert": "<article>{}" + f"<div class=inline-ad>{NOTICE}</div></article>",
+    "form without its tag": "<article>{}" + f"<div><h3>Join</h3>{NOTICE}<input type=email></div>",
+    "field in a box of its own": "<article>{}" + f"<div>{NOTICE}<div><input></div></div></article>",
+    "search field beside the article": "<div><input type=search>{}</div>" + IMPRINT,
+    "notice before the headline": f"<div>{NOTICE}<button>OK</button></div>" + "{}",
+    "paragraph of links": "<p><a href=a>Home</a> | <a href=b>News</a> | <a href=c>About</a></p>{}",
+    "copyright line": "{}<p class=copyright>© The Harbour Post, 1999. All rights reserved.</p>",
+}
+
+
+@pytest.mark.parametrize("frame", FURNISHED.values(), ids=FURNISHED)
+def test_furniture_goes_whole_and_takes_nothing_with_it(frame):
+    assert main_text(frame.format(STORY)) == TEXT
+
+
+PARTS = {
+    "link left open": ("<p>See<a href=x></p><ol><li>One<li>Two</ol>", "See|One|Two"),
+    "advert left open": ("<p>One<span class=ad>Buy<p>Two", "One|Two"),
+    "icon left open": ("<ol><li>One<i aria-hidden=true>x<li>Two</ol>", "One|Two"),
+    "text for screen readers": ("<p>One<span class=sr-only>opens a window</span></p>", "One"),
+    "line break as an end tag": ("<p>One</br>Two<br/>Three</p>", "One Two Three"),
+    "folded part": (f"<div hidden=until-found>{PARAGRAPH}</div>", SECOND),
+    "source of a quotation": ("<blockquote><p>Brr<footer>Ann</footer></blockquote>", "Brr|Ann"),
+    "linked item": ("<ol><li>One<li><a href=x>Two</a><li>Three</ol>", "One|Two|Three"),
+    "linked cells": ("<table><tr><td><a href=x>Oslo</a><td>12</table>", "Oslo|12"),
+    "boxed items": ("<ol>" + "<li><div>Ice</div>" * 3 + "</ol>", "Ice|Ice|Ice"),
+    "boxed cells": ("<table><tr><td><div>1</div><td><p>2</p></table>", "1|2"),
+    "boxed lines of code": ("<pre><div>a = 1</div><div>b = 2</div></pre>", "a = 1|b = 2"),
+    "heading with an edit link": ("<div><h2>Past</h2><a href=x>edit</a></div>", "Past"),
+    "anchor that names furniture": (f"<section id=third-party-cookies>{PARAGRAPH}", SECOND),
+    "class that places it by furniture": (f"<div class=below-ad>{PARAGRAPH}</div>", SECOND),
+    "class that tells of furniture": (f"<div class=has-ads>{PARAGRAPH}</div>", SECOND),
+}
+
+
+@pytest.mark.parametrize(("part", "blocks"), PARTS.values(), ids=PARTS)
+def test_parts_in_loose_or_wrapped_markup(part, blocks):
+    expected = "\n\n".join([TEXT, *blocks.split("|")])
+    assert main_text(f"<article>{STORY}{part}</article>") == expected
+
+
+HEADED = {
+    "header of a section": "<section><header><h1>Ice</h1></header>{}</section>",
+    "box named header": "<article><div class=header><h1>Ice</h1></div><div>{}</div></article>",
+    "headline that links home": "<div><h1><a href=/>Ice</a></h1>{}</div>",
+    "hidden dialog": f"<div hidden><h1>Log in</h1>{NOTICE}</div>" + "<div><h2>Ice</h2>{}</div>",
+    "body with a field": "<div><h1>Ice</h1><div class=a>{}<input></div></div>" + NOTICE * 2,
+    "site name above": "<div><h1><a href=/>Post</a></h1></div><div class=a><h2>Ice</h2>{}</div>",
+}
+
+
+@pytest.mark.parametrize("frame", HEADED.values(), ids=HEADED)
+def test_the_headline_is_told_from_the_page_header(frame):
+    assert main_text("<title>Ice - Post</title>" + frame.format(BODY)) == TEXT
+
+
 def test_ratios_equal_those_of_a_plain_walk():
     chance = random.Random(1)
 
@@ -234,12 +304,13 @@ def test_a_short_article_beats_longer_furniture():
     [
         ("", ""),
         ("just text", "just text"),
+        ("<div><input><h1>a</h1><p>b</div>", "a\n\nb"),
         (f"<nav>{MENU}</nav><article></article><footer>{FIRST}</footer>", ""),
         ("</div></p><![odd[ x ]]><p>kept", "kept"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<p>Again.</p>" * 30_000, "\n\n".join(["Again."] * 30_000)),
     ],
-    ids=["empty", "no tags", "no article", "stray tags", "deep", "long"],
+    ids=["empty", "no tags", "short with a field", "no article", "stray tags", "deep", "long"],
 )
 def test_odd_pages(page, text):
     assert main_text(page) == text
@@ -248,6 +319,7 @@ def test_odd_pages(page, text):
 def test_any_soup_of_tags_gives_only_text_of_its_own():
     tags = "div p h1 h2 article section td li form header script".split()
     tags += ["a href=x", "span class=ad", "div class=comments", "b hidden"]
+    tags += ["a href=/", "div hidden", "input", "pre", "blockquote"]
     pieces = [f"<{slash}{tag}>" for tag in tags for slash in ("", "/")]
     pieces += [" ", " x ", f" {FIRST} "] * 4
     chance = random.Random(2)
