@@ -8,6 +8,10 @@ Phrases share their common tails, and each meets only the titles that hold its f
 Each phrase has a *floor*, a score that k titles are known to reach. A tail that cannot reach it is
 dropped whole. A title is scored only if a bound from its length and its *signature*, 64 bits that
 rule out most words that it lacks, reaches the floor.
+
+A first floor follows from the lengths of the titles that hold each word. Scoring the titles that
+hold a whole phrase gives a higher one, but takes another pass over all titles. That pass is made
+where a title meets enough tails for it to pay. The rows are the same with either floor.
 """
 
 from collections.abc import Sequence
@@ -17,7 +21,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colophon.distributed.joins import fits_broadcast, join_lookup, salted_join
+from colophon.distributed.joins import fits_broadcast, salted_join
 from colophon.distributed.ranking import first_per_group
 from colophon.functions.text import words
 from colophon.sources.workspace import as_work_table, checkpointed
@@ -33,6 +37,9 @@ _SLACK = 2 * 10**-_DECIMALS
 # So many words of a tail are looked for in a signature. The others are taken to be there.
 _TESTED_WORDS = 6
 
+# A pass over the titles costs about as much as scoring each of them on so many tails.
+_TAILS_PER_PASS = 4
+
 
 def ranked_title_search(books: DataFrame, phrases: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` distinct titles that fit each phrase best by BM25, whatever the order of words.
@@ -55,6 +62,9 @@ class TitleSearch:
         self._tails = checkpointed(self._phrase_tails(phrases, title_count))
         # Every later lookup is a part of the tails, with at most one more number in each row.
         self._are_few = fits_broadcast(self._tails)
+        met = self._tails.select("tail", F.col("terms")[0]["holders"].alias("titles")).distinct()
+        meetings = met.agg(F.sum("titles")).first()[0] or 0
+        self.raises_floors = meetings > _TAILS_PER_PASS * title_count
 
     def best_titles(self) -> DataFrame:
         best = self._first(self.score_promising(), "tail").drop("place")
@@ -63,7 +73,9 @@ class TitleSearch:
             found = best.join(F.broadcast(tails), "tail")
         else:
             found = salted_join(tails, best, ["tail"])
-        scores = found.groupBy("phrase_id", "title").agg(F.max("score").alias("score"))
+        # A phrase has at most k rows for each of its words, so one shuffle serves both last steps.
+        by_phrase = found.repartition("phrase_id")
+        scores = by_phrase.groupBy("phrase_id", "title").agg(F.max("score").alias("score"))
         return self._first(scores, "phrase_id").select("phrase_id", "place", "title", "score")
 
     def score_complete(self) -> DataFrame:
@@ -75,18 +87,23 @@ class TitleSearch:
 
     def score_promising(self) -> DataFrame:
         """The scores of the titles that may reach the lowest floor of a tail's phrases."""
-        reached = self._first(self.score_complete(), "tail").where(F.col("place") == self._k)
-        reached = reached.select(F.col("tail").alias("whole"), "score")
+        tails = self._with_raised_floors() if self.raises_floors else self._tails
         untested = F.slice("terms.rarity", _TESTED_WORDS + 1, F.size("terms"))
         floors = (
-            self._join(self._tails, reached, ["whole"], "left")
-            .groupBy("tail", "terms")
-            .agg((F.min(F.greatest("floor", "score")) - _SLACK).alias("floor"))
+            tails.groupBy("tail", "terms")
+            .agg((F.min("floor") - _SLACK).alias("floor"))
             .where(_total(F.col("terms.most")) >= F.col("floor"))
             .withColumn("untested", _total(untested))
         )
         return self._score(floors, _bound() >= F.col("floor"))
 
+    def _with_raised_floors(self) -> DataFrame:
+        """The tails, each with the k-th best score on its whole phrase if that is higher."""
+        reached = self._first(self.score_complete(), "tail").where(F.col("place") == self._k)
+        reached = reached.select(F.col("tail").alias("whole"), "score")
+        joined = self._join(self._tails, reached, ["whole"], "left")
+        return joined.withColumn("floor", F.greatest("floor", "score"))
+
     def _score(self, tails: DataFrame, is_promising: Column) -> DataFrame:
         postings = self._titles.withColumn("word", F.explode(F.array_distinct("words")))
         tails = tails.withColumn("word", F.col("terms")[0]["word"])
@@ -109,10 +126,12 @@ class TitleSearch:
             "phrase_id", F.explode(F.array_distinct(words(F.col("phrase")))).alias("word")
         )
         postings = self._titles.withColumn("word", F.explode(F.array_distinct("words")))
-        by_length = (
-            join_lookup(postings, asked.select("word").distinct(), ["word"], "left_semi")
-            .groupBy("word", "damping")
-            .agg(F.count("*").alias("count"), F.max(_strength(F.col("repeats") + 1)).alias("most"))
+        if fits_broadcast(asked):
+            postings = postings.join(F.broadcast(asked), "word", "left_semi")
+        else:
+            postings = salted_join(postings, asked.select("word").distinct(), ["word"], "left_semi")
+        by_length = postings.groupBy("word", "damping").agg(
+            F.count("*").alias("count"), F.max(_strength(F.col("repeats") + 1)).alias("most")
         )
         known = by_length.groupBy("word").agg(
             F.sum("count").alias("holders"),

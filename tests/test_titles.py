@@ -70,8 +70,12 @@ def test_bounds_spare_most_titles_when_all_words_are_common(spark):
     assert search.score_complete().count() + search.score_promising().count() < sharing_a_word / 15
 
 
-@pytest.mark.parametrize(("longest_phrase", "large"), [(5, False), (25, True)])
-def test_ranking_equals_scoring_every_title_for_every_phrase(spark, request, longest_phrase, large):
+@pytest.mark.parametrize(
+    ("phrase_count", "longest_phrase", "large"), [(3, 5, False), (40, 5, False), (40, 25, True)]
+)
+def test_ranking_equals_scoring_every_title_for_every_phrase(
+    spark, request, phrase_count, longest_phrase, large
+):
     if large:
         request.getfixturevalue("as_if_large")
     chance = random.Random(5)
@@ -82,7 +86,7 @@ def test_ranking_equals_scoring_every_title_for_every_phrase(spark, request, lon
         )
 
     titles = sorted({" ".join(some_words(6)) for _ in range(300)})
-    asked = [some_words(longest_phrase) for _ in range(40)]
+    asked = [some_words(longest_phrase) for _ in range(phrase_count)]
     holders = Counter(word for title in titles for word in set(title.split()))
     mean_length = sum(len(title.split()) for title in titles) / len(titles)
 
@@ -98,8 +102,9 @@ def test_ranking_equals_scoring_every_title_for_every_phrase(spark, request, lon
         )
 
     shelf = books(spark, [{"title": title} for title in titles])
-    best = ranked_title_search(shelf, phrases(spark, map(" ".join, asked)))
-    assert rows_of(best, "phrase_id", "place", "title") == [
+    search = TitleSearch(shelf, phrases(spark, map(" ".join, asked)))
+    assert search.raises_floors == (phrase_count > 3)
+    assert rows_of(search.best_titles(), "phrase_id", "place", "title") == [
         (number, place, title)
         for number, phrase in enumerate(asked, 1)
         for place, title in enumerate(sorted(titles, key=lambda t: -score(phrase, t))[:10], 1)
