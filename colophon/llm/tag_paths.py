@@ -124,8 +124,8 @@ class TagPaths:
         for element, texts in pieces.items():
             if text := tidy(texts):
                 if block.linked > _MOSTLY_LINKS * len(text):
-                    step = ("menu",) if _is_menu(block, text) else ("a",)
-                    ends[element] = self._child(ends[element], step)
+                    is_menu = element.scope.tag not in HEADINGS and _is_menu(block, text)
+                    ends[element] = self._child(ends[element], ("menu" if is_menu else "a",))
                 path, marks = ends[element], len(_PUNCTUATION.findall(text))
                 unlinked = max(len(text) - block.linked, 0)
                 path.places.append(place)
@@ -163,7 +163,7 @@ def _headline(page: Page) -> tuple[Element | None, int]:
     claims = {}
     for place, block in enumerate(page.blocks):
         if block.runs and (element := block.runs[0][0]).tag in ("h1", "h2"):
-            if text := tidy(text for _, text in block.runs):
+            if text := tidy(text for holder, text in block.runs if holder.scope is element):
                 rank = (3 if element.tag == "h1" else 1) * (4 if text in page.title else 1)
                 claims[element, place] = rank * weights[element]
     return max(claims, key=claims.get, default=(None, 0))

@@ -222,6 +222,7 @@ def test_parts_in_loose_or_wrapped_markup(part, blocks):
 HEADED = {
     "header of a section": "<section><header><h1>Ice</h1></header>{}</section>",
     "box named header": "<article><div class=header><h1>Ice</h1></div><div>{}</div></article>",
+    "headline of links": "<h1><a href=a>I</a><a href=b>c</a><a href=c>e</a></h1>{}",
     "headline that links home": "<div><h1><a href=/>Ice</a></h1>{}</div>",
     "hidden dialog": f"<div hidden><h1>Log in</h1>{NOTICE}</div>" + "<div><h2>Ice</h2>{}</div>",
     "body with a field": "<div><h1>Ice</h1><div class=a>{}<input></div></div>" + NOTICE * 2,
@@ -304,13 +305,23 @@ def test_a_short_article_beats_longer_furniture():
     [
         ("", ""),
         ("just text", "just text"),
+        ("<span class=ad><div><h1> </span>kept", "kept"),
         ("<div><input><h1>a</h1><p>b</div>", "a\n\nb"),
         (f"<nav>{MENU}</nav><article></article><footer>{FIRST}</footer>", ""),
         ("</div></p><![odd[ x ]]><p>kept", "kept"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<p>Again.</p>" * 30_000, "\n\n".join(["Again."] * 30_000)),
     ],
-    ids=["empty", "no tags", "short with a field", "no article", "stray tags", "deep", "long"],
+    ids=[
+        "empty",
+        "no tags",
+        "blank headline cut short",
+        "short with a field",
+        "no article",
+        "stray tags",
+        "deep",
+        "long",
+    ],
 )
 def test_odd_pages(page, text):
     assert main_text(page) == text
@@ -321,7 +332,7 @@ def test_any_soup_of_tags_gives_only_text_of_its_own():
     tags += ["a href=x", "span class=ad", "div class=comments", "b hidden"]
     tags += ["a href=/", "div hidden", "input", "pre", "blockquote"]
     pieces = [f"<{slash}{tag}>" for tag in tags for slash in ("", "/")]
-    pieces += [" ", " x ", f" {FIRST} "] * 4
+    pieces += [" ", " x ", f" {FIRST} ", "<a href=x> x </a>" * 3] * 6
     chance = random.Random(2)
     for _ in range(2000):
         text = main_text("".join(chance.choices(pieces, k=chance.randint(0, 40))))
