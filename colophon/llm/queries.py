@@ -6,6 +6,8 @@ The folder holds Parquet tables: ``documents`` (doc_id, text, lang, source, n_ch
 gives digests in place of long results so that runs can be compared.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from colophon.llm.main_text import extract_main_text
 from colophon.llm.quality import ByteNetwork, score_quality, train_classifier
 from colophon.llm.quality_rules import BASE_THRESHOLDS, apply_quality_rules
 from colophon.llm.repeated_spans import remove_repeated_spans
-from colophon.llm.secret_scan import BASE_RULES, find_secrets
+from colophon.llm.secret_scan import BASE_RULES, FORMAT_RULES, find_secrets
 from colophon.llm.token_files import read_token_files, write_token_files
 from colophon.llm.tokenizing import tokenize, vocabulary_path
 from colophon.sources.workspace import work_folder
@@ -108,7 +110,11 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document holds secrets, with counts of the kinds that are told by shape alone."""
+    """Where each document holds secrets, with counts of the kinds that are told by shape alone.
+
+    A span of those kinds is the whole match, so an assignment runs from its keyword to the end of
+    its value.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -118,7 +124,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(spelt, ",")
 
     kinds = [rule.kind for rule in BASE_RULES]
-    return find_secrets(read_texts(spark, folder)).select(
+    rules = [*(replace(rule, whole_match=True) for rule in BASE_RULES), *FORMAT_RULES]
+    return find_secrets(read_texts(spark, folder), rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

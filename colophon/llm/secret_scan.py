@@ -60,7 +60,8 @@ def has_luhn_digit(number: bytes) -> bool:
 class Rule:
     """A kind of secret. Each match of ``pattern`` must start with a keyword as ``view`` shows it.
 
-    The secret is the pattern's group ``secret``, if it has one, or else the whole match.
+    The secret is the pattern's group ``secret``, if it has one, or else the whole match. Length
+    and checksum are those of the secret, and so is the span unless ``whole_match`` is set.
     """
 
     kind: str
@@ -69,6 +70,7 @@ class Rule:
     min_length: int = 1
     checksum: Callable[[bytes], bool] | None = None
     view: bytes = LOWER_CASE
+    whole_match: bool = False
 
 
 # Secrets told by their shape alone: assigned values, access key ids and long hexadecimal strings.
@@ -155,7 +157,8 @@ class SecretScanner:
                 rule, group = self._rules[index], match.re.groupindex.get("secret", 0)
                 secret = match[group]
                 if len(secret) >= rule.min_length and (not rule.checksum or rule.checksum(secret)):
-                    yield match.start(group), index, match.end(group)
+                    first, end = match.span(0 if rule.whole_match else group)
+                    yield first, index, end
 
 
 def find_secrets(

@@ -122,7 +122,7 @@ def overlap(
     return len(words), len(hit), sorted(found)
 
 
-def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def base_secrets(text: str | None, whole_match: bool = False) -> list[tuple[str, int, int]]:
     """The secrets told by shape, from one search of the whole text for each kind."""
     keyword = "(?ai:password|passwd|secret|token|api_?key)"
     kinds = [
@@ -131,7 +131,7 @@ def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", r"([0-9a-f]+)", 24),
     ]
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span(0 if whole_match else 1))
         for kind, pattern, least in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least

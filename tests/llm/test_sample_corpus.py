@@ -114,7 +114,7 @@ def test_near_duplicate_classes(spark, folder, texts):
 
 def test_secret_spans(spark, folder, texts):
     for doc, *counts, base, listed in rows_of(queries.secret_spans(spark, folder)):
-        spans = support.base_secrets(texts[doc])
+        spans = support.base_secrets(texts[doc], whole_match=True)
         spelt = [":".join(map(str, span)) for span in spans]
         assert counts == [
             sum(kind == span[0] for span in spans) for kind in ("assign", "access", "hex")

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from colophon.llm.queries import secret_spans
 from colophon.llm.secret_scan import BASE_RULES, SecretScanner, find_secrets, redact_secrets
 from tests.llm.support import (
     ODD_TEXTS,
@@ -105,6 +106,24 @@ def test_odd_and_long_rows(spark):
     assert find_secrets(documents(spark, [])).collect() == []
 
 
+def test_the_report_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    cases = [
+        ("é📖 PassWord = 'abcdef'", (1, 0, 0), "assign:3:21", ""),
+        (f'token="{HEX}"', (1, 0, 1), "assign:0:39,hex:7:39", ""),
+        ("api_key: " + "AKIA" * 5, (1, 1, 0), "assign:0:29,access:9:29", ""),
+        ("secret=abcdef card 4000 0000 0000 0002", (1, 0, 0), "assign:0:13", ",card:19:38"),
+        # The value alone must be long enough, and a match that fails still uses up its text.
+        ("password = abcde", (0, 0, 0), "", ""),
+        ("secret=token: abcdef", (0, 0, 0), "", ""),
+        (None, (0, 0, 0), "", ""),
+    ]
+    documents(spark, [case[0] for case in cases]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows_of(secret_spans(spark, str(tmp_path))) == [
+        (doc, *counts, hashlib.sha256(base.encode()).hexdigest(), base + others)
+        for doc, (_, counts, base, others) in enumerate(cases)
+    ]
+
+
 def test_redaction_replaces_secrets_and_nothing_else(spark):
     texts = [f"é token='{HEX}' or {HEX}", HEX, "token: short", None, ""]
     assert rows_of(redact_secrets(documents(spark, texts))) == list(
